@@ -190,10 +190,11 @@ def assign_clusters(points: Points, clustering: Clustering) -> DataFrame:
 
 def representatives(points: Points, clustering: Clustering) -> DataFrame:
     """Per non-empty cluster, the ``id`` and ``distance`` of the member nearest the centre; the lowest id on a tie."""
+    # Distances are compared at nine decimals, or rounding noise would decide between the two members of a pair.
     nearest = (
         _label(points, clustering.centres, clustering.centres)
         .groupBy("cluster")
-        .agg(*named({"nearest": "min(struct(squared_distance, id))"}))
+        .agg(*named({"nearest": "min(struct(rint(squared_distance * 1e9), id, squared_distance))"}))
         .selectExpr("cluster", "nearest.id", "sqrt(nearest.squared_distance) AS distance")
     )
     return nearest.join(F.broadcast(centre_table(nearest.sparkSession, clustering)), "cluster")

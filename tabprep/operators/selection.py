@@ -96,6 +96,7 @@ def judge_by_forest(
     correlated with the target goes first.
     """
     training = TrainingSet.of(df, roles.row_id, moments.names, int(moments.count.max(initial=0)))
+    varies = dict(zip(moments.names, moments.population_std > 0))
 
     def judge(target: str) -> ForestVerdict:
         candidates = _candidates(moments, target)
@@ -104,8 +105,8 @@ def judge_by_forest(
         importances = {**dict.fromkeys(candidates, 0.0), **forest.importances}
         if keep is None:
             return ForestVerdict(importances, [])
-        constant = [name for name in candidates if name not in varying]
-        return ForestVerdict(importances, [*constant, *forest.eliminate(keep)][: max(0, len(candidates) - keep)])
+        unseen = sorted((name for name in candidates if name not in varying), key=varies.get)
+        return ForestVerdict(importances, [*unseen, *forest.eliminate(keep)][: max(0, len(candidates) - keep)])
 
     with cached(training.table):
         return dict(zip(roles.targets, map_concurrently(df.sparkSession, judge, roles.targets)))

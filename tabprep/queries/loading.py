@@ -6,16 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabprep.execution.scratch import new_folder
 from tabprep.plans.revisions import CurrentRows
-from tabprep.recaps import PERIOD, RECAP_ROLES, RECAP_SCHEMA, read_table, table_path
+from tabprep.recaps import PERIOD, RECAP_ROLES, RECAP_SCHEMA, read_deliveries, read_table
 from tabprep.sources import deliveries
-from tabprep.sources.filesystem import exists, find
-
-
-def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's ``recap_files`` table or, if it has none, the CSV files that lie in it."""
-    if not exists(spark, table_path(data_dir, "recap_files")) and find(spark, data_dir, deliveries.CSV_FILES):
-        return deliveries.read_delivery_folder(spark, data_dir)
-    return read_table(spark, data_dir, "recap_files")
 
 
 def load_recap_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

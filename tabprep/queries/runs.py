@@ -15,8 +15,7 @@ from tabprep.plans.export import export_tables
 from tabprep.plans.reduction import ReductionOptions, reduce_table
 from tabprep.plans.run import Recipe, Run
 from tabprep.queries.cleaning import CAPPED_TYPES
-from tabprep.queries.loading import read_deliveries
-from tabprep.recaps import VILLAGE_ROLES, read_table
+from tabprep.recaps import VILLAGE_ROLES, read_deliveries, read_table
 
 RECAP_RECIPE = Recipe(recaps.RECAP_SCHEMA, recaps.RECAP_ROLES, recaps.RULES, recaps.EXPECTED_TYPES, features=recaps.FEATURES)
 

@@ -17,7 +17,8 @@ from tabprep.operators.groups import GroupComparison
 from tabprep.operators.validate import RuleBook, any_broken
 from tabprep.plans.features import FeatureSpec, RiskFeatures, StatisticalFeatures
 from tabprep.roles import Roles
-from tabprep.sources.filesystem import escape_glob, require_path
+from tabprep.sources.deliveries import CSV_FILES, read_delivery_folder
+from tabprep.sources.filesystem import escape_glob, exists, find, require_path
 
 ROW_ID = "row_id"
 PERIOD = "periode_data"
@@ -141,3 +142,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str, declared: bool = T
     path = table_path(data_dir, name)
     require_path(spark, path)
     return (spark.read.schema(TABLES[name]) if declared else spark.read).parquet(escape_glob(path))
+
+
+def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's ``recap_files`` table or, if it has none, the CSV files that lie in it."""
+    if not exists(spark, table_path(data_dir, "recap_files")) and find(spark, data_dir, CSV_FILES):
+        return read_delivery_folder(spark, data_dir)
+    return read_table(spark, data_dir, "recap_files")
