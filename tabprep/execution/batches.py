@@ -29,9 +29,10 @@ def fold_batches(
         summary = reduce(merge, (summarize(batch) for batch in batches if batch.num_rows), empty)
         yield pa.record_batch({"summary": [cloudpickle.dumps(summary)]})
 
-    partials = df.mapInArrow(summarize_partition, "summary binary").rdd.map(lambda row: pickle.loads(row.summary))
-    depth = 1 if partials.getNumPartitions() <= DIRECT_MERGE_PARTITIONS else 3
-    return partials.treeAggregate(empty, merge, merge, depth)
+    partials = df.mapInArrow(summarize_partition, "summary binary")
+    if partials.rdd.getNumPartitions() <= DIRECT_MERGE_PARTITIONS:
+        return reduce(merge, (pickle.loads(row.summary) for row in partials.collect()), empty)
+    return partials.rdd.map(lambda row: pickle.loads(row.summary)).treeAggregate(empty, merge, merge, depth=3)
 
 
 def columns_as_matrix(batch: pa.RecordBatch) -> np.ndarray:

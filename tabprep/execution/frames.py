@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from tabprep.functions.sql import quote
 
 MIN_ROWS_PER_TASK = 4000
+MAX_ROWS_PER_TASK = 1_000_000
 
 
 def report_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -51,8 +52,9 @@ def numbered_head(df: DataFrame, order: Sequence[str], n_rows: int, number_as: s
 
 
 def task_count(spark: SparkSession, n_rows: int) -> int:
-    """The least number of tasks that keeps the cluster busy with compute-heavy work on that many rows."""
-    return max(1, min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_ROWS_PER_TASK)))
+    """How many tasks suit repeated, compute-heavy work: every core if each gets enough rows, and more for many."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_ROWS_PER_TASK))
+    return max(1, busy_cores, n_rows // MAX_ROWS_PER_TASK)
 
 
 def spread(df: DataFrame, key: str, tasks: int) -> DataFrame:

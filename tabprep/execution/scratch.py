@@ -17,18 +17,24 @@ from tabprep.roles import text_columns
 from tabprep.sources.filesystem import resolve
 
 FIELD_BYTES = 16
+MIN_BYTES_PER_SCAN_TASK = 32 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if context.master.split("[")[0] != "local":
+    if not folder and context.master.split("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tabprep-"))
-    return context.getCheckpointDir()
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tabprep-"))
+    return (folder or context.getCheckpointDir()).rstrip("/")
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Cut the lineage with a reliable checkpoint, which is cheaper than :func:`store` for rows of long arrays."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -51,6 +57,10 @@ class Stored:
     n_bytes: int
     _folder: str
 
+    def for_many_scans(self) -> DataFrame:
+        """The table in no more tasks than its size is worth, which leaves cores free for concurrent scans."""
+        return self.table.coalesce(2 + self.n_bytes // MIN_BYTES_PER_SCAN_TASK)
+
     def discard(self) -> None:
         """Free the space now instead of when the application ends."""
         filesystem, path = resolve(self.table.sparkSession, self._folder)

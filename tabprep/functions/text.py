@@ -14,18 +14,22 @@ _INTEGER = r"r'\A-?[0-9]++\z'"
 _DECIMAL = r"r'\A-?[0-9]++(\.[0-9]++)?\z'"
 
 
+def is_null_token(text: str) -> str:
+    """Whether the text is one of ``NULL_TOKENS``."""
+    return f"{text} IN {NULL_TOKENS}"
+
+
 def null_if_token(text: str) -> str:
-    """The text, or null if it is one of ``NULL_TOKENS``."""
-    tokens = ", ".join(f"'{token}'" for token in NULL_TOKENS)
-    return f"IF({text} IN ({tokens}), NULL, {text})"
+    """The text, or null if it stands for a missing value."""
+    return f"IF({is_null_token(text)}, NULL, {text})"
 
 
 def parse_as(text: str, data_type: DataType) -> str:
     """The text as a value of the type, or null if it is not one. An integer is digits after an optional minus."""
     if isinstance(data_type, StringType):
-        return text
-    cast = f"try_cast({text} AS {data_type.simpleString()})"
-    return f"IF({text} RLIKE {_INTEGER}, {cast}, NULL)" if isinstance(data_type, IntegralType) else cast
+        return null_if_token(text)
+    readable = f"{text} RLIKE {_INTEGER}" if isinstance(data_type, IntegralType) else f"NOT {is_null_token(text)}"
+    return f"IF({readable}, try_cast({text} AS {data_type.simpleString()}), NULL)"
 
 
 def type_rank(text: str) -> str:

@@ -11,13 +11,14 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 
 from tabprep import defaults
 from tabprep.execution.batches import columns_as_matrix, fold_batches
 from tabprep.execution.frames import report_frame
 from tabprep.execution.parallel import concurrently, map_concurrently
-from tabprep.functions.sql import number, quote, with_columns
+from tabprep.functions.sql import with_columns
 from tabprep.functions.values import finite_values, zero_filled_values
 from tabprep.stats.cumulative import Cumulative, measure_cuts
 from tabprep.stats.distinct import distinct_counts
@@ -43,17 +44,20 @@ class Binning:
 
     def apply(self, df: DataFrame) -> DataFrame:
         """Replace each fitted column by its bin number, as a double."""
-        bins = {column: _search(quote(column), cuts, 0) for column, cuts in self.cuts.items()}
-        return with_columns(with_columns(df, zero_filled_values(df, self.cuts)), bins)
-
-
-def _search(value: str, cuts: np.ndarray, first_bin: int) -> str:
-    """A binary search over the cuts, unrolled as SQL."""
-    if not len(cuts):
-        return f"{first_bin}D"
-    middle = len(cuts) // 2
-    lower, upper = _search(value, cuts[:middle], first_bin), _search(value, cuts[middle + 1 :], first_bin + middle + 1)
-    return f"IF({value} < {number(cuts[middle])}, {lower}, {upper})"
+        return bucketize(df, zero_filled_values(df, self.cuts), self.cuts)
+
+
+def bucketize(df: DataFrame, values: Mapping[str, str], cuts: Mapping[str, np.ndarray]) -> DataFrame:
+    """Set each named column to the number of its distinct, finite cuts that are at most its never-null value."""
+    slots = {name: slot for slot, name in enumerate(values) if len(cuts[name])}
+    inputs, outputs = ([f"{prefix}{slot}" for slot in slots.values()] for prefix in ("_raw", "_bin"))
+    if slots:
+        splits = [[-np.inf, *np.unique(cuts[name]).tolist(), np.inf] for name in slots]
+        bucketizer = Bucketizer(splitsArray=splits, inputCols=inputs, outputCols=outputs)
+        df = bucketizer.transform(with_columns(df, dict(zip(inputs, map(values.get, slots)))))
+    # The cast sheds the bucketizer's metadata, which spells out every bucket.
+    numbers = {name: f"double({output})" for name, output in zip(slots, outputs)}
+    return with_columns(df, dict.fromkeys(values, "0D") | numbers).drop(*inputs, *outputs)
 
 
 def continuous_columns(df: DataFrame, columns: Sequence[str], limit: int = defaults.CONTINUOUS_DISTINCT) -> list[str]:

@@ -15,6 +15,10 @@ from tabprep.execution.frames import spread, task_count
 from tabprep.functions.sql import quote
 from tabprep.functions.values import zero_filled_values
 
+# A fit scans the table as often for one tree as for many, so it grows enough for about this many eliminations.
+SPARE_ELIMINATIONS = 6
+MIN_SPARE_TREES = 20
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -56,7 +60,7 @@ class TrainingSet:
 
 @dataclass(frozen=True)
 class Forest:
-    """What each tree of a fitted forest makes of each candidate."""
+    """What each tree makes of each candidate. Rows of ``shares`` beyond the forest's size are spare trees."""
 
     training: TrainingSet
     target: str
@@ -71,20 +75,23 @@ class Forest:
     @property
     def importances(self) -> dict[str, float]:
         """Each candidate's mean share over the trees. They sum to 1, unless no tree found a split."""
-        totals = self.shares.sum(axis=0)
+        totals = self.shares[: self.settings.trees].sum(axis=0)
         return dict(zip(self.candidates, (totals / (totals.sum() or 1)).tolist()))
 
     def without(self, candidate: str) -> Forest:
         """Refit without one candidate.
 
-        Every split weighs all candidates, so a tree that never chose this one would grow the same again from its
-        sample. Only the trees that did choose it are grown anew, which for a weak candidate is very few.
+        Every split weighs all candidates, so a tree that never chose this one is the very tree that its bootstrap
+        sample gives without it. Only the trees that did choose it are replaced, by trees from new samples.
         """
         column = self.candidates.index(candidate)
         rest = self.candidates[:column] + self.candidates[column + 1 :]
-        unaffected = np.delete(self.shares[self.shares[:, column] == 0], column, axis=1)
-        regrow = replace(self.settings, trees=self.settings.trees - len(unaffected), seed=hash((self.settings.seed, len(rest))))
-        shares = np.vstack([unaffected, self.training.grow(self.target, rest, regrow)])
+        shares = np.delete(self.shares[self.shares[:, column] == 0], column, axis=1)
+        if len(shares) < self.settings.trees:
+            lost = len(self.shares) - len(shares)
+            trees = min(self.settings.trees, MIN_SPARE_TREES + SPARE_ELIMINATIONS * lost)
+            more = replace(self.settings, trees=trees, seed=hash((self.settings.seed, len(rest))))
+            shares = np.vstack([shares, self.training.grow(self.target, rest, more)])
         return replace(self, candidates=rest, shares=shares)
 
     def eliminate(self, keep: int) -> list[str]:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tabprep import defaults
 from tabprep.execution.batches import as_matrix, fold_batches
-from tabprep.execution.frames import cached, report_frame
+from tabprep.execution.frames import cached, report_frame, task_count
 from tabprep.functions.sql import named, number
 from tabprep.operators.points import Points, first_vectors, nearest_centre, squared_norms
 
@@ -95,7 +95,8 @@ def fit_kmeans(
     if not points.n_rows:
         raise ValueError("cannot cluster a table without rows")
     random = np.random.default_rng(seed)
-    with cached(points.table.groupBy("vector").agg(*named({"weight": "count(1)"}))) as distinct:
+    weighted = points.table.groupBy("vector").agg(*named({"weight": "count(1)"}))
+    with cached(weighted.coalesce(task_count(weighted.sparkSession, points.n_rows))) as distinct:
         drawn = _draw_by_distance(distinct, MICRO_CLUSTERS_PER_CENTRE * max(cluster_counts), seed)
         (summary,) = measure_centres(distinct, [drawn])
         seeds = [_seed_centres(summary, k, random) for k in cluster_counts for _ in range(starts)]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -82,7 +82,7 @@ class Cleaning:
     @property
     def dropped(self) -> list[str]:
         """The columns that were removed."""
-        return [column for column in self.raw.columns if column not in self.table.columns]
+        return [column for column in self.raw.columns if column not in self.filled.columns]
 
     @property
     def values_filled(self) -> dict[str, int]:
@@ -180,11 +180,28 @@ class Cleaning:
         return report_frame(spark, rows, schema)
 
 
-def clean(df: DataFrame, roles: Roles, options: CleaningOptions = CleaningOptions()) -> Cleaning:
+def store_distinct(df: DataFrame, roles: Roles, needed: Sequence[str] | None = None) -> DataFrame:
+    """Drop repeated rows and store the rest, so that the many fits that follow share one shuffle.
+
+    Args:
+        needed: Store only these columns, the row id and the measures. All columns still decide what is a repeat.
+    """
+    distinct = drop_repeated_rows(df, roles.row_id)
+    if needed is not None:
+        distinct = distinct.drop(*set(df.columns) - {roles.row_id, *roles.measures, *needed})
+    return store(distinct).for_many_scans()
+
+
+def clean(
+    df: DataFrame, roles: Roles, options: CleaningOptions = CleaningOptions(), needed: Sequence[str] | None = None
+) -> Cleaning:
     """Drop useless columns, handle gaps, remove repeats, treat outliers, then optionally encode and scale.
 
     Each step sees the result of the one before, so filled zeros move the fences and copies do not.
 
+    Args:
+        needed: The only columns, besides the row id and the measures, that the caller goes on to use.
+
     Raises:
         MissingColumnsError: If a key or a measure is absent.
     """
@@ -192,7 +209,7 @@ def clean(df: DataFrame, roles: Roles, options: CleaningOptions = CleaningOption
     gaps = count_missing(df, roles.data_columns(df))
     useless = [*roles.remarks, *(column for column in gaps.empty_columns if column not in roles.essential)]
     filled = _handle_gaps(missing.nan_to_null(df.drop(*useless) if options.drop_useless else df), roles, gaps, options)
-    distinct = store(drop_repeated_rows(filled, roles.row_id)).table if options.drop_duplicates else filled
+    distinct = store_distinct(filled, roles, needed) if options.drop_duplicates else filled
 
     fences, treated = {}, distinct
     if options.outliers == "cap":

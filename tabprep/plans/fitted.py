@@ -13,7 +13,7 @@ from tabprep.execution.parallel import map_concurrently
 from tabprep.operators.groups import GroupComparison
 from tabprep.operators.missing import fill_zero
 from tabprep.operators.outliers import Fences, cap_outliers
-from tabprep.plans.cleaning import clean
+from tabprep.plans.cleaning import Cleaning
 from tabprep.plans.features import FeatureModel, FeatureSpec, RiskFeatures, StatisticalFeatures
 from tabprep.roles import Roles
 from tabprep.sources.filesystem import read_json, write_json
@@ -28,9 +28,9 @@ class FittedPreparation:
     features: FeatureModel
 
     @classmethod
-    def fit(cls, df: DataFrame, roles: Roles, spec: FeatureSpec) -> FittedPreparation:
-        cleaning = clean(df, roles)
-        return cls(cleaning.fences, FeatureModel.fit(cleaning.table, roles, spec))
+    def fit(cls, cleaning: Cleaning, spec: FeatureSpec) -> FittedPreparation:
+        """Fit the features on the outcome of a cleaning with the default options."""
+        return cls(cleaning.fences, FeatureModel.fit(cleaning.table, cleaning.roles, spec))
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Fill and cap the measures and add the features. No row's result depends on any other row."""

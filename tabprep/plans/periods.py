@@ -2,29 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tabprep.execution.lookup import attach
 from tabprep.execution.parallel import concurrently
-from tabprep.execution.scratch import store
 from tabprep.functions.sql import quote
-from tabprep.operators.duplicates import drop_repeated_rows
 from tabprep.operators.missing import fill_zero
 from tabprep.operators.outliers import cap_outliers_by_group
 from tabprep.operators.percentiles import fit_percentiles
 from tabprep.operators.scaling import add_composite_score_by_group
+from tabprep.plans.cleaning import store_distinct
 from tabprep.plans.features import FeatureSpec
 from tabprep.roles import Roles, require_columns
 
 
-def prepare_periods(df: DataFrame, period: str, roles: Roles, spec: FeatureSpec) -> DataFrame:
+def prepare_periods(
+    df: DataFrame, period: str, roles: Roles, spec: FeatureSpec, needed: Sequence[str] | None = None
+) -> DataFrame:
     """Fill, deduplicate and cap each period, then add the spec's risk and statistical features within it.
 
     Null and malformed periods are periods like any other. No period's rows affect another's, so a filtered input
     gives the same rows for the periods that it keeps.
+
+    Args:
+        needed: The only input columns, besides the row id and the measures, that the spec and the caller use.
     """
     require_columns(df, [period, *roles.essential])
-    distinct = store(drop_repeated_rows(fill_zero(df.drop(*roles.remarks), roles.measures), roles.row_id)).table
+    distinct = store_distinct(fill_zero(df.drop(*roles.remarks), roles.measures), roles, needed)
     rows = spec.add_row_level(cap_outliers_by_group(distinct, roles.measures, by=[period]))
     risk, statistical = spec.risk, spec.statistical
     scored, group_stats, percentiles = concurrently(

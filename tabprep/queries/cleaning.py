@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tabprep.execution.parallel import concurrently
@@ -33,9 +35,11 @@ MEDIAN_FILLED_TYPES = {**RAW_TYPES, **dict.fromkeys((PERIOD, *COUNTS), "double")
 ENCODED_TYPES = {**MEDIAN_FILLED_TYPES, **dict.fromkeys(CATEGORIES, "bigint")}
 
 
-def cleaned_recaps(spark: SparkSession, data_dir: str, options: CleaningOptions = CleaningOptions()) -> Cleaning:
+def cleaned_recaps(
+    spark: SparkSession, data_dir: str, options: CleaningOptions = CleaningOptions(), needed: Sequence[str] | None = None
+) -> Cleaning:
     """Run the cleaning job on the stored recaps."""
-    return clean(read_table(spark, data_dir, "case_recaps", declared=False), RECAP_ROLES, options)
+    return clean(read_table(spark, data_dir, "case_recaps", declared=False), RECAP_ROLES, options, needed)
 
 
 def deliver_cleaning(cleaning: Cleaning, output: str) -> None:
@@ -65,7 +69,7 @@ def clean_encode_scale(spark: SparkSession, data_dir: str, output: str | None =
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of the default cleaning: shapes before and after, and how much each action changed."""
-    return cleaned_recaps(spark, data_dir).report()
+    return cleaned_recaps(spark, data_dir, needed=()).report()
 
 
 def quality_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +79,7 @@ def quality_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the default cleaning moves the mean, spread and maximum of each measure."""
-    return cleaned_recaps(spark, data_dir).distribution_shift()
+    return cleaned_recaps(spark, data_dir, needed=()).distribution_shift()
 
 
 def prune_columns(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

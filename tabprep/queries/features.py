@@ -15,12 +15,12 @@ from tabprep.operators import encoding, percentiles, scaling
 from tabprep.operators.dependence import Dependence
 from tabprep.operators.pca import Pca
 from tabprep.plans import features as feature_job
-from tabprep.plans.export import export_tables
 from tabprep.plans.features import FeatureModel, Features
 from tabprep.plans.fitted import FittedPreparation
 from tabprep.plans.periods import prepare_periods, write_periods
 from tabprep.queries.cleaning import CAPPED_TYPES, cleaned_recaps
 from tabprep.recaps import (
+    CATEGORIES,
     COUNTS,
     DISTRICT,
     DISTRICT_COMPARISON,
@@ -50,14 +50,14 @@ def _recap_features(spark: SparkSession, data_dir: str) -> Features:
 
 def _counts_and_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 11 cleaned counts and the 17 numeric features."""
-    cleaned = conform(cleaned_recaps(spark, data_dir).table, CAPPED_TYPES)
+    cleaned = conform(cleaned_recaps(spark, data_dir, needed=(DISTRICT, *CATEGORIES, *COUNTS)).table, CAPPED_TYPES)
     table = FeatureModel.fit(cleaned, RECAP_ROLES, replace(FEATURES, one_hot=(), variance_limit=None)).transform(cleaned)
     return table.select(*RECAP_ROLES.features(table))
 
 
 def top_risk_recaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 cleaned recaps with the highest risk score, each set against its district and the whole table."""
-    cleaned = cleaned_recaps(spark, data_dir).table
+    cleaned = cleaned_recaps(spark, data_dir, needed=(PERIOD, "id_kel", DISTRICT, "dirawat")).table
     scored = FeatureModel.fit(cleaned, RECAP_ROLES, _RISK_RANKING).transform(cleaned)
     standing = "risk_score", "kecamatan_positif_mean", "positif_vs_kecamatan_mean", "positif_percentile"
     shown = scored.select(ROW_ID, PERIOD, "id_kel", DISTRICT, "positif", *standing)
@@ -79,8 +79,7 @@ def build_features(spark: SparkSession, data_dir: str, output: str | None = None
 
 def export_feature_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the full, the analysis and the machine-learning table as CSV, and return what reading them back finds."""
-    views = _recap_features(spark, data_dir).views()
-    return export_tables(spark, views, RECAP_ROLES, output or new_folder(spark, "features"))
+    return _recap_features(spark, data_dir).export(output or new_folder(spark, "features"))
 
 
 def feature_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,18 +101,21 @@ def recap_feature_pca(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_by_period(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Backfill the monthly job: clean and score each month by its own statistics, and store a folder per month."""
-    prepared = prepare_periods(read_table(spark, data_dir, "case_recaps"), PERIOD, RECAP_ROLES, _RISK_RANKING)
+    output = output or new_folder(spark, "monthly")
+    df = read_table(spark, data_dir, "case_recaps")
+    prepared = prepare_periods(df, PERIOD, RECAP_ROLES, _RISK_RANKING, needed=(PERIOD, DISTRICT, "dirawat"))
     scores = prepared.select(ROW_ID, PERIOD, *OUTCOMES, "risk_score", "kecamatan_positif_mean", "positif_percentile")
-    return write_periods(scores, PERIOD, f"{output or new_folder(spark, 'monthly')}/monthly_scores").select(*scores.columns)
+    return write_periods(scores, PERIOD, f"{output}/monthly_scores").select(*scores.columns)
 
 
 def apply_fitted_preparation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and save the preparation on the stored recaps, then load it and score each new report by those values."""
     folder = f"{output or new_folder(spark, 'fitted')}/preparation"
     spec = replace(_RISK_RANKING, statistical=replace(FEATURES.statistical, percentiles=()), codes=("nama_provinsi",))
-    FittedPreparation.fit(read_table(spark, data_dir, "case_recaps"), RECAP_ROLES, spec).save(spark, folder)
-    reports = read_table(spark, data_dir, "recap_feed").select("report_id", "nama_provinsi", DISTRICT, "dirawat", *OUTCOMES)
-    scored = FittedPreparation.load(spark, folder).transform(reports.distinct())
+    inputs = "nama_provinsi", DISTRICT, "dirawat", *OUTCOMES
+    FittedPreparation.fit(cleaned_recaps(spark, data_dir, needed=inputs), spec).save(spark, folder)
+    reports = read_table(spark, data_dir, "recap_feed").select("report_id", *inputs).distinct()
+    scored = FittedPreparation.load(spark, folder).transform(reports)
     return scored.select("report_id", *OUTCOMES, "risk_score", "kecamatan_positif_mean", "nama_provinsi_encoded")
 
 

@@ -44,7 +44,7 @@ def stream_load_files(spark: SparkSession, data_dir: str, output: str | None = N
 def stream_clean_recaps(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean arriving reports: zero the null measures, drop repeats, and cap at the fences of the stored recaps."""
     reports = _follow(spark, data_dir, "recap_feed").select(*RECAP_SCHEMA.names).drop(recaps.REMARK)
-    fences = cleaned_recaps(spark, data_dir).fences
+    fences = cleaned_recaps(spark, data_dir, needed=()).fences
     return _catch_up(ingest.cleaning_job(reports, fences, output or new_folder(spark, "stream")))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import FractionalType, IntegralType, StructType
 
 from tabprep.execution.lookup import attach
 from tabprep.functions.sql import any_of, named, quote, quoted, slot_name
-from tabprep.functions.text import INFERRED_TYPES, null_if_token, parse_as, type_rank
+from tabprep.functions.text import INFERRED_TYPES, is_null_token, null_if_token, parse_as, type_rank
 from tabprep.functions.values import missing_in_row
 from tabprep.operators.duplicates import surplus_counts
 from tabprep.roles import Roles
@@ -30,7 +30,8 @@ RECORDS_PER_RUN = 1024
 
 # Quantifiers are possessive, so matching never backtracks and its stack does not grow with a field.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?:\A\x{{FEFF}})?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_LINE_WITHOUT_QUOTES = r'[^"\r\n]*+'
+_RECORD = rf"(?:\A\x{{FEFF}})?+({_LINE_WITHOUT_QUOTES}|{_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 
 def read_delivery_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -45,7 +46,7 @@ def as_deliveries(binary_files: DataFrame) -> DataFrame:
 
 
 def split_records(deliveries: DataFrame) -> DataFrame:
-    """One row per record after the header: ``record_no`` from 1, its raw text and its unquoted, nulled ``fields``."""
+    """One row per record after the header: ``record_no`` from 1, its raw text and its unquoted ``fields``."""
 
     def records(files: DataFrame) -> DataFrame:
         lines = f"array_remove(regexp_extract_all(content, r'{_RECORD}'), '')"
@@ -57,8 +58,7 @@ def split_records(deliveries: DataFrame) -> DataFrame:
     with_quotes = f"transform(regexp_extract_all(concat(record, ','), r'({_FIELD}),'), field -> {unquote})"
     texts = f"""IF(contains(record, '"'), {with_quotes}, split(record, ','))"""
     # Exploding a single element keeps later filters from being pushed below it and repeating the split.
-    fields = f"explode(array(transform({texts}, text -> {null_if_token('text')}))) AS fields"
-    return records(deliveries.where(~is_large)).union(dealt_out).selectExpr("*", fields)
+    return records(deliveries.where(~is_large)).union(dealt_out).selectExpr("*", f"explode(array({texts})) AS fields")
 
 
 def parse_records(deliveries: DataFrame, schema: StructType) -> DataFrame:
@@ -67,15 +67,11 @@ def parse_records(deliveries: DataFrame, schema: StructType) -> DataFrame:
     A record is accepted if it has one field per column and each is null or of its column's type. Only the
     others keep their raw ``record`` text.
     """
-    texts = [f"get(fields, {position})" for position in range(len(schema))]
-    values = ", ".join(f"{parse_as(text, field.dataType)} AS {quote(field.name)}" for text, field in zip(texts, schema))
-    unreadable = any_of(f"{name} IS NULL AND {text} IS NOT NULL" for name, text in zip(quoted(schema.names), texts))
-    return (
-        split_records(deliveries)
-        .selectExpr("*", f"inline(array(struct({values})))")
-        .selectExpr("*", f"cardinality(fields) = {len(schema)} AND NOT {unreadable} AS accepted")
-        .selectExpr("file_id", "record_no", *quoted(schema.names), "IF(accepted, NULL, record) AS record", "accepted")
-    )
+    values = {field.name: parse_as(f"get(fields, {position})", field.dataType) for position, field in enumerate(schema)}
+    typed = split_records(deliveries).select("*", *named(values))
+    only_tokens_are_null = f"size(filter(fields, text -> {is_null_token('text')})) = {missing_in_row(typed, values)}"
+    judged = typed.selectExpr("*", f"size(fields) = {len(schema)} AND {only_tokens_are_null} AS accepted")
+    return judged.selectExpr("file_id", "record_no", *quoted(values), "IF(accepted, NULL, record) AS record", "accepted")
 
 
 @dataclass(frozen=True)
@@ -138,7 +134,8 @@ def infer_schemas(deliveries: DataFrame, schema: StructType) -> DataFrame:
     return (
         split_records(deliveries)
         .where(f"cardinality(fields) = {len(schema)}")
-        .selectExpr("file_id", "posexplode(fields) AS (_slot, text)")
+        .selectExpr("file_id", "posexplode(fields) AS (_slot, field)")
+        .selectExpr("*", f"{null_if_token('field')} AS text")
         .groupBy("file_id", "_slot")
         .agg(*named({"widest": f"max({type_rank('text')})", "non_null": "count(text)"}))
         .select(

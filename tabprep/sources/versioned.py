@@ -42,7 +42,7 @@ class VersionedTable:
         """Store a version in which each part that has any of these rows consists of just those."""
         versions = find(self.spark, self.path, "[0-9]*")
         folder = f"{self.path}/{int(versions[-1].rpartition('/')[2]) + 1 if versions else 1:08d}"
-        with_columns(rows, {"_part": self._part}).hint("rebalance", "_part").write.parquet(folder, partitionBy="_part")
+        with_columns(rows, {"_part": self._part}).write.parquet(folder, partitionBy="_part")
         write_json(self.spark, f"{folder}/_FINISHED", {})
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> set[int]:

@@ -55,3 +55,9 @@ def column_moments(df: DataFrame, values: Mapping[str, str]) -> dict[str, Moment
     rows = long_form(df, values.values()).groupBy("_slot").agg(*named(figures)).collect()
     by_slot = {slot: Moments(*moments) for slot, *moments in rows}
     return {name: by_slot.get(slot, Moments()) for slot, name in enumerate(values)}
+
+
+def moments_of_sets(df: DataFrame, *sets: Mapping[str, str]) -> list[dict[str, Moments]]:
+    """:func:`column_moments` of several sets of expressions, whose names may overlap, from one scan."""
+    by_sql = column_moments(df, {sql: sql for values in sets for sql in values.values()})
+    return [{name: by_sql[sql] for name, sql in values.items()} for values in sets]

@@ -87,7 +87,7 @@ def test_each_family_can_run_alone(spark, small_dir, family):
 
 
 def test_saved_preparation_treats_each_row_alone_and_needs_no_history(spark, small_dir, tmp_path):
-    fitted = FittedPreparation.fit(read_table(spark, small_dir, "case_recaps"), RECAP_ROLES, FEATURES)
+    fitted = FittedPreparation.fit(cleaning.cleaned_recaps(spark, small_dir), FEATURES)
     fitted.save(spark, str(tmp_path))
     feed = read_table(spark, small_dir, "recap_feed")
     few = FittedPreparation.load(spark, str(tmp_path)).transform(feed.where("report_id % 9 = 0"))
