@@ -93,7 +93,7 @@ def fit_kmeans(
 ) -> dict[int, Clustering]:
     """For each size, the best of ``starts`` runs on all rows. There are fewer clusters only if distinct rows run out."""
     if not points.n_rows:
-        raise ValueError("cannot cluster a table without rows")
+        return dict.fromkeys(cluster_counts, Clustering.from_totals(np.empty((0, 0)), np.empty((0, 2))))
     random = np.random.default_rng(seed)
     weighted = points.table.groupBy("vector").agg(*named({"weight": "count(1)"}))
     with cached(weighted.coalesce(task_count(weighted.sparkSession, points.n_rows))) as distinct:
@@ -160,7 +160,8 @@ def best_size(clusterings: Mapping[int, Clustering]) -> int:
 
 def elbow_report(spark: SparkSession, clusterings: Mapping[int, Clustering]) -> DataFrame:
     """Inertia and the share of rows that would remain, for each size."""
-    rows = [(k, run.inertia, k / run.sizes.sum(), k == best_size(clusterings)) for k, run in clusterings.items()]
+    best = best_size(clusterings)
+    rows = [(k, run.inertia, k / (run.sizes.sum() or math.nan), k == best) for k, run in clusterings.items()]
     return report_frame(spark, rows, "k int, inertia double, reduction_ratio double, is_best boolean")
 
 
@@ -185,8 +186,8 @@ def _label(points: Points, centres: np.ndarray, origins: np.ndarray) -> DataFram
 
 def assign_clusters(points: Points, clustering: Clustering) -> DataFrame:
     """Each row's ``cluster``, its ``squared_distance`` from the mean of that cluster, and the ``cluster_size``."""
-    sizes = ", ".join(map(number, clustering.sizes))
-    return _label(points, clustering.centres, clustering.means).selectExpr("*", f"array({sizes})[cluster] AS cluster_size")
+    size = f"bigint(array({', '.join(map(number, clustering.sizes))})[cluster])"
+    return _label(points, clustering.centres, clustering.means).selectExpr("*", f"{size} AS cluster_size")
 
 
 def representatives(points: Points, clustering: Clustering) -> DataFrame:

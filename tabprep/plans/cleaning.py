@@ -126,7 +126,7 @@ class Cleaning:
             "rows_before": rows_before,
             "rows_after": rows_after,
             "columns_before": len(self.roles.data_columns(self.raw)),
-            "columns_after": len(self.roles.data_columns(self.table)),
+            "columns_after": len(self.roles.data_columns(self.filled)),
             "drop_duplicates": complete - distinct,
         }
         if options.missing == "drop":

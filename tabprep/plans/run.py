@@ -36,7 +36,8 @@ class Recipe:
     Attributes:
         schema: The columns of the delivered files.
         expected_types: The type classes that the integrity check holds columns to.
-        feature_view: Which view the features phase stores: ``full``, ``analysis`` or ``ml_ready``.
+        feature_view: Makes the features phase store just the ``full``, ``analysis`` or ``ml_ready`` view. By
+            default it stores the full one with all targets, which the reduction needs however little they vary.
     """
 
     schema: StructType
@@ -45,7 +46,7 @@ class Recipe:
     expected_types: Mapping[str, type[DataType]] = field(default_factory=dict)
     cleaning: CleaningOptions = CleaningOptions()
     features: FeatureSpec = field(default_factory=FeatureSpec)
-    feature_view: str = "full"
+    feature_view: str | None = None
     reduction: ReductionOptions = ReductionOptions()
 
 
@@ -177,9 +178,11 @@ class Run:
         }
 
     def _build_features(self, df: DataFrame) -> dict:
-        features = build_features(df, self.recipe.roles, self.recipe.features)
-        stored = self._store("features", features.views()[self.recipe.feature_view])
-        return {"final_rows": stored.count(), "final_columns": len(self.recipe.roles.data_columns(stored)), **features.audit()}
+        roles, view = self.recipe.roles, self.recipe.feature_view
+        features = build_features(df, roles, self.recipe.features)
+        stored = self._store("features", features.views()[view] if view else features.with_all_targets())
+        shape = {"final_rows": stored.count(), "final_columns": len(roles.data_columns(features.table))}
+        return {**shape, **features.audit()}
 
     def _reduce(self, df: DataFrame) -> dict:
         reduction = reduce_table(df, self.recipe.roles, self.recipe.reduction)

@@ -85,7 +85,8 @@ def distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 def prune_columns(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the gappy monitoring table without its empty and sparse columns, and report what became of each."""
     table, report = missing.prune_columns(read_table(spark, data_dir, "monitoring_recaps"), MONITORING_ROLES)
-    write_parquet(table, f"{output or new_folder(spark, 'pruned')}/pruned")
+    if table.columns:
+        write_parquet(table, f"{output or new_folder(spark, 'pruned')}/pruned")
     return report
 
 
