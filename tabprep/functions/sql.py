@@ -52,9 +52,8 @@ def with_columns(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
 def conform(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Exactly the given columns with the given types; one that the table lacks comes back all null."""
     present = set(df.columns)
-    return df.selectExpr(
-        *(f"CAST({quote(name) if name in present else 'NULL'} AS {kind}) AS {quote(name)}" for name, kind in types.items())
-    )
+    casts = {name: f"CAST({quote(name) if name in present else 'NULL'} AS {kind})" for name, kind in types.items()}
+    return df.select(*named(casts))
 
 
 def long_form(df: DataFrame, values: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -162,7 +162,9 @@ def fit_binnings(
         raise ValueError(f"unknown binning strategies {sorted(unknown)}; choose from {list(STRATEGIES)}")
     spark = df.sparkSession
     continuous, all_moments = concurrently(
-        spark, lambda: continuous_columns(df, columns, limit), lambda: column_moments(df, zero_filled_values(df, columns))
+        spark,
+        lambda: continuous_columns(df, columns, limit),
+        lambda: column_moments(df, zero_filled_values(df, columns)),
     )
     moments = {column: all_moments[column] for column in continuous}
     fitted = map_concurrently(spark, lambda strategy: STRATEGIES[strategy](df, moments, bin_counts), strategies)
@@ -182,7 +184,9 @@ class BinningComparison:
     distinct_after: Sequence[int]
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str], bin_counts: Sequence[int] = defaults.BIN_COUNTS) -> BinningComparison:
+    def fit(
+        cls, df: DataFrame, columns: Sequence[str], bin_counts: Sequence[int] = defaults.BIN_COUNTS
+    ) -> BinningComparison:
         """Compare all strategies. The comparison is empty if no column is continuous."""
         before, binnings = concurrently(
             df.sparkSession,
@@ -233,4 +237,5 @@ def approximate_quantile_bins(df: DataFrame, columns: Sequence[str], n_bins: int
         for column, known in measure_cuts(df, values, inner).items()
         for index, size in enumerate(_bin_sizes(known, inner[column]))
     ]
-    return report_frame(df.sparkSession, rows, "feature string, bin int, lower_edge double, upper_edge double, n_rows long")
+    schema = "feature string, bin int, lower_edge double, upper_edge double, n_rows long"
+    return report_frame(df.sparkSession, rows, schema)

@@ -25,7 +25,8 @@ def strongest_partners(moments: PairMoments, target: str, candidates: Iterable[s
     """The candidates with their correlation to the target, strongest first. Undefined ones are left out."""
     r = dict(zip(moments.names, moments.correlation[moments.names.index(target)].tolist()))
     defined = [name for name in candidates if not math.isnan(r[name])]
-    return [(name, r[name]) for name in sorted(defined, key=lambda name: (-round(abs(r[name]), RANKING_DECIMALS), name))]
+    defined.sort(key=lambda name: (-round(abs(r[name]), RANKING_DECIMALS), name))
+    return [(name, r[name]) for name in defined]
 
 
 @dataclass(frozen=True)
@@ -90,6 +91,14 @@ class Dependence:
             chosen[name] = next((other for other in kept if abs(self.r(name, other)) > limit), name)
         return chosen
 
+    def matrices(self) -> dict[str, dict[str, dict[str, float | None]]]:
+        """The correlation and covariance matrices as nested dictionaries, for a JSON report."""
+        names = self.moments.names
+        return {
+            label: {a: dict(zip(names, row)) for a, row in zip(names, np.where(np.isnan(matrix), None, matrix))}
+            for label, matrix in (("correlation", self.moments.correlation), ("covariance", self.moments.covariance))
+        }
+
     def correlation_matrix(
         self, targets: Sequence[str] = (), significant: float = defaults.SIGNIFICANT_CORRELATION
     ) -> DataFrame:
@@ -99,7 +108,8 @@ class Dependence:
             r = self.r(a, b)
             shown = abs(r) >= significant or (a in targets and b in targets)
             rows.append((a, b, self.n_pairs(a, b), r, 1.0 if a == b else r if shown else None))
-        return report_frame(self.spark, rows, "col_a string, col_b string, n_pairs long, r double, r_significant double")
+        schema = "col_a string, col_b string, n_pairs long, r double, r_significant double"
+        return report_frame(self.spark, rows, schema)
 
     def correlated_pairs(
         self, high: float = defaults.HIGH_CORRELATION, moderate: float = defaults.MODERATE_CORRELATION

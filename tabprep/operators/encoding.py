@@ -80,4 +80,5 @@ def spell_one_hot(encoded: DataFrame, levels: OneHotLevels, row_id: str) -> Data
     """The booleans of :func:`one_hot` in a fixed schema: per row and column, a text of 0s and 1s in level order."""
     digits = [[f"IF({name}, '1', '0')" for name in quoted(booleans)] for booleans in levels.values()]
     spelled = long_form(encoded, (f"concat({', '.join(row)})" for row in digits), keep=[row_id])
-    return spelled.select(quote(row_id), slot_name(list(levels)).alias("column_name"), F.expr("string(_value) AS flags"))
+    column_name = slot_name(list(levels)).alias("column_name")
+    return spelled.select(quote(row_id), column_name, F.expr("string(_value) AS flags"))

@@ -20,7 +20,7 @@ from tabprep import defaults
 from tabprep.execution.batches import as_matrix, fold_batches
 from tabprep.execution.frames import cached, report_frame, task_count
 from tabprep.functions.sql import named, number
-from tabprep.operators.points import Points, first_vectors, nearest_centre, squared_norms
+from tabprep.operators.points import Points, draw_vectors, nearest_centre, squared_norms
 
 MICRO_CLUSTERS_PER_CENTRE = 25
 MAX_ITERATIONS = 300
@@ -29,6 +29,9 @@ MAX_ITERATIONS = 300
 CONTEST_GAIN = 1e-3
 FINAL_GAIN = 1e-5
 
+# Micro-clusters are drawn half by frequency and half by squared distance from the mean, so no far outlier is missed.
+_APPEAL = "weight * aggregate(vector, 0D, (total, z) -> total + 1 + z * z) / size(vector)"
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -91,13 +94,14 @@ def fit_kmeans(
     starts: int = defaults.KMEANS_STARTS,
     seed: int = defaults.SEED,
 ) -> dict[int, Clustering]:
-    """For each size, the best of ``starts`` runs on all rows. There are fewer clusters only if distinct rows run out."""
+    """For each size, the best of ``starts`` runs on all rows. It has fewer clusters only if distinct rows run out."""
     if not points.n_rows:
         return dict.fromkeys(cluster_counts, Clustering.from_totals(np.empty((0, 0)), np.empty((0, 2))))
     random = np.random.default_rng(seed)
     weighted = points.table.groupBy("vector").agg(*named({"weight": "count(1)"}))
     with cached(weighted.coalesce(task_count(weighted.sparkSession, points.n_rows))) as distinct:
-        drawn = _draw_by_distance(distinct, MICRO_CLUSTERS_PER_CENTRE * max(cluster_counts), seed)
+        micro_clusters = MICRO_CLUSTERS_PER_CENTRE * max(cluster_counts)
+        drawn = draw_vectors(distinct, points.n_rows, micro_clusters, seed, by="vector", appeal=_APPEAL)
         (summary,) = measure_centres(distinct, [drawn])
         seeds = [_seed_centres(summary, k, random) for k in cluster_counts for _ in range(starts)]
         runs = _converge(distinct, seeds, drawn, CONTEST_GAIN)
@@ -105,13 +109,6 @@ def fit_kmeans(
         return dict(zip(cluster_counts, _converge(distinct, [run.means for run in winners], drawn, FINAL_GAIN)))
 
 
-def _draw_by_distance(distinct: DataFrame, count: int, seed: int) -> np.ndarray:
-    """Draw vectors half by frequency and half by squared distance from the mean, so far outliers are not missed."""
-    uniform = f"(pmod(xxhash64({number(seed)}, vector), {1 << 52}) + 1) / {number(float(1 << 52))}"
-    appeal = "weight * aggregate(vector, 0D, (total, z) -> total + 1 + z * z)"
-    return first_vectors(distinct, f"-ln({uniform}) / ({appeal})", count)
-
-
 def _seed_centres(summary: Clustering, k: int, random: np.random.Generator) -> np.ndarray:
     """Greedy k-means++ and Lloyd steps on the micro-clusters."""
     vectors, weights = summary.means, summary.sizes.astype(float)
@@ -139,7 +136,9 @@ def _converge(weighted: DataFrame, starts: Sequence[np.ndarray], spares: np.ndar
     for _ in range(MAX_ITERATIONS):
         runs.update(zip(moving, measure_centres(weighted, list(moving.values()))))
         moving = {
-            index: _refill_empty(run, spares) for index, run in runs.items() if not (run.sizes.all() and run.settled(gain))
+            index: _refill_empty(run, spares)
+            for index, run in runs.items()
+            if not (run.sizes.all() and run.settled(gain))
         }
         if not moving:
             break

@@ -20,8 +20,8 @@ from tabprep.stats.pairs import PairMoments, pair_moments_by_part
 from tabprep.stats.quantiles import order_statistics
 
 SMALLEST_COEFFICIENT = 1e-5
-MAX_SWEEPS = 5000
-SWEEP_GAIN = 1e-10
+MAX_SWEEPS = 200
+TOLERANCE = 1e-10
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,9 @@ class LassoFit:
         return [name for name, value in self.coefficients.items() if abs(value) >= SMALLEST_COEFFICIENT]
 
 
-def fold_moments(df: DataFrame, row_id: str, features: Sequence[str], folds: int = defaults.LASSO_FOLDS) -> list[PairMoments]:
+def fold_moments(
+    df: DataFrame, row_id: str, features: Sequence[str], folds: int = defaults.LASSO_FOLDS
+) -> list[PairMoments]:
     """Moments of the zero-filled features for equal runs of rows in id order; earlier runs take the remainder."""
     row = f"bigint({quote(row_id)})"
     first_ranks = [f"{fold} * (n div {folds}) + least({fold}, n % {folds})" for fold in range(1, folds)]
@@ -47,42 +49,54 @@ def fold_moments(df: DataFrame, row_id: str, features: Sequence[str], folds: int
 
 
 def fit_lasso(folds: Sequence[PairMoments], target: str, alphas: Sequence[float] = defaults.LASSO_ALPHAS) -> LassoFit:
-    """Explain the target by all the other columns, choosing alpha by the mean held-out squared error."""
+    """Explain the target by all the other columns. The lowest mean held-out squared error picks alpha."""
     whole = reduce(PairMoments.merge, folds)
-    held_out = [fold for fold in folds if fold.count.any()]
-    training = [reduce(PairMoments.merge, (other for other in folds if other is not fold)) for fold in held_out]
     position = whole.names.index(target)
-    means = np.array([moments.mean.diagonal() for moments in (*training, whole)])
-    covariances = np.array([moments.products / np.maximum(moments.count, 1) for moments in (*training, whole)])
-
-    # A model is kept as the weights of its residual: the coefficients, with -1 for the target itself.
-    weights = np.zeros_like(means)
-    weights[:, position] = -1
-    errors, refits = {}, {}
-    for alpha in sorted(alphas, reverse=True):
-        weights = _descend(covariances, weights, position, alpha)
-        errors[alpha] = sum(
-            model @ (fold.products / fold.count) @ model + (model @ (fold.mean.diagonal() - mean)) ** 2
-            for fold, model, mean in zip(held_out, weights, means)
-        )
-        refits[alpha] = weights[-1]
-    alpha = min(errors, key=errors.get)
-    coefficients = {name: value + 0.0 for name, value in zip(whole.names, refits[alpha].tolist()) if name != target}
-    return LassoFit(alpha, float(-refits[alpha] @ means[-1]), coefficients)
-
-
-def _descend(covariances: np.ndarray, start: np.ndarray, target: int, alpha: float) -> np.ndarray:
-    """Coordinate descent on half the mean squared error plus ``alpha`` times the L1 norm, for a stack of models."""
-    weights = start.copy()
-    variances = np.einsum("mii->mi", covariances)
-    inverse = np.divide(1, variances, out=np.zeros_like(variances), where=variances > 0)
-    free = [column for column in range(weights.shape[1]) if column != target]
+
+    def held_out_error(fold: PairMoments, alpha: float) -> float:
+        training = reduce(PairMoments.merge, (other for other in folds if other is not fold))
+        weights = _residual_weights(training, position, alpha)
+        bias = weights @ (fold.mean.diagonal() - training.mean.diagonal())
+        return weights @ (fold.products / fold.count) @ weights + bias**2
+
+    filled = [fold for fold in folds if fold.count.any()]
+    alpha = min(sorted(alphas, reverse=True), key=lambda alpha: sum(held_out_error(fold, alpha) for fold in filled))
+    weights = _residual_weights(whole, position, alpha)
+    coefficients = {name: weight for name, weight in zip(whole.names, weights.tolist()) if name != target}
+    return LassoFit(alpha, 0.0 - float(weights @ whole.mean.diagonal()), coefficients)
+
+
+def _residual_weights(moments: PairMoments, target: int, alpha: float) -> np.ndarray:
+    """The Lasso's coefficients in the columns' own units, with -1 for the target itself."""
+    varying = np.setdiff1d(np.flatnonzero(moments.inverse_std), [target])
+    scale = moments.inverse_std[varying]
+    scaled_rows = (moments.products / np.maximum(moments.count, 1))[varying] * scale[:, None]
+    weights = np.zeros(len(moments.names))
+    weights[varying] = scale * _minimize(scaled_rows[:, varying] * scale, scaled_rows[:, target], alpha * scale)
+    weights[target] = -1
+    return weights
+
+
+def _minimize(correlation: np.ndarray, link: np.ndarray, penalty: np.ndarray) -> np.ndarray:
+    """The ``w`` that minimizes ``w @ correlation @ w / 2 - link @ w + penalty @ abs(w)``.
+
+    Coordinate descent decides which weights are in use. It crawls when columns are collinear, so after each sweep
+    those weights jump to their joint optimum, dropping any that would change sign on the way.
+    """
+    weights = np.zeros(len(link))
     for _ in range(MAX_SWEEPS):
         before = weights.copy()
-        for column in free:
-            slope = weights[:, column] * variances[:, column] - np.vecdot(covariances[:, column], weights)
-            weights[:, column] = (slope - slope.clip(-alpha, alpha)) * inverse[:, column]
-        objective = np.einsum("mi,mij,mj->m", weights, covariances, weights) / 2 + alpha * abs(weights[:, free]).sum(axis=1)
-        if all(np.vecdot((weights - before) ** 2, variances) <= SWEEP_GAIN * abs(objective)):
+        for column, limit in enumerate(penalty):
+            slope = weights[column] + link[column] - correlation[column] @ weights
+            weights[column] = slope - min(max(slope, -limit), limit)
+        if np.linalg.norm(weights - before) <= TOLERANCE * np.linalg.norm(link):
             break
+        while (used := np.flatnonzero(weights)).size:
+            descent = (link - correlation @ weights - penalty * np.sign(weights))[used]
+            jump = np.linalg.solve(correlation[np.ix_(used, used)] + TOLERANCE * np.eye(len(used)), descent)
+            overshoot = -jump / weights[used]
+            weights[used] += jump / max(overshoot.max(), 1)
+            if overshoot.max() < 1:
+                break
+            weights[used[overshoot.argmax()]] = 0
     return weights

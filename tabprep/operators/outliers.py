@@ -184,9 +184,8 @@ def box_summary(df: DataFrame, fences: Mapping[str, Fences], list_values: bool =
 def fence_report(df: DataFrame, fences: Mapping[str, Fences]) -> DataFrame:
     """Each column's quartiles and fences, with exact counts of its finite values and of the outliers among them."""
     values = finite_values(df, fences)
-    counts = df.selectExpr(
-        *(f"array(count({values[column]}), count_if({fence.outside(values[column])}))" for column, fence in fences.items())
-    ).first()
+    outside = {column: fence.outside(values[column]) for column, fence in fences.items()}
+    counts = df.selectExpr(*(f"array(count({values[name]}), count_if({outside[name]}))" for name in fences)).first()
     rows = [
         (column, n_values, fence.q1, fence.median, fence.q3, fence.lower, fence.upper, n_outliers)
         for (column, fence), (n_values, n_outliers) in zip(fences.items(), counts)

@@ -179,7 +179,8 @@ class Consensus:
     def report(self, spark: SparkSession) -> DataFrame:
         """One row per pick, with the feature's votes and the number of targets that it was picked for."""
         votes, universal = self.votes, self.universal
-        picked_for = Counter(name for name, _ in {(name, target) for (target, _), names in self.picks.items() for name in names})
+        links = {(name, target) for (target, _), names in self.picks.items() for name in names}
+        picked_for = Counter(name for name, _ in links)
         rows = [
             (target, method, name, len(names), votes[name], picked_for[name], name in universal)
             for (target, method), names in self.picks.items()

@@ -165,7 +165,9 @@ class Cleaning:
     def distribution_shift(self) -> DataFrame:
         """Mean, sample standard deviation and maximum of each measure before and after, and the spread removed."""
         spark, measures = self.raw.sparkSession, self.roles.measures
-        raw, cleaned = map_concurrently(spark, lambda df: column_moments(df, finite_values(df, measures)), [self.raw, self.table])
+        raw, cleaned = map_concurrently(
+            spark, lambda df: column_moments(df, finite_values(df, measures)), [self.raw, self.table]
+        )
         rows = []
         for measure in measures:
             before, after = raw[measure], cleaned[measure]

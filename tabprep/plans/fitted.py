@@ -15,7 +15,6 @@ from tabprep.operators.missing import fill_zero
 from tabprep.operators.outliers import Fences, cap_outliers
 from tabprep.plans.cleaning import Cleaning
 from tabprep.plans.features import FeatureModel, FeatureSpec, RiskFeatures, StatisticalFeatures
-from tabprep.roles import Roles
 from tabprep.sources.filesystem import read_json, write_json
 from tabprep.stats.moments import Moments
 

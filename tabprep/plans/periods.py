@@ -16,6 +16,7 @@ from tabprep.operators.scaling import add_composite_score_by_group
 from tabprep.plans.cleaning import store_distinct
 from tabprep.plans.features import FeatureSpec
 from tabprep.roles import Roles, require_columns
+from tabprep.sources.filesystem import claim_output
 
 
 def prepare_periods(
@@ -45,6 +46,7 @@ def prepare_periods(
 
 def write_periods(df: DataFrame, period: str, path: str) -> DataFrame:
     """Store one folder per period, replacing only the periods that occur in ``df``, and return the whole table."""
+    claim_output(df.sparkSession, path)
     writer = df.hint("rebalance", quote(period)).write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=period)
     return df.sparkSession.read.schema(df.schema).parquet(path)

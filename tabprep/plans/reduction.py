@@ -73,7 +73,8 @@ class ClusterReduction:
         points = Points.of(df, roles.row_id, roles.features(df))
         clusterings = kmeans.fit_kmeans(points, sizes, seed=seed)
         one_per_cluster = kmeans.representatives(points, clusterings[kmeans.best_size(clusterings)])
-        return cls(clusterings, df.join(F.broadcast(one_per_cluster.withColumnRenamed("id", roles.row_id)), roles.row_id))
+        chosen = F.broadcast(one_per_cluster.withColumnRenamed("id", roles.row_id))
+        return cls(clusterings, df.join(chosen, roles.row_id))
 
 
 @dataclass(frozen=True)

@@ -54,7 +54,8 @@ class CurrentRows:
 
         def winners(stored: DataFrame, new: DataFrame) -> DataFrame:
             precedence = ["is_report", "reported_at", "source_id"]
-            return latest_per_key(stored.unionByName(new), self.roles.keys, precedence, {"in_history": "any(in_history)"})
+            both = stored.unionByName(new)
+            return latest_per_key(both, self.roles.keys, precedence, totals={"in_history": "any(in_history)"})
 
         self.store.merge(changes, winners)
 

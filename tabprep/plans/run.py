@@ -168,7 +168,9 @@ class Run:
     def _clean(self, df: DataFrame) -> dict:
         cleaning = clean(df, self.recipe.roles, self.recipe.cleaning)
         n_rows, audit = concurrently(
-            self.spark, lambda: self._store("cleaning", cleaning.table).count(), lambda: cleaning.audit(self.recipe.rules)
+            self.spark,
+            lambda: self._store("cleaning", cleaning.table).count(),
+            lambda: cleaning.audit(self.recipe.rules),
         )
         return {
             "rows_removed": cleaning.raw_missing.n_rows - n_rows,

@@ -34,9 +34,14 @@ CAPPED_TYPES = {**RAW_TYPES, **dict.fromkeys(OUTCOMES, "double")}
 MEDIAN_FILLED_TYPES = {**RAW_TYPES, **dict.fromkeys((PERIOD, *COUNTS), "double")}
 ENCODED_TYPES = {**MEDIAN_FILLED_TYPES, **dict.fromkeys(CATEGORIES, "bigint")}
 
+FOR_MODELLING = CleaningOptions(missing="fill_median", outliers="remove", encode=True, scale=True)
+
 
 def cleaned_recaps(
-    spark: SparkSession, data_dir: str, options: CleaningOptions = CleaningOptions(), needed: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    options: CleaningOptions = CleaningOptions(),
+    needed: Sequence[str] | None = None,
 ) -> Cleaning:
     """Run the cleaning job on the stored recaps."""
     return clean(read_table(spark, data_dir, "case_recaps", declared=False), RECAP_ROLES, options, needed)
@@ -59,12 +64,13 @@ def clean_recaps(spark: SparkSession, data_dir: str, output: str | None = None)
     return conform(cleaning.table, CAPPED_TYPES)
 
 
-def clean_encode_scale(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def clean_encode_scale(
+    spark: SparkSession, data_dir: str, output: str | None = None, options: CleaningOptions = FOR_MODELLING
+) -> DataFrame:
     """Cleaning for a model: fill with median and mode, remove outlier rows, encode places and standardize counts."""
-    options = CleaningOptions(missing="fill_median", outliers="remove", encode=True, scale=True)
     cleaning = cleaned_recaps(spark, data_dir, options)
     deliver_cleaning(cleaning, output or new_folder(spark, "cleaned"))
-    return conform(cleaning.table, ENCODED_TYPES)
+    return conform(cleaning.table, ENCODED_TYPES if options.encode else MEDIAN_FILLED_TYPES)
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from tabprep.operators import encoding, percentiles, scaling
 from tabprep.operators.dependence import Dependence
 from tabprep.operators.pca import Pca
 from tabprep.plans import features as feature_job
-from tabprep.plans.features import FeatureModel, Features
+from tabprep.plans.features import FeatureModel, Features, FeatureSpec
 from tabprep.plans.fitted import FittedPreparation
 from tabprep.plans.periods import prepare_periods, write_periods
 from tabprep.queries.cleaning import CAPPED_TYPES, cleaned_recaps
@@ -44,14 +44,15 @@ _RISK_RANKING = replace(
 )
 
 
-def _recap_features(spark: SparkSession, data_dir: str) -> Features:
-    return feature_job.build_features(cleaned_recaps(spark, data_dir).table, RECAP_ROLES, FEATURES)
+def _recap_features(spark: SparkSession, data_dir: str, spec: FeatureSpec = FEATURES) -> Features:
+    return feature_job.build_features(cleaned_recaps(spark, data_dir).table, RECAP_ROLES, spec)
 
 
 def _counts_and_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 11 cleaned counts and the 17 numeric features."""
     cleaned = conform(cleaned_recaps(spark, data_dir, needed=(DISTRICT, *CATEGORIES, *COUNTS)).table, CAPPED_TYPES)
-    table = FeatureModel.fit(cleaned, RECAP_ROLES, replace(FEATURES, one_hot=(), variance_limit=None)).transform(cleaned)
+    model = FeatureModel.fit(cleaned, RECAP_ROLES, replace(FEATURES, one_hot=(), variance_limit=None))
+    table = model.transform(cleaned)
     return table.select(*RECAP_ROLES.features(table))
 
 
@@ -64,17 +65,20 @@ def top_risk_recaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered_head(shown, ["-round(risk_score, 6)", ROW_ID], TOP_RISK_ROWS, "risk_rank")
 
 
-def build_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def build_features(
+    spark: SparkSession, data_dir: str, output: str | None = None, spec: FeatureSpec = FEATURES
+) -> DataFrame:
     """Rates, risk score, district statistics, percentiles, burden and place codes for every cleaned recap.
 
     The full table, with the cleaned columns and the one-hot booleans, is stored together with an audit that
-    covers the dependence among the measures.
+    covers the dependence among the measures. ``FEATURES.switch(...)`` gives a spec with fewer families.
     """
     output = output or new_folder(spark, "features")
-    features = _recap_features(spark, data_dir)
+    features = _recap_features(spark, data_dir, spec)
     write_json(spark, f"{output}/feature_audit.json", features.audit())
     stored = write_parquet(features.table, f"{output}/features")
-    return stored.select(ROW_ID, *chain(*features.model.families.values())).drop(*chain(*features.model.levels.values()))
+    added, booleans = chain(*features.model.families.values()), chain(*features.model.levels.values())
+    return stored.select(ROW_ID, *added).drop(*booleans)
 
 
 def export_feature_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -119,6 +123,11 @@ def apply_fitted_preparation(spark: SparkSession, data_dir: str, output: str | N
     return scored.select("report_id", *OUTCOMES, "risk_score", "kecamatan_positif_mean", "nama_provinsi_encoded")
 
 
+def district_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per district with the mean, spread, extremes and sum of the confirmed cases in its raw recaps."""
+    return DISTRICT_COMPARISON.statistics(read_table(spark, data_dir, "case_recaps"))
+
+
 def attach_district_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw recap with the case statistics of its district, and its cases relative to the district's mean."""
     return DISTRICT_COMPARISON.apply(read_table(spark, data_dir, "case_recaps").select(ROW_ID, DISTRICT, "positif"))

@@ -77,12 +77,14 @@ APPLY_FITTED_PREPARATION = f"""
     FROM reports LEFT JOIN districts USING (nama_kecamatan)
     LEFT JOIN provinces ON province = coalesce(nama_provinsi, 'nan')"""
 
-ATTACH_DISTRICT_STATS = """
-    WITH districts AS (
-        SELECT nama_kecamatan, avg(positif) AS kecamatan_positif_mean, stddev_samp(positif) AS kecamatan_positif_std,
-               min(positif) AS kecamatan_positif_min, max(positif) AS kecamatan_positif_max,
-               try_cast(coalesce(sum(positif), 0) AS BIGINT) AS kecamatan_positif_sum
-        FROM case_recaps GROUP BY 1)
+DISTRICT_STATS = """
+    SELECT nama_kecamatan, avg(positif) AS kecamatan_positif_mean, stddev_samp(positif) AS kecamatan_positif_std,
+           min(positif) AS kecamatan_positif_min, max(positif) AS kecamatan_positif_max,
+           try_cast(coalesce(sum(positif), 0) AS BIGINT) AS kecamatan_positif_sum
+    FROM case_recaps WHERE nama_kecamatan IS NOT NULL GROUP BY 1"""
+
+ATTACH_DISTRICT_STATS = f"""
+    WITH districts AS ({DISTRICT_STATS})
     SELECT row_id, nama_kecamatan, positif, districts.* EXCLUDE (nama_kecamatan),
            coalesce(positif / nullif(kecamatan_positif_mean, 0), 0) AS positif_vs_kecamatan_mean
     FROM case_recaps LEFT JOIN districts USING (nama_kecamatan)"""

@@ -18,7 +18,7 @@ def load_recap_files(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def validate_recap_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each delivered file, its rejected records, gaps, repeats and negative measures, to send back to the office."""
+    """For each delivered file, its rejected records, gaps, repeats and negative measures, to tell its sender."""
     return deliveries.delivery_report(read_deliveries(spark, data_dir), RECAP_SCHEMA, RECAP_ROLES)
 
 

@@ -23,7 +23,10 @@ TABLE_ROLES = {
 
 
 def _for_tables(
-    spark: SparkSession, data_dir: str, describe: Callable[[DataFrame, Roles], DataFrame], names: Iterable[str] = TABLE_ROLES
+    spark: SparkSession,
+    data_dir: str,
+    describe: Callable[[DataFrame, Roles], DataFrame],
+    names: Iterable[str] = tuple(TABLE_ROLES),
 ) -> DataFrame:
     """The same report for several tables, each read with the schema that its files really have."""
 

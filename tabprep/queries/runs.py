@@ -17,7 +17,13 @@ from tabprep.plans.run import Recipe, Run
 from tabprep.queries.cleaning import CAPPED_TYPES
 from tabprep.recaps import VILLAGE_ROLES, read_deliveries, read_table
 
-RECAP_RECIPE = Recipe(recaps.RECAP_SCHEMA, recaps.RECAP_ROLES, recaps.RULES, recaps.EXPECTED_TYPES, features=recaps.FEATURES)
+RECAP_RECIPE = Recipe(
+    schema=recaps.RECAP_SCHEMA,
+    roles=recaps.RECAP_ROLES,
+    rules=recaps.RULES,
+    expected_types=recaps.EXPECTED_TYPES,
+    features=recaps.FEATURES,
+)
 
 _HEADLINE_FIGURES = {
     "original_rows": "long",
@@ -34,7 +40,9 @@ _HEADLINE_FIGURES = {
 }
 
 
-def prepare_end_to_end(spark: SparkSession, data_dir: str, output: str | None = None, save_report: bool = True) -> DataFrame:
+def prepare_end_to_end(
+    spark: SparkSession, data_dir: str, output: str | None = None, save_report: bool = True
+) -> DataFrame:
     """Load the delivered files, clean them, build features and write the reduced tables. Returns one summary row."""
     run = Run(spark, output or new_folder(spark, "run"), RECAP_RECIPE)
     figures = ChainMap(*run.run_all(read_deliveries(spark, data_dir), save_report)["phases"].values())
@@ -63,7 +71,8 @@ def reduce_and_export(
 ) -> DataFrame:
     """Reduce the village indicators in every way, write up to 14 CSV tables, and return their manifest."""
     reduction = reduce_table(read_table(spark, data_dir, "village_indicators", declared=False), VILLAGE_ROLES, options)
-    return export_tables(spark, reduction.tables(), VILLAGE_ROLES, output or new_folder(spark, "reduced"), count_nulls=False)
+    output = output or new_folder(spark, "reduced")
+    return export_tables(spark, reduction.tables(), VILLAGE_ROLES, output, count_nulls=False)
 
 
 def reduction_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,8 @@ def _catch_up(job: StreamJob) -> DataFrame:
 
 def stream_load_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load each delivered file exactly once into a growing table, and total that table by period."""
-    job = ingest.loading_job(_follow(spark, data_dir, "recap_files"), RECAP_SCHEMA, output or new_folder(spark, "stream"))
+    files = _follow(spark, data_dir, "recap_files")
+    job = ingest.loading_job(files, RECAP_SCHEMA, output or new_folder(spark, "stream"))
     records = Loaded(_catch_up(job)).accepted
     totals = {
         "n_files": "count(DISTINCT file_id)",
@@ -78,4 +79,5 @@ def stream_district_stats(spark: SparkSession, data_dir: str, output: str | None
 def stream_correlations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Covariance and correlation of every pair of counts over all reports so far, with strong pairs flagged."""
     reports = _follow(spark, data_dir, "recap_feed")
-    return _catch_up(monitors.correlation_job(reports, "report_id", recaps.COUNTS, output or new_folder(spark, "stream")))
+    job = monitors.correlation_job(reports, "report_id", recaps.COUNTS, output or new_folder(spark, "stream"))
+    return _catch_up(job)

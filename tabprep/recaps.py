@@ -97,7 +97,9 @@ RULES = RuleBook(
     upper_bounds=(("positif", ("dirawat", "sembuh", "meninggal")),),
 )
 
-DISTRICT_COMPARISON = GroupComparison(DISTRICT, "positif", prefix="kecamatan_positif", ratio="positif_vs_kecamatan_mean")
+DISTRICT_COMPARISON = GroupComparison(
+    group=DISTRICT, measure="positif", prefix="kecamatan_positif", ratio="positif_vs_kecamatan_mean"
+)
 
 FEATURES = FeatureSpec(
     risk=RiskFeatures(

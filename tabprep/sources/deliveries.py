@@ -71,7 +71,8 @@ def parse_records(deliveries: DataFrame, schema: StructType) -> DataFrame:
     typed = split_records(deliveries).select("*", *named(values))
     only_tokens_are_null = f"size(filter(fields, text -> {is_null_token('text')})) = {missing_in_row(typed, values)}"
     judged = typed.selectExpr("*", f"size(fields) = {len(schema)} AND {only_tokens_are_null} AS accepted")
-    return judged.selectExpr("file_id", "record_no", *quoted(values), "IF(accepted, NULL, record) AS record", "accepted")
+    raw_if_rejected = "IF(accepted, NULL, record) AS record"
+    return judged.selectExpr("file_id", "record_no", *quoted(values), raw_if_rejected, "accepted")
 
 
 @dataclass(frozen=True)

@@ -38,6 +38,22 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(hadoop_path) or ())
 
 
+def claim_output(spark: SparkSession, path: str) -> None:
+    """Mark a folder as one that this library writes, and so may replace.
+
+    Raises:
+        FileExistsError: If something else is already there. A mistyped path must not cost anyone their data.
+    """
+    parent, separator, name = path.rstrip("/").rpartition("/")
+    marker = f"{parent}{separator}_{name}.tabprep"
+    if exists(spark, marker):
+        return
+    filesystem, hadoop_path = resolve(spark, path)
+    if filesystem.exists(hadoop_path) and len(filesystem.listStatus(hadoop_path)):
+        raise FileExistsError(f"refusing to replace {path}, which tabprep did not write")
+    write_json(spark, marker, {})
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write one small JSON document, replacing an earlier one."""
     content = json.dumps(document, indent=2, ensure_ascii=False).encode()

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tabprep.sources.filesystem import claim_output
+
 
 def write_parquet(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a table, replacing an earlier run, and return it as stored."""
+    claim_output(df.sparkSession, path)
     df.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)

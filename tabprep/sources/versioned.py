@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import re
+import json
 from collections.abc import Callable, Collection, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 from tabprep.execution.frames import cached
 from tabprep.functions.sql import quote, with_columns
 from tabprep.operators.duplicates import latest_per_key
-from tabprep.sources.filesystem import find, write_json
+from tabprep.sources.filesystem import find, read_json, write_json
 
 
 @dataclass(frozen=True)
@@ -20,8 +21,8 @@ class VersionedTable:
     """A table kept as ``<path>/<version>/_part=<n>`` folders, for one writer at a time.
 
     Rows are hashed into parts by one column. A change writes only the parts that it touches, as a new version,
-    and then a marker file. Readers take each part from the newest marked version, so a change that was stopped
-    is never seen. Older versions stay for readers that still use them.
+    and last a manifest of the folders that make up the table. Readers follow the newest manifest, so a change
+    that was stopped is never seen. Nothing is ever deleted, since readers may still be using an older version.
     """
 
     spark: SparkSession
@@ -32,24 +33,24 @@ class VersionedTable:
 
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """The current rows, of all parts or the given ones."""
-        folders = [folder for part, folder in self._current_folders().items() if parts is None or part in parts]
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        folders = [folder for part, folder in self._manifest().items() if parts is None or part in parts]
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
     def is_empty(self) -> bool:
-        return not self._current_folders()
+        return not self._manifest()
 
     def replace_parts(self, rows: DataFrame) -> None:
         """Store a version in which each part that has any of these rows consists of just those."""
-        versions = find(self.spark, self.path, "[0-9]*")
-        folder = f"{self.path}/{int(versions[-1].rpartition('/')[2]) + 1 if versions else 1:08d}"
-        with_columns(rows, {"_part": self._part}).write.parquet(folder, partitionBy="_part")
-        write_json(self.spark, f"{folder}/_FINISHED", {})
+        version = f"{max(map(int, self._list('[0-9]*')), default=0) + 1:08d}"
+        with_columns(rows, {"_part": self._part}).write.parquet(f"{self.path}/{version}", partitionBy="_part")
+        manifest = self._manifest() | _by_part(self._list(f"{version}/_part=*"))
+        write_json(self.spark, f"{self.path}/{version}/_manifest.json", sorted(manifest.values()))
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> set[int]:
         """Replace the parts that the changes touch by ``combine(stored rows, changes)``, and return those parts."""
         if self.is_empty():
             self.replace_parts(combine(self.read(), changes))
-            return set(self._current_folders())
+            return set(self._manifest())
         with cached(changes):
             touched = {part for (part,) in changes.selectExpr(self._part).distinct().collect()}
             if touched:
@@ -65,11 +66,27 @@ class VersionedTable:
 
         self.merge(changes, prefer_changes)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that the current table no longer uses, for a retention job to remove between changes."""
+        current = set(self._manifest().values())
+        return [f"{self.path}/{folder}" for folder in self._list("*/_part=*") if folder not in current]
+
     @property
     def _part(self) -> str:
         return f"pmod(xxhash64({quote(self.split_by)}), {self.parts})"
 
-    def _current_folders(self) -> dict[int, str]:
-        finished = {marker.rpartition("/")[0] for marker in find(self.spark, self.path, "*/_FINISHED")}
-        folders = [re.fullmatch(r"(.*)/_part=(\d+)", folder) for folder in find(self.spark, self.path, "*/_part=*")]
-        return {int(folder[2]): folder[0] for folder in folders if folder[1] in finished}
+    def _list(self, pattern: str) -> list[str]:
+        """The matching paths, relative to the table."""
+        depth = len(pattern.split("/"))
+        return ["/".join(path.split("/")[-depth:]) for path in find(self.spark, self.path, pattern)]
+
+    def _manifest(self) -> dict[int, str]:
+        """The folder of each part, according to the newest version that finished."""
+        for version in reversed(self._list("[0-9]*")):
+            with suppress(FileNotFoundError, json.JSONDecodeError):
+                return _by_part(read_json(self.spark, f"{self.path}/{version}/_manifest.json"))
+        return {}
+
+
+def _by_part(folders: Sequence[str]) -> dict[int, str]:
+    return {int(folder.rpartition("=")[2]): folder for folder in folders}

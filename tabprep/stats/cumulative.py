@@ -70,9 +70,8 @@ def measure_cuts(df: DataFrame, values: Mapping[str, str], cuts: Mapping[str, np
 
     def summarize(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         columns = columns_as_matrix(batch).T
-        cells = np.concatenate(
-            [start + points.searchsorted(column, "right") for start, points, column in zip(starts, sorted_cuts, columns)]
-        )
+        within = [points.searchsorted(column, "right") for points, column in zip(sorted_cuts, columns)]
+        cells = (np.array(within) + starts[:-1, None]).ravel()
         low, high = np.full(starts[-1], np.inf), np.full(starts[-1], -np.inf)
         np.minimum.at(low, cells, columns.ravel())
         np.maximum.at(high, cells, columns.ravel())

@@ -34,17 +34,8 @@ def modes(df: DataFrame, columns: Sequence[str]) -> dict[str, object]:
 
 def estimate_distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, the exact ``non_null`` count and a HyperLogLog ``distinct_estimate``. Only sketches are shuffled."""
-    figures = [
-        f"struct(count({column}) AS non_null, "
-        f"hll_sketch_agg(IF({column} IS NULL, NULL, xxhash64({column})), {SKETCH_PRECISION}) AS sketch)"
-        for column in quoted(columns)
-    ]
-    estimate = "least(figure.non_null, hll_sketch_estimate(figure.sketch))"
-    return (
-        df.agg(*named({"figures": f"array({', '.join(figures)})"}))
-        .selectExpr("posexplode(figures) AS (_slot, figure)")
-        .select(
-            slot_name(columns).alias("column_name"),
-            *named({"non_null": "figure.non_null", "distinct_estimate": estimate}),
-        )
-    )
+    hashes = [f"IF({column} IS NULL, NULL, xxhash64({column}))" for column in quoted(columns)]
+    estimate = f"least(count(_value), hll_sketch_estimate(hll_sketch_agg(_value, {SKETCH_PRECISION})))"
+    figures = {"non_null": "count(_value)", "distinct_estimate": estimate}
+    per_column = long_form(df, hashes).groupBy("_slot").agg(*named(figures))
+    return per_column.select(slot_name(columns).alias("column_name"), *figures)

@@ -71,7 +71,9 @@ def rank_lookups(
     ]
 
 
-def grouped_quantiles(df: DataFrame, values: Sequence[str], by: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
+def grouped_quantiles(
+    df: DataFrame, values: Sequence[str], by: Sequence[str], shares: Mapping[str, float]
+) -> DataFrame:
     """Exact interpolated quantiles for any number of groups: one row per group and ``_slot``, a column per share."""
 
     def value_at(rank: str) -> str:

@@ -62,7 +62,10 @@ def correlation_job(
     once = first_occurrences(reports.select(*quoted([report_id, *columns])), [report_id])
     moments = pair_aggregates(once, list(finite_values(once, columns).values()), combinations(range(len(columns)), 2))
     r = "IF(squares_a > 0 AND squares_b > 0, greatest(-1, least(1, products / sqrt(squares_a * squares_b))), NULL)"
-    strength = f"CASE WHEN abs(r) > {high} THEN 'high' WHEN abs(r) >= {moderate} THEN 'moderate' WHEN r IS NOT NULL THEN 'low' END"
+    strength = (
+        f"CASE WHEN abs(r) > {high} THEN 'high' WHEN abs(r) >= {moderate} THEN 'moderate' "
+        "WHEN r IS NOT NULL THEN 'low' END"
+    )
     pairs = moments.select(
         slot_name(columns, "a").alias("col_a"),
         slot_name(columns, "b").alias("col_b"),

@@ -31,7 +31,7 @@ def _sorted(table: pa.Table) -> pa.Table:
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal names, types and rows, in any order; doubles to nine digits."""
     actual, expected = (_sorted(side.toArrow() if isinstance(side, DataFrame) else side) for side in (actual, expected))
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     for name, got, wanted in zip(actual.column_names, actual.columns, expected.columns):
         if pa.types.is_floating(got.type):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import math
 import random
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -18,7 +19,7 @@ Tables = dict[str, list[dict]]
 
 BIGGEST = 2**63 - 1
 PROVINCES = ["A.B", "a b", "A B", " A B", "nan", "", "É", "\U0001f600", "＊", None]
-CITIES = ["x,y", 'say "no"', "two\nlines", "cr\r\nlf", "lone\rcr", "back\\slash\\", " pad ", "", "${env:HOME}", "`", "#1", None]
+CITIES = ["x,y", 'say "no"', "a\nb", "c\r\nd", "e\rf", "back\\slash\\", " pad ", "", "${env:HOME}", "`", "#1", None]
 REMARKS = [None] * 8 + ["nan", "", "late, again", "z" * 5000 + "a", "z" * 5000 + "b"]
 
 
@@ -45,9 +46,10 @@ def village(draw: random.Random) -> dict:
     size = draw.lognormvariate(0, 0.7)
     row = {name: draw.gauss(size * (place % 4), 1) * 10.0 ** (place % 5 - 1) for place, name in enumerate(INDICATORS)}
     row.update(population=1000 * size, households=1000 * size, markets=float(draw.randrange(4)), form_version=2.1)
-    row.update(northing_m=draw.gauss(7.4e6, 300), aid_budget=1e9 * draw.lognormvariate(0, 1), clinics=-0.0 * draw.gauss())
+    row.update(northing_m=draw.gauss(7.4e6, 300), aid_budget=1e9 * draw.lognormvariate(0, 1))
+    row.update(clinics=math.copysign(0, draw.gauss()))
     for name in ("density", "mobility_change", "aid_budget", "mask_pct"):
-        row[name] = draw.choices([row[name], None, float("nan"), float("inf"), float("-inf"), -0.0, 0.0], [60, *[1] * 6])[0]
+        row[name] = draw.choices([row[name], None, math.nan, math.inf, -math.inf, -0.0, 0.0], [60, *[1] * 6])[0]
     cases = int(10 * size + draw.random() * 3)
     return {"id_kel": "v", "positif": cases, "sembuh": draw.choice([cases // 2, None]), "meninggal": cases % 3, **row}
 
@@ -73,10 +75,11 @@ def _tables(recaps: list[dict], feed: list[dict], villages: list[dict], draw: ra
         for number, row in enumerate(feed)
     ]
     # Deliberately malformed records: too short, too long, text, a decimal, a sign, an overflow and padding.
-    broken = ["1,2", "1," * 19, *(f"202003,a,b,c,d,e,{bad}" + "," * 11 for bad in ("x", "1.0", "+1", 2**63, " 1", "NA"))]
+    counts = "x", "1.0", "+1", 2**63, " 1", "NA"
+    broken = ["1,2", "1," * 19, *(f"202003,a,b,c,d,e,{count}" + "," * 11 for count in counts)]
     contents = [
         csv_text(recaps[:150]),
-        "﻿\r\n" + csv_text(recaps[150:], "\r\n") + "\r\n\r\n" + "\r\n".join(broken),
+        "\ufeff\r\n" + csv_text(recaps[150:], "\r\n") + "\r\n\r\n" + "\r\n".join(broken),
         csv_text(recaps[:20]).rstrip("\n"),
         csv_text([]),
         "a;b\n1;2\n",

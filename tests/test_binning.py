@@ -33,7 +33,8 @@ def test_compression_of_all_configurations(spark, data_dir, tmp_path):
 
 def test_edges_stay_exact_when_values_far_outnumber_the_histogram(spark):
     random = np.random.default_rng(5)
-    values = np.column_stack([random.lognormal(0, 1.5, 60_000), random.normal(1e6, 1, 60_000), random.standard_t(1, 60_000)])
+    n = 60_000
+    values = np.column_stack([random.lognormal(0, 1.5, n), random.normal(1e6, 1, n), random.standard_t(1, n)])
     df, names = from_matrix(spark, values)
     for fitted in fit_binnings(df, names, bin_counts=[7]):
         found = fitted.apply(df).toPandas().sort_values("id")

@@ -66,7 +66,8 @@ def test_median_and_lowest_mode(spark):
 
 
 def test_a_column_that_is_exactly_half_null_is_kept(spark):
-    table, _ = missing.prune_columns(numbered(spark, "half int, most int", [1, 2, None, None], [1, *[None] * 3]), Roles("id"))
+    df = numbered(spark, "half int, most int", [1, 2, None, None], [1, None, None, None])
+    table, _ = missing.prune_columns(df, Roles("id"))
     assert table.columns == ["id", "half"]
 
 
@@ -87,7 +88,8 @@ def test_integrity_flags_tell_nan_from_infinity_and_notice_types(spark):
 
 
 def test_rules_are_skipped_when_their_columns_are_absent(spark):
-    book = validate.RuleBook(("a", "z"), sums=(("a", ("b", "z")),), upper_bounds=(("a", ("b", "z")), ("a", ("b", "id", "z"))))
+    needs_z, enough_without_z = ("a", ("b", "z")), ("a", ("b", "id", "z"))
+    book = validate.RuleBook(("a", "z"), sums=(needs_z,), upper_bounds=(needs_z, enough_without_z))
     df = numbered(spark, "a int, b int", [5, -1], [5, None])
     assert [row[:3] for row in validate.count_violations(df, book.rules_for(df)).collect()] == [
         ("non_negative", "a", 1),

@@ -49,14 +49,15 @@ def test_cleaned_table_and_audit_are_delivered(spark, data_dir, tmp_path):
     kept = result.drop(*audit["dropped_columns"])
     assert_same_table(read_written_csv(spark, str(tmp_path / "cleaned"), kept.schema), kept)
     assert audit["missing_before"] == read_pandas(data_dir, "case_recaps").drop(columns="row_id").isna().sum().to_dict()
-    violations = {(found["rule_name"], found["column_name"]): found["violations"] for found in audit["violations_after"]}
+    violations = {(row["rule_name"], row["column_name"]): row["violations"] for row in audit["violations_after"]}
     parts = cleaned[["dirawat", "sembuh", "meninggal"]].sum(axis=1)
     assert violations["parts_within_total", "positif"] == (cleaned.positif < parts).sum()
     assert violations["non_negative", "sembuh"] == (cleaned.sembuh < 0).sum()
 
 
 def test_exported_tables_and_the_report(spark, data_dir):
-    cleaned, derived = (run_sql(sql, data_dir).to_pandas().drop(columns="row_id") for sql in (CLEAN_RECAPS, BUILD_FEATURES))
+    cleaned = run_sql(CLEAN_RECAPS, data_dir).to_pandas().drop(columns="row_id")
+    derived = run_sql(BUILD_FEATURES, data_dir).to_pandas().drop(columns="row_id")
     cleaned = cleaned[[name for name in cleaned if name in KEYS or cleaned[name].count()]]
     flat = [name for name in COUNTS if name in cleaned and cleaned[name].var(ddof=0) <= 0.01]
     carried, n_rows = cleaned.drop(columns=flat), len(cleaned)

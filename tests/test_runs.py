@@ -1,7 +1,9 @@
 """The whole run, single phases, resuming, and the reduction job's tables."""
 
 import json
+import re
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
@@ -11,11 +13,11 @@ from tabprep.plans.reduction import ReductionOptions, reduce_table
 from tabprep.plans.run import PhaseNotFinishedError, Run
 from tabprep.queries import projection, runs
 from tabprep.queries.loading_sql import LOAD_RECAP_FILES, VALIDATE_RECAP_FILES
-from tabprep.recaps import CATEGORIES, OUTCOMES, VILLAGE_ROLES, read_table
+from tabprep.recaps import CATEGORIES, FEATURES, OUTCOMES, VILLAGE_ROLES, read_table
 from tabprep.roles import MissingColumnsError
 from tests.helpers import assert_same_table, read_pandas, run_sql
 
-QUICK_RECIPE = replace(runs.RECAP_RECIPE, features=runs.RECAP_RECIPE.features.switch(statistical=False, categorical=False))
+QUICK_RECIPE = replace(runs.RECAP_RECIPE, features=FEATURES.switch(statistical=False, categorical=False))
 
 
 def test_the_whole_run(spark, small_dir, tmp_path):
@@ -37,14 +39,15 @@ def test_the_whole_run(spark, small_dir, tmp_path):
     }
     summary = json.loads((tmp_path / "run_summary.json").read_text())
     assert summary["complete"] and summary["phases"]["loading"]["integrity"]["has_missing"]
-    assert sorted(summary["phases"]["reduction"]["datasets"]) == sorted(path.name for path in (tmp_path / "reduction").iterdir())
+    written = {path.parent.name for path in (tmp_path / "reduction").glob("*/*.csv")}
+    assert set(summary["phases"]["reduction"]["datasets"]) == written
 
 
 def test_a_failure_stops_the_run_is_reported_and_can_be_resumed(spark, small_dir, tmp_path, monkeypatch):
     run = Run(spark, str(tmp_path), QUICK_RECIPE)
 
     def write_half_and_fail(df, *_):
-        df.limit(3).write.parquet(str(tmp_path / "features"))
+        run_module.write_parquet(df.limit(3), str(tmp_path / "features"))
         raise OSError("disk full")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
@@ -114,3 +117,17 @@ def test_families_can_be_switched_off_and_targets_are_required(spark, small_dir)
     assert list(reduce_table(villages, VILLAGE_ROLES, only_pca).tables()) == ["pca_95", "pca_90", "pca_85"]
     with pytest.raises(MissingColumnsError, match="meninggal"):
         reduce_table(villages.drop("meninggal"), VILLAGE_ROLES)
+
+
+def test_the_readme_example_runs_on_a_table_with_other_columns(spark):
+    sales = spark.range(400).selectExpr(
+        "id",
+        "concat('shop ', id % 7) AS shop",
+        "IF(id % 3 = 0, 'web', 'store') AS channel",
+        "nullif(id % 31, 5) AS units",
+        "CAST(id % 31 * 2.5 + id % 4 AS decimal(9, 2)) AS revenue",
+    )
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    names = {"sales": sales}
+    exec(re.findall(r"```python\n(.*?)```", readme, re.DOTALL)[-1], names)
+    assert names["tables"]["pca_95"].count() == names["tables"]["discretized"].count() == 400

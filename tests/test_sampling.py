@@ -36,7 +36,9 @@ def test_stratified_samples(spark, data_dir):
         assert_fair_and_unchanged(sample, recaps, pct / 100)
 
 
-@pytest.mark.parametrize(("n_rows", "pct", "size"), [(90, 70, 62), (1, 50, 0), (0, 50, 0), (7, 100, 7), (300_001, 50, 150_000)])
+@pytest.mark.parametrize(
+    ("n_rows", "pct", "size"), [(90, 70, 62), (1, 50, 0), (0, 50, 0), (7, 100, 7), (300_001, 50, 150_000)]
+)
 def test_size_is_the_floor_in_double_precision(spark, n_rows, pct, size):
     df = spark.range(n_rows)
     assert sampling.draw(df, sampling.fit_random_draws(df, "id", [pct])).count() == size
@@ -46,7 +48,8 @@ def test_rows_depend_on_the_seed_and_not_on_the_layout(spark):
     def drawn(df, seed):
         return column(sampling.draw(df, sampling.fit_random_draws(df, "id", [50], seed)), "id")
 
-    assert drawn(spark.range(200), 42) == drawn(spark.range(199, -1, -1).repartition(5), 42) != drawn(spark.range(200), 1)
+    in_order, reshuffled = spark.range(200), spark.range(199, -1, -1).repartition(5)
+    assert drawn(in_order, 42) == drawn(reshuffled, 42) != drawn(in_order, 1)
 
 
 def test_strata_are_closed_on_the_right_and_merge_equal_edges(spark):

@@ -68,7 +68,8 @@ def test_consensus_and_the_hybrid_view_agree(spark, small_dir, tmp_path):
     picks = selection.selection_consensus(spark, small_dir).toPandas()
     by_feature = picks.groupby("feature").target
     assert (picks.selection_size == picks.groupby(["target", "method"]).feature.transform("size")).all()
-    assert (picks.votes == by_feature.transform("size")).all() and (picks.n_targets == by_feature.transform("nunique")).all()
+    assert (picks.votes == by_feature.transform("size")).all()
+    assert (picks.n_targets == by_feature.transform("nunique")).all()
     assert (picks.universal == (picks.votes >= 3)).all() and (picks.target != picks.feature).all()
     for method, job in ("univariate", selection.select_univariate), ("lasso", selection.select_lasso):
         alone = {row[:2] for row in job(spark, small_dir).collect() if row.asDict().get("selected", True)}
@@ -76,11 +77,14 @@ def test_consensus_and_the_hybrid_view_agree(spark, small_dir, tmp_path):
 
     cells = selection.hybrid_view(spark, small_dir, str(tmp_path)).toPandas()
     names = cells.groupby("kind").column_name.agg(set)
-    assert names["target"] == set(OUTCOMES) and names["universal"] == set(picks.feature[picks.universal]) - set(OUTCOMES)
-    wide, originals = cells.pivot(index="row_id", columns="column_name", values="value"), sorted(names["universal"] | names["target"])
+    assert names["target"] == set(OUTCOMES)
+    assert names["universal"] == set(picks.feature[picks.universal]) - set(OUTCOMES)
+    wide = cells.pivot(index="row_id", columns="column_name", values="value")
+    originals = sorted(names["universal"] | names["target"])
     np.testing.assert_array_equal(wide[originals], finite_villages(small_dir)[originals])
     scores = projection.pca_project(spark, small_dir).where("component <= 5").toPandas()
-    np.testing.assert_allclose(wide[sorted(names["component"])], scores.pivot(index="row_id", columns="component"), atol=1e-8)
+    expected = scores.pivot(index="row_id", columns="component")
+    np.testing.assert_allclose(wide[sorted(names["component"])], expected, atol=1e-8)
     assert set(spark.read.parquet(str(tmp_path / "universal_features")).columns) == {"row_id", *originals}
 
 

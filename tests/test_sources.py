@@ -15,7 +15,7 @@ from tabprep.sources.csv import read_csv, read_written_csv, write_csv
 from tests.helpers import assert_same_table, column, numbered, read_pandas
 
 SCHEMA = StructType().add("n", LongType()).add("a", StringType()).add("b", StringType())
-AWKWARD_TEXT = st.text(st.sampled_from([*'",\r\n\\ #aN', "é", "\U0001f600", " ", "\t"]), max_size=6)
+AWKWARD_TEXT = st.text(st.sampled_from([*'",\r\n\\ #aN', "é", "\U0001f600", "\u2028", "\t"]), max_size=6)
 
 
 def files(spark, *contents):
@@ -34,7 +34,8 @@ def test_whatever_a_csv_writer_wrote_is_parsed(spark, rows, quote_all):
 
 def test_malformed_records_are_quarantined_with_their_file(spark, tmp_path):
     bad = ["1,a", "1,a,b,c", "1.0,a,b", "+1,a,b", " 1,a,b", '"1\n",a,b', "١,a,b", f"{2**63},a,b", "-,a,b", " "]
-    delivered = files(spark, None, "", "h", '﻿\n"h\nh"\n-007,"NA", NA\r\n\r\n#N/A,,5" disk', "\n".join(["h", *bad]))
+    unusual_but_valid = '﻿\n"h\nh"\n-007,"NA", NA\r\n\r\n#N/A,,5" disk'
+    delivered = files(spark, None, "", "h", unusual_but_valid, "\n".join(["h", *bad]))
     loaded = deliveries.load_deliveries(delivered, SCHEMA, str(tmp_path))
     assert loaded.accepted.orderBy("record_no").collect() == [(3, 1, -7, None, " NA"), (3, 2, None, None, '5" disk')]
     assert loaded.quarantined.orderBy("record_no").collect() == [(4, at, text) for at, text in enumerate(bad, 1)]
@@ -61,6 +62,14 @@ def test_absent_input_is_named(spark, tmp_path):
             read(spark, str(tmp_path / "nowhere"))
 
 
+def test_a_folder_that_someone_else_filled_is_not_replaced(spark, tmp_path):
+    (tmp_path / "thesis.txt").write_text("only copy")
+    for path in tmp_path, tmp_path / "thesis.txt":
+        with pytest.raises(FileExistsError):
+            write_csv(spark.range(1), str(path))
+    assert (tmp_path / "thesis.txt").read_text() == "only copy"
+
+
 def test_types_are_inferred_from_all_values(spark, tmp_path):
     (tmp_path / "t.csv").write_text('a,b.c,d,e\n1,1,x,\nNA,2.5,"1,""\n2",null\n')
     df = read_csv(spark, str(tmp_path))

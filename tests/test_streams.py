@@ -35,7 +35,7 @@ def deliver(folder, batch: int, batches: int = 2) -> None:
         made_up_tables.write_rows(tables[name][batch::batches], name, folder / f"{name}.parquet" / f"{batch}.parquet")
 
 
-@pytest.mark.parametrize("job", INCREMENTAL_JOBS, ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", INCREMENTAL_JOBS)
 def test_restarts_neither_lose_nor_repeat(spark, tmp_path, job):
     data, output = tmp_path / "data", str(tmp_path / "output")
     for batch in 0, 1, None:
@@ -44,7 +44,7 @@ def test_restarts_neither_lose_nor_repeat(spark, tmp_path, job):
         assert_same_table(job(spark, str(data), output), run_sql(INCREMENTAL_JOBS[job], data))
 
 
-@pytest.mark.parametrize("job", [streams.stream_quality_by_day, streams.stream_district_stats], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [streams.stream_quality_by_day, streams.stream_district_stats])
 def test_a_batch_that_fails_after_writing_is_replayed_harmlessly(spark, tmp_path, monkeypatch, job):
     data, output, write_marker = tmp_path / "data", str(tmp_path / "output"), versioned.write_json
     deliver(data, 0)
@@ -73,7 +73,8 @@ def test_csv_files_are_picked_up_as_they_land(spark, tmp_path):
     content = made_up_tables.csv_text([made_up_tables.recap(random.Random(0))]) + "too,short\n"
     for arrived in 1, 2:
         (inbox / f"{arrived}.csv").write_bytes(content.encode())
-        loaded = Loaded(loading_job(read_delivery_stream(spark, str(inbox)), RECAP_SCHEMA, str(tmp_path / "out")).catch_up())
+        job = loading_job(read_delivery_stream(spark, str(inbox)), RECAP_SCHEMA, str(tmp_path / "out"))
+        loaded = Loaded(job.catch_up())
         assert loaded.accepted.count() == loaded.quarantined.select("file_id").distinct().count() == arrived
 
 
@@ -90,3 +91,4 @@ def test_a_stopped_merge_leaves_the_table_readable_and_upserts_touch_few_parts(s
     table.upsert(numbered(spark, "x long", [None]), ["id"])
     assert column(table.read(), "x") == [None, *range(1, 40)]
     assert len(list((tmp_path / "00000008").glob("_part=*"))) == 1
+    assert len(table.superseded_folders()) == 16 + 1
