@@ -35,7 +35,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.builder.appName("tabprep").getOrCreate()
     run = Run(spark, args.output, RECAP_RECIPE)
     if args.command == "run":
-        run.run_all(read_deliveries(spark, args.input), save_report=not args.no_report)
+        run.run_all(lambda: read_deliveries(spark, args.input), save_report=not args.no_report)
     elif args.command == "resume":
         run.resume(args.until)
     elif args.input is None:

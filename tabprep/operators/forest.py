@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -45,17 +46,19 @@ class TrainingSet:
 
     def grow(self, target: str, candidates: Sequence[str], settings: ForestSettings) -> np.ndarray:
         """Fit a forest and return, per tree, each candidate's share of that tree's reduction in squared error."""
-        if not (settings.trees and candidates):
+        if not candidates:
             return np.zeros((settings.trees, len(candidates)))
         slicer = VectorSlicer(inputCol="x", outputCol="features", indices=list(map(self.features.index, candidates)))
-        forest = RandomForestRegressor(
+        regressor = RandomForestRegressor(
             labelCol=f"x{self.features.index(target)}",
             numTrees=settings.trees,
             maxDepth=settings.depth,
             seed=settings.seed,
             featureSubsetStrategy="all",
-        ).fit(slicer.transform(self.table))
-        return np.array([tree.featureImportances.toArray() for tree in forest.trees])
+        )
+        # `fit` would also wrap every tree in a Python model, which takes a second per forest and holds the GIL.
+        trees = regressor._fit_java(slicer.transform(self.table)).trees()
+        return np.array([json.loads(tree.featureImportances().toDense().toString()) for tree in trees])
 
 
 @dataclass(frozen=True)

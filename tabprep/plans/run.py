@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,18 +62,19 @@ class Run:
     folder: str
     recipe: Recipe
 
-    def run_all(self, deliveries: DataFrame, save_report: bool = True) -> dict:
+    def run_all(self, read_deliveries: Callable[[], DataFrame], save_report: bool = True) -> dict:
         """Run every phase afresh and return the :meth:`report`. The first failure ends the run and is raised.
 
         Args:
+            read_deliveries: Gives the input. It is called here so that a missing input is reported too.
             save_report: Write the report to ``run_summary.json``, after a failure too.
         """
         failure = {}
         try:
-            self.run_phase("loading", deliveries)
+            self.run_phase("loading", read_deliveries())
             self.resume()
         except Exception as error:
-            failure = {"error": f"{type(error).__name__}: {error}"}
+            failure = {"complete": False, "error": f"{type(error).__name__}: {error}"}
             raise
         finally:
             if save_report:

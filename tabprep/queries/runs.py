@@ -45,7 +45,7 @@ def prepare_end_to_end(
 ) -> DataFrame:
     """Load the delivered files, clean them, build features and write the reduced tables. Returns one summary row."""
     run = Run(spark, output or new_folder(spark, "run"), RECAP_RECIPE)
-    figures = ChainMap(*run.run_all(read_deliveries(spark, data_dir), save_report)["phases"].values())
+    figures = ChainMap(*run.run_all(lambda: read_deliveries(spark, data_dir), save_report)["phases"].values())
     schema = ", ".join(f"{name} {kind}" for name, kind in _HEADLINE_FIGURES.items())
     return report_frame(spark, [[figures[name] for name in _HEADLINE_FIGURES]], schema)
 

@@ -1,17 +1,22 @@
-"""The properties that make the jobs scale: plan shapes, hot keys, shared storage and lost caches."""
+"""The properties that make the jobs scale: plan shapes, hot keys, shared storage and lost tasks."""
 
 import os
 from operator import add
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
 from tabprep.execution import scratch
 from tabprep.execution.batches import fold_batches
 from tabprep.execution.lookup import Lookup, attach
 from tabprep.execution.parallel import concurrently
+from tabprep.operators.percentiles import add_percentiles
+from tabprep.operators.sampling import draw, fit_random_draws
+from tabprep.plans.cleaning import clean
 from tabprep.queries import cleaning, features, outliers, profiling, sampling
-from tests.helpers import physical_plan
+from tabprep.roles import Roles
+from tests.helpers import assert_same_table, physical_plan
 
 
 @pytest.mark.usefixtures("nothing_fits_in_memory", "uncoalesced_shuffles")
@@ -65,6 +70,21 @@ def test_intermediates_go_to_the_configured_folder_and_can_be_discarded(spark):
     assert not os.path.exists(path)
 
 
+@pytest.mark.usefixtures("nothing_fits_in_memory", "uncoalesced_shuffles")
+def test_results_are_the_same_when_every_scan_task_dies_once(spark):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    def prepare(df):
+        sample = draw(df, fit_random_draws(df, "id", [50]))
+        return add_percentiles(clean(sample, Roles("id", measures=("x",))).table, ["x"])
+
+    df = spark.range(0, 3000, numPartitions=2).selectExpr("id", "nullif(hash(id) % 400, 7) AS x")
+    assert_same_table(prepare(df.mapInArrow(die_on_first_attempt, df.schema)), prepare(df))
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -15,6 +15,7 @@ from tabprep.queries import projection, runs
 from tabprep.queries.loading_sql import LOAD_RECAP_FILES, VALIDATE_RECAP_FILES
 from tabprep.recaps import CATEGORIES, FEATURES, OUTCOMES, VILLAGE_ROLES, read_table
 from tabprep.roles import MissingColumnsError
+from tests import made_up_tables
 from tests.helpers import assert_same_table, read_pandas, run_sql
 
 QUICK_RECIPE = replace(runs.RECAP_RECIPE, features=FEATURES.switch(statistical=False, categorical=False))
@@ -52,7 +53,7 @@ def test_a_failure_stops_the_run_is_reported_and_can_be_resumed(spark, small_dir
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(run_module, "build_features", write_half_and_fail)
-        run.run_all(read_table(spark, small_dir, "recap_files"))
+        run.run_all(lambda: read_table(spark, small_dir, "recap_files"))
     summary = json.loads((tmp_path / "run_summary.json").read_text())
     assert (summary["complete"], summary["error"]) == (False, "OSError: disk full")
     assert list(summary["phases"]) == ["loading", "cleaning"] and not (tmp_path / "reduction").exists()
@@ -64,6 +65,21 @@ def test_a_failure_stops_the_run_is_reported_and_can_be_resumed(spark, small_dir
     assert not run.is_finished("features")
 
 
+@pytest.mark.parametrize("save_report", [True, False])
+def test_a_missing_input_is_reported_unless_the_report_is_off(spark, tmp_path, save_report):
+    with pytest.raises(FileNotFoundError):
+        runs.prepare_end_to_end(spark, str(tmp_path / "nowhere"), str(tmp_path), save_report)
+    assert (tmp_path / "run_summary.json").exists() == save_report
+
+
+@pytest.mark.parametrize("n_records", [0, 12])
+def test_a_run_with_a_constant_target_and_nothing_to_bin(spark, tmp_path, n_records):
+    recaps = made_up_tables.hollow()["case_recaps"][:n_records]
+    (tmp_path / "delivery.csv").write_bytes(made_up_tables.csv_text(recaps).encode())
+    summary = runs.prepare_end_to_end(spark, str(tmp_path), str(tmp_path / "run")).first()
+    assert (summary.final_rows, summary.datasets_created) == (n_records, 13)
+
+
 def test_a_finished_run_is_read_back_without_its_input(spark, small_dir, tmp_path):
     first = runs.resume_after_stop(spark, small_dir, str(tmp_path)).toArrow()
     written = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}

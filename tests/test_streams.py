@@ -61,9 +61,10 @@ def test_a_batch_that_fails_after_writing_is_replayed_harmlessly(spark, tmp_path
     assert_same_table(job(spark, str(data), output), run_sql(INCREMENTAL_JOBS[job], data))
 
 
-def test_a_single_file_feed_leaves_the_session_as_it_was(spark, small_dir):
+def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, small_dir, tmp_path):
     before = spark.conf.getAll
-    assert streams.stream_quality_by_day(spark, small_dir).count() > 0
+    assert streams.stream_quality_by_day(spark, small_dir, str(tmp_path)).count() > 0
+    assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
     assert spark.conf.getAll == before and not spark.streams.active
 
 
