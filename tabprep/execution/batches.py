@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 DIRECT_MERGE_PARTITIONS = 64
@@ -23,11 +22,14 @@ def fold_batches(
     merge: Callable[[Summary, Summary], Summary],
     empty: Summary,
 ) -> Summary:
-    """Reduce a table to one summary of fixed size: batch by batch inside each task, then up a merge tree."""
+    """Reduce a table to one summary: batch by batch inside each task, and then up a tree if the tasks are many.
+
+    A summary consists of plain arrays whose size does not depend on the number of rows.
+    """
 
     def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summary = reduce(merge, (summarize(batch) for batch in batches if batch.num_rows), empty)
-        yield pa.record_batch({"summary": [cloudpickle.dumps(summary)]})
+        yield pa.record_batch({"summary": [pickle.dumps(summary)]})
 
     partials = df.mapInArrow(summarize_partition, "summary binary")
     if partials.rdd.getNumPartitions() <= DIRECT_MERGE_PARTITIONS:
@@ -35,6 +37,11 @@ def fold_batches(
     return partials.rdd.map(lambda row: pickle.loads(row.summary)).treeAggregate(empty, merge, merge, depth=3)
 
 
+def select_doubles(df: DataFrame, values: Iterable[str]) -> DataFrame:
+    """Just the given SQL expressions as double columns, ready for :func:`columns_as_matrix`."""
+    return df.selectExpr(*(f"double({sql}) AS _{position}" for position, sql in enumerate(values)))
+
+
 def columns_as_matrix(batch: pa.RecordBatch) -> np.ndarray:
     """The double columns of a batch side by side, with NaN for null."""
     return np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns]).T

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabprep.execution.scratch import store
-from tabprep.functions.sql import named, number, quote, with_columns
+from tabprep.functions.sql import named, number, quote, quoted, with_columns
+from tabprep.roles import numeric_columns
 
 BROADCAST_BYTES = 48 << 20
 MAX_SALTS = 2000
@@ -45,28 +46,38 @@ def attach(df: DataFrame, *lookups: Lookup) -> DataFrame:
     """Left-join lookups to the rows, adding their non-key columns.
 
     A lookup is broadcast if its measured size allows. Otherwise it is shuffled, and keys with more rows than
-    a shuffle partition's share are salted, so that no task receives a hot key whole.
+    half a shuffle partition's share are salted, so that no task receives a hot key whole.
     """
     large = [lookup for lookup in lookups if not fits_in_memory(lookup.n_bytes)]
     salts = min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
     hot_keys = iter(_hot_key_hashes(df, large, share=0.5 / salts))
     for lookup in lookups:
-        aliases = {key: f"_key{position}" for position, key in enumerate(lookup.on)}
-        table = lookup.table.withColumnsRenamed(aliases)
-        match = " AND ".join(f"({sql}) <=> {aliases[key]}" for key, sql in lookup.on.items())
+        keys = [f"_key{position}" for position in range(len(lookup.on))]
+        table = lookup.table.withColumnsRenamed(dict(zip(lookup.on, keys)))
+        on = dict(zip(keys, lookup.on.values()))
         if fits_in_memory(lookup.n_bytes):
-            df = df.join(F.broadcast(table), F.expr(match), "left")
+            df = _left_join(df, F.broadcast(table), on)
         else:
-            hot = ", ".join(map(number, next(hot_keys))) or "NULL"
-            salt = f"IF({_key_hash(lookup.on.values())} IN ({hot}), spark_partition_id() % {salts}, 0)"
-            copies = f"explode(sequence(0, IF({_key_hash(aliases.values())} IN ({hot}), {salts - 1}, 0)))"
-            rows = with_columns(df, {"_salt": salt})
-            table = with_columns(table, {"_copy": copies}).hint("merge")
-            df = rows.join(table, F.expr(f"{match} AND _salt = _copy"), "left").drop("_salt", "_copy")
-        df = df.drop(*aliases.values())
+            df = _salted_join(df, table, on, next(hot_keys), salts)
     return df
 
 
+def _left_join(df: DataFrame, table: DataFrame, on: Mapping[str, str]) -> DataFrame:
+    return df.join(table, F.expr(" AND ".join(f"({sql}) <=> {key}" for key, sql in on.items())), "left").drop(*on)
+
+
+def _salted_join(df: DataFrame, table: DataFrame, on: Mapping[str, str], hashes: list[int], salts: int) -> DataFrame:
+    """Deal the rows of each hot key out to all salts, and repeat its lookup row for each of them.
+
+    A row's salt comes from its partition and its first number, usually an id, so a retried task deals the same way.
+    """
+    hot = ", ".join(map(number, hashes)) or "NULL"
+    dealt = _key_hash(["spark_partition_id()", *quoted(numeric_columns(df)[:1])])
+    rows = with_columns(df, {"_salt": f"IF({_key_hash(on.values())} IN ({hot}), int(pmod({dealt}, {salts})), 0)"})
+    copies = with_columns(table, {"_copy": f"explode(sequence(0, IF({_key_hash(on)} IN ({hot}), {salts - 1}, 0)))"})
+    return _left_join(rows, copies.hint("merge"), {**on, "_copy": "_salt"}).drop("_salt")
+
+
 def _key_hash(keys: Iterable[str]) -> str:
     return f"xxhash64({', '.join(keys)})"
 

@@ -15,7 +15,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 
 from tabprep import defaults
-from tabprep.execution.batches import columns_as_matrix, fold_batches
+from tabprep.execution.batches import columns_as_matrix, fold_batches, select_doubles
 from tabprep.execution.frames import report_frame
 from tabprep.execution.parallel import concurrently, map_concurrently
 from tabprep.functions.sql import with_columns
@@ -69,7 +69,7 @@ def continuous_columns(df: DataFrame, columns: Sequence[str], limit: int = defau
     def merge(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
         return [np.union1d(*pair)[: limit + 1] for pair in zip(left, right)]
 
-    values = df.selectExpr(*(f"{sql} AS _{slot}" for slot, sql in enumerate(finite_values(df, columns).values())))
+    values = select_doubles(df, finite_values(df, columns).values())
     lowest = fold_batches(values, summarize, merge, [np.empty(0)] * len(columns))
     return [column for column, seen in zip(columns, lowest) if len(seen) > limit]
 

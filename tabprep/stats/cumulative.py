@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tabprep.execution.batches import columns_as_matrix, fold_batches
+from tabprep.execution.batches import columns_as_matrix, fold_batches, select_doubles
 
 
 @dataclass(frozen=True)
@@ -42,6 +42,7 @@ class Cumulative:
         count, total = self.count[gap].astype(float), self.total[gap]
         if unknown.any():
             gap, cuts, start, end = gap[unknown], cuts[unknown], start[unknown], end[unknown]
+            # Between two known gaps the first and last value are known; the others are taken as evenly spread.
             above = 1 + (self.count[gap] - self.count[gap - 1] - 2) * (end - cuts) / (end - start)
             count[unknown] -= above
             total[unknown] -= end + (above - 1) * (cuts + end) / 2
@@ -65,6 +66,7 @@ def measure_cuts(df: DataFrame, values: Mapping[str, str], cuts: Mapping[str, np
     """
     if not cuts:
         return {}
+    # The cuts divide each column into cells. All columns' cells lie end to end, each with count, sum and extremes.
     sorted_cuts = [np.unique(points) for points in cuts.values()]
     starts = np.cumsum([0, *(len(points) + 1 for points in sorted_cuts)])
 
@@ -80,8 +82,7 @@ def measure_cuts(df: DataFrame, values: Mapping[str, str], cuts: Mapping[str, np
     def merge(left: tuple, right: tuple) -> tuple[np.ndarray, ...]:
         return tuple(combine(*pair) for combine, *pair in zip((np.add, np.add, np.minimum, np.maximum), left, right))
 
-    columns = df.selectExpr(*(f"{values[name]} AS _{slot}" for slot, name in enumerate(cuts)))
-    figures = fold_batches(columns, summarize, merge, (0, 0.0, np.inf, -np.inf))
+    figures = fold_batches(select_doubles(df, map(values.get, cuts)), summarize, merge, (0, 0.0, np.inf, -np.inf))
     measured = {}
     for name, start, end in zip(cuts, starts, starts[1:]):
         filled = start + np.flatnonzero(figures[0][start:end])

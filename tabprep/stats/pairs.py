@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tabprep.execution.batches import columns_as_matrix, fold_batches
+from tabprep.execution.batches import columns_as_matrix, fold_batches, select_doubles
 from tabprep.functions.sql import named
 from tabprep.stats.moments import zero_if_constant
 
@@ -130,15 +130,21 @@ def pair_moments_by_part(df: DataFrame, values: Mapping[str, str], part: str, pa
     """Separate moments for a few parts of the table, in one scan. ``part`` is SQL giving 0 to ``parts - 1``."""
     names = tuple(values)
 
-    def summarize(batch: pa.RecordBatch) -> list[PairMoments]:
+    def as_arrays(moments: Iterable[PairMoments]) -> np.ndarray:
+        return np.array([(of.count, of.mean, of.squares, of.products) for of in moments])
+
+    def as_moments(arrays: np.ndarray) -> list[PairMoments]:
+        return [PairMoments(names, *matrices) for matrices in arrays]
+
+    def summarize(batch: pa.RecordBatch) -> np.ndarray:
         rows = columns_as_matrix(batch)
-        return [PairMoments.of_matrix(names, rows[rows[:, 0] == label, 1:]) for label in range(parts)]
+        return as_arrays(PairMoments.of_matrix(names, rows[rows[:, 0] == label, 1:]) for label in range(parts))
 
-    def merge(left: list[PairMoments], right: list[PairMoments]) -> list[PairMoments]:
-        return [one.merge(other) for one, other in zip(left, right)]
+    def merge(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return as_arrays(map(PairMoments.merge, as_moments(left), as_moments(right)))
 
-    columns = [f"double({sql}) AS _{position}" for position, sql in enumerate([part, *values.values()])]
-    return fold_batches(df.selectExpr(*columns), summarize, merge, [PairMoments.empty(names)] * parts)
+    nothing = as_arrays([PairMoments.empty(names)] * parts)
+    return as_moments(fold_batches(select_doubles(df, [part, *values.values()]), summarize, merge, nothing))
 
 
 def pair_aggregates(df: DataFrame, values: Sequence[str], pairs: Iterable[tuple[int, int]]) -> DataFrame:

@@ -20,9 +20,9 @@ from tests.helpers import assert_same_table, physical_plan
 
 
 @pytest.mark.usefixtures("nothing_fits_in_memory", "uncoalesced_shuffles")
-@pytest.mark.parametrize("hot_key", ["-1", "NULL", "-99"])
-def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, hot_key):
-    rows = spark.range(0, 24_000, numPartitions=16).selectExpr("id", f"IF(id % 3 = 0, {hot_key}, id) AS key")
+@pytest.mark.parametrize(("hot_key", "partitions"), [("-1", 1), ("-1", 16), ("NULL", 16), ("-99", 16)])
+def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, hot_key, partitions):
+    rows = spark.range(0, 24_000, 1, partitions).selectExpr("id", f"IF(id % 3 = 0, {hot_key}, id) AS key")
     lookup = Lookup.build(spark.range(-1, 24_000).selectExpr("id AS key", "2 * id AS twice"), ["key"])
     joined = attach(rows, lookup).selectExpr("*", "spark_partition_id() AS task").toPandas()
     assert len(joined) == 24_000 and joined.twice.fillna(0).eq((2 * joined.key).where(joined.key >= -1, 0)).all()
