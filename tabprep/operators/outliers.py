@@ -143,11 +143,12 @@ def _value_counts_with_fences(df: DataFrame, fences: Mapping[str, Fences]) -> Da
         "_slot int, measure string, q1 double, median_value double, q3 double, iqr double, "
         "lower_fence double, upper_fence double"
     )
+    one_per_column = F.broadcast(report_frame(df.sparkSession, rows, schema))
     return (
         long_form(df, (present(df, column) for column in fences))
         .groupBy("_slot", "_value")
         .count()
-        .join(F.broadcast(report_frame(df.sparkSession, rows, schema)), "_slot")
+        .join(one_per_column, "_slot")
         .selectExpr("*", "_value NOT BETWEEN lower_fence AND upper_fence AS outside")
     )
 

@@ -18,7 +18,7 @@ from tabprep.operators.encoding import label_encode
 from tabprep.operators.profile import MissingCounts, count_missing, percent
 from tabprep.operators.scaling import standardize
 from tabprep.operators.validate import RuleBook, count_violations
-from tabprep.roles import Roles, require_columns
+from tabprep.roles import Roles, numeric_columns, require_columns, text_columns
 from tabprep.stats.moments import column_moments
 
 MISSING_STRATEGIES = ("auto", "drop", "fill_zero", "fill_median")
@@ -87,12 +87,14 @@ class Cleaning:
     @property
     def values_filled(self) -> dict[str, int]:
         """The number of gaps filled in each column that the missing strategy fills."""
-        columns = {
+        gaps, kept = self.raw_missing, self.roles.data_columns(self.filled)
+        fillable = {
             "auto": self.roles.measures,
-            "fill_zero": self.roles.data_columns(self.filled),
-            "fill_median": [name for name in self.roles.data_columns(self.filled) if self.raw_missing.share(name) < 1],
-        }
-        return {column: self.raw_missing.by_column[column] for column in columns.get(self.options.missing, ())}
+            "drop": (),
+            "fill_zero": numeric_columns(self.raw) + text_columns(self.raw),
+            "fill_median": [column for column in kept if column not in gaps.empty_columns],
+        }[self.options.missing]
+        return {column: gaps.by_column[column] for column in kept if column in fillable}
 
     def _count_outliers(self, df: DataFrame) -> dict[str, int]:
         return outliers.count_outliers(df, outliers.fit_fences(df, self.roles.measures, self.options.iqr_multiplier))

@@ -62,6 +62,7 @@ def hybrid_table(df: DataFrame, roles: Roles, pca: Pca | None, universal: Sequen
 class ClusterReduction:
     """K-means of several sizes, and one real row for each cluster of the size with the lowest inertia."""
 
+    row_id: str
     clusterings: Mapping[int, kmeans.Clustering]
     representatives: DataFrame
 
@@ -69,12 +70,15 @@ class ClusterReduction:
     def fit(
         cls, df: DataFrame, roles: Roles, sizes: Sequence[int] = defaults.CLUSTER_COUNTS, seed: int = defaults.SEED
     ) -> ClusterReduction:
-        """``representatives`` has all input columns, ``cluster``, ``distance``, ``centre`` and ``cluster_size``."""
         points = Points.of(df, roles.row_id, roles.features(df))
         clusterings = kmeans.fit_kmeans(points, sizes, seed=seed)
-        one_per_cluster = kmeans.representatives(points, clusterings[kmeans.best_size(clusterings)])
-        chosen = F.broadcast(one_per_cluster.withColumnRenamed("id", roles.row_id))
-        return cls(clusterings, df.join(chosen, roles.row_id))
+        chosen = kmeans.representatives(points, clusterings[kmeans.best_size(clusterings)])
+        return cls(roles.row_id, clusterings, chosen.withColumnRenamed("id", roles.row_id))
+
+    def rows_of(self, df: DataFrame, with_clusters: bool = False) -> DataFrame:
+        """The chosen rows, optionally with their ``cluster``, ``distance``, ``centre`` and ``cluster_size``."""
+        one_per_cluster = F.broadcast(self.representatives)
+        return df.join(one_per_cluster, self.row_id, "inner" if with_clusters else "left_semi")
 
 
 @dataclass(frozen=True)
@@ -104,7 +108,7 @@ class Reduction:
                 tables["universal_features"] = narrow(df, roles, [*universal, *roles.targets])
                 tables["hybrid_optimized"] = hybrid_table(df, roles, self.pca, universal)
         if self.clustering:
-            tables["clustering"] = self.clustering.representatives.select(*quoted(df.columns))
+            tables["clustering"] = self.clustering.rows_of(df)
         for strategy, draws in (self.sampling or {}).items():
             for pct, drawn in draws.items():
                 tables[f"{strategy}_{pct}pct"] = df.where(drawn)

@@ -40,6 +40,7 @@ def kmeans_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_representatives(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The village nearest each centre of the best clustering. They are stored with all their columns."""
-    chosen = ClusterReduction.fit(read_table(spark, data_dir, "village_indicators"), VILLAGE_ROLES).representatives
+    df = read_table(spark, data_dir, "village_indicators")
+    chosen = ClusterReduction.fit(df, VILLAGE_ROLES).rows_of(df, with_clusters=True)
     stored = write_parquet(chosen, f"{output or new_folder(spark, 'clusters')}/representatives")
     return stored.select("cluster", "centre", "cluster_size", ROW_ID, "distance", "id_kel", *OUTCOMES)

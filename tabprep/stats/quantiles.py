@@ -57,15 +57,19 @@ def order_statistics(df: DataFrame, values: Mapping[str, str], ranks: Sequence[s
         if not brackets:
             return dict(zip(values, found))
         schema = f"_slot int, bucket long, low {value_type}, high {value_type}, skipped long, known_n long"
+        one_per_open_rank = F.broadcast(report_frame(df.sparkSession, brackets, schema))
         narrowed = (
-            cells.join(F.broadcast(report_frame(df.sparkSession, brackets, schema)), ["_slot", "bucket"])
+            cells.join(one_per_open_rank, ["_slot", "bucket"])
             .where("_value BETWEEN low AND high")
             .selectExpr("*", f"floor((_value - low) / (high - low) * {SUB_BUCKETS}) AS sub_bucket")
         )
 
 
 def _buckets_holding(cells: DataFrame, ranks: Sequence[str]) -> list[Row]:
-    """Count the cells per bucket and fetch just the buckets in which a wanted rank falls."""
+    """Count the cells per bucket and fetch just the buckets in which a wanted rank falls.
+
+    ``skipped`` is the number of values below a cell's bracket, and ``known_n`` the column's count once it is known.
+    """
     bracket = "PARTITION BY _slot, skipped ORDER BY low ROWS BETWEEN UNBOUNDED PRECEDING AND"
     return (
         cells.groupBy("_slot", "skipped", "bucket", "sub_bucket")

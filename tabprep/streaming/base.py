@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tabprep.sources.deliveries import CSV_FILES, as_deliveries
@@ -31,16 +31,20 @@ def read_parquet_stream(
     require_path(spark, path)
     # The file source refuses the path of a single file, but takes a pattern that matches one.
     parent, separator, name = escape_glob(path.rstrip("/")).rpartition("/")
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_batch)
-    return reader.option("maxFileAge", "36500d").parquet(f"{parent}{separator}{{{name}}}")
+    return _file_reader(spark, max_bytes_per_batch).schema(schema).parquet(f"{parent}{separator}{{{name}}}")
 
 
 def read_delivery_stream(spark: SparkSession, path: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
     """Follow a folder of CSV files, as a stream of deliveries."""
     require_path(spark, path)
     schema = "path string, modificationTime timestamp, length long, content binary"
-    options = {"pathGlobFilter": CSV_FILES, "maxBytesPerTrigger": max_bytes_per_batch, "maxFileAge": "36500d"}
-    return as_deliveries(spark.readStream.load(path, format="binaryFile", schema=schema, **options))
+    reader = _file_reader(spark, max_bytes_per_batch)
+    return as_deliveries(reader.load(path, format="binaryFile", schema=schema, pathGlobFilter=CSV_FILES))
+
+
+def _file_reader(spark: SparkSession, max_bytes_per_batch: int) -> DataStreamReader:
+    """By default Spark skips files that are a week older than the newest; here no file is too late."""
+    return spark.readStream.options(maxBytesPerTrigger=max_bytes_per_batch, maxFileAge="36500d")
 
 
 def first_occurrences(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

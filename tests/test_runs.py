@@ -8,13 +8,15 @@ from pathlib import Path
 import pytest
 
 from tabprep.__main__ import main
+from tabprep.functions.sql import quote
+from tabprep.operators.forest import ForestSettings
 from tabprep.plans import run as run_module
 from tabprep.plans.reduction import ReductionOptions, reduce_table
 from tabprep.plans.run import PhaseNotFinishedError, Run
 from tabprep.queries import projection, runs
 from tabprep.queries.loading_sql import LOAD_RECAP_FILES, VALIDATE_RECAP_FILES
 from tabprep.recaps import CATEGORIES, FEATURES, OUTCOMES, VILLAGE_ROLES, read_table
-from tabprep.roles import MissingColumnsError
+from tabprep.roles import MissingColumnsError, Roles
 from tests import made_up_tables
 from tests.helpers import assert_same_table, read_pandas, run_sql
 
@@ -135,6 +137,17 @@ def test_families_can_be_switched_off_and_targets_are_required(spark, small_dir)
         reduce_table(villages.drop("meninggal"), VILLAGE_ROLES)
 
 
+def test_every_family_copes_with_awkward_column_names(spark):
+    names = ["cluster", "a.b", "`x0`", "id", "vector", "count"]
+    cells = [f"hash(id, {position}) % 50 AS {quote(name)}" for position, name in enumerate(names)]
+    df = spark.range(60).selectExpr("int(id) AS `line no.`", *cells)
+    small = ReductionOptions(embedding=True, selected_features=4, forest=ForestSettings(trees=3), cluster_counts=[3])
+    reduction = reduce_table(df, Roles("line no.", targets=("a.b",)), small)
+    sizes = {name: table.count() for name, table in reduction.tables().items()}
+    assert (sizes["clustering"], sizes["random_50pct"], sizes["rfe_a.b"], sizes["discretized"]) == (3, 30, 60, 60)
+    assert reduction.embedding.count() == 3 * 60
+
+
 def test_the_readme_example_runs_on_a_table_with_other_columns(spark):
     sales = spark.range(400).selectExpr(
         "id",

@@ -34,7 +34,7 @@ def test_whatever_a_csv_writer_wrote_is_parsed(spark, rows, quote_all):
 
 def test_malformed_records_are_quarantined_with_their_file(spark, tmp_path):
     bad = ["1,a", "1,a,b,c", "1.0,a,b", "+1,a,b", " 1,a,b", '"1\n",a,b', "١,a,b", f"{2**63},a,b", "-,a,b", " "]
-    unusual_but_valid = '﻿\n"h\nh"\n-007,"NA", NA\r\n\r\n#N/A,,5" disk'
+    unusual_but_valid = '\ufeff\n"h\nh"\n-007,"NA", NA\r\n\r\n#N/A,,5" disk'
     delivered = files(spark, None, "", "h", unusual_but_valid, "\n".join(["h", *bad]))
     loaded = deliveries.load_deliveries(delivered, SCHEMA, str(tmp_path))
     assert loaded.accepted.orderBy("record_no").collect() == [(3, 1, -7, None, " NA"), (3, 2, None, None, '5" disk')]
