@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
@@ -36,6 +37,11 @@ class Lookup:
         stored = store(table)
         return cls(stored.table, {key: quote(key) for key in keys}, stored.n_bytes)
 
+    @classmethod
+    def unbounded(cls, table: DataFrame, keys: Iterable[str]) -> Lookup:
+        """A table that grows with the rows it is joined to. It is not measured, and never broadcast."""
+        return cls(table, {key: quote(key) for key in keys}, sys.maxsize)
+
 
 def fits_in_memory(n_bytes: int) -> bool:
     """Whether a table of this size may be broadcast, or handled by one task."""

@@ -11,9 +11,9 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from tabprep.functions.sql import add_up, named, quote
-from tabprep.roles import text_columns
 from tabprep.sources.filesystem import resolve
 
 FIELD_BYTES = 16
@@ -43,9 +43,22 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def size_aggregates(df: DataFrame) -> dict[str, str]:
-    """Aggregates for the rows of a table and the memory that its numbers and texts take."""
-    text_bytes = add_up(f"coalesce(bigint(octet_length({quote(column)})), 0)" for column in text_columns(df))
-    return {"n_rows": "count(1)", "n_bytes": f"coalesce(sum({FIELD_BYTES * len(df.columns)} + {text_bytes}), 0)"}
+    """Aggregates for the rows of a table and the memory that its values take."""
+    row_bytes = add_up(_value_bytes(quote(field.name), field.dataType) for field in df.schema)
+    return {"n_rows": "count(1)", "n_bytes": f"coalesce(sum({row_bytes}), 0)"}
+
+
+def _value_bytes(sql: str, kind: DataType) -> str:
+    if isinstance(kind, StringType | BinaryType):
+        return f"({FIELD_BYTES}L + coalesce(octet_length({sql}), 0))"
+    if isinstance(kind, StructType):
+        return add_up(_value_bytes(f"{sql}.{quote(field.name)}", field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        items = f"aggregate({sql}, 0L, (_sum, _item) -> _sum + {_value_bytes('_item', kind.elementType)})"
+        if isinstance(kind.elementType, NumericType):
+            items = f"8L * array_size({sql})"
+        return f"({FIELD_BYTES}L + coalesce({items}, 0))"
+    return f"{FIELD_BYTES}L"
 
 
 @dataclass(frozen=True)
