@@ -43,7 +43,9 @@ def look_up(df: DataFrame, keys: Mapping[str, Column], *lookups: Lookup) -> Data
 def unpack(df: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     """The fields of the struct ``row`` as columns, followed by results that replace fields of the same name."""
     kept = (f"row.{name}" for name in other_columns(df.select("row.*"), results))
-    return df.select(*kept, *(result.alias(name) for name, result in results.items()))
+    # In a single projection, a field could be taken for the working column of the same name.
+    computed = df.select("row", F.struct(*(result.alias(name) for name, result in results.items())).alias("results"))
+    return computed.select(*kept, "results.*")
 
 
 def constant_array(values: Iterable[int]) -> Column:
