@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,6 +21,9 @@ from tabprep.sources.filesystem import resolve
 FIELD_BYTES = 16
 MIN_BYTES_PER_SCAN_TASK = 32 << 20
 
+# A local property of the Spark context, so that actions started side by side inherit it.
+_SCOPE = "tabprep.scratch.scope"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -81,10 +86,38 @@ class Stored:
 
 
 def store(df: DataFrame) -> Stored:
-    """Compute a table once into a new folder, which is removed when the application ends."""
-    spark = df.sparkSession
-    folder = new_folder(spark, "scratch")
-    size = Observation()
+    """Compute a table once into a new folder, which is removed when its scope or else the application ends."""
+    return _write(df, _scratch_folder(df.sparkSession))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove all that is stored within the block when it ends. Wrap a job that writes its result elsewhere in one."""
+    context, folder = spark.sparkContext, _scratch_folder(spark)
+    outer = context.getLocalProperty(_SCOPE)
+    context.setLocalProperty(_SCOPE, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+        filesystem, path = resolve(spark, folder)
+        filesystem.delete(path, True)
+
+
+def store_outcome(spark: SparkSession, job: Callable[[], DataFrame]) -> Stored:
+    """Store the result of a job, and remove the tables that it stored on the way."""
+    folder = _scratch_folder(spark)
+    with scratch_scope(spark):
+        return _write(job(), folder)
+
+
+def _scratch_folder(spark: SparkSession) -> str:
+    scope = spark.sparkContext.getLocalProperty(_SCOPE)
+    return f"{scope}/scratch-{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
+
+
+def _write(df: DataFrame, folder: str) -> Stored:
+    spark, size = df.sparkSession, Observation()
     df.observe(size, *named(size_aggregates(df))).write.parquet(folder)
     filesystem, path = resolve(spark, folder)
     filesystem.deleteOnExit(path)

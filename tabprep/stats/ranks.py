@@ -6,19 +6,22 @@ ranges, and each range starts its running sum from the total of the ranges befor
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tabprep.execution.lookup import Lookup, attach, fits_in_memory
-from tabprep.execution.scratch import store
+from tabprep.execution.parallel import map_concurrently
+from tabprep.execution.scratch import size_aggregates, store
 from tabprep.functions.sql import long_form, named, number, quote, quoted, with_columns
 
 
 def running_counts(
     df: DataFrame, values: Sequence[str], by: Sequence[str] = (), distinct: bool = False
-) -> tuple[DataFrame, int]:
-    """One row per group, expression (``_slot``) and non-null ``_value``, and the size of that table in bytes.
+) -> tuple[DataFrame, dict[int, int]]:
+    """One row per group, expression (``_slot``) and non-null ``_value``, and the bytes that each slot takes.
 
     ``_ties`` counts the rows with the value, ``_below`` those with a smaller one and ``_total`` all of the group.
     With ``distinct`` every value counts once.
@@ -30,8 +33,9 @@ def running_counts(
         .groupBy(*quoted(scope), "_value")
         .agg(*named({"_ties": "max(1L)" if distinct else "count(1)"}))
     )
+    slot_bytes = dict(counts.table.groupBy("_slot").agg(F.expr(size_aggregates(counts.table)["n_bytes"])).collect())
     if fits_in_memory(counts.n_bytes):
-        return _accumulate(counts.table, scope, "_value"), counts.n_bytes
+        return _accumulate(counts.table, scope, "_value"), slot_bytes
 
     # Range bounds are sampled, so the split is stored before two jobs rely on it.
     split = counts.table.repartitionByRange(*quoted(scope), "_value")
@@ -42,7 +46,7 @@ def running_counts(
     starts = _accumulate(sizes, scope, "_range").selectExpr(*quoted(range_scope), "_below AS _start", "_total AS _all")
     within = _accumulate(attach(ranges, Lookup.build(starts, range_scope)), range_scope, "_value")
     ranked = within.selectExpr(*quoted(scope), "_value", "_ties", "_start + _below AS _below", "_all AS _total")
-    return ranked, counts.n_bytes
+    return ranked, slot_bytes
 
 
 def _accumulate(counts: DataFrame, scope: Sequence[str], order: str) -> DataFrame:
@@ -57,18 +61,27 @@ def _accumulate(counts: DataFrame, scope: Sequence[str], order: str) -> DataFram
 def rank_lookups(
     df: DataFrame, values: Mapping[str, str], result: str, by: Sequence[str] = (), distinct: bool = False
 ) -> list[Lookup]:
-    """For each output name, a lookup from its expression to ``result``, SQL over :func:`running_counts`."""
-    if not values:
-        return []
-    ranked, n_bytes = running_counts(df, list(values.values()), by, distinct)
-    return [
-        Lookup(
-            ranked.where(f"_slot = {slot}").selectExpr(*quoted(by), "_value", f"{result} AS {quote(name)}"),
-            {**{column: quote(column) for column in by}, "_value": value},
-            n_bytes,
-        )
-        for slot, (name, value) in enumerate(values.items())
-    ]
+    """For each output name, a lookup from its expression to ``result``, SQL over :func:`running_counts`.
+
+    Expressions of one type share a scan, so none is converted. Each lookup has its own size, so a column with few
+    values is broadcast even if another has too many for that.
+    """
+    types = dict(df.select(*named(values)).dtypes)
+
+    def lookups_of(kind: str) -> dict[str, Lookup]:
+        names = [name for name in values if types[name] == kind]
+        ranked, slot_bytes = running_counts(df, [values[name] for name in names], by, distinct)
+        return {
+            name: Lookup(
+                ranked.where(f"_slot = {slot}").selectExpr(*quoted(by), "_value", f"{result} AS {quote(name)}"),
+                {**{column: quote(column) for column in by}, "_value": values[name]},
+                slot_bytes.get(slot, 0),
+            )
+            for slot, name in enumerate(names)
+        }
+
+    lookups = ChainMap(*map_concurrently(df.sparkSession, lookups_of, set(types.values())))
+    return [lookups[name] for name in values]
 
 
 def grouped_quantiles(
