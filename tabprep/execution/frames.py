@@ -31,7 +31,13 @@ def report_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.table(columns, schema=arrow_schema), struct)
 
 
-def labelled_union(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
+def with_every_slot(cells: DataFrame, n_slots: int) -> DataFrame:
+    """A long table plus a row of nulls for each ``_slot``, so that grouping by it lists even a slot without rows."""
+    slots = cells.sparkSession.range(n_slots, numPartitions=1).selectExpr("int(id) AS _slot")
+    return cells.unionByName(slots, allowMissingColumns=True)
+
+
+def labelled_union(label: str, parts: Mapping[str | int, DataFrame]) -> DataFrame:
     """Stack tables with equal columns, with each one's name in a new first column."""
     return reduce(DataFrame.unionByName, (part.select(F.lit(name).alias(label), "*") for name, part in parts.items()))
 
@@ -57,10 +63,12 @@ def task_count(spark: SparkSession, n_rows: int) -> int:
     return max(1, busy_cores, n_rows // MAX_ROWS_PER_TASK)
 
 
-def spread(df: DataFrame, key: str, tasks: int) -> DataFrame:
-    """Redistribute a table that has fewer partitions than ``tasks``, the same way on every run."""
-    if df.rdd.getNumPartitions() >= tasks:
-        return df
+def same_layout(df: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """Partition and order a table by its unique key, in a way that neither its files nor the cluster affect.
+
+    Tasks become both more and larger as the rows grow, since each also has a fixed cost.
+    """
+    tasks = max(1, math.ceil(math.sqrt(n_rows / MIN_ROWS_PER_TASK)), n_rows // MAX_ROWS_PER_TASK)
     return df.repartition(tasks, quote(key)).sortWithinPartitions(quote(key))
 
 

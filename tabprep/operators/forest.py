@@ -2,37 +2,54 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml.feature import VectorAssembler, VectorSlicer
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from tabprep import defaults
-from tabprep.execution.frames import spread, task_count
+from tabprep.execution.frames import same_layout
 from tabprep.functions.sql import quote
 from tabprep.functions.values import zero_filled_values
 
-# A fit scans the table as often for one tree as for many, so it grows enough for about this many eliminations.
-SPARE_ELIMINATIONS = 6
-MIN_SPARE_TREES = 20
-
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Trees are grown on bootstrap samples of all rows, with every candidate open to each split."""
+    """Trees are grown on bootstrap samples of all rows, with every candidate open to each split.
+
+    Attributes:
+        depths: The depths to try in turn. Each level doubles the cost of a fit, so a deeper forest is grown only if
+            the picks of the one before explain too little.
+        important_share: What a linear fit on the important features must reach of the R-squared of all candidates.
+        survivor_share: The same for the survivors of the elimination.
+    """
 
     trees: int = defaults.FOREST_TREES
-    depth: int = 4
+    depths: Sequence[int] = (4, 6, 8)
+    important_share: float = 0.75
+    survivor_share: float = 0.9
     seed: int = defaults.SEED
 
 
+class _LazyForestModel(RandomForestRegressionModel):
+    """PySpark evaluates cached properties while it lists a model's parameters, and so would wrap every tree."""
+
+    trees = property(RandomForestRegressionModel.trees.func)
+
+
+class _Regressor(RandomForestRegressor):
+    def _create_model(self, java_model: object) -> _LazyForestModel:
+        return _LazyForestModel(java_model)
+
+
 @dataclass(frozen=True)
 class TrainingSet:
-    """The zero-filled features as columns ``x0``, ``x1``, ... and as one vector ``x``. Worth caching."""
+    """The zero-filled features as columns ``x0``, ``x1``, ... and as one vector ``x``. Worth caching.
+
+    MLlib draws its samples partition by partition, so the rows are laid out by their ids alone.
+    """
 
     table: DataFrame
     features: tuple[str, ...]
@@ -41,70 +58,36 @@ class TrainingSet:
     def of(cls, df: DataFrame, row_id: str, features: Sequence[str], n_rows: int) -> TrainingSet:
         names = [f"x{position}" for position in range(len(features))]
         values = [f"{sql} AS {name}" for name, sql in zip(names, zero_filled_values(df, features).values())]
-        rows = spread(df.selectExpr(f"{quote(row_id)} AS id", *values), "id", task_count(df.sparkSession, n_rows))
+        rows = same_layout(df.selectExpr(f"{quote(row_id)} AS id", *values), "id", n_rows)
         return cls(VectorAssembler(inputCols=names, outputCol="x").transform(rows), tuple(features))
 
-    def grow(self, target: str, candidates: Sequence[str], settings: ForestSettings) -> np.ndarray:
-        """Fit a forest and return, per tree, each candidate's share of that tree's reduction in squared error."""
+    def importances(
+        self, target: str, candidates: Sequence[str], depth: int, settings: ForestSettings
+    ) -> dict[str, float]:
+        """Fit a forest and return each candidate's mean share of a tree's reduction in squared error.
+
+        The shares sum to 1, unless no tree found a split.
+        """
         if not candidates:
-            return np.zeros((settings.trees, len(candidates)))
+            return {}
         slicer = VectorSlicer(inputCol="x", outputCol="features", indices=list(map(self.features.index, candidates)))
-        regressor = RandomForestRegressor(
+        regressor = _Regressor(
             labelCol=f"x{self.features.index(target)}",
             numTrees=settings.trees,
-            maxDepth=settings.depth,
+            maxDepth=depth,
             seed=settings.seed,
             featureSubsetStrategy="all",
         )
-        # `fit` would also wrap every tree in a Python model, which takes a second per forest and holds the GIL.
-        trees = regressor._fit_java(slicer.transform(self.table)).trees()
-        return np.array([json.loads(tree.featureImportances().toDense().toString()) for tree in trees])
-
+        return dict(zip(candidates, regressor.fit(slicer.transform(self.table)).featureImportances.toArray().tolist()))
 
-@dataclass(frozen=True)
-class Forest:
-    """What each tree makes of each candidate. Rows of ``shares`` beyond the forest's size are spare trees."""
 
-    training: TrainingSet
-    target: str
-    candidates: tuple[str, ...]
-    settings: ForestSettings
-    shares: np.ndarray
-
-    @classmethod
-    def fit(cls, training: TrainingSet, target: str, candidates: Sequence[str], settings: ForestSettings) -> Forest:
-        return cls(training, target, tuple(candidates), settings, training.grow(target, candidates, settings))
+def eliminate(fit: Callable[[tuple[str, ...]], dict[str, float]], candidates: Sequence[str], keep: int) -> list[str]:
+    """Fit a whole new forest and drop its least important candidate, until ``keep`` remain.
 
-    @property
-    def importances(self) -> dict[str, float]:
-        """Each candidate's mean share over the trees. They sum to 1, unless no tree found a split."""
-        totals = self.shares[: self.settings.trees].sum(axis=0)
-        return dict(zip(self.candidates, (totals / (totals.sum() or 1)).tolist()))
-
-    def without(self, candidate: str) -> Forest:
-        """Refit without one candidate.
-
-        Every split weighs all candidates, so a tree that never chose this one is the very tree that its bootstrap
-        sample gives without it. Only the trees that did choose it are replaced, by trees from new samples.
-        """
-        column = self.candidates.index(candidate)
-        rest = self.candidates[:column] + self.candidates[column + 1 :]
-        shares = np.delete(self.shares[self.shares[:, column] == 0], column, axis=1)
-        if len(shares) < self.settings.trees:
-            lost = len(self.shares) - len(shares)
-            trees = min(self.settings.trees, MIN_SPARE_TREES + SPARE_ELIMINATIONS * lost)
-            more = replace(self.settings, trees=trees, seed=hash((self.settings.seed, len(rest))))
-            shares = np.vstack([shares, self.training.grow(self.target, rest, more)])
-        return replace(self, candidates=rest, shares=shares)
-
-    def eliminate(self, keep: int) -> list[str]:
-        """Drop the least important candidate and refit until ``keep`` remain. Returns the dropped ones in order.
-
-        On a tie the candidate listed last goes first.
-        """
-        forest, dropped = self, []
-        for _ in range(len(self.candidates) - keep):
-            if dropped:
-                forest = forest.without(dropped[-1])
-            dropped.append(min(reversed(forest.candidates), key=forest.importances.get))
-        return dropped
+    Returns the dropped ones in order. On a tie the candidate listed last goes first.
+    """
+    remaining, dropped = list(candidates), []
+    while len(remaining) > keep:
+        dropped.append(min(reversed(remaining), key=fit(tuple(remaining)).get))
+        remaining.remove(dropped[-1])
+    return dropped

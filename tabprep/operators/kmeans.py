@@ -1,8 +1,8 @@
 """K-means with several sizes and starts, and the rows that represent the clusters.
 
 MLlib fits one model per series of scans, which for four sizes and ten starts means over a thousand scans. Here
-every scan advances all the models at once. Starts are found as in k-means||: rows drawn by their distance
-summarize the table as weighted micro-clusters, and k-means++ runs on that summary.
+every scan advances all the models at once, and no row is shuffled. Starts are found as in k-means||: for each, rows
+drawn by their distance summarize the table as weighted micro-clusters, and k-means++ runs on that summary.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -18,19 +19,22 @@ from pyspark.sql import functions as F
 
 from tabprep import defaults
 from tabprep.execution.batches import as_matrix, fold_batches
-from tabprep.execution.frames import cached, report_frame, task_count
+from tabprep.execution.frames import cached, labelled_union, report_frame
+from tabprep.execution.scratch import store
 from tabprep.functions.sql import named, number
-from tabprep.operators.points import Points, draw_vectors, nearest_centre, squared_norms
+from tabprep.operators.convergence import warn_unconverged
+from tabprep.operators.points import Points, distance_slabs, draw_vectors, nearest_centre, squared_norms
 
 MICRO_CLUSTERS_PER_CENTRE = 25
 MAX_ITERATIONS = 300
 
-# Starts compete until a step gains less than this share of the inertia; the winner then goes on to the second limit.
-CONTEST_GAIN = 1e-3
-FINAL_GAIN = 1e-5
+# A run has converged once a step gains no more than this share of its inertia.
+TOLERANCE = 1e-5
+# Members whose distances from the centre differ by no more than this are equally near.
+EQUALLY_NEAR = 1e-9
 
 # Micro-clusters are drawn half by frequency and half by squared distance from the mean, so no far outlier is missed.
-_APPEAL = "weight * aggregate(vector, 0D, (total, z) -> total + 1 + z * z) / size(vector)"
+_APPEAL = "aggregate(vector, 0D, (total, z) -> total + 1 + z * z) / size(vector)"
 
 
 @dataclass(frozen=True)
@@ -61,30 +65,35 @@ class Clustering:
         """How much of the inertia goes away by moving the centres to the means."""
         return float(self.sizes @ squared_norms(self.means - self.centres))
 
-    def settled(self, tolerance: float) -> bool:
-        """Whether that gain is at most the given share of the inertia."""
-        return self.gain <= tolerance * self.inertia + 1e-18
+    @property
+    def converged(self) -> bool:
+        """Whether that gain is negligible."""
+        return self.gain <= TOLERANCE * self.inertia + 1e-18
 
 
-def _cluster_totals(vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def _cluster_totals(vectors: np.ndarray, weights: np.ndarray | float, centres: np.ndarray) -> np.ndarray:
     """Per centre, the weight of its vectors, their summed squared distance and their summed offset from it."""
-    labels = nearest_centre(vectors, centres)
-    offsets = vectors - centres[labels]
-    terms = [weights, weights * squared_norms(offsets), *(offsets.T * weights)]
-    return np.column_stack([np.bincount(labels, term, len(centres)) for term in terms])
+    totals, weights = np.zeros((len(centres), 2 + centres.shape[1])), np.broadcast_to(weights, len(vectors))
+    for rows, slab in distance_slabs(vectors, centres):
+        labels = slab.argmin(axis=1)
+        offsets = vectors[rows] - centres[labels]
+        members = np.zeros(slab.shape[::-1])
+        members[labels, np.arange(len(labels))] = weights[rows]
+        totals += np.column_stack([members.sum(axis=1), members @ squared_norms(offsets), members @ offsets])
+    return totals
 
 
-def measure_centres(weighted: DataFrame, centre_sets: Sequence[np.ndarray]) -> list[Clustering]:
-    """One Lloyd step for many models in one scan of a table of ``vector`` and ``weight``."""
+def measure_centres(table: DataFrame, centre_sets: Sequence[np.ndarray]) -> list[Clustering]:
+    """One Lloyd step for many models in one scan of the column ``vector``."""
 
     def summarize(batch: pa.RecordBatch) -> list[np.ndarray]:
-        vectors, weights = as_matrix(batch["vector"]), batch["weight"].to_numpy()
-        return [_cluster_totals(vectors, weights, centres) for centres in centre_sets]
+        vectors = as_matrix(batch["vector"])
+        return [_cluster_totals(vectors, 1.0, centres) for centres in centre_sets]
 
     def merge(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
         return list(map(np.add, left, right))
 
-    totals = fold_batches(weighted.select("vector", "weight"), summarize, merge, [0.0] * len(centre_sets))
+    totals = fold_batches(table.select("vector"), summarize, merge, [0.0] * len(centre_sets))
     return list(map(Clustering.from_totals, centre_sets, totals))
 
 
@@ -94,19 +103,22 @@ def fit_kmeans(
     starts: int = defaults.KMEANS_STARTS,
     seed: int = defaults.SEED,
 ) -> dict[int, Clustering]:
-    """For each size, the best of ``starts`` runs on all rows. It has fewer clusters only if distinct rows run out."""
+    """For each size, the best of ``starts`` runs that have all converged on all rows, or else a warning is issued.
+
+    It has fewer clusters only if distinct rows run out.
+    """
     if not points.n_rows:
         return dict.fromkeys(cluster_counts, Clustering.from_totals(np.empty((0, 0)), np.empty((0, 2))))
-    random = np.random.default_rng(seed)
-    weighted = points.table.groupBy("vector").agg(*named({"weight": "count(1)"}))
-    with cached(weighted.coalesce(task_count(weighted.sparkSession, points.n_rows))) as distinct:
-        micro_clusters = MICRO_CLUSTERS_PER_CENTRE * max(cluster_counts)
-        drawn = draw_vectors(distinct, points.n_rows, micro_clusters, seed, by="vector", appeal=_APPEAL)
-        (summary,) = measure_centres(distinct, [drawn])
-        seeds = [_seed_centres(summary, k, random) for k in cluster_counts for _ in range(starts)]
-        runs = _converge(distinct, seeds, drawn, CONTEST_GAIN)
-        winners = [min(runs[at : at + starts], key=lambda run: run.inertia) for at in range(0, len(runs), starts)]
-        return dict(zip(cluster_counts, _converge(distinct, [run.means for run in winners], drawn, FINAL_GAIN)))
+    random, micro_clusters = np.random.default_rng(seed), MICRO_CLUSTERS_PER_CENTRE * max(cluster_counts)
+    with cached(points.table.select("id", "vector")) as table:
+        drawn = draw_vectors(table, points.n_rows, starts * micro_clusters, seed, _APPEAL, distinct=True)
+        # Far outliers are drawn first, so all starts share the leading rows and differ in the others.
+        leading, others = np.split(drawn, [micro_clusters // 2])
+        picks = [np.vstack([leading, random.permutation(others)])[:micro_clusters] for _ in range(starts)]
+        summaries = measure_centres(table, picks)
+        seeds = [_seed_centres(summary, k, random) for k in cluster_counts for summary in summaries]
+        runs = batched(_converge(table, seeds, drawn), starts)
+    return {k: min(own, key=lambda run: run.inertia) for k, own in zip(cluster_counts, runs)}
 
 
 def _seed_centres(summary: Clustering, k: int, random: np.random.Generator) -> np.ndarray:
@@ -124,24 +136,22 @@ def _seed_centres(summary: Clustering, k: int, random: np.random.Generator) -> n
     for _ in range(MAX_ITERATIONS):
         run = Clustering.from_totals(centres, _cluster_totals(vectors, weights, centres))
         centres = run.means
-        if run.settled(FINAL_GAIN):
+        if run.converged:
             break
     return centres
 
 
-def _converge(weighted: DataFrame, starts: Sequence[np.ndarray], spares: np.ndarray, gain: float) -> list[Clustering]:
-    """Step all the runs until each has settled. An empty cluster restarts from the farthest spare row."""
+def _converge(table: DataFrame, starts: Sequence[np.ndarray], spares: np.ndarray) -> list[Clustering]:
+    """Step all the runs until each has converged. An empty cluster restarts from the farthest spare row."""
     runs: dict[int, Clustering] = {}
     moving = dict(enumerate(starts))
     for _ in range(MAX_ITERATIONS):
-        runs.update(zip(moving, measure_centres(weighted, list(moving.values()))))
-        moving = {
-            index: _refill_empty(run, spares)
-            for index, run in runs.items()
-            if not (run.sizes.all() and run.settled(gain))
-        }
+        runs.update(zip(moving, measure_centres(table, list(moving.values()))))
+        moving = {at: _refill_empty(run, spares) for at, run in runs.items() if not (run.sizes.all() and run.converged)}
         if not moving:
             break
+    else:
+        warn_unconverged(f"{len(moving)} of {len(runs)} k-means runs", MAX_ITERATIONS)
     return list(runs.values())
 
 
@@ -152,6 +162,17 @@ def _refill_empty(run: Clustering, spares: np.ndarray) -> np.ndarray:
     return np.vstack([centres, spares[farthest[gaps[farthest] > 1e-12]]])
 
 
+def describe(clustering: Clustering, features: Sequence[str]) -> dict:
+    """The means of the clusters in z-scores, their sizes and the inertia around them, ready for JSON."""
+    return {
+        "features": list(features),
+        "centres": clustering.means.tolist(),
+        "sizes": clustering.sizes.tolist(),
+        "inertia": clustering.inertia - clustering.gain,
+        "converged": clustering.converged,
+    }
+
+
 def best_size(clusterings: Mapping[int, Clustering]) -> int:
     """The size with the lowest inertia, and the smallest one on a tie."""
     return min(clusterings, key=lambda k: (clusterings[k].inertia, k))
@@ -199,3 +220,18 @@ def representatives(points: Points, clustering: Clustering) -> DataFrame:
         .selectExpr("cluster", "nearest.id", "sqrt(nearest.squared_distance) AS distance")
     )
     return nearest.join(F.broadcast(centre_table(nearest.sparkSession, clustering)), "cluster")
+
+
+def memberships(points: Points, clusterings: Mapping[int, Clustering]) -> DataFrame:
+    """For each size ``k`` and row: its cluster, its ``distance`` from the cluster's mean, and ``representative_id``.
+
+    That is the member nearest the mean, and the lowest id among those that are equally near. Only tables with one
+    row per cluster are broadcast.
+    """
+    assigned = labelled_union("k", {k: assign_clusters(points, clustering) for k, clustering in clusterings.items()})
+    rows = store(assigned.selectExpr("k", "id", "cluster", "cluster_size", "sqrt(squared_distance) AS distance")).table
+    cluster = ["k", "cluster"]
+    least = rows.groupBy(*cluster).agg(*named({"least": "min(distance)"}))
+    nearest = rows.join(F.broadcast(least), cluster).where(f"distance <= least + {number(EQUALLY_NEAR)}")
+    chosen = nearest.groupBy(*cluster).agg(*named({"representative_id": "min(id)"}))
+    return rows.join(F.broadcast(chosen), cluster).select(*rows.columns, "representative_id")

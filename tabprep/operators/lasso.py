@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from tabprep import defaults
 from tabprep.functions.sql import add_up, number, quote
 from tabprep.functions.values import zero_filled_values
+from tabprep.operators.convergence import warn_unconverged
 from tabprep.stats.pairs import PairMoments, pair_moments_by_part
 from tabprep.stats.quantiles import order_statistics
 
@@ -90,7 +91,7 @@ def _minimize(correlation: np.ndarray, link: np.ndarray, penalty: np.ndarray) ->
             slope = weights[column] + link[column] - correlation[column] @ weights
             weights[column] = slope - min(max(slope, -limit), limit)
         if np.linalg.norm(weights - before) <= TOLERANCE * np.linalg.norm(link):
-            break
+            return weights
         while (used := np.flatnonzero(weights)).size:
             descent = (link - correlation @ weights - penalty * np.sign(weights))[used]
             jump = np.linalg.solve(correlation[np.ix_(used, used)] + TOLERANCE * np.eye(len(used)), descent)
@@ -99,4 +100,5 @@ def _minimize(correlation: np.ndarray, link: np.ndarray, penalty: np.ndarray) ->
             if overshoot.max() < 1:
                 break
             weights[used[overshoot.argmax()]] = 0
+    warn_unconverged("the Lasso", MAX_SWEEPS)
     return weights

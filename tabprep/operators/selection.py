@@ -5,11 +5,14 @@ A target's candidates are all the other features, unscaled, with null, NaN and i
 
 from __future__ import annotations
 
+import warnings
 from collections import Counter
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import cache, partial, reduce
+from operator import attrgetter
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from tabprep import defaults
@@ -17,11 +20,14 @@ from tabprep.execution.frames import cached, report_frame
 from tabprep.execution.parallel import map_concurrently
 from tabprep.functions.values import zero_filled_values
 from tabprep.operators.dependence import RANKING_DECIMALS, strongest_partners
-from tabprep.operators.forest import Forest, ForestSettings, TrainingSet
+from tabprep.operators.forest import ForestSettings, TrainingSet, eliminate
 from tabprep.operators.lasso import LassoFit, fit_lasso, fold_moments
 from tabprep.roles import Roles, require_columns
 from tabprep.stats.pairs import PairMoments, pair_moments
 
+# With fewer rows, the R-squared of a fit on all candidates is inflated by chance and is no standard to hold picks to.
+ROWS_TO_JUDGE_FIT = 1000
+
 
 def feature_moments(df: DataFrame, roles: Roles) -> PairMoments:
     """Pair moments of the zero-filled features. Raises if a target is absent."""
@@ -83,6 +89,19 @@ class ForestVerdict:
         return len(self.dropped) - self.dropped.index(name) + 1 if name in self.dropped else 1
 
 
+def explained_share(moments: PairMoments, target: str, picks: Sequence[str]) -> float:
+    """The R-squared of a least-squares fit on the picks over that of one on all candidates; 1 if that is 0."""
+    covariance, outcome = np.nan_to_num(moments.scaled_covariance), moments.names.index(target)
+
+    def explained(names: Sequence[str]) -> float:
+        used = np.array([moments.names.index(name) for name in names], int)
+        links = covariance[used, outcome]
+        return float(links @ np.linalg.lstsq(covariance[np.ix_(used, used)], links)[0])
+
+    whole = explained(_candidates(moments, target))
+    return explained(picks) / whole if whole else 1.0
+
+
 def judge_by_forest(
     df: DataFrame,
     roles: Roles,
@@ -93,20 +112,38 @@ def judge_by_forest(
     """Fit a forest per target, side by side, and unless ``keep`` is None eliminate down to that many candidates.
 
     Constant candidates are never shown to the forest and go first. Among those that no tree uses, the one least
-    correlated with the target goes first.
+    correlated with the target goes first. If even the deepest forest's picks explain too little, the best ones are
+    returned with a warning.
     """
-    training = TrainingSet.of(df, roles.row_id, moments.names, int(moments.count.max(initial=0)))
+    n_rows = int(moments.count.max(initial=0))
+    training = TrainingSet.of(df, roles.row_id, moments.names, n_rows)
     varies = dict(zip(moments.names, moments.population_std > 0))
 
     def judge(target: str) -> ForestVerdict:
         candidates = _candidates(moments, target)
-        varying = [name for name, _ in strongest_partners(moments, target, candidates)]
-        forest = Forest.fit(training, target, varying, settings)
-        importances = {**dict.fromkeys(candidates, 0.0), **forest.importances}
-        if keep is None:
-            return ForestVerdict(importances, [])
+        varying = tuple(name for name, _ in strongest_partners(moments, target, candidates))
         unseen = sorted((name for name in candidates if name not in varying), key=varies.get)
-        return ForestVerdict(importances, [*unseen, *forest.eliminate(keep)][: max(0, len(candidates) - keep)])
+        fit = cache(lambda depth, names: training.importances(target, names, depth, settings))
+
+        def verdict_at(depth: int, n_kept: int) -> ForestVerdict:
+            dropped = [*unseen, *eliminate(partial(fit, depth), varying, n_kept)][: max(0, len(candidates) - n_kept)]
+            return ForestVerdict({**dict.fromkeys(candidates, 0.0), **fit(depth, varying)}, dropped)
+
+        def deepen(n_kept: int, picks: Callable[[ForestVerdict], list[str]], wanted: float) -> ForestVerdict:
+            tried = {}
+            for depth in settings.depths:
+                verdict = verdict_at(depth, n_kept)
+                share = explained_share(moments, target, picks(verdict))
+                if share >= wanted or n_rows < ROWS_TO_JUDGE_FIT:
+                    return verdict
+                tried.setdefault(share, verdict)
+            warnings.warn(f"the forest's picks for {target} reach only {max(tried):.0%} of the R-squared", stacklevel=2)
+            return tried[max(tried)]
+
+        ranked = deepen(len(candidates), attrgetter("important"), settings.important_share)
+        if keep is None:
+            return ranked
+        return replace(ranked, dropped=deepen(keep, attrgetter("survivors"), settings.survivor_share).dropped)
 
     with cached(training.table):
         return dict(zip(roles.targets, map_concurrently(df.sparkSession, judge, roles.targets)))
@@ -153,15 +190,17 @@ class Consensus:
         keep: int = defaults.SELECTED_FEATURES,
         alphas: Sequence[float] = defaults.LASSO_ALPHAS,
         settings: ForestSettings = ForestSettings(),
+        with_rfe: bool = True,
     ) -> Consensus:
-        """Run the methods ``univariate``, ``rfe``, ``lasso`` and ``forest`` for every target."""
+        """Run the methods ``univariate``, ``lasso``, ``forest`` and, unless it is off, ``rfe`` for every target."""
         require_columns(df, roles.targets)
         folds = fold_moments(df, roles.row_id, roles.features(df))
         moments = reduce(PairMoments.merge, folds)
         picks = {}
-        for target, verdict in judge_by_forest(df, roles, moments, keep, settings).items():
+        for target, verdict in judge_by_forest(df, roles, moments, keep if with_rfe else None, settings).items():
             picks[target, "univariate"] = list(univariate_picks(moments, target, keep))
-            picks[target, "rfe"] = verdict.survivors
+            if with_rfe:
+                picks[target, "rfe"] = verdict.survivors
             picks[target, "lasso"] = fit_lasso(folds, target, alphas).selected
             picks[target, "forest"] = verdict.important
         return cls(moments, picks)

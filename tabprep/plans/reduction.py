@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -142,10 +142,11 @@ def reduce_table(df: DataFrame, roles: Roles, options: ReductionOptions = Reduct
         raise ValueError("reduction needs a row id")
     require_columns(df, [roles.row_id, *roles.targets])
     features, stratify_by = roles.features(df), next(iter(roles.targets), None)
+    forest = replace(options.forest, seed=options.seed)
     fits = {
         "pca": lambda: Pca.fit(df, features),
         "embedding": lambda: tsne.embed(df, roles.row_id, features, seed=options.seed),
-        "selection": lambda: Consensus.fit(df, roles, options.selected_features, options.lasso_alphas, options.forest),
+        "selection": lambda: Consensus.fit(df, roles, options.selected_features, options.lasso_alphas, forest),
         "clustering": lambda: ClusterReduction.fit(df, roles, options.cluster_counts, options.seed),
         "sampling": lambda: sampling.fit_samples(df, roles.row_id, stratify_by, options.sample_pcts, options.seed),
         "binning": lambda: BinningComparison.fit(df, features, options.bin_counts),
