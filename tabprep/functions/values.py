@@ -46,6 +46,11 @@ def safe_ratio(numerator: str, denominator: str) -> str:
     return f"IF({quote(denominator)} > 0, double({quote(numerator)}) / {quote(denominator)}, 0D)"
 
 
+def checked_sum(value: str) -> str:
+    """An aggregate: the sum with nulls as 0. An overflow fails the job, whether or not the session is in ANSI mode."""
+    return f"coalesce(try_sum(coalesce({value}, 0)), raise_error('a sum overflows the type of its column'))"
+
+
 def weighted_sum(weights: Mapping[str, float]) -> str:
     """A linear combination of columns."""
     return add_up(f"{number(float(weight))} * {quote(column)}" for column, weight in weights.items())

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabprep import defaults
-from tabprep.execution.frames import report_frame
+from tabprep.execution.frames import report_frame, with_every_slot
 from tabprep.execution.lookup import Lookup, attach
 from tabprep.functions.sql import any_of, long_form, named, number, quote, quoted, with_columns
 from tabprep.functions.values import finite, finite_values, present
@@ -144,10 +144,10 @@ def _value_counts_with_fences(df: DataFrame, fences: Mapping[str, Fences]) -> Da
         "lower_fence double, upper_fence double"
     )
     one_per_column = F.broadcast(report_frame(df.sparkSession, rows, schema))
+    counts = long_form(df, (present(df, column) for column in fences)).groupBy("_slot", "_value").count()
     return (
-        long_form(df, (present(df, column) for column in fences))
-        .groupBy("_slot", "_value")
-        .count()
+        with_every_slot(counts, len(fences))
+        .fillna({"count": 0})
         .join(one_per_column, "_slot")
         .selectExpr("*", "_value NOT BETWEEN lower_fence AND upper_fence AS outside")
     )
@@ -170,7 +170,7 @@ def box_summary(df: DataFrame, fences: Mapping[str, Fences], list_values: bool =
         "lower_whisker": "min(IF(outside, NULL, _value))",
         "upper_whisker": "max(IF(outside, NULL, _value))",
         "outlier_count": "sum(IF(outside, count, 0))",
-        "outlier_pct": "100D * sum(IF(outside, count, 0)) / sum(count)",
+        "outlier_pct": "try_divide(100D * sum(IF(outside, count, 0)), sum(count))",
     }
     if list_values:
         in_order = "sort_array(collect_list(IF(outside, _value, NULL)))"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabprep import defaults
-from tabprep.execution.frames import numbered_head, report_frame
+from tabprep.execution.frames import numbered_head, report_frame, with_every_slot
 from tabprep.execution.parallel import concurrently
 from tabprep.execution.scratch import store
 from tabprep.functions.sql import add_up, long_form, named, quote, quoted, slot_name
@@ -118,6 +118,22 @@ def table_profile(df: DataFrame, roles: Roles) -> DataFrame:
     return report_frame(df.sparkSession, [list(figures.values())], ", ".join(figures))
 
 
+def column_catalogue(df: DataFrame, roles: Roles) -> DataFrame:
+    """Every data column with its position, stored type and role, its filled cells and its size, from one scan."""
+    columns, types, numeric = roles.data_columns(df), dict(df.dtypes), numeric_columns(df)
+
+    def figures(name: str) -> str:
+        size = f"{NUMBER_BYTES} * count(1)" if name in numeric else f"sum(octet_length(string({quote(name)})))"
+        return f"array(count({present(df, name)}), coalesce({size}, 0))"
+
+    rows = [
+        (name, position, types[name], roles.role_of(name), *measured)
+        for position, (name, measured) in enumerate(zip(columns, df.selectExpr(*map(figures, columns)).first()), 1)
+    ]
+    schema = "column_name string, column_position int, data_type string, role string, n_values long, data_bytes long"
+    return report_frame(df.sparkSession, rows, schema)
+
+
 def preview(df: DataFrame, roles: Roles, n_rows: int = 15, mask_width: int = 15) -> DataFrame:
     """The first rows by row id, numbered, with a ``null_mask`` of 0 and 1 for the leading data columns."""
     masked = roles.data_columns(df)[:mask_width]
@@ -152,7 +168,7 @@ def categorical_summary(df: DataFrame, row_id: str, first: int = 10) -> DataFram
     ).table
     figures = {
         "distinct_count": "count(_value)",
-        "null_count": "sum(IF(_value IS NULL, count, 0))",
+        "null_count": "sum(IF(_value IS NULL, coalesce(count, 0), 0))",
         "mode_value": MODE,
         "mode_count": "max(IF(_value IS NULL, 0, count))",
     }
@@ -165,7 +181,8 @@ def categorical_summary(df: DataFrame, row_id: str, first: int = 10) -> DataFram
         .agg(*named({"first_values": "array_join(sort_array(collect_list(struct(position, _value)))._value, '|')"}))
     )
     return (
-        counts.groupBy("_slot")
+        with_every_slot(counts, len(columns))
+        .groupBy("_slot")
         .agg(*named(figures))
         .join(first_values, "_slot", "left")
         .select(slot_name(columns).alias("column_name"), *figures, "first_values")

@@ -53,6 +53,10 @@ class Roles:
         """Columns that stay however sparse they are."""
         return self.keys + self.measures
 
+    def role_of(self, column: str) -> str:
+        """``key``, ``measure`` or ``other``."""
+        return "key" if column in self.keys else "measure" if column in self.measures else "other"
+
     def data_columns(self, df: DataFrame) -> list[str]:
         """Every column but the row id."""
         return [name for name in df.columns if name != self.row_id]

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from tabprep.execution.frames import with_every_slot
 from tabprep.functions.sql import long_form, named, quoted, slot_name
 
 # 2^14 registers give a standard error under 1%.
@@ -37,5 +38,5 @@ def estimate_distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     hashes = [f"IF({column} IS NULL, NULL, xxhash64({column}))" for column in quoted(columns)]
     estimate = f"least(count(_value), hll_sketch_estimate(hll_sketch_agg(_value, {SKETCH_PRECISION})))"
     figures = {"non_null": "count(_value)", "distinct_estimate": estimate}
-    per_column = long_form(df, hashes).groupBy("_slot").agg(*named(figures))
+    per_column = with_every_slot(long_form(df, hashes), len(columns)).groupBy("_slot").agg(*named(figures))
     return per_column.select(slot_name(columns).alias("column_name"), *figures)
