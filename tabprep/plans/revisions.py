@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from tabprep.functions.sql import quote, quoted
+from tabprep.execution.lookup import Lookup, attach
+from tabprep.execution.scratch import scratch_scope
+from tabprep.functions.sql import quote, quoted, with_columns
 from tabprep.operators.duplicates import latest_per_key
 from tabprep.roles import Roles
 from tabprep.sources.versioned import VersionedTable
@@ -24,12 +26,8 @@ class CurrentRows:
     store: VersionedTable
 
     @classmethod
-    def open(cls, path: str, history: DataFrame, roles: Roles, split_by: str) -> CurrentRows:
-        """Open the table. If it is new, start it with the highest row id of each key in the history.
-
-        Args:
-            split_by: A key column, such as the period, on which a batch of reports tends to be concentrated.
-        """
+    def open(cls, path: str, history: DataFrame, roles: Roles) -> CurrentRows:
+        """Open the table. If it is new, start it with the highest row id of each key in the history."""
         rows = history.selectExpr(
             *quoted(roles.data_columns(history)),
             "true AS in_history",
@@ -37,13 +35,16 @@ class CurrentRows:
             "CAST(NULL AS timestamp_ntz) AS reported_at",
             f"{quote(roles.row_id)} AS source_id",
         )
-        store = VersionedTable(history.sparkSession, path, rows.schema, split_by)
+        store = VersionedTable(history.sparkSession, path, rows.schema, roles.keys)
         if store.is_empty():
-            store.replace_parts(latest_per_key(rows, roles.keys, ["source_id"]))
+            store.upsert(latest_per_key(rows, roles.keys, ["source_id"]))
         return cls(roles, store)
 
     def merge(self, reports: DataFrame, report_id: str, reported_at: str) -> None:
-        """Let each key's winning report replace the stored row whole, or insert it."""
+        """Let each key's winning report replace the stored row whole, or insert it.
+
+        Only reports that beat the stored row are written, and only the keys and ranks of the stored rows are read.
+        """
         changes = reports.selectExpr(
             *quoted(self._data_columns),
             "false AS in_history",
@@ -51,13 +52,15 @@ class CurrentRows:
             f"CAST({quote(reported_at)} AS timestamp_ntz) AS reported_at",
             f"{quote(report_id)} AS source_id",
         )
-
-        def winners(stored: DataFrame, new: DataFrame) -> DataFrame:
-            precedence = ["is_report", "reported_at", "source_id"]
-            both = stored.unionByName(new)
-            return latest_per_key(both, self.roles.keys, precedence, totals={"in_history": "any(in_history)"})
-
-        self.store.merge(changes, winners)
+        keys, precedence = self.roles.keys, ["is_report", "reported_at", "source_id"]
+        rank = f"struct({', '.join(precedence)})"
+        with scratch_scope(reports.sparkSession):
+            best = Lookup.build(latest_per_key(changes, keys, precedence), keys)
+            reported = replace(best, table=best.table.selectExpr(*quoted(keys), "true AS _reported"))
+            stored = self.store.read().selectExpr(*quoted(keys), "in_history AS _in_history", f"{rank} AS _rank")
+            rivals = Lookup.build(attach(stored, reported).where("_reported"), keys)
+            winners = attach(best.table, rivals).where(f"_rank IS NULL OR {rank} > _rank")
+            self.store.upsert(with_columns(winners, {"in_history": "coalesce(_in_history, false)"}))
 
     def read(self) -> DataFrame:
         """The current rows, each with its ``action`` (kept, updated or inserted) and the winner's ``source_id``."""

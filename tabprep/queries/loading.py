@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabprep.execution.scratch import new_folder
 from tabprep.plans.revisions import CurrentRows
-from tabprep.recaps import PERIOD, RECAP_ROLES, RECAP_SCHEMA, read_deliveries, read_table
-from tabprep.sources import deliveries
+from tabprep.recaps import RECAP_ROLES, RECAP_SCHEMA, read_deliveries, read_table
+from tabprep.sources import deliveries, headed
 
 
 def load_recap_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -17,6 +17,15 @@ def load_recap_files(spark: SparkSession, data_dir: str, output: str | None = No
     return loaded.accepted.drop("record_no")
 
 
+def load_by_header(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load files of any layout by their own headers and types, and return one row per cell.
+
+    This is for senders who reorder or add columns, which loading by position would get wrong or reject.
+    """
+    records = read_deliveries(spark, data_dir, width=None)
+    return headed.load_by_header(records, output or new_folder(spark, "loaded")).cells()
+
+
 def validate_recap_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivered file, its rejected records, gaps, repeats and negative measures, to tell its sender."""
     return deliveries.delivery_report(read_deliveries(spark, data_dir), RECAP_SCHEMA, RECAP_ROLES)
@@ -31,6 +40,6 @@ def merge_revised_recaps(spark: SparkSession, data_dir: str, output: str | None
     """Store the latest recap of every key, merge the feed of new and revised reports into it, and read it back."""
     output = output or new_folder(spark, "merged")
     history = read_table(spark, data_dir, "case_recaps")
-    current = CurrentRows.open(f"{output}/current_recaps", history, RECAP_ROLES, split_by=PERIOD)
+    current = CurrentRows.open(f"{output}/current_recaps", history, RECAP_ROLES)
     current.merge(read_table(spark, data_dir, "recap_feed"), "report_id", "reported_at")
     return current.read()

@@ -5,6 +5,23 @@ from tabprep.recaps import COUNTS, KEYS, PERIOD
 
 LOAD_RECAP_FILES = f"WITH {PARSED} SELECT * EXCLUDE (accepted) FROM parsed WHERE accepted"
 
+LOAD_BY_HEADER = rf"""
+    WITH {PARSED},
+    cells AS (
+        SELECT file_id, record_no, unnest(range(1, len(names) + 1))::INT AS column_position,
+               unnest(names) AS column_name, unnest(fields) AS cell
+        FROM records JOIN headers USING (file_id) WHERE len(fields) <= len(names)),
+    types AS (
+        SELECT file_id, column_position,
+               CASE WHEN count(cell) = 0 THEN 'empty'
+                    WHEN count(*) FILTER ({each(IS_INTEGER, ["cell"])}) = count(cell) THEN 'bigint'
+                    WHEN bool_and(regexp_full_match(cell, '-?[0-9]+(\.[0-9]+)?')) THEN 'double'
+                    ELSE 'string' END AS inferred_type
+        FROM cells GROUP BY file_id, column_position)
+    SELECT file_id, record_no, column_position, column_name, inferred_type,
+           {each("CASE WHEN inferred_type = '@' THEN cell::@ END AS @_value", ["bigint", "double", "string"])}
+    FROM cells JOIN types USING (file_id, column_position)"""
+
 VALIDATE_RECAP_FILES = f"""
     WITH {PARSED},
     per_file AS (

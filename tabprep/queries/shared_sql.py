@@ -129,21 +129,25 @@ _READABLE = each(
     f"(@ IS NULL OR {IS_INTEGER})", (field for name, field in _FIELDS.items() if name not in _TEXT_COLUMNS), " AND "
 )
 
-# Defines `records` (a list of fields each) and `parsed` (typed, with `accepted`).
+# Defines `headers`, `records` (a list of fields each) and `parsed` (typed, with `accepted`).
 PARSED = rf"""
-    lines AS (
-        SELECT file_id, unnest(list_filter(
+    files AS (
+        SELECT file_id, list_filter(
             list_transform(
                 regexp_extract_all(regexp_replace(content, '^\x{{FEFF}}', ''), '(?:"[^"]*"|[^"\n])+\n?'),
                 lambda line: regexp_replace(line, '\r?\n$', '')),
-            lambda line: line != '')[2:]) AS line
+            lambda line: line != '') AS lines
         FROM recap_files),
+    unquoted AS (
+        SELECT file_id, record_no, list_transform(
+            regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
+            lambda field: CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END) AS texts
+        FROM (SELECT file_id, unnest(lines) AS line, unnest(range(len(lines))) AS record_no FROM files)),
+    headers AS (SELECT file_id, texts AS names FROM unquoted WHERE record_no = 0),
     records AS (
-        SELECT file_id, list_transform(
-            list_transform(
-                regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
-                lambda field: CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END),
+        SELECT file_id, record_no, list_transform(
+            texts,
             lambda field: CASE WHEN field NOT IN ('', 'NA', 'N/A', 'n/a', '#N/A', 'NULL', 'null', 'NaN', 'nan', 'None')
                                THEN field END) AS fields
-        FROM lines),
+        FROM unquoted WHERE record_no > 0),
     parsed AS (SELECT file_id, {_TYPED}, len(fields) = 18 AND {_READABLE} AS accepted FROM records)"""

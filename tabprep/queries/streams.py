@@ -1,7 +1,7 @@
 """The streaming jobs on delivered files and the report feed.
 
 Each function processes what has arrived and returns the stored result. Called again with the same ``output``,
-it continues from its checkpoint with only the new files.
+it continues from its checkpoint with only the new files. State gets the session's ``spark.sql.shuffle.partitions``.
 """
 
 from __future__ import annotations
@@ -9,35 +9,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabprep import recaps
-from tabprep.execution.scratch import new_folder
+from tabprep.execution.scratch import new_folder, scratch_scope
 from tabprep.functions.sql import named
-from tabprep.functions.values import missing_in_row
+from tabprep.functions.values import checked_sum, missing_in_row
 from tabprep.queries.cleaning import cleaned_recaps
 from tabprep.recaps import PERIOD, RECAP_SCHEMA
 from tabprep.sources.deliveries import Loaded
+from tabprep.sources.records import split_records
 from tabprep.streaming import ingest, monitors
-from tabprep.streaming.base import StreamJob, read_parquet_stream
+from tabprep.streaming.base import read_parquet_stream, read_record_stream
 
 
 def _follow(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet_stream(spark, recaps.table_path(data_dir, name), recaps.TABLES[name])
 
 
-def _catch_up(job: StreamJob) -> DataFrame:
-    """Streams cannot merge small partitions as batch jobs do, so state gets one partition per core."""
-    return job.catch_up(state_partitions=job.spark.sparkContext.defaultParallelism)
-
-
 def stream_load_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load each delivered file exactly once into a growing table, and total that table by period."""
-    files = _follow(spark, data_dir, "recap_files")
-    job = ingest.loading_job(files, RECAP_SCHEMA, output or new_folder(spark, "stream"))
-    records = Loaded(_catch_up(job)).accepted
+    if recaps.holds_csv_files(spark, data_dir):
+        arriving = read_record_stream(spark, data_dir, len(RECAP_SCHEMA))
+    else:
+        arriving = split_records(_follow(spark, data_dir, "recap_files"))
+    job = ingest.loading_job(arriving, RECAP_SCHEMA, output or new_folder(spark, "stream"))
+    records = Loaded(job.catch_up()).accepted
     totals = {
         "n_files": "count(DISTINCT file_id)",
         "n_records": "count(1)",
         "missing_values": f"sum({missing_in_row(records, RECAP_SCHEMA.names)})",
-        "positif_sum": "try_sum(coalesce(positif, 0))",
+        "positif_sum": checked_sum("positif"),
     }
     return records.groupBy(PERIOD).agg(*named(totals))
 
@@ -45,8 +44,9 @@ def stream_load_files(spark: SparkSession, data_dir: str, output: str | None = N
 def stream_clean_recaps(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean arriving reports: zero the null measures, drop repeats, and cap at the fences of the stored recaps."""
     reports = _follow(spark, data_dir, "recap_feed").select(*RECAP_SCHEMA.names).drop(recaps.REMARK)
-    fences = cleaned_recaps(spark, data_dir, needed=()).fences
-    return _catch_up(ingest.cleaning_job(reports, fences, output or new_folder(spark, "stream")))
+    with scratch_scope(spark):
+        fences = cleaned_recaps(spark, data_dir, needed=()).fences
+    return ingest.cleaning_job(reports, fences, output or new_folder(spark, "stream")).catch_up()
 
 
 def stream_quality_by_day(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -60,7 +60,7 @@ def stream_quality_by_day(spark: SparkSession, data_dir: str, output: str | None
         flags=recaps.quality_flags(reports),
         folder=output or new_folder(spark, "stream"),
     )
-    return _catch_up(job)
+    return job.catch_up()
 
 
 def stream_district_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -73,11 +73,11 @@ def stream_district_stats(spark: SparkSession, data_dir: str, output: str | None
         measure="positif",
         folder=output or new_folder(spark, "stream"),
     )
-    return _catch_up(job)
+    return job.catch_up()
 
 
 def stream_correlations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Covariance and correlation of every pair of counts over all reports so far, with strong pairs flagged."""
     reports = _follow(spark, data_dir, "recap_feed")
     job = monitors.correlation_job(reports, "report_id", recaps.COUNTS, output or new_folder(spark, "stream"))
-    return _catch_up(job)
+    return job.catch_up()

@@ -17,8 +17,8 @@ from tabprep.operators.groups import GroupComparison
 from tabprep.operators.validate import RuleBook, any_broken
 from tabprep.plans.features import FeatureSpec, RiskFeatures, StatisticalFeatures
 from tabprep.roles import Roles
-from tabprep.sources.deliveries import CSV_FILES, read_delivery_folder
-from tabprep.sources.filesystem import escape_glob, exists, find, require_path
+from tabprep.sources.filesystem import escape_glob, exists, find, is_folder, require_path
+from tabprep.sources.records import CSV_FILES, read_records, split_records
 
 ROW_ID = "row_id"
 PERIOD = "periode_data"
@@ -146,8 +146,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str, declared: bool = T
     return (spark.read.schema(TABLES[name]) if declared else spark.read).parquet(escape_glob(path))
 
 
-def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's ``recap_files`` table or, if it has none, the CSV files that lie in it."""
-    if not exists(spark, table_path(data_dir, "recap_files")) and find(spark, data_dir, CSV_FILES):
-        return read_delivery_folder(spark, data_dir)
-    return read_table(spark, data_dir, "recap_files")
+def holds_csv_files(spark: SparkSession, path: str) -> bool:
+    """Whether deliveries are to be read from a file or from the CSV files in a folder, not from ``recap_files``."""
+    require_path(spark, path)
+    if not is_folder(spark, path):
+        return True
+    return not exists(spark, table_path(path, "recap_files")) and bool(find(spark, path, CSV_FILES))
+
+
+def read_deliveries(spark: SparkSession, path: str, width: int | None = len(RECAP_SCHEMA)) -> DataFrame:
+    """The records of a folder's ``recap_files`` table or, if it has none, of its CSV files; or of a single file."""
+    if holds_csv_files(spark, path):
+        return read_records(spark, path, width)
+    return split_records(read_table(spark, path, "recap_files"))

@@ -1,14 +1,13 @@
 """Delivered CSV files: load them into one typed table, set malformed records aside, and report on each file.
 
-Deliveries are a table of ``file_id`` and ``content``. Records and fields are cut with Spark's regular
-expression functions, so the work stays in the JVM and runs on streams too.
+The functions take the table or stream of records that :mod:`tabprep.sources.records` gives.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, StructType
 
@@ -18,60 +17,26 @@ from tabprep.functions.text import INFERRED_TYPES, is_null_token, null_if_token,
 from tabprep.functions.values import missing_in_row
 from tabprep.operators.duplicates import surplus_counts
 from tabprep.roles import Roles
-from tabprep.sources.filesystem import require_path
 from tabprep.sources.parquet import write_parquet
 from tabprep.stats.ranks import rank_lookups
 
-CSV_FILES = "*.{csv,CSV}"
 
-# The records of a larger file are dealt out to all tasks, in runs of this length, before they are parsed.
-LARGE_FILE_BYTES = 1 << 20
-RECORDS_PER_RUN = 1024
-
-# Quantifiers are possessive, so matching never backtracks and its stack does not grow with a field.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_LINE_WITHOUT_QUOTES = r'[^"\r\n]*+'
-_RECORD = rf"(?:\A\x{{FEFF}})?+({_LINE_WITHOUT_QUOTES}|{_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-
-
-def read_delivery_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The CSV files in a folder as deliveries, with a hash of each one's path as its ``file_id``."""
-    require_path(spark, path)
-    return as_deliveries(spark.read.load(path, format="binaryFile", pathGlobFilter=CSV_FILES))
-
-
-def as_deliveries(binary_files: DataFrame) -> DataFrame:
-    """Turn the rows of Spark's ``binaryFile`` source into deliveries."""
-    return binary_files.selectExpr("xxhash64(path) AS file_id", "path AS file_name", "string(content) AS content")
-
-
-def split_records(deliveries: DataFrame) -> DataFrame:
-    """One row per record after the header: ``record_no`` from 1, its raw text and its unquoted ``fields``."""
-
-    def records(files: DataFrame) -> DataFrame:
-        lines = f"array_remove(regexp_extract_all(content, r'{_RECORD}'), '')"
-        return files.selectExpr("file_id", f"posexplode({lines}) AS (record_no, record)").where("record_no > 0")
-
-    is_large = F.octet_length("content") > LARGE_FILE_BYTES
-    dealt_out = records(deliveries.where(is_large)).repartition("file_id", F.expr(f"record_no div {RECORDS_PER_RUN}"))
-    unquote = """IF(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
-    with_quotes = f"transform(regexp_extract_all(concat(record, ','), r'({_FIELD}),'), field -> {unquote})"
-    texts = f"""IF(contains(record, '"'), {with_quotes}, split(record, ','))"""
-    # Exploding a single element keeps later filters from being pushed below it and repeating the split.
-    return records(deliveries.where(~is_large)).union(dealt_out).selectExpr("*", f"explode(array({texts})) AS fields")
-
-
-def parse_records(deliveries: DataFrame, schema: StructType) -> DataFrame:
-    """Every record with its fields typed by position, and whether it is ``accepted``.
+def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
+    """Every record after a header with its fields typed by position, and whether it is ``accepted``.
 
     A record is accepted if it has one field per column and each is null or of its column's type. Only the
-    others keep their raw ``record`` text.
+    others keep their ``record`` text.
     """
+    return _judge(records.where("record_no > 0"), schema)
+
+
+def _judge(records: DataFrame, schema: StructType) -> DataFrame:
     values = {field.name: parse_as(f"get(fields, {position})", field.dataType) for position, field in enumerate(schema)}
-    typed = split_records(deliveries).select("*", *named(values))
+    typed = records.select("*", *named(values))
     only_tokens_are_null = f"size(filter(fields, text -> {is_null_token('text')})) = {missing_in_row(typed, values)}"
-    judged = typed.selectExpr("*", f"size(fields) = {len(schema)} AND {only_tokens_are_null} AS accepted")
+    accepted = f"IF(record_no > 0, size(fields) = {len(schema)} AND {only_tokens_are_null}, NULL) AS accepted"
     raw_if_rejected = "IF(accepted, NULL, record) AS record"
+    judged = typed.selectExpr("*", accepted)
     return judged.selectExpr("file_id", "record_no", *quoted(values), raw_if_rejected, "accepted")
 
 
@@ -98,15 +63,15 @@ class Loaded:
         return attach(self.accepted, earlier).selectExpr(f"_earlier + record_no AS {quote(row_id)}", *columns)
 
 
-def load_deliveries(deliveries: DataFrame, schema: StructType, path: str) -> Loaded:
+def load_deliveries(records: DataFrame, schema: StructType, path: str) -> Loaded:
     """Parse the files once, and store the accepted records and the quarantine, replacing an earlier run."""
-    return Loaded(write_parquet(parse_records(deliveries, schema), path, partition_by="accepted"))
+    return Loaded(write_parquet(parse_records(records, schema), path, partition_by="accepted"))
 
 
-def delivery_report(deliveries: DataFrame, schema: StructType, roles: Roles) -> DataFrame:
+def delivery_report(records: DataFrame, schema: StructType, roles: Roles) -> DataFrame:
     """Per file: accepted and rejected records and, among the accepted, gaps, repeats and negative measures."""
     negative = any_of(f"{measure} < 0" for measure in quoted(roles.measures))
-    parsed = parse_records(deliveries, schema)
+    parsed = _judge(records, schema)
     totals = {"missing": missing_in_row(parsed, schema.names), "negative": f"IF({negative}, 1, 0)"}
     per_outcome = surplus_counts(parsed, schema.names, roles.keys, by=["file_id", "accepted"], totals=totals)
 
@@ -122,19 +87,17 @@ def delivery_report(deliveries: DataFrame, schema: StructType, roles: Roles) ->
         "duplicate_keys": among_accepted("duplicate_keys"),
         "has_negative_measure": f"{among_accepted('negative')} > 0",
     }
-    with_empty_files = per_outcome.unionByName(deliveries.select("file_id"), allowMissingColumns=True)
-    return with_empty_files.groupBy("file_id").agg(*named(figures))
+    return per_outcome.groupBy("file_id").agg(*named(figures))
 
 
-def infer_schemas(deliveries: DataFrame, schema: StructType) -> DataFrame:
+def infer_schemas(records: DataFrame, schema: StructType) -> DataFrame:
     """Per file and column, the narrowest type that holds all its values, and whether the declared one does."""
     allowed = [
         1 if isinstance(field.dataType, IntegralType) else 2 if isinstance(field.dataType, FractionalType) else 3
         for field in schema
     ]
     return (
-        split_records(deliveries)
-        .where(f"cardinality(fields) = {len(schema)}")
+        records.where(f"record_no > 0 AND cardinality(fields) = {len(schema)}")
         .selectExpr("file_id", "posexplode(fields) AS (_slot, field)")
         .selectExpr("*", f"{null_if_token('field')} AS text")
         .groupBy("file_id", "_slot")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(hadoop_path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder."""
+    filesystem, hadoop_path = resolve(spark, path)
+    return filesystem.getFileStatus(hadoop_path).isDirectory()
+
+
 def require_path(spark: SparkSession, path: str) -> None:
     """Raise ``FileNotFoundError`` if there is nothing at the path."""
     if not exists(spark, path):
@@ -44,8 +51,7 @@ def claim_output(spark: SparkSession, path: str) -> None:
     Raises:
         FileExistsError: If something else is already there. A mistyped path must not cost anyone their data.
     """
-    parent, separator, name = path.rstrip("/").rpartition("/")
-    marker = f"{parent}{separator}_{name}.tabprep"
+    marker = _marker_of(path)
     if exists(spark, marker):
         return
     filesystem, hadoop_path = resolve(spark, path)
@@ -54,6 +60,20 @@ def claim_output(spark: SparkSession, path: str) -> None:
     write_json(spark, marker, {})
 
 
+def set_aside(spark: SparkSession, path: str, archive: str) -> None:
+    """Keep a folder that this library wrote under a new name in an archive folder. Any other path is left alone."""
+    if exists(spark, _marker_of(path)) and exists(spark, path):
+        filesystem, source = resolve(spark, path)
+        _, target = resolve(spark, f"{archive}/{source.getName()}-{uuid.uuid4().hex}")
+        if not (filesystem.mkdirs(target.getParent()) and filesystem.rename(source, target)):
+            raise OSError(f"could not set {path} aside")
+
+
+def _marker_of(path: str) -> str:
+    parent, separator, name = path.rstrip("/").rpartition("/")
+    return f"{parent}{separator}_{name}.tabprep"
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write one small JSON document, replacing an earlier one."""
     content = json.dumps(document, indent=2, ensure_ascii=False).encode()

@@ -1,92 +1,92 @@
-"""A Parquet table that can be merged into without ever being unreadable."""
+"""A keyed Parquet table that is changed by appending, so that a change costs what it holds."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabprep.execution.frames import cached
-from tabprep.functions.sql import quote, with_columns
+from tabprep.execution.lookup import Lookup, attach
+from tabprep.execution.scratch import size_aggregates
+from tabprep.functions.sql import named, quote, quoted
 from tabprep.operators.duplicates import latest_per_key
 from tabprep.sources.filesystem import find, read_json, write_json
 
+# Changes are folded into a new snapshot once they are this many, or this large next to the old one.
+MAX_CHANGES = 64
+MAX_CHANGED_SHARE = 0.5
+
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table kept as ``<path>/<version>/_part=<n>`` folders, for one writer at a time.
+    """Numbered folders under ``path``, for one writer at a time: a snapshot, and the changed rows since.
 
-    Rows are hashed into parts by one column. A change writes only the parts that it touches, as a new version,
-    and last a manifest of the folders that make up the table. Readers follow the newest manifest, so a change
-    that was stopped is never seen. Nothing is ever deleted, since readers may still be using an older version.
+    A folder counts only once its marker is written, so a change that was stopped is never seen. Nothing is ever
+    deleted, since readers may still be using an older version. Null keys equal each other.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
-    split_by: str
-    parts: int = 16
-
-    def read(self, parts: Collection[int] | None = None) -> DataFrame:
-        """The current rows, of all parts or the given ones."""
-        folders = [folder for part, folder in self._manifest().items() if parts is None or part in parts]
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+    keys: Sequence[str]
+
+    def read(self) -> DataFrame:
+        """The current rows. The snapshot is not shuffled as long as the changes are small enough to broadcast."""
+        current = self._current()
+        snapshot, changes = self._scan(list(current)[:1]), list(current)[1:]
+        if not changes:
+            return snapshot
+        numbered = self._scan(changes).withColumn("_file", F.col("_metadata.file_path"))
+        newest = latest_per_key(numbered, self.keys, ["_file"]).drop("_file")
+        on, n_bytes = {key: quote(key) for key in self.keys}, sum(current[version] for version in changes)
+        changed_keys = Lookup(newest.selectExpr(*quoted(self.keys), "true AS _changed"), on, n_bytes)
+        return attach(snapshot, changed_keys).where("_changed IS NULL").drop("_changed").unionByName(newest)
 
     def is_empty(self) -> bool:
-        return not self._manifest()
-
-    def replace_parts(self, rows: DataFrame) -> None:
-        """Store a version in which each part that has any of these rows consists of just those."""
-        version = f"{max(map(int, self._list('[0-9]*')), default=0) + 1:08d}"
-        with_columns(rows, {"_part": self._part}).write.parquet(f"{self.path}/{version}", partitionBy="_part")
-        manifest = self._manifest() | _by_part(self._list(f"{version}/_part=*"))
-        write_json(self.spark, f"{self.path}/{version}/_manifest.json", sorted(manifest.values()))
-
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> set[int]:
-        """Replace the parts that the changes touch by ``combine(stored rows, changes)``, and return those parts."""
-        if self.is_empty():
-            self.replace_parts(combine(self.read(), changes))
-            return set(self._manifest())
-        with cached(changes):
-            touched = {part for (part,) in changes.selectExpr(self._part).distinct().collect()}
-            if touched:
-                self.replace_parts(combine(self.read(touched), changes))
-        return touched
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Replace or insert rows by key. The keys must include ``split_by``."""
-
-        def prefer_changes(stored: DataFrame, new: DataFrame) -> DataFrame:
-            both = with_columns(stored, {"_is_new": "false"}).unionByName(with_columns(new, {"_is_new": "true"}))
-            return latest_per_key(both, keys, ["_is_new"]).drop("_is_new")
-
-        self.merge(changes, prefer_changes)
-
-    def superseded_folders(self) -> list[str]:
-        """The folders that the current table no longer uses, for a retention job to remove between changes."""
-        current = set(self._manifest().values())
-        return [f"{self.path}/{folder}" for folder in self._list("*/_part=*") if folder not in current]
+        return not self._current()
 
-    @property
-    def _part(self) -> str:
-        return f"pmod(xxhash64({quote(self.split_by)}), {self.parts})"
+    def upsert(self, changes: DataFrame) -> None:
+        """Replace or insert rows, of which there must be at most one for each key."""
+        self._write(changes, is_snapshot=self.is_empty())
+        snapshot_bytes, *change_bytes = self._current().values()
+        if len(change_bytes) > MAX_CHANGES or sum(change_bytes) > MAX_CHANGED_SHARE * snapshot_bytes:
+            self.compact()
 
-    def _list(self, pattern: str) -> list[str]:
-        """The matching paths, relative to the table."""
-        depth = len(pattern.split("/"))
-        return ["/".join(path.split("/")[-depth:]) for path in find(self.spark, self.path, pattern)]
+    def compact(self) -> None:
+        """Write the current rows as a snapshot, which supersedes all earlier folders."""
+        self._write(self.read(), is_snapshot=True)
 
-    def _manifest(self) -> dict[int, str]:
-        """The folder of each part, according to the newest version that finished."""
-        for version in reversed(self._list("[0-9]*")):
+    def superseded_folders(self) -> list[str]:
+        """The folders that the current table no longer uses, for a retention job to remove between changes."""
+        current = self._current()
+        return [f"{self.path}/{version}" for version in self._versions() if version not in current]
+
+    def _write(self, rows: DataFrame, is_snapshot: bool) -> None:
+        """Rows are sorted by key, so that a filter on the first key skips most of a file."""
+        folder, size = f"{self.path}/{max(map(int, self._versions()), default=0) + 1:08d}", Observation()
+        in_order = rows.select(*quoted(self.schema.names)).sortWithinPartitions(*quoted(self.keys))
+        in_order.observe(size, *named(size_aggregates(in_order))).write.parquet(folder)
+        write_json(self.spark, f"{folder}/_finished.json", {"is_snapshot": is_snapshot, **size.get})
+
+    def _scan(self, versions: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{version}" for version in versions))
+
+    def _versions(self) -> list[str]:
+        return [path.rpartition("/")[2] for path in find(self.spark, self.path, "[0-9]*")]
+
+    def _current(self) -> dict[str, int]:
+        """The size of the last finished snapshot, and then those of the non-empty finished changes since."""
+        sizes = {}
+        for version in reversed(self._versions()):
             with suppress(FileNotFoundError, json.JSONDecodeError):
-                return _by_part(read_json(self.spark, f"{self.path}/{version}/_manifest.json"))
+                marker = read_json(self.spark, f"{self.path}/{version}/_finished.json")
+                if marker["is_snapshot"]:
+                    return {version: marker["n_bytes"], **sizes}
+                if marker["n_rows"]:
+                    sizes = {version: marker["n_bytes"], **sizes}
         return {}
-
-
-def _by_part(folders: Sequence[str]) -> dict[int, str]:
-    return {int(folder.rpartition("=")[2]): folder for folder in folders}

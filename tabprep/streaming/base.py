@@ -9,11 +9,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tabprep.sources.deliveries import CSV_FILES, as_deliveries
+from tabprep.functions.sql import quoted
 from tabprep.sources.filesystem import escape_glob, require_path
+from tabprep.sources.records import as_records, csv_files, text_schema
 
 MAX_BYTES_PER_BATCH = 64 << 30
 
@@ -29,17 +31,21 @@ def read_parquet_stream(
 ) -> DataFrame:
     """Follow a Parquet folder as files arrive in it, or read a single file as a stream."""
     require_path(spark, path)
-    # The file source refuses the path of a single file, but takes a pattern that matches one.
-    parent, separator, name = escape_glob(path.rstrip("/")).rpartition("/")
-    return _file_reader(spark, max_bytes_per_batch).schema(schema).parquet(f"{parent}{separator}{{{name}}}")
+    return _file_reader(spark, max_bytes_per_batch).schema(schema).parquet(_as_pattern(path))
 
 
-def read_delivery_stream(spark: SparkSession, path: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
-    """Follow a folder of CSV files, as a stream of deliveries."""
-    require_path(spark, path)
-    schema = "path string, modificationTime timestamp, length long, content binary"
-    reader = _file_reader(spark, max_bytes_per_batch)
-    return as_deliveries(reader.load(path, format="binaryFile", schema=schema, pathGlobFilter=CSV_FILES))
+def read_record_stream(
+    spark: SparkSession, path: str, width: int, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
+) -> DataFrame:
+    """Follow a folder of CSV files whose records mostly have ``width`` fields, as a stream of records."""
+    reader = csv_files(_file_reader(spark, max_bytes_per_batch), spark, path)
+    return as_records(reader.csv(_as_pattern(path), text_schema(width)))
+
+
+def _as_pattern(path: str) -> str:
+    """The file source refuses the path of a single file, but takes a pattern that matches one."""
+    parent, separator, name = escape_glob(path.rstrip("/")).rpartition("/")
+    return f"{parent}{separator}{{{name}}}"
 
 
 def _file_reader(spark: SparkSession, max_bytes_per_batch: int) -> DataStreamReader:
@@ -53,14 +59,18 @@ def first_occurrences(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     Streaming deduplication shuffles every row to its key's task, so copies are first thinned out where they are
     read. A key that makes up much of the stream then sends a few rows instead of all of them.
     """
+    return thin_out_copies(stream, keys).dropDuplicates(list(keys))
+
+
+def thin_out_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one row of each key in every Arrow batch, without a shuffle. Only the keys leave the JVM."""
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(batch.num_rows)])
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])["_row_min"]
-            yield batch.take(firsts.combine_chunks())
+    def is_first(key: pa.Array) -> pa.Array:
+        rows, table = np.arange(len(key)), pa.Table.from_struct_array(key)
+        grouped = table.append_column("_row", [rows]).group_by(table.column_names, use_threads=False)
+        return pa.array(np.isin(rows, grouped.aggregate([("_row", "min")])["_row_min"]))
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(list(keys))
+    return df.where(F.arrow_udf(is_first, "boolean")(F.struct(*quoted(keys))))
 
 
 @dataclass(frozen=True)

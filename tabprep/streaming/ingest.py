@@ -13,9 +13,9 @@ from tabprep.sources.deliveries import parse_records
 from tabprep.streaming.base import StreamJob, append_job, first_occurrences
 
 
-def loading_job(deliveries: DataFrame, schema: StructType, folder: str) -> StreamJob:
+def loading_job(records: DataFrame, schema: StructType, folder: str) -> StreamJob:
     """Parse each arriving file once. Wrap the result in ``Loaded`` for the accepted records and the quarantine."""
-    return append_job(parse_records(deliveries, schema), folder, partition_by=["accepted"])
+    return append_job(parse_records(records, schema), folder, partition_by=["accepted"])
 
 
 def cleaning_job(rows: DataFrame, fences: Mapping[str, Fences], folder: str) -> StreamJob:

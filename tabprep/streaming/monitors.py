@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabprep import defaults
+from tabprep.execution.lookup import Lookup, attach
+from tabprep.execution.scratch import scratch_scope, store
 from tabprep.functions.sql import named, quote, quoted, slot_name
 from tabprep.functions.values import finite_values, missing_in_row, present
 from tabprep.operators.duplicates import latest_per_key
@@ -24,8 +26,8 @@ from tabprep.streaming.base import StreamJob, first_occurrences
 
 def _upsert_job(totals: DataFrame, keys: Sequence[str], folder: str) -> StreamJob:
     """Keep a small stored table equal to a streaming aggregate."""
-    table = VersionedTable(totals.sparkSession, f"{folder}/table", totals.schema, keys[0], parts=1)
-    writer = totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed, keys))
+    table = VersionedTable(totals.sparkSession, f"{folder}/table", totals.schema, keys)
+    writer = totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
     return StreamJob(totals.sparkSession, folder, writer, table.read)
 
 
@@ -80,12 +82,13 @@ def revised_group_stats_job(
 ) -> StreamJob:
     """Statistics of a measure per group, over only the current report of each key.
 
-    A minimum cannot be taken back, so the job also stores the current reports, and recomputes from them the
-    groups that a batch touches. Reports with a null in a ``by`` column are left out.
+    Spark's state store decides which report is current. A minimum cannot be taken back, so the reports that a batch
+    makes current are also appended to a table, from which the groups that it touches are computed anew. Reports
+    with a null in a ``by`` column are left out.
 
     Args:
         version: The columns that order a key's reports; the highest wins and null is lowest.
-        by: The grouping columns, all of them among the keys. Both tables are split by the first.
+        by: The grouping columns, all of them among the keys. Only the batch's range of the first is read.
     """
     spark = reports.sparkSession
     rows = drop_incomplete_rows(reports, by).select(*quoted([*keys, *version, measure]))
@@ -94,12 +97,17 @@ def revised_group_stats_job(
     def summarize(df: DataFrame) -> DataFrame:
         return df.groupBy(*quoted(by)).agg(*named(figures))
 
-    current = VersionedTable(spark, f"{folder}/current", rows.schema, by[0])
-    stats = VersionedTable(spark, f"{folder}/table", summarize(rows).schema, by[0])
+    current = VersionedTable(spark, f"{folder}/current", rows.schema, list(dict.fromkeys([*by, *keys])))
+    stats = VersionedTable(spark, f"{folder}/table", summarize(rows).schema, by)
 
     def absorb(batch: DataFrame, _: int) -> None:
-        touched = current.merge(batch, lambda stored, new: latest_per_key(stored.unionByName(new), keys, version))
-        changed_groups = batch.select(*quoted(by)).distinct()
-        stats.upsert(summarize(current.read(touched)).join(changed_groups, list(by), "left_semi"), by)
-
-    return StreamJob(spark, folder, rows.writeStream.foreachBatch(absorb), stats.read)
+        with scratch_scope(spark):
+            changed = store(batch).table
+            current.upsert(changed)
+            touched = Lookup.build(changed.selectExpr(*quoted(by), "true AS _touched").distinct(), by)
+            leading = F.col(quote(by[0]))
+            in_range = current.read().where(leading.between(*touched.table.agg(F.min(leading), F.max(leading)).first()))
+            stats.upsert(summarize(attach(in_range, touched).where("_touched")))
+
+    writer = latest_per_key(rows, keys, version).writeStream.outputMode("update").foreachBatch(absorb)
+    return StreamJob(spark, folder, writer, stats.read)

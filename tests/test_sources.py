@@ -9,27 +9,39 @@ from hypothesis import strategies as st
 from pyspark.sql.types import LongType, StringType, StructType
 
 from tabprep.functions.text import NULL_TOKENS
-from tabprep.queries.loading import load_recap_files
-from tabprep.sources import deliveries
+from tabprep.queries.loading import load_by_header, load_recap_files, validate_recap_files
+from tabprep.roles import Roles
+from tabprep.sources import deliveries, headed
 from tabprep.sources.csv import read_csv, read_written_csv, write_csv
-from tests.helpers import assert_same_table, column, numbered, read_pandas
+from tabprep.sources.records import HiddenFilesWarning, read_records, split_records
+from tests import made_up_tables
+from tests.helpers import assert_same_table, column, numbered, physical_plan, read_pandas
 
 SCHEMA = StructType().add("n", LongType()).add("a", StringType()).add("b", StringType())
 AWKWARD_TEXT = st.text(st.sampled_from([*'",\r\n\\ #aN', "é", "\U0001f600", "\u2028", "\t"]), max_size=6)
 
 
-def files(spark, *contents):
-    return spark.createDataFrame(list(enumerate(contents)), "file_id long, content string")
+def files(spark, *contents, deal_out=False):
+    return split_records(spark.createDataFrame(list(enumerate(contents)), "file_id long, content string"), deal_out)
+
+
+def write_files(folder, contents: dict) -> str:
+    for name, content in contents.items():
+        (folder / name).write_bytes((content or "").encode())
+    return str(folder)
 
 
 @settings(max_examples=10, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.tuples(st.integers(-(2**63), 2**63 - 1), AWKWARD_TEXT, AWKWARD_TEXT), min_size=40), st.booleans())
-def test_whatever_a_csv_writer_wrote_is_parsed(spark, rows, quote_all):
+def test_whatever_a_csv_writer_wrote_is_parsed(spark, tmp_path_factory, rows, quote_all):
     text = io.StringIO()
     csv.writer(text, quoting=csv.QUOTE_ALL if quote_all else csv.QUOTE_MINIMAL).writerows([SCHEMA.names, *rows])
-    parsed = deliveries.parse_records(files(spark, text.getvalue()), SCHEMA).orderBy("record_no")
-    expected = [tuple(None if cell in NULL_TOKENS else cell for cell in row) for row in rows]
-    assert parsed.select(SCHEMA.names).where("accepted").collect() == expected
+    folder = write_files(tmp_path_factory.mktemp("inbox"), {"a.csv": text.getvalue()})
+    from_disk = [(n, a, b.removesuffix("\r")) for n, a, b in rows]
+    for records, written in (files(spark, text.getvalue()), rows), (read_records(spark, folder), from_disk):
+        expected = [tuple(None if cell in NULL_TOKENS else cell for cell in row) for row in written]
+        parsed = deliveries.parse_records(records, SCHEMA).orderBy("record_no")
+        assert parsed.select(SCHEMA.names).where("accepted").collect() == expected
 
 
 def test_malformed_records_are_quarantined_with_their_file(spark, tmp_path):
@@ -44,20 +56,67 @@ def test_malformed_records_are_quarantined_with_their_file(spark, tmp_path):
 @pytest.mark.usefixtures("uncoalesced_shuffles")
 def test_a_large_file_is_parsed_by_many_tasks_and_numbered_in_order(spark, tmp_path):
     long_field = '"' + 'x"",\n' * 250_000 + '"'
-    delivered = files(spark, "h\n0,a,b", "\n".join(["h", f"1,{long_field},b", *(f"{n},a,b" for n in range(2, 20_000))]))
+    large = "\n".join(["h", f"1,{long_field},b", *(f"{n},a,b" for n in range(2, 20_000))])
+    delivered = files(spark, "h\n0,a,b", large, deal_out=True)
     assert deliveries.parse_records(delivered, SCHEMA).selectExpr("spark_partition_id()").distinct().count() > 5
     rows = deliveries.load_deliveries(delivered, SCHEMA, str(tmp_path)).numbered("id")
     assert rows.selectExpr("count(1)", "every(id = n + 1)", "max(length(a))").first() == (20_000, True, 1_000_000)
 
 
-def test_a_folder_of_csv_files_loads_like_the_table(spark, small_dir, tmp_path):
-    for delivery in read_pandas(small_dir, "recap_files").dropna().itertuples():
-        (tmp_path / f"{delivery.file_id}.csv").write_bytes(delivery.content.encode())
-    assert_same_table(*(load_recap_files(spark, folder).drop("file_id") for folder in (str(tmp_path), small_dir)))
+def test_a_folder_of_csv_files_loads_like_the_table(spark, data_dir, tmp_path):
+    table = read_pandas(data_dir, "recap_files")
+    folder = write_files(tmp_path, {f"{row.file_id} %é.csv": row.content for row in table.itertuples()})
+    for job in load_recap_files, validate_recap_files, load_by_header:
+        assert_same_table(*(job(spark, source).drop("file_id") for source in (folder, data_dir)))
+
+
+def test_a_long_file_on_disk_is_numbered_in_order_across_batches(spark, tmp_path):
+    lines = ["n,a,b", *(f"{n},a,b" if n % 7 else f'{n},"a\n,",b,extra' for n in range(1, 60_000))]
+    records = read_records(spark, write_files(tmp_path, {"a.csv": "\n\n".join(lines), "b.csv": "\r\n".join(lines)}))
+    as_written = "fields[0] = string(record_no) AND size(fields) = IF(record_no % 7 = 0, 4, 3)"
+    assert records.where("record_no > 0").selectExpr("count(1)", f"every({as_written})").first() == (119_998, True)
+
+
+def test_no_file_of_a_folder_goes_unnoticed(spark, tmp_path):
+    content = made_up_tables.csv_text(made_up_tables.messy()["case_recaps"][:2])
+    folder = write_files(tmp_path, {"a.csv": content, "empty.csv": "", "_b.csv": content, "c.Csv": content, "d": "x"})
+    with pytest.warns(HiddenFilesWarning, match="_b.csv"):
+        assert sorted(row.accepted for row in validate_recap_files(spark, folder).collect()) == [0, 2, 2]
+
+
+def test_contents_are_scanned_once_and_files_are_not_read_whole(spark, small_dir, tmp_path):
+    assert physical_plan(validate_recap_files(spark, small_dir)).count("FileScan") == 1
+    plan = physical_plan(deliveries.parse_records(read_records(spark, write_files(tmp_path, {"a.csv": "h"})), SCHEMA))
+    assert "FileScan csv" in plan and "Exchange" not in plan
+
+
+def test_reports_on_a_file_by_hand(spark):
+    delivered = files(spark, "h\n1,a,x\n1,a,x\n-2,a,NA\n2.5,b,\nshort", None)
+    report = deliveries.delivery_report(delivered, SCHEMA, Roles(keys=("a",), measures=("n",)))
+    assert sorted(report.collect()) == [(0, 3, 2, 1, 100 / 9, 1, 2, True), (1, 0, 0, 0, None, 0, 0, False)]
+    assert sorted(deliveries.infer_schemas(delivered, SCHEMA).collect()) == [
+        (0, "a", "string", 4, True),
+        (0, "b", "string", 2, True),
+        (0, "n", "double", 4, False),
+    ]
+
+
+def test_each_file_is_named_and_typed_by_itself(spark, tmp_path):
+    delivered = files(spark, "x,y,NA,x\n1,2.5\n1,2,3,4,5\n-3,4,,b", "y,x\nu,7", "only,header")
+    loaded = headed.load_by_header(delivered, str(tmp_path / "out"))
+    first = loaded.table(0)
+    assert first.dtypes == [("x", "bigint"), ("y", "double"), ("NA", "string"), ("x", "string")]
+    assert sorted(first.collect()) == [(-3, 4.0, None, "b"), (1, 2.5, None, None)]
+    assert loaded.table(1).first().asDict() == {"y": "u", "x": 7}
+    assert loaded.quarantined.collect() == [(0, 2, "1,2,3,4,5")] and loaded.cells().count() == 10
+    with pytest.raises(KeyError):
+        loaded.table(2)
+    single = write_files(tmp_path, {"one.txt": "v\r\n\r\n1\r\n2"}) + "/one.txt"
+    assert sorted(load_by_header(spark, single).select("record_no", "bigint_value").collect()) == [(1, 1), (2, 2)]
 
 
 def test_absent_input_is_named(spark, tmp_path):
-    for read in load_recap_files, read_csv, deliveries.read_delivery_folder:
+    for read in load_recap_files, load_by_header, read_csv, read_records:
         with pytest.raises(FileNotFoundError, match="nowhere"):
             read(spark, str(tmp_path / "nowhere"))
 

@@ -1,18 +1,21 @@
 """Streams and merges reach the same result whatever the batches, their order, and the stops between them."""
 
 import random
+from datetime import datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException, StreamingQueryException
+from pyspark.sql import functions as F
 
+from tabprep.plans.revisions import CurrentRows
 from tabprep.queries import loading, loading_sql, streams, streams_sql
-from tabprep.recaps import RECAP_SCHEMA
+from tabprep.roles import Roles
 from tabprep.sources import versioned
 from tabprep.sources.deliveries import Loaded
 from tabprep.sources.versioned import VersionedTable
-from tabprep.streaming.base import read_delivery_stream
-from tabprep.streaming.ingest import loading_job
+from tabprep.streaming import monitors
+from tabprep.streaming.base import read_parquet_stream, thin_out_copies
 from tests import made_up_tables
 from tests.helpers import assert_same_table, column, numbered, run_sql
 
@@ -61,35 +64,73 @@ def test_a_batch_that_fails_after_writing_is_replayed_harmlessly(spark, tmp_path
     assert_same_table(job(spark, str(data), output), run_sql(INCREMENTAL_JOBS[job], data))
 
 
-def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, small_dir, tmp_path):
-    before = spark.conf.getAll
-    assert streams.stream_quality_by_day(spark, small_dir, str(tmp_path)).count() > 0
+def test_state_is_kept_on_disk_in_the_sessions_partitions_and_the_session_is_left_as_it_was(spark, small_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    before = session.conf.getAll
+    assert streams.stream_quality_by_day(session, small_dir, str(tmp_path)).count() > 0
     assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
-    assert spark.conf.getAll == before and not spark.streams.active
+    assert len(list((tmp_path / "checkpoint" / "state" / "0").glob("[0-9]*"))) == 3
+    assert session.conf.getAll == before and not session.streams.active
+
+
+def test_a_hot_key_is_thinned_out_before_it_is_shuffled_to_its_state(spark):
+    rows = spark.range(0, 9000, numPartitions=3).selectExpr("id", "IF(id % 3 = 0, NULL, id) AS key")
+    assert thin_out_copies(rows, ["key"]).selectExpr("count(key)", "count(1) - count(key)").first() == (6000, 3)
 
 
 def test_csv_files_are_picked_up_as_they_land(spark, tmp_path):
-    inbox = tmp_path / "inbox"
+    inbox, output = tmp_path / "inbox", tmp_path / "out"
     inbox.mkdir()
     content = made_up_tables.csv_text([made_up_tables.recap(random.Random(0))]) + "too,short\n"
-    for arrived in 1, 2:
-        (inbox / f"{arrived}.csv").write_bytes(content.encode())
-        job = loading_job(read_delivery_stream(spark, str(inbox)), RECAP_SCHEMA, str(tmp_path / "out"))
-        loaded = Loaded(job.catch_up())
+    for arrived, name in enumerate(["1.csv", "2.Csv"], 1):
+        (inbox / name).write_bytes(content.encode())
+        assert streams.stream_load_files(spark, str(inbox), str(output)).first().n_files == arrived
+        loaded = Loaded(spark.read.parquet(str(output / "table")).withColumn("accepted", F.expr("boolean(accepted)")))
         assert loaded.accepted.count() == loaded.quarantined.select("file_id").distinct().count() == arrived
 
 
-def test_a_stopped_merge_leaves_the_table_readable_and_upserts_touch_few_parts(spark, tmp_path):
+def test_revisions_and_repeats_by_hand(spark, tmp_path):
+    schema, feed = "report long, g string, k int, x long, y long", str(tmp_path / "feed")
+    batches = [(2, "a", 1, 10, 1), (3, "a", 2, 2, 5)], [(1, "a", 1, 6, 3), (4, "a", 2, 14, -1), (2, "a", 1, 10, 1)]
+    for rows in batches:
+        arrived = spark.createDataFrame(rows, schema)
+        arrived.coalesce(1).write.parquet(feed, mode="append")
+        reports = read_parquet_stream(spark, feed, arrived.schema)
+        stats = monitors.revised_group_stats_job(reports, ["g", "k"], ["report"], ["g"], "x", str(tmp_path / "stats"))
+        stats.catch_up(state_partitions=1)
+    assert stats.read().collect() == [("a", 2, 12, pytest.approx(8**0.5), 10, 14, 24)]
+    pairs = monitors.correlation_job(reports, "report", ["x", "y"], str(tmp_path / "pairs")).catch_up(1)
+    assert pairs.collect() == [("x", "y", 4, pytest.approx(-40 / 3), pytest.approx(-1), "high")]
+
+
+def test_a_merge_writes_only_the_reports_that_win(spark, tmp_path):
+    history = spark.range(1000).selectExpr("id", "nullif(id % 500, 7) AS k", "id AS x")
+    current = CurrentRows.open(str(tmp_path), history, Roles("id", keys=("k",)))
+    early, late = datetime(2021, 3, 1), datetime(2021, 3, 2)
+    rows = [(1, late, 3, -1), (2, early, 3, -2), (3, None, None, None), (4, None, 900, -4), (5, None, 900, -5)]
+    reports = spark.createDataFrame(rows, "report long, at timestamp_ntz, k long, x long")
+    for _ in range(2):
+        current.merge(reports, "report", "at")
+        assert spark.read.parquet(str(tmp_path / "*")).count() == 500 + 3
+    changed = {(3, -1, "updated", 1), (None, None, "updated", 3), (900, -5, "inserted", 5)}
+    assert set(current.read().collect()) == changed | {(k, k + 500, "kept", k + 500) for k in set(range(500)) - {3, 7}}
+
+
+def test_a_stopped_change_is_never_seen_and_superseded_versions_can_go(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_CHANGES", 2)
     rows = numbered(spark, "x long", list(range(40)))
-    table = VersionedTable(spark, str(tmp_path), rows.schema, split_by="id")
+    table = VersionedTable(spark, str(tmp_path), rows.schema, ["id"])
     assert table.read().isEmpty()
-    table.upsert(rows, ["id"])
+    table.upsert(rows)
     with pytest.raises((PySparkException, Py4JJavaError), match="stopped"):
-        table.merge(rows, lambda stored, _: stored.selectExpr("id", "IF(id = 39, raise_error('stopped'), -x) AS x"))
-    rows.selectExpr("id", "-1L AS x", "id % 16 AS _part").write.parquet(str(tmp_path / "00000007"), partitionBy="_part")
+        table.upsert(rows.selectExpr("id", "IF(id = 39, raise_error('stopped'), -x) AS x"))
+    rows.selectExpr("id", "-1L AS x").write.parquet(str(tmp_path / "00000007"))
     assert column(table.read(), "x") == list(range(40))
 
-    table.upsert(numbered(spark, "x long", [None]), ["id"])
-    assert column(table.read(), "x") == [None, *range(1, 40)]
-    assert len(list((tmp_path / "00000008").glob("_part=*"))) == 1
-    assert len(table.superseded_folders()) == 16 + 1
+    for value in 5, None, 6:
+        assert str(tmp_path / "00000001") not in table.superseded_folders()
+        table.upsert(numbered(spark, "x long", [value]))
+        assert column(table.read(), "x") == [value, *range(1, 40)]
+    (in_use,) = set(map(str, tmp_path.iterdir())) - set(table.superseded_folders())
+    assert all(in_use in path for path in table.read().inputFiles())
