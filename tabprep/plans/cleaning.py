@@ -30,7 +30,7 @@ class CleaningOptions:
     """The switches of :func:`clean`, in the order of its steps.
 
     Attributes:
-        drop_useless: Drop the remarks, and the empty columns other than keys and measures.
+        drop_useless: Drop the remarks and the empty columns.
         missing: ``auto`` sets null measures to 0 and drops sparse columns; ``drop`` removes incomplete rows;
             ``fill_zero`` fills every gap with 0; ``fill_median`` with the median, or the mode for text.
         drop_duplicates: Keep the lowest row id of equal rows.
@@ -66,7 +66,7 @@ class Cleaning:
         distinct: The table once repeats are gone too.
         fences: What the measures were capped at; empty for the other outlier methods.
         treated: The table once outliers are treated, still in its original units.
-        table: The result.
+        table: The result for jobs that build on it. It still has the :attr:`emptied` columns, filled like any other.
     """
 
     roles: Roles
@@ -79,10 +79,21 @@ class Cleaning:
     treated: DataFrame
     table: DataFrame
 
+    @property
+    def emptied(self) -> list[str]:
+        """The keys and measures that are dropped because they had no value at all."""
+        empty = self.raw_missing.empty_columns if self.options.drop_useless else []
+        return [column for column in empty if column in self.roles.essential]
+
+    @property
+    def delivered(self) -> DataFrame:
+        """The result without any dropped column."""
+        return self.table.drop(*self.emptied)
+
     @property
     def dropped(self) -> list[str]:
         """The columns that were removed."""
-        return [column for column in self.raw.columns if column not in self.filled.columns]
+        return [column for column in self.raw.columns if column not in self.filled.columns or column in self.emptied]
 
     @property
     def values_filled(self) -> dict[str, int]:
@@ -94,7 +105,7 @@ class Cleaning:
             "fill_zero": numeric_columns(self.raw) + text_columns(self.raw),
             "fill_median": [column for column in kept if column not in gaps.empty_columns],
         }[self.options.missing]
-        return {column: gaps.by_column[column] for column in kept if column in fillable}
+        return {name: 0 if name in self.emptied else gaps.by_column[name] for name in kept if name in fillable}
 
     def _count_outliers(self, df: DataFrame) -> dict[str, int]:
         return outliers.count_outliers(df, outliers.fit_fences(df, self.roles.measures, self.options.iqr_multiplier))
@@ -128,7 +139,7 @@ class Cleaning:
             "rows_before": rows_before,
             "rows_after": rows_after,
             "columns_before": len(self.roles.data_columns(self.raw)),
-            "columns_after": len(self.roles.data_columns(self.filled)),
+            "columns_after": len(self.roles.data_columns(self.raw)) - len(self.dropped),
             "drop_duplicates": complete - distinct,
         }
         if options.missing == "drop":
@@ -150,7 +161,7 @@ class Cleaning:
             self.raw.sparkSession,
             lambda: self._count_outliers(self.raw),
             lambda: self._count_outliers(self.table),
-            lambda: count_missing(self.table, self.roles.data_columns(self.table)),
+            lambda: count_missing(self.table, self.roles.data_columns(self.delivered)),
         )
         stages = ("before", self.raw_missing, outliers_before), ("after", missing_after, outliers_after)
         rows = []

@@ -5,12 +5,13 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructType
 
 from tabprep.execution.parallel import concurrently
+from tabprep.execution.scratch import scratch_scope
 from tabprep.operators.profile import count_missing, missing_rating
 from tabprep.operators.validate import RuleBook, integrity_flags
 from tabprep.plans.cleaning import CleaningOptions, clean
@@ -21,6 +22,7 @@ from tabprep.roles import Roles, require_columns
 from tabprep.sources.deliveries import load_deliveries
 from tabprep.sources.filesystem import read_json, write_json
 from tabprep.sources.parquet import write_parquet
+from tabprep.sources.records import RECORD_COLUMNS
 
 PHASES = ("loading", "cleaning", "features", "reduction")
 
@@ -36,8 +38,7 @@ class Recipe:
     Attributes:
         schema: The columns of the delivered files.
         expected_types: The type classes that the integrity check holds columns to.
-        feature_view: Makes the features phase store just the ``full``, ``analysis`` or ``ml_ready`` view. By
-            default it stores the full one with all targets, which the reduction needs however little they vary.
+        feature_view: Which view the features phase stores: ``full``, ``analysis`` or ``ml_ready``.
     """
 
     schema: StructType
@@ -46,7 +47,7 @@ class Recipe:
     expected_types: Mapping[str, type[DataType]] = field(default_factory=dict)
     cleaning: CleaningOptions = CleaningOptions()
     features: FeatureSpec = field(default_factory=FeatureSpec)
-    feature_view: str | None = None
+    feature_view: str = "full"
     reduction: ReductionOptions = ReductionOptions()
 
 
@@ -70,6 +71,8 @@ class Run:
             save_report: Write the report to ``run_summary.json``, after a failure too.
         """
         failure = {}
+        for phase in filter(self.is_finished, reversed(PHASES)):
+            self._mark(phase, {})
         try:
             self.run_phase("loading", read_deliveries())
             self.resume()
@@ -98,25 +101,26 @@ class Run:
         Raises:
             ValueError: If there is no such phase.
             PhaseNotFinishedError: If there is no input.
-            MissingColumnsError: If the input lacks a column that the phase needs.
+            MissingColumnsError: If the given table lacks a column that the phase needs. A key, measure or target
+                that an earlier phase dropped is no error: a measure is then read as 0, and a target is skipped.
         """
-        position, built_on = _position(phase), None
-        if table is None:
-            if position == 0:
-                raise PhaseNotFinishedError("the loading phase needs a table of deliveries")
-            table, built_on = self.table(PHASES[position - 1]), self._marker(PHASES[position - 1])["attempt"]
-        roles = self.recipe.roles
+        position, built_on, roles = _position(phase), None, self.recipe.roles
         work, needed = {
-            "loading": (self._load, ("file_id", "content")),
+            "loading": (self._load, RECORD_COLUMNS),
             "cleaning": (self._clean, roles.essential),
             "features": (self._build_features, roles.essential),
             "reduction": (self._reduce, roles.targets),
         }[phase]
-        require_columns(table, needed)
-        write_json(self.spark, f"{self.folder}/{phase}.json", {})
-        summary = work(table)
-        marker = {"attempt": uuid.uuid4().hex, "built_on": built_on, "summary": summary}
-        write_json(self.spark, f"{self.folder}/{phase}.json", marker)
+        if table is not None:
+            require_columns(table, needed)
+        elif position == 0:
+            raise PhaseNotFinishedError("the loading phase needs the records of delivered files")
+        else:
+            table, built_on = self.table(PHASES[position - 1]), self._marker(PHASES[position - 1])["attempt"]
+        self._mark(phase, {})
+        with scratch_scope(self.spark):
+            summary = work(table)
+        self._mark(phase, {"attempt": uuid.uuid4().hex, "built_on": built_on, "summary": summary})
         return summary
 
     def is_finished(self, phase: str) -> bool:
@@ -133,6 +137,9 @@ class Run:
         summaries = {phase: marker["summary"] for phase in PHASES if (marker := self._marker(phase))}
         return {"complete": len(summaries) == len(PHASES), "phases": summaries}
 
+    def _mark(self, phase: str, marker: dict) -> None:
+        write_json(self.spark, f"{self.folder}/{phase}.json", marker)
+
     def _marker(self, phase: str) -> dict:
         """What a finished phase recorded; empty if it is unfinished or its input has been redone since."""
         position = _position(phase)
@@ -170,7 +177,7 @@ class Run:
         cleaning = clean(df, self.recipe.roles, self.recipe.cleaning)
         n_rows, audit = concurrently(
             self.spark,
-            lambda: self._store("cleaning", cleaning.table).count(),
+            lambda: self._store("cleaning", cleaning.delivered).count(),
             lambda: cleaning.audit(self.recipe.rules),
         )
         return {
@@ -182,13 +189,14 @@ class Run:
 
     def _build_features(self, df: DataFrame) -> dict:
         roles, view = self.recipe.roles, self.recipe.feature_view
-        features = build_features(df, roles, self.recipe.features)
-        stored = self._store("features", features.views()[view] if view else features.with_all_targets())
+        features = build_features(df, roles, self.recipe.features, emptied=roles.absent(df))
+        stored = self._store("features", features.views()[view])
         shape = {"final_rows": stored.count(), "final_columns": len(roles.data_columns(features.table))}
         return {**shape, **features.audit()}
 
     def _reduce(self, df: DataFrame) -> dict:
-        reduction = reduce_table(df, self.recipe.roles, self.recipe.reduction)
+        targets = tuple(target for target in self.recipe.roles.targets if target in df.columns)
+        reduction = reduce_table(df, replace(self.recipe.roles, targets=targets), self.recipe.reduction)
         tables = reduction.tables()
         _, figures = concurrently(
             self.spark, lambda: write_tables(self.spark, tables, f"{self.folder}/reduction"), reduction.report

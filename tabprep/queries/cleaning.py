@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tabprep.execution.parallel import concurrently
-from tabprep.execution.scratch import new_folder
+from tabprep.execution.scratch import new_folder, scratch_scope
 from tabprep.functions.sql import conform
 from tabprep.operators import missing
 from tabprep.operators.duplicates import count_copies
@@ -52,7 +52,7 @@ def deliver_cleaning(cleaning: Cleaning, output: str) -> None:
     spark = cleaning.table.sparkSession
     concurrently(
         spark,
-        lambda: write_csv(cleaning.table, f"{output}/cleaned"),
+        lambda: write_csv(cleaning.delivered, f"{output}/cleaned"),
         lambda: write_json(spark, f"{output}/cleaning_audit.json", cleaning.audit(RULES)),
     )
 
@@ -61,7 +61,7 @@ def clean_recaps(spark: SparkSession, data_dir: str, output: str | None = None)
     """The default cleaning: drop remarks and sparse columns, zero the null measures, drop repeats, cap outliers."""
     cleaning = cleaned_recaps(spark, data_dir)
     deliver_cleaning(cleaning, output or new_folder(spark, "cleaned"))
-    return conform(cleaning.table, CAPPED_TYPES)
+    return conform(cleaning.delivered, CAPPED_TYPES)
 
 
 def clean_encode_scale(
@@ -70,22 +70,25 @@ def clean_encode_scale(
     """Cleaning for a model: fill with median and mode, remove outlier rows, encode places and standardize counts."""
     cleaning = cleaned_recaps(spark, data_dir, options)
     deliver_cleaning(cleaning, output or new_folder(spark, "cleaned"))
-    return conform(cleaning.table, ENCODED_TYPES if options.encode else MEDIAN_FILLED_TYPES)
+    return conform(cleaning.delivered, ENCODED_TYPES if options.encode else MEDIAN_FILLED_TYPES)
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of the default cleaning: shapes before and after, and how much each action changed."""
-    return cleaned_recaps(spark, data_dir, needed=()).report()
+    with scratch_scope(spark):
+        return cleaned_recaps(spark, data_dir, needed=()).report()
 
 
 def quality_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, gaps, outliers and completeness of the recaps before and after the default cleaning."""
-    return cleaned_recaps(spark, data_dir).quality_before_after()
+    with scratch_scope(spark):
+        return cleaned_recaps(spark, data_dir).quality_before_after()
 
 
 def distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the default cleaning moves the mean, spread and maximum of each measure."""
-    return cleaned_recaps(spark, data_dir, needed=()).distribution_shift()
+    with scratch_scope(spark):
+        return cleaned_recaps(spark, data_dir, needed=()).distribution_shift()
 
 
 def prune_columns(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

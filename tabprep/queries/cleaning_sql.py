@@ -12,9 +12,14 @@ from tabprep.queries.shared_sql import (
     stacked,
     z_score,
 )
-from tabprep.recaps import CATEGORIES, COUNTS, OUTCOMES, PERIOD, PLACES, TABLES
+from tabprep.recaps import CATEGORIES, COUNTS, KEYS, OUTCOMES, PERIOD, PLACES, TABLES
 
 _SPARSE_COLUMNS = f"(SELECT {each('@_sparse::INT', DROPPABLE, ' + ')} FROM sparse)"
+_EMPTY_KEYS, _EMPTY_MEASURES = (
+    f"(SELECT {each('(count(@) = 0)::INT', names, ' + ')} FROM case_recaps)" for names in (KEYS, OUTCOMES)
+)
+_COLUMNS_LEFT = f"17 - {_SPARSE_COLUMNS} - {_EMPTY_KEYS} - {_EMPTY_MEASURES}"
+_NULL_IF_EMPTY = "CASE WHEN (SELECT count(@) > 0 FROM case_recaps) THEN @ END AS @"
 _MEDIAN = "coalesce(@::DOUBLE, (SELECT quantile_cont(@::DOUBLE, 0.5) FROM case_recaps)) AS @"
 _MODE = "coalesce(@, (SELECT @ FROM case_recaps WHERE @ IS NOT NULL GROUP BY @ ORDER BY count(*) DESC, @ LIMIT 1)) AS @"
 _CODE = "CASE WHEN @ IS NOT NULL THEN dense_rank() OVER (ORDER BY @) - 1 END AS @"
@@ -29,7 +34,7 @@ def _outliers_in(table: str) -> str:
     return f"(SELECT {total} FROM {table}, ({fences(table, OUTCOMES)}))"
 
 
-CLEAN_RECAPS = f"WITH {CLEANED} SELECT * FROM cleaned"
+CLEAN_RECAPS = f"WITH {CLEANED} SELECT * REPLACE ({each(_NULL_IF_EMPTY, OUTCOMES)}) FROM cleaned"
 
 FILL_MEDIAN_MODE = f"""
     SELECT * EXCLUDE (keterangan) REPLACE ({each(_MEDIAN, (PERIOD, *COUNTS))}, {each(_MODE, PLACES)})
@@ -44,17 +49,20 @@ CLEAN_ENCODE_SCALE = f"""
     SELECT * REPLACE ({each(_CODE, CATEGORIES)}, {each(z_score("@") + " AS @", COUNTS)}) FROM survivors"""
 
 _DROPPED = "SELECT 'drop_column', '@', count(*) - count(@) FROM case_recaps HAVING 2 * count(@) < count(*)"
+_EMPTIED = "SELECT 'drop_column', '@', count(*) FROM case_recaps HAVING count(@) = 0"
+_FILLED = "SELECT 'fill_zero', '@', CASE WHEN count(@) > 0 THEN count(*) - count(@) ELSE 0 END FROM case_recaps"
 
 CLEANING_REPORT = f"""
     WITH {CLEANED}
     SELECT 'rows_before' AS step, '*' AS column_name, count(*) AS affected FROM case_recaps
     UNION ALL SELECT 'rows_after', '*', count(*) FROM cleaned
     UNION ALL SELECT 'columns_before', '*', 18
-    UNION ALL SELECT 'columns_after', '*', 17 - {_SPARSE_COLUMNS}
+    UNION ALL SELECT 'columns_after', '*', {_COLUMNS_LEFT}
     UNION ALL SELECT 'drop_duplicates', '*', count(*) - (SELECT count(*) FROM cleaned) FROM case_recaps
     UNION ALL SELECT 'drop_column', 'keterangan', count(*) - count(keterangan) FROM case_recaps
     UNION ALL {stacked(_DROPPED, DROPPABLE)}
-    UNION ALL {stacked("SELECT 'fill_zero', '@', count(*) - count(@) FROM case_recaps", OUTCOMES)}
+    UNION ALL {stacked(_EMPTIED, KEYS + OUTCOMES)}
+    UNION ALL {stacked(_FILLED, OUTCOMES)}
     UNION ALL {stacked(f"SELECT 'cap_outliers', '@', count(*) FROM deduplicated, bounds WHERE {OUTSIDE}", OUTCOMES)}"""
 
 QUALITY_BEFORE_AFTER = f"""
@@ -63,8 +71,9 @@ QUALITY_BEFORE_AFTER = f"""
         SELECT 'before', count(*), 18, sum({null_cells(RECAP_COLUMNS)})::BIGINT, {_outliers_in("case_recaps")}
         FROM case_recaps
         UNION ALL
-        SELECT 'after', count(*), 17 - {_SPARSE_COLUMNS},
-               (sum({null_cells(WITHOUT_REMARK)}) - count(*) * {_SPARSE_COLUMNS})::BIGINT, {_outliers_in("cleaned")}
+        SELECT 'after', count(*), {_COLUMNS_LEFT},
+               (sum({null_cells(WITHOUT_REMARK)}) - count(*) * ({_SPARSE_COLUMNS} + {_EMPTY_KEYS}))::BIGINT,
+               {_outliers_in("cleaned")}
         FROM cleaned)
     SELECT *, 100 * (1 - null_cells / (n_rows * n_columns)) AS completeness,
            completeness - arg_max(completeness, stage) OVER () AS completeness_gain

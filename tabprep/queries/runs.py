@@ -72,7 +72,7 @@ def reduce_and_export(
     """Reduce the village indicators in every way, write up to 14 CSV tables, and return their manifest."""
     reduction = reduce_table(read_table(spark, data_dir, "village_indicators", declared=False), VILLAGE_ROLES, options)
     output = output or new_folder(spark, "reduced")
-    return export_tables(spark, reduction.tables(), VILLAGE_ROLES, output, count_nulls=False)
+    return export_tables(spark, reduction.tables(), VILLAGE_ROLES, output, "reduced", count_nulls=False)
 
 
 def reduction_report(spark: SparkSession, data_dir: str) -> DataFrame:
