@@ -8,6 +8,8 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,11 +38,16 @@ LATER_SCAN_SPLITS = 16
 
 @dataclass(frozen=True)
 class Binning:
-    """Fitted bins. A value's bin is the number of its column's ``cuts`` that are at most the value."""
+    """Fitted bins. Each column's ``edges`` run from its minimum to its maximum."""
 
     strategy: str
     n_bins: int
-    cuts: Mapping[str, np.ndarray]
+    edges: Mapping[str, np.ndarray]
+
+    @cached_property
+    def cuts(self) -> dict[str, np.ndarray]:
+        """A value's bin is the number of its column's cuts that are at most the value."""
+        return {column: _cuts(edges[1:-1], edges[-1] - edges[0]) for column, edges in self.edges.items()}
 
     def apply(self, df: DataFrame) -> DataFrame:
         """Replace each fitted column by its bin number, as a double."""
@@ -129,7 +136,7 @@ def _lloyd(known: Cumulative, moments: Moments, n_bins: int) -> tuple[np.ndarray
     centres = _midpoints(np.linspace(moments.minimum, moments.maximum, n_bins + 1))
     visited = []
     for _ in range(KMEANS_MAX_ITERATIONS):
-        visited.append(_cuts(_midpoints(centres), moments))
+        visited.append(_cuts(_midpoints(centres), moments.maximum - moments.minimum))
         counts, totals = known.below(visited[-1])
         sizes = np.diff([0, *counts, known.count[-1]])
         means = np.divide(np.diff([0, *totals, known.total[-1]]), sizes, out=centres.copy(), where=sizes > 0)
@@ -143,8 +150,8 @@ def _midpoints(values: np.ndarray) -> np.ndarray:
     return (values[1:] + values[:-1]) / 2
 
 
-def _cuts(edges: np.ndarray, moments: Moments) -> np.ndarray:
-    return edges - EDGE_TOLERANCE * (moments.maximum - moments.minimum)
+def _cuts(inner_edges: np.ndarray, value_range: float) -> np.ndarray:
+    return inner_edges - EDGE_TOLERANCE * value_range
 
 
 STRATEGIES = {"uniform": _uniform_edges, "quantile": _quantile_edges, "kmeans": _kmeans_edges}
@@ -168,8 +175,12 @@ def fit_binnings(
     )
     moments = {column: all_moments[column] for column in continuous}
     fitted = map_concurrently(spark, lambda strategy: STRATEGIES[strategy](df, moments, bin_counts), strategies)
+
+    def with_extremes(inner: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
+        return {column: np.array([of.minimum, *inner[column], of.maximum]) for column, of in moments.items()}
+
     return [
-        Binning(strategy, n_bins, {column: _cuts(edges[n_bins][column], of) for column, of in moments.items()})
+        Binning(strategy, n_bins, with_extremes(edges[n_bins]))
         for n_bins in sorted(bin_counts)
         for strategy, edges in zip(strategies, fitted)
     ]
@@ -196,12 +207,7 @@ class BinningComparison:
         continuous = list(binnings[0].cuts)
         if not continuous:
             return cls(0, [], [])
-        all_cuts = {column: np.concatenate([binning.cuts[column] for binning in binnings]) for column in continuous}
-        known = measure_cuts(df, zero_filled_values(df, continuous), all_cuts)
-        after = [
-            sum(int(np.count_nonzero(_bin_sizes(known[column], cuts))) for column, cuts in binning.cuts.items())
-            for binning in binnings
-        ]
+        after = [sum(int(np.count_nonzero(own)) for own in sizes.values()) for sizes in count_bins(df, binnings)]
         return cls(sum(before[column] for column in continuous), binnings, after)
 
     @property
@@ -223,6 +229,25 @@ class BinningComparison:
         return report_frame(spark, rows, schema)
 
 
+def count_bins(df: DataFrame, binnings: Sequence[Binning]) -> list[dict[str, np.ndarray]]:
+    """The number of rows in every bin of several binnings of the same columns, from one scan."""
+    all_cuts = {column: np.concatenate([binning.cuts[column] for binning in binnings]) for column in binnings[0].cuts}
+    known = measure_cuts(df, zero_filled_values(df, all_cuts), all_cuts)
+    return [{column: _bin_sizes(known[column], cuts) for column, cuts in binning.cuts.items()} for binning in binnings]
+
+
+def edge_report(df: DataFrame, binnings: Sequence[Binning]) -> DataFrame:
+    """One row per binning, column and bin, with its two edges and its number of rows. Empty bins are listed too."""
+    rows = [
+        (binning.n_bins, binning.strategy, column, index, *around, sizes[column][index])
+        for binning, sizes in zip(binnings, count_bins(df, binnings))
+        for column, edges in binning.edges.items()
+        for index, around in enumerate(pairwise(edges))
+    ]
+    schema = "n_bins int, strategy string, feature string, bin int, lower_edge double, upper_edge double, n_rows long"
+    return report_frame(df.sparkSession, rows, schema)
+
+
 def _bin_sizes(known: Cumulative, cuts: np.ndarray) -> np.ndarray:
     return np.diff([0, *known.below(cuts)[0], known.count[-1]]).astype(np.int64)
 

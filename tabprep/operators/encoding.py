@@ -76,9 +76,14 @@ def one_hot(df: DataFrame, levels: OneHotLevels) -> DataFrame:
     )
 
 
+def spell_flags(booleans: Iterable[str]) -> str:
+    """SQL for some boolean columns as a text of 0s and 1s."""
+    digits = (f"IF({name}, '1', '0')" for name in quoted(booleans))
+    return f"concat({', '.join(digits)})"
+
+
 def spell_one_hot(encoded: DataFrame, levels: OneHotLevels, row_id: str) -> DataFrame:
     """The booleans of :func:`one_hot` in a fixed schema: per row and column, a text of 0s and 1s in level order."""
-    digits = [[f"IF({name}, '1', '0')" for name in quoted(booleans)] for booleans in levels.values()]
-    spelled = long_form(encoded, (f"concat({', '.join(row)})" for row in digits), keep=[row_id])
+    spelled = long_form(encoded, map(spell_flags, levels.values()), keep=[row_id])
     column_name = slot_name(list(levels)).alias("column_name")
     return spelled.select(quote(row_id), column_name, F.expr("string(_value) AS flags"))

@@ -1,22 +1,28 @@
-"""Cleaning and features fitted once, saved, and applied unchanged to rows that arrive later."""
+"""Cleaning, features and reductions fitted once, saved, and applied unchanged to rows that arrive later."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tabprep import defaults
 from tabprep.execution.lookup import Lookup
-from tabprep.execution.parallel import map_concurrently
+from tabprep.execution.parallel import concurrently, map_concurrently
+from tabprep.functions.sql import conform
+from tabprep.operators.binning import Binning, BinningComparison
 from tabprep.operators.groups import GroupComparison
 from tabprep.operators.missing import fill_zero
 from tabprep.operators.outliers import Fences, cap_outliers
+from tabprep.operators.pca import Pca
 from tabprep.plans.cleaning import Cleaning
 from tabprep.plans.features import FeatureModel, FeatureSpec, RiskFeatures, StatisticalFeatures
 from tabprep.sources.filesystem import read_json, write_json
 from tabprep.stats.moments import Moments
+from tabprep.stats.spectrum import Spectrum
 
 
 @dataclass(frozen=True)
@@ -69,6 +75,62 @@ class FittedPreparation:
         return cls({column: Fences(**figures) for column, figures in saved["fences"].items()}, model)
 
 
+@dataclass(frozen=True)
+class FittedReduction:
+    """The fences of the default cleaning, and the scaling, principal components and best bins fitted after it."""
+
+    fences: Mapping[str, Fences]
+    pca: Pca
+    components: int
+    binning: Binning
+
+    @classmethod
+    def fit(
+        cls, cleaning: Cleaning, features: Sequence[str], variance_pct: int = max(defaults.PCA_VARIANCE_PCTS)
+    ) -> FittedReduction:
+        """Fit on the outcome of a cleaning with the default options. A feature that it dropped is a constant."""
+        df = conform(cleaning.table, dict.fromkeys(features, "double"))
+        pca, binnings = concurrently(
+            df.sparkSession, lambda: Pca.fit(df, features), lambda: BinningComparison.fit(df, features)
+        )
+        return cls(cleaning.fences, pca, pca.components_for(variance_pct), binnings.best or Binning("none", 0, {}))
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Cap the measures, add the scores and ``reconstruction_error``, and replace the binned features by bins.
+
+        No row's result depends on any other row. A value beyond the fitted range falls into the outermost bin.
+        """
+        capped = cap_outliers(fill_zero(df, self.fences), self.fences)
+        return self.binning.apply(self.pca.project(capped, self.components, error_as="reconstruction_error"))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write all fitted values, whose number depends on the features alone, as one JSON document."""
+        pca = self.pca
+        document = {
+            "fences": {column: asdict(fences) for column, fences in self.fences.items()},
+            "features": pca.features,
+            "n_rows": pca.n_rows,
+            "scaling": [pca.mean.tolist(), pca.inverse_std.tolist()],
+            "spectrum": [pca.spectrum.values.tolist(), pca.spectrum.vectors.tolist()],
+            "components": self.components,
+            "binning": [self.binning.strategy, self.binning.n_bins],
+            "edges": {column: edges.tolist() for column, edges in self.binning.edges.items()},
+        }
+        write_json(spark, path, document)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> FittedReduction:
+        """Read what :meth:`save` wrote. The fitted table is not needed."""
+        saved = read_json(spark, path)
+        spectrum = Spectrum(*map(np.array, saved["spectrum"]))
+        return cls(
+            {column: Fences(**figures) for column, figures in saved["fences"].items()},
+            Pca(tuple(saved["features"]), saved["n_rows"], *map(np.array, saved["scaling"]), spectrum),
+            saved["components"],
+            Binning(*saved["binning"], {column: np.array(edges) for column, edges in saved["edges"].items()}),
+        )
+
+
 def _restore_spec(saved: dict) -> FeatureSpec:
     fields = dict(saved)
     if risk := saved["risk"]:

@@ -49,6 +49,12 @@ def binning_compression(spark: SparkSession, data_dir: str, output: str | None =
     return comparison.report(spark)
 
 
+def bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each bin number stands for: the exact edges and size of every bin, under all nine binnings."""
+    df = read_table(spark, data_dir, "village_indicators")
+    return binning.edge_report(df, binning.fit_binnings(df, VILLAGE_FEATURES))
+
+
 def approx_quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched decile edges of the continuous indicators, with the exact number of villages in each bin."""
     return binning.approximate_quantile_bins(read_table(spark, data_dir, "village_indicators"), VILLAGE_FEATURES, 10)

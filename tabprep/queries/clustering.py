@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabprep.execution.scratch import new_folder
 from tabprep.operators import kmeans
@@ -23,12 +24,7 @@ def kmeans_assign(spark: SparkSession, data_dir: str, output: str | None = None)
     """Put every village into one of ten clusters, and write their centres and the inertia as JSON."""
     points = _village_points(spark, data_dir)
     clustering = kmeans.fit_kmeans(points, [VILLAGE_CLUSTERS])[VILLAGE_CLUSTERS]
-    model = {
-        "features": VILLAGE_FEATURES,
-        "centres": clustering.means.tolist(),
-        "sizes": clustering.sizes.tolist(),
-        "inertia": clustering.inertia - clustering.gain,
-    }
+    model = kmeans.describe(clustering, VILLAGE_FEATURES)
     write_json(spark, f"{output or new_folder(spark, 'clusters')}/clusters.json", model)
     return kmeans.assign_clusters(points, clustering).withColumnRenamed("id", ROW_ID)
 
@@ -44,3 +40,20 @@ def cluster_representatives(spark: SparkSession, data_dir: str, output: str | No
     chosen = ClusterReduction.fit(df, VILLAGE_ROLES).rows_of(df, with_clusters=True)
     stored = write_parquet(chosen, f"{output or new_folder(spark, 'clusters')}/representatives")
     return stored.select("cluster", "centre", "cluster_size", ROW_ID, "distance", "id_kel", *OUTCOMES)
+
+
+def cluster_reduction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """For 5, 10, 15 and 20 clusters, each village's cluster and the village that stands for it.
+
+    The representatives are stored with all their columns, in a folder for each size, beside the centres and inertias.
+    """
+    output = output or new_folder(spark, "clusters")
+    points = _village_points(spark, data_dir)
+    clusterings = kmeans.fit_kmeans(points)
+    models = {k: kmeans.describe(clustering, VILLAGE_FEATURES) for k, clustering in clusterings.items()}
+    write_json(spark, f"{output}/clusters_by_size.json", models)
+    members = kmeans.memberships(points, clusterings).withColumnRenamed("id", ROW_ID)
+    one_per_cluster = F.broadcast(members.where(f"{ROW_ID} = representative_id").drop("representative_id"))
+    chosen = read_table(spark, data_dir, "village_indicators").join(one_per_cluster, ROW_ID)
+    write_parquet(chosen, f"{output}/representatives_by_size", partition_by="k")
+    return members

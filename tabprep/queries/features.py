@@ -8,15 +8,15 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 
 from tabprep.execution.frames import numbered_head
-from tabprep.execution.scratch import new_folder
-from tabprep.functions.sql import conform, with_columns
+from tabprep.execution.scratch import new_folder, scratch_scope
+from tabprep.functions.sql import conform, long_form, slot_name, with_columns
 from tabprep.functions.values import year_and_month
 from tabprep.operators import encoding, percentiles, scaling
 from tabprep.operators.dependence import Dependence
-from tabprep.operators.pca import Pca
+from tabprep.operators.pca import Pca, component_names
 from tabprep.plans import features as feature_job
 from tabprep.plans.features import FeatureModel, Features, FeatureSpec
-from tabprep.plans.fitted import FittedPreparation
+from tabprep.plans.fitted import FittedPreparation, FittedReduction
 from tabprep.plans.periods import prepare_periods, write_periods
 from tabprep.queries.cleaning import CAPPED_TYPES, cleaned_recaps
 from tabprep.recaps import (
@@ -45,7 +45,8 @@ _RISK_RANKING = replace(
 
 
 def _recap_features(spark: SparkSession, data_dir: str, spec: FeatureSpec = FEATURES) -> Features:
-    return feature_job.build_features(cleaned_recaps(spark, data_dir).table, RECAP_ROLES, spec)
+    cleaning = cleaned_recaps(spark, data_dir)
+    return feature_job.build_features(cleaning.delivered, RECAP_ROLES, spec, cleaning.emptied)
 
 
 def _counts_and_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,42 +75,71 @@ def build_features(
     covers the dependence among the measures. ``FEATURES.switch(...)`` gives a spec with fewer families.
     """
     output = output or new_folder(spark, "features")
-    features = _recap_features(spark, data_dir, spec)
-    write_json(spark, f"{output}/feature_audit.json", features.audit())
-    stored = write_parquet(features.table, f"{output}/features")
+    with scratch_scope(spark):
+        features = _recap_features(spark, data_dir, spec)
+        write_json(spark, f"{output}/feature_audit.json", features.audit())
+        stored = write_parquet(features.table, f"{output}/features")
     added, booleans = chain(*features.model.families.values()), chain(*features.model.levels.values())
     return stored.select(ROW_ID, *added).drop(*booleans)
 
 
 def export_feature_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the full, the analysis and the machine-learning table as CSV, and return what reading them back finds."""
-    return _recap_features(spark, data_dir).export(output or new_folder(spark, "features"))
+    with scratch_scope(spark):
+        return _recap_features(spark, data_dir).export(output or new_folder(spark, "features"))
+
+
+def analysis_view(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the table for analysts: the cleaned columns that vary, and the first five features of each family.
+
+    Its rows are returned in a fixed schema, with the one-hot booleans spelled out and absent columns all null.
+    """
+    with scratch_scope(spark):
+        features = _recap_features(spark, data_dir)
+        stored = write_parquet(features.views()["analysis"], f"{output or new_folder(spark, 'features')}/analysis_view")
+    families, types, flags = features.model.families, dict(CAPPED_TYPES), {}
+    types |= {name: kind for name, kind in stored.dtypes if name in (*families["risk"], *families["statistical"])}
+    for column in CATEGORIES:
+        spelled, booleans = f"{column.removeprefix('nama_')}_flags", features.model.levels.get(column, ())
+        flags[spelled] = encoding.spell_flags(name for name in booleans if name in stored.columns)
+        types |= {f"{column}_encoded": "bigint", spelled: "string"}
+    return conform(with_columns(stored, flags), types)
+
+
+def feature_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The name, family, type and gaps of every feature that the job adds, and the exported tables that hold it."""
+    with scratch_scope(spark):
+        return _recap_features(spark, data_dir).catalogue()
 
 
 def feature_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row on the feature job: columns per family, and how strongly the cleaned measures depend on each other."""
-    return _recap_features(spark, data_dir).report()
+    with scratch_scope(spark):
+        return _recap_features(spark, data_dir).report()
 
 
 def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For cases, recoveries and deaths, the ten counts or features that track them most closely."""
-    table = _counts_and_features(spark, data_dir)
-    return Dependence.fit(table, table.columns).top_correlations(OUTCOMES)
+    with scratch_scope(spark):
+        table = _counts_and_features(spark, data_dir)
+        return Dependence.fit(table, table.columns).top_correlations(OUTCOMES)
 
 
 def recap_feature_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     """The principal components of the counts and features, which show how few dimensions that table really has."""
-    table = _counts_and_features(spark, data_dir)
-    return Pca.fit(table, table.columns).spectrum_report(spark, kept_pcts=(95, 90, 85))
+    with scratch_scope(spark):
+        table = _counts_and_features(spark, data_dir)
+        return Pca.fit(table, table.columns).spectrum_report(spark, kept_pcts=(95, 90, 85))
 
 
 def prepare_by_period(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Backfill the monthly job: clean and score each month by its own statistics, and store a folder per month."""
     output = output or new_folder(spark, "monthly")
     df = read_table(spark, data_dir, "case_recaps")
-    prepared = prepare_periods(df, PERIOD, RECAP_ROLES, _RISK_RANKING, needed=(PERIOD, DISTRICT, "dirawat"))
-    scores = prepared.select(ROW_ID, PERIOD, *OUTCOMES, "risk_score", "kecamatan_positif_mean", "positif_percentile")
-    return write_periods(scores, PERIOD, f"{output}/monthly_scores").select(*scores.columns)
+    columns = ROW_ID, PERIOD, *OUTCOMES, "risk_score", "kecamatan_positif_mean", "positif_percentile"
+    with scratch_scope(spark):
+        prepared = prepare_periods(df, PERIOD, RECAP_ROLES, _RISK_RANKING, needed=(PERIOD, DISTRICT, "dirawat"))
+        return write_periods(prepared.select(*columns), PERIOD, f"{output}/monthly_scores").select(*columns)
 
 
 def apply_fitted_preparation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -117,12 +147,33 @@ def apply_fitted_preparation(spark: SparkSession, data_dir: str, output: str | N
     folder = f"{output or new_folder(spark, 'fitted')}/preparation"
     spec = replace(_RISK_RANKING, statistical=replace(FEATURES.statistical, percentiles=()), codes=("nama_provinsi",))
     inputs = "nama_provinsi", DISTRICT, "dirawat", *OUTCOMES
-    FittedPreparation.fit(cleaned_recaps(spark, data_dir, needed=inputs), spec).save(spark, folder)
+    with scratch_scope(spark):
+        FittedPreparation.fit(cleaned_recaps(spark, data_dir, needed=inputs), spec).save(spark, folder)
     reports = read_table(spark, data_dir, "recap_feed").select("report_id", *inputs).distinct()
     scored = FittedPreparation.load(spark, folder).transform(reports)
     return scored.select("report_id", *OUTCOMES, "risk_score", "kecamatan_positif_mean", "nama_provinsi_encoded")
 
 
+def apply_fitted_reduction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Fit and save scaling, components and bins on the stored recaps, then load them and reduce each new report.
+
+    The reconstruction error shows the reports that are unlike the history. There is one row per report and result.
+    """
+    path = f"{output or new_folder(spark, 'fitted')}/reduction.json"
+    with scratch_scope(spark):
+        FittedReduction.fit(cleaned_recaps(spark, data_dir, needed=COUNTS), COUNTS).save(spark, path)
+    fitted = FittedReduction.load(spark, path)
+    reduced = fitted.transform(read_table(spark, data_dir, "recap_feed").select("report_id", *COUNTS).distinct())
+    kinds = {
+        **dict.fromkeys(component_names(fitted.components), "component"),
+        "reconstruction_error": "error",
+        **dict.fromkeys(fitted.binning.edges, "bin"),
+    }
+    labels = slot_name(list(kinds)).alias("column_name"), slot_name(list(kinds.values())).alias("kind")
+    cells = long_form(reduced, kinds, keep=["report_id"]).withColumnRenamed("_value", "value")
+    return cells.select("report_id", *labels, "value")
+
+
 def district_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per district with the mean, spread, extremes and sum of the confirmed cases in its raw recaps."""
     return DISTRICT_COMPARISON.statistics(read_table(spark, data_dir, "case_recaps"))

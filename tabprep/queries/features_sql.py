@@ -23,6 +23,20 @@ _ZEROED = f"""* REPLACE ({each("coalesce(@, 0) AS @", OUTCOMES)})"""
 
 BUILD_FEATURES = f"WITH {DERIVED} SELECT * FROM derived"
 
+_LEVELS = "CASE WHEN count(DISTINCT @) BETWEEN 1 AND 10 THEN list_sort(list_distinct(list(@))) ELSE [] END AS @_levels"
+_FLAGS = "coalesce(array_to_string([(level IS NOT DISTINCT FROM {0})::INT FOR level IN {0}_levels[:{1}]], ''), '')"
+
+ANALYSIS_VIEW = f"""
+    WITH {DERIVED},
+    levels AS (SELECT {each(_LEVELS, CATEGORIES)} FROM cleaned)
+    SELECT cleaned.* REPLACE ({each("CASE WHEN var_pop(@) OVER () > 0.01 THEN @ END AS @", COUNTS)}),
+           total_kasus, recovery_rate, mortality_rate, active_cases, risk_score,
+           {each("kecamatan_positif_@", ["mean", "std", "min", "max", "sum"])},
+           nama_provinsi_encoded, {_FLAGS.format("nama_provinsi", 4)} AS provinsi_flags,
+           CASE WHEN len(nama_provinsi_levels) < 4 THEN nama_kota_encoded END AS nama_kota_encoded,
+           {_FLAGS.format("nama_kota", "greatest(3 - len(nama_provinsi_levels), 0)")} AS kota_flags
+    FROM cleaned JOIN derived USING (row_id), levels"""
+
 TOP_RISK_RECAPS = f"""
     WITH {DERIVED}
     SELECT row_number() OVER (ORDER BY round(risk_score, 6) DESC, row_id)::INT AS risk_rank,

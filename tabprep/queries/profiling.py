@@ -20,6 +20,7 @@ TABLE_ROLES = {
     "monitoring_recaps": recaps.MONITORING_ROLES,
     "village_indicators": recaps.VILLAGE_ROLES,
 }
+EVERY_ROLE = replace(recaps.MONITORING_ROLES, row_id=ROW_ID)
 
 
 def _for_tables(
@@ -38,8 +39,12 @@ def _for_tables(
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per input table: shape, completeness, size, and which of all known keys and measures it lacks."""
-    every_role = replace(recaps.MONITORING_ROLES, row_id=ROW_ID)
-    return _for_tables(spark, data_dir, lambda df, _: profile.table_profile(df, every_role))
+    return _for_tables(spark, data_dir, lambda df, _: profile.table_profile(df, EVERY_ROLE))
+
+
+def column_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per column of the input tables: its position, stored type, role, filled cells and size."""
+    return _for_tables(spark, data_dir, lambda df, _: profile.column_catalogue(df, EVERY_ROLE))
 
 
 def missing_summary(spark: SparkSession, data_dir: str) -> DataFrame:

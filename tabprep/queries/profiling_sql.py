@@ -45,6 +45,18 @@ def _profile(table: str) -> str:
         FROM {_without_nan(table)}"""
 
 
+def _catalogue_line(table: str, name: str) -> str:
+    kind = TABLES[table][name].dataType.simpleString()
+    size = f"coalesce(sum(strlen({name})), 0)::BIGINT" if kind == "string" else "8 * count(*)"
+    return f"""
+        SELECT '{table}' AS table_name, '{name}' AS column_name, {_columns(table).index(name) + 1} AS column_position,
+               '{kind}' AS data_type,
+               CASE WHEN '{name}' IN {KEYS} THEN 'key' WHEN '{name}' IN {_MEASURES} THEN 'measure'
+                    ELSE 'other' END AS role,
+               count({name}) AS n_values, {size} AS data_bytes
+        FROM {_without_nan(table)}"""
+
+
 def _integrity(table: str) -> str:
     columns = _columns(table)
     infinite = each("isinf(@::DOUBLE)", _columns(table, "bigint", "double"), " OR ")
@@ -133,3 +145,5 @@ ROW_QUALITY_FLAGS = f"""
            {ODP_MISMATCH} AS odp_mismatch, {PARTS_EXCEED_TOTAL} AS parts_exceed_total,
            NOT (negative_measure OR odp_mismatch OR parts_exceed_total) AS consistent
     FROM case_recaps"""
+
+COLUMN_CATALOGUE = " UNION ALL ".join(_catalogue_line(table, name) for table in _PROFILED for name in _columns(table))

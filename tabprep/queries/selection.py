@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tabprep.execution.parallel import concurrently
 from tabprep.execution.scratch import new_folder
-from tabprep.functions.sql import long_form, slot_name
-from tabprep.functions.values import finite_values
+from tabprep.functions.sql import long_form, slot_name, with_columns
+from tabprep.functions.values import finite_values, zero_filled_values
 from tabprep.operators import lasso, selection
 from tabprep.operators.pca import Pca
 from tabprep.plans.export import write_tables
@@ -16,6 +16,8 @@ from tabprep.plans.reduction import hybrid_table, narrow
 from tabprep.recaps import OUTCOMES, ROW_ID, VILLAGE_FEATURES, VILLAGE_ROLES, read_table
 from tabprep.sources.parquet import write_parquet
 
+_NARROW_TABLE_COLUMNS = ("target", "method", ROW_ID, "features", "feature_values", "target_value")
+
 
 def select_univariate(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each target, the ten indicators with the highest regression F score."""
@@ -41,10 +43,29 @@ def select_rfe(spark: SparkSession, data_dir: str, output: str | None = None) ->
     df = read_table(spark, data_dir, "village_indicators")
     verdicts = selection.judge_by_forest(df, VILLAGE_ROLES, selection.feature_moments(df, VILLAGE_ROLES))
     tables = {f"rfe_{target}": narrow(df, VILLAGE_ROLES, [*verdicts[target].survivors, target]) for target in OUTCOMES}
-    write_tables(spark, tables, output or new_folder(spark, "selected"))
+    write_tables(spark, tables, output or new_folder(spark, "selected"), "eliminated")
     return selection.elimination_report(spark, verdicts)
 
 
+def selected_feature_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write a narrow modelling table for each target and the univariate, Lasso and forest picks, with gaps as 0.
+
+    Their columns are learnt, so the result has one row per table and village, with the values in a list.
+    """
+    df = read_table(spark, data_dir, "village_indicators")
+    picks = selection.Consensus.fit(df, VILLAGE_ROLES, with_rfe=False).picks
+    filled = with_columns(df, zero_filled_values(df, VILLAGE_FEATURES))
+    tables, rows = {}, []
+    for (target, method), chosen in picks.items():
+        names = [name for name in VILLAGE_FEATURES if name in chosen]
+        tables[f"{method}_{target}"] = narrow(filled, VILLAGE_ROLES, [*names, target])
+        values = F.array(*names).cast("array<double>")
+        cells = F.lit(target), F.lit(method), F.col(ROW_ID), F.lit(",".join(names)), values, F.col(target)
+        rows.append(F.struct(*(cell.alias(name) for cell, name in zip(cells, _NARROW_TABLE_COLUMNS))))
+    write_tables(spark, tables, output or new_folder(spark, "selected"), "selected")
+    return filled.select(F.inline(F.array(*rows)))
+
+
 def selection_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The picks of all four methods for all targets, with the votes that each indicator gathers."""
     return selection.Consensus.fit(read_table(spark, data_dir, "village_indicators"), VILLAGE_ROLES).report(spark)
