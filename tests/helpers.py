@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -65,6 +66,13 @@ def read_pandas(data_dir: str, name: str) -> pd.DataFrame:
     return pd.read_parquet(table_path(data_dir, name))
 
 
+def read_delivered(folder: Path) -> pd.DataFrame:
+    """A written CSV table in row order, by row id."""
+    options = {"keep_default_na": False, "na_values": ["", "NaN"], "dtype": {"id_kel": str}}
+    parts = [pd.read_csv(path, index_col="row_id", **options) for path in folder.glob("*.csv")]
+    return pd.concat([part for part in parts if len(part)]).sort_index()
+
+
 def finite_villages(data_dir: str) -> pd.DataFrame:
     """The village features in row order, with NaN for whatever is not finite."""
     features = read_pandas(data_dir, "village_indicators").set_index("row_id").sort_index()[list(VILLAGE_FEATURES)]

@@ -31,6 +31,18 @@ def test_compression_of_all_configurations(spark, data_dir, tmp_path):
             np.testing.assert_array_equal(stored[binned.columns], binned)
 
 
+def test_edges_enclose_the_rows_of_their_bins(spark, data_dir):
+    villages = finite_villages(data_dir)
+    found = binning.bin_edges(spark, data_dir).toPandas().groupby(["feature", "strategy", "n_bins"])
+    assert found.ngroups == 9 * (villages.nunique() > 20).sum()
+    for (name, *configuration), own in found:
+        values, lower, upper = villages[name].fillna(0).to_numpy(), own.lower_edge.to_numpy(), own.upper_edge.to_numpy()
+        bins = brute_force.bins(values, *configuration)
+        assert list(own.bin) == list(range(len(own))) and list(own.n_rows) == list(np.bincount(bins))
+        assert [*lower, values.max()] == [values.min(), *upper]
+        assert (lower[bins] <= values + 1e-9 * np.ptp(values)).all() and (values <= upper[bins]).all()
+
+
 def test_edges_stay_exact_when_values_far_outnumber_the_histogram(spark):
     random = np.random.default_rng(5)
     n = 60_000

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tabprep.operators import kmeans
+from tabprep.operators.convergence import ConvergenceWarning
 from tabprep.operators.points import Points
 from tabprep.queries import clustering
 from tests import brute_force
@@ -56,6 +57,30 @@ def test_representatives(spark, data_dir, tmp_path):
     assert set(stored.columns) >= set(read_pandas(data_dir, "village_indicators"))
 
 
+def test_every_size_has_its_representatives(spark, data_dir, tmp_path):
+    rows = z_scores(finite_villages(data_dir).fillna(0))
+    members = clustering.cluster_reduction(spark, data_dir, str(tmp_path)).toPandas().set_index("row_id").sort_index()
+    models = json.loads((tmp_path / "clusters_by_size.json").read_text())
+    stored = spark.read.parquet(str(tmp_path / "representatives_by_size")).toPandas()
+    assert set(members.k) == {5, 10, 15, 20} and set(stored) >= set(read_pandas(data_dir, "village_indicators"))
+    for k, found in members.groupby("k"):
+        clusters = found.groupby("cluster")
+        gaps = rows - rows.groupby(found.cluster).transform("mean")
+        np.testing.assert_allclose(found.distance, np.linalg.norm(gaps, axis=1), atol=1e-6)
+        nearest = found[found.distance <= clusters.distance.transform("min") + 1e-9].drop_duplicates("cluster")
+        assert (found.representative_id == found.cluster.map(dict(zip(nearest.cluster, nearest.index)))).all()
+        assert sorted(stored.row_id[stored.k == k]) == list(nearest.index) and len(nearest) == k
+        assert (found.cluster_size == clusters.k.transform("size")).all()
+        assert pytest.approx((found.distance**2).sum()) == models[str(k)]["inertia"] <= inertia_to_reach(data_dir, k)
+
+
+def test_runs_that_have_not_converged_are_reported(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_ITERATIONS", 1)
+    df, names = from_matrix(spark, np.random.default_rng(0).normal(size=(2000, 3)))
+    with pytest.warns(ConvergenceWarning, match="10 of 10"):
+        assert not kmeans.fit_kmeans(Points.of(df, "id", names), [4])[4].converged
+
+
 @pytest.mark.parametrize("distinct", [1, 4, 10])
 def test_every_distinct_row_gets_a_cluster_when_there_are_few(spark, distinct):
     df, names = from_matrix(spark, np.vstack([np.zeros((3000, 2)), np.arange(distinct)[:, None] * [1.0, 0.1]]))

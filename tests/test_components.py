@@ -39,6 +39,16 @@ def test_pca_spectrum_thresholds_and_scores(spark, data_dir, tmp_path):
     wide = spark.read.parquet(str(tmp_path / "pca_95"))
     assert wide.columns == ["row_id", *(f"PC{number + 1}" for number in range(k)), *OUTCOMES]
 
+    loadings = projection.pca_loadings(spark, data_dir).toPandas()
+    raw = finite_villages(data_dir).fillna(0)
+    weights = loadings.pivot(index="feature", columns="component", values="loading")
+    assert_allclose(weights.loc[raw.columns], vectors[:, :k], atol=1e-8)
+    assert_allclose(loadings.eigenvalue, values[loadings.component - 1])
+    assert_allclose(loadings.feature_mean, raw.mean()[loadings.feature])
+    assert_allclose(loadings.feature_std, raw.std(ddof=0)[loadings.feature], atol=1e-8)
+    for row in choices[1:]:
+        assert (loadings[f"kept_{row.threshold_pct}"] == (loadings.component <= row.n_components)).all()
+
 
 def test_spectrum_of_pairwise_complete_measures(spark, data_dir):
     measures = read_pandas(data_dir, "monitoring_recaps")[list(MONITORING_ROLES.measures)].astype(float)

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark import TaskContext
 
-from tabprep.execution import scratch
+from tabprep.execution import lookup, scratch
 from tabprep.execution.batches import fold_batches
 from tabprep.execution.lookup import Lookup, attach
 from tabprep.execution.parallel import concurrently
@@ -16,6 +16,7 @@ from tabprep.operators.sampling import draw, fit_random_draws
 from tabprep.plans.cleaning import clean
 from tabprep.queries import cleaning, features, outliers, profiling, sampling
 from tabprep.roles import Roles
+from tabprep.sources.filesystem import find
 from tests.helpers import assert_same_table, physical_plan
 
 
@@ -23,8 +24,8 @@ from tests.helpers import assert_same_table, physical_plan
 @pytest.mark.parametrize(("hot_key", "partitions"), [("-1", 1), ("-1", 16), ("NULL", 16), ("-99", 16)])
 def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, hot_key, partitions):
     rows = spark.range(0, 24_000, 1, partitions).selectExpr("id", f"IF(id % 3 = 0, {hot_key}, id) AS key")
-    lookup = Lookup.build(spark.range(-1, 24_000).selectExpr("id AS key", "2 * id AS twice"), ["key"])
-    joined = attach(rows, lookup).selectExpr("*", "spark_partition_id() AS task").toPandas()
+    doubles = Lookup.build(spark.range(-1, 24_000).selectExpr("id AS key", "2 * id AS twice"), ["key"])
+    joined = attach(rows, doubles).selectExpr("*", "spark_partition_id() AS task").toPandas()
     assert len(joined) == 24_000 and joined.twice.fillna(0).eq((2 * joined.key).where(joined.key >= -1, 0)).all()
     assert joined.task.value_counts().max() < 24_000 / 4
 
@@ -35,6 +36,24 @@ def test_only_lookups_of_a_measured_small_size_are_broadcast(spark):
     assert "Broadcast" not in physical_plan(attach(spark.range(5), Lookup(small.table, small.on, 1 << 40)))
 
 
+def test_a_small_dictionary_is_broadcast_while_a_large_one_is_shuffled(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 2000)
+    joins = [line for line in physical_plan(features.label_encode(spark, small_dir)).splitlines() if "Join" in line]
+    assert any("BroadcastHashJoin" in line and "nama_provinsi" in line for line in joins)
+    assert any("SortMergeJoin" in line and "keterangan" in line for line in joins)
+
+
+def test_a_job_that_has_written_its_result_leaves_no_scratch_tables(spark, small_dir, tmp_path):
+    def scratch_tables():
+        return set(find(spark, scratch.shared_folder(spark), "tabprep/scratch-*"))
+
+    before = scratch_tables()
+    written = features.build_features(spark, small_dir, str(tmp_path))
+    assert scratch_tables() == before and written.count() > 0
+    outcome = scratch.store_outcome(spark, lambda: scratch.store(spark.range(3)).table)
+    assert len(scratch_tables() - before) == 1 and outcome.table.count() == 3
+
+
 def test_summaries_merge_up_a_tree_when_there_are_many_partitions(spark):
     df = spark.range(0, 50, numPartitions=70)
     assert fold_batches(df, lambda batch: sum(batch["id"].to_pylist()), add, 0) == sum(range(50))

@@ -4,22 +4,84 @@ import json
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from tabprep.functions.values import safe_ratio
 from tabprep.operators import encoding
 from tabprep.operators.groups import GroupComparison
+from tabprep.operators.pca import component_names
+from tabprep.operators.percentiles import add_percentiles
 from tabprep.plans.features import build_features
 from tabprep.plans.fitted import FittedPreparation
 from tabprep.plans.periods import prepare_periods, write_periods
 from tabprep.queries import cleaning, features
 from tabprep.queries.cleaning_sql import CLEAN_RECAPS
 from tabprep.queries.features_sql import BUILD_FEATURES
-from tabprep.recaps import CATEGORIES, COUNTS, FEATURES, KEYS, OUTCOMES, PERIOD, RECAP_ROLES, read_table
+from tabprep.queries.shared_sql import CLEANED
+from tabprep.recaps import CATEGORIES, COUNTS, FEATURES, OUTCOMES, PERIOD, RECAP_ROLES, read_table
 from tabprep.sources.csv import read_written_csv
 from tests.brute_force import eigenpairs
 from tests.helpers import assert_same_table, column, numbered, read_pandas, run_sql, z_scores
 
 
+def wide_features(spark, data_dir: str, catalogue):
+    """The cleaned columns and all features according to SQL, after checking the catalogue against them."""
+    wide = run_sql(f"SELECT * FROM ({CLEAN_RECAPS}) JOIN ({BUILD_FEATURES}) USING (row_id)", data_dir)
+    for row in catalogue:
+        if row.data_type == "boolean":
+            (source,) = (name for name in CATEGORIES if row.feature.startswith(name))
+            level = row.feature.removeprefix(f"{source}_")
+            wide = wide.append_column(row.column_name, [[value == level for value in wide[source].to_pylist()]])
+        assert row.null_count == wide[row.column_name].null_count
+        assert row.family_size == sum(other.family == row.family for other in catalogue)
+        assert (row.in_analysis, row.in_ml_ready) == (row.family_position <= 5, row.data_type != "boolean")
+    return spark.createDataFrame(wide)
+
+
+def test_the_stored_features_their_audit_and_the_catalogue_agree(spark, small_dir, tmp_path):
+    features.build_features(spark, small_dir, str(tmp_path))
+    audit = json.loads((tmp_path / "feature_audit.json").read_text())
+    catalogue = features.feature_catalogue(spark, small_dir).collect()
+    wide = wide_features(spark, small_dir, catalogue)
+    assert_same_table(spark.read.parquet(str(tmp_path / "features")).select(wide.columns), wide)
+    assert len(catalogue) == audit["features_added"] and audit["columns_after"] == len(wide.columns) - 1
+    for row in catalogue:
+        assert audit["families"][row.family][row.family_position - 1] == row.column_name
+        assert row.family_pct == pytest.approx(100 * row.family_size / (audit["columns_before"] + len(catalogue)))
+
+
+def test_a_sum_that_overflows_fails_the_job(spark):
+    df = numbered(spark, "g string, x long", ["a", "a"], [2**62, 2**62])
+    with pytest.raises(PySparkException, match="overflows"):
+        GroupComparison("g", "x", "g_x", "ratio").statistics(df).collect()
+
+
+def test_large_integers_are_ranked_exactly(spark):
+    df = numbered(spark, "n long, x double", [2**53 + 1, 2**53], [0.0, -0.0])
+    ranked = add_percentiles(df, ["n", "x"])
+    assert (column(ranked, "n_percentile"), column(ranked, "x_percentile")) == ([100, 50], [75, 75])
+
+
+def test_new_reports_are_reduced_by_the_saved_values(spark, data_dir, tmp_path):
+    cells = features.apply_fitted_reduction(spark, data_dir, str(tmp_path)).toPandas()
+    found = cells.pivot(index="report_id", columns="column_name", values="value")
+    history = run_sql(CLEAN_RECAPS, data_dir).to_pandas()[list(COUNTS)].fillna(0).astype(float)
+    feed = read_pandas(data_dir, "recap_feed").drop_duplicates("report_id").set_index("report_id").sort_index()
+    feed, bounds = feed[list(COUNTS)].fillna(0).astype(float), run_sql(f"WITH {CLEANED} FROM bounds", data_dir)
+    for name in OUTCOMES:
+        feed[name] = feed[name].clip(bounds[f"{name}_low"][0].as_py(), bounds[f"{name}_high"][0].as_py())
+    values, vectors = eigenpairs(z_scores(history).cov().to_numpy())
+    kept = vectors[:, : 1 + (values.cumsum() < 0.95 * values.sum()).sum()]
+    scaled = ((feed - history.mean()) / history.std(ddof=0).where(history.nunique() > 1, np.inf)).to_numpy()
+    np.testing.assert_allclose(found[component_names(kept.shape[1])], scaled @ kept, atol=1e-8)
+    np.testing.assert_allclose(found.reconstruction_error, ((scaled - scaled @ kept @ kept.T) ** 2).mean(1), atol=1e-8)
+    edges = json.loads((tmp_path / "reduction.json").read_text())["edges"]
+    assert set(cells.column_name[cells.kind == "bin"]) == set(edges)
+    assert found.shape[1] == kept.shape[1] + 1 + len(edges)
+    for name, own in edges.items():
+        assert list(found[name]) == list(np.digitize(feed[name] + 1e-9 * (own[-1] - own[0]), own[1:-1]))
+
+
 def test_ratio_is_zero_without_a_positive_denominator(spark):
     df = numbered(spark, "a int, b int", [1, 1, None, 1, 1], [0, None, 2, -2, 4])
     assert column(df.selectExpr("id", f"{safe_ratio('a', 'b')} AS ratio"), "ratio") == [0, 0, None, 0, 0.25]
@@ -55,21 +117,27 @@ def test_cleaned_table_and_audit_are_delivered(spark, data_dir, tmp_path):
     assert violations["non_negative", "sembuh"] == (cleaned.sembuh < 0).sum()
 
 
-def test_exported_tables_and_the_report(spark, data_dir):
+def test_exported_tables_and_the_report(spark, data_dir, tmp_path):
     cleaned = run_sql(CLEAN_RECAPS, data_dir).to_pandas().drop(columns="row_id")
     derived = run_sql(BUILD_FEATURES, data_dir).to_pandas().drop(columns="row_id")
-    cleaned = cleaned[[name for name in cleaned if name in KEYS or cleaned[name].count()]]
+    cleaned = cleaned[[name for name in cleaned if cleaned[name].count()]]
     flat = [name for name in COUNTS if name in cleaned and cleaned[name].var(ddof=0) <= 0.01]
     carried, n_rows = cleaned.drop(columns=flat), len(cleaned)
     counts, gaps = carried.filter(COUNTS), derived.isna().sum().sum()
     booleans = sum(levels for levels in cleaned.filter(CATEGORIES).nunique() if levels <= 10)
-    assert features.export_feature_tables(spark, data_dir).collect() == [
+    assert features.export_feature_tables(spark, data_dir, str(tmp_path)).collect() == [
         ("full", n_rows, carried.shape[1] + 17 + booleans, carried.isna().sum().sum() + gaps),
         ("analysis", n_rows, carried.shape[1] + 10 + min(5, 2 + booleans), carried.isna().sum().sum() + gaps),
         ("ml_ready", n_rows, counts.shape[1] + 17, counts.isna().sum().sum() + gaps),
     ]
 
-    measures, pairs = cleaned[list(OUTCOMES)], np.triu_indices(3, 1)
+    wide = wide_features(spark, data_dir, features.feature_catalogue(spark, data_dir).collect())
+    for name in "full", "analysis", "ml_ready":
+        header = next((tmp_path / name).glob("*.csv")).read_text().partition("\n")[0].split(",")
+        expected = wide.select(header)
+        assert_same_table(read_written_csv(spark, str(tmp_path / name), expected.schema), expected)
+
+    measures, pairs = cleaned.reindex(columns=OUTCOMES, fill_value=0), np.triu_indices(3, 1)
     r, scaled = measures.corr().abs().to_numpy()[pairs], z_scores(measures).cov().to_numpy()
     shares = eigenpairs(scaled)[0].cumsum() / scaled.trace()
     shape = n_rows, cleaned.shape[1], carried.shape[1] + 17 + booleans, len(flat), 5, 10, 2 + booleans, 17 + booleans

@@ -5,20 +5,24 @@ import re
 from dataclasses import replace
 from pathlib import Path
 
+import numpy as np
 import pytest
+from pandas.testing import assert_frame_equal
 
 from tabprep.__main__ import main
 from tabprep.functions.sql import quote
 from tabprep.operators.forest import ForestSettings
+from tabprep.operators.selection import Consensus
 from tabprep.plans import run as run_module
 from tabprep.plans.reduction import ReductionOptions, reduce_table
 from tabprep.plans.run import PhaseNotFinishedError, Run
-from tabprep.queries import projection, runs
+from tabprep.queries import binning, projection, runs
 from tabprep.queries.loading_sql import LOAD_RECAP_FILES, VALIDATE_RECAP_FILES
 from tabprep.recaps import CATEGORIES, FEATURES, OUTCOMES, VILLAGE_ROLES, read_table
 from tabprep.roles import MissingColumnsError, Roles
 from tests import made_up_tables
-from tests.helpers import assert_same_table, read_pandas, run_sql
+from tests.brute_force import eigenpairs
+from tests.helpers import assert_same_table, finite_villages, read_delivered, read_pandas, run_sql, z_scores
 
 QUICK_RECIPE = replace(runs.RECAP_RECIPE, features=FEATURES.switch(statistical=False, categorical=False))
 
@@ -74,12 +78,19 @@ def test_a_missing_input_is_reported_unless_the_report_is_off(spark, tmp_path, s
     assert (tmp_path / "run_summary.json").exists() == save_report
 
 
-@pytest.mark.parametrize("n_records", [0, 12])
-def test_a_run_with_a_constant_target_and_nothing_to_bin(spark, tmp_path, n_records):
+def test_a_failed_rerun_does_not_report_the_phases_of_the_earlier_run(spark, small_dir, tmp_path):
+    main(["phase", "loading", str(tmp_path), "--input", small_dir])
+    with pytest.raises(FileNotFoundError):
+        runs.prepare_end_to_end(spark, str(tmp_path / "nowhere"), str(tmp_path))
+    assert json.loads((tmp_path / "run_summary.json").read_text())["phases"] == {}
+
+
+@pytest.mark.parametrize(("n_records", "n_tables"), [(0, 13), (12, 12)])
+def test_a_run_with_an_empty_target_and_nothing_to_bin(spark, tmp_path, n_records, n_tables):
     recaps = made_up_tables.hollow()["case_recaps"][:n_records]
     (tmp_path / "delivery.csv").write_bytes(made_up_tables.csv_text(recaps).encode())
     summary = runs.prepare_end_to_end(spark, str(tmp_path), str(tmp_path / "run")).first()
-    assert (summary.final_rows, summary.datasets_created) == (n_records, 13)
+    assert (summary.final_rows, summary.datasets_created) == (n_records, n_tables)
 
 
 def test_a_finished_run_is_read_back_without_its_input(spark, small_dir, tmp_path):
@@ -128,6 +139,36 @@ def test_reduced_tables_match_the_report(spark, small_dir, tmp_path):
         header = next((tmp_path / name).glob("*.csv")).read_text().partition("\n")[0].split(",")
         assert header[0] == "row_id" and len(set(header)) == len(header)
 
+    villages = read_pandas(small_dir, "village_indicators").set_index("row_id").sort_index()
+    scaled = z_scores(finite_villages(small_dir).fillna(0))
+    scores = (scaled @ eigenpairs(scaled.cov().to_numpy())[1]).rename(columns=lambda at: f"PC{at + 1}")
+    best = binning.binning_compression(spark, small_dir).where("is_best").select("n_bins", "strategy")
+    edges = binning.bin_edges(spark, small_dir).join(best, best.columns).where("bin > 0").toPandas()
+    values = finite_villages(small_dir).fillna(0)
+    bins = {name: np.digitize(values[name], sorted(own.lower_edge)) for name, own in edges.groupby("feature")}
+    for name in shapes:
+        written = read_delivered(tmp_path / name)
+        source = villages.assign(**bins) if name == "discretized" else villages.join(scores)
+        expected = source.loc[written.index, written.columns]
+        assert_frame_equal(written, expected.where(expected.notna(), np.nan), check_dtype=False)
+
+
+def test_tables_that_a_rerun_no_longer_writes_are_set_aside(spark, small_dir, tmp_path):
+    (tmp_path / "notes").mkdir()
+    options = ReductionOptions(selection=False, clustering=False, binning=False, variance_pcts=[90], sample_pcts=[50])
+    for sampling in True, False:
+        runs.reduce_and_export(spark, small_dir, str(tmp_path), replace(options, sampling=sampling))
+    assert {path.name for path in tmp_path.glob("[!._]*")} == {"notes", "pca_90"}
+    assert len(list(tmp_path.glob("_superseded/*_50pct-*"))) == 2
+
+
+def test_the_seed_reaches_the_forests(spark, monkeypatch):
+    seeds = []
+    monkeypatch.setattr(Consensus, "fit", lambda *args: seeds.append(args[-1].seed))
+    options = ReductionOptions(pca=False, clustering=False, sampling=False, binning=False, seed=7)
+    reduce_table(spark.range(3), Roles("id"), options)
+    assert seeds == [7]
+
 
 def test_families_can_be_switched_off_and_targets_are_required(spark, small_dir):
     villages = read_table(spark, small_dir, "village_indicators")

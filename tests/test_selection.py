@@ -3,14 +3,17 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pandas.testing import assert_frame_equal
 
-from tabprep.operators.forest import ForestSettings
-from tabprep.operators.selection import Consensus
+from tabprep.operators import lasso
+from tabprep.operators.convergence import ConvergenceWarning
+from tabprep.operators.forest import ForestSettings, TrainingSet
+from tabprep.operators.selection import Consensus, feature_moments, judge_by_forest
 from tabprep.queries import projection, selection
 from tabprep.recaps import OUTCOMES
 from tabprep.roles import MissingColumnsError, Roles
 from tests import brute_force
-from tests.helpers import finite_villages, from_matrix, z_scores
+from tests.helpers import finite_villages, from_matrix, read_delivered, z_scores
 
 
 def explained_share(villages: pd.DataFrame, target: str, picks) -> float:
@@ -53,17 +56,60 @@ def test_forest_importances(spark, data_dir):
             assert explained_share(villages, target, fit.feature[fit.selected]) >= 0.75
 
 
-def test_recursive_elimination(spark, data_dir, tmp_path):
-    villages = finite_villages(data_dir).fillna(0)
+def test_recursive_elimination(spark, data_dir, tmp_path, monkeypatch):
+    villages, grow, fits = finite_villages(data_dir).fillna(0), TrainingSet.importances, set()
+
+    def record(training, target, candidates, depth, settings):
+        fits.add((target, len(candidates), settings.trees, settings.seed))
+        return grow(training, target, candidates, depth, settings)
+
+    monkeypatch.setattr(TrainingSet, "importances", record)
     for target, fit in selection.select_rfe(spark, data_dir, str(tmp_path)).toPandas().groupby("target"):
         survivors, constant = list(fit.feature[fit.selected]), fit.feature.map(villages.nunique()) == 1
         assert sorted(fit.ranking) == [1] * 10 + list(range(2, 18)) and (fit.selected == (fit.ranking == 1)).all()
+        if villages[target].nunique() > 1:
+            assert fits >= {(target, width, 100, 42) for width in range(11, 27 - constant.sum())}
         assert (fit.ranking[constant] > 17 - constant.sum()).all()
         assert spark.read.csv(str(tmp_path / f"rfe_{target}"), header=True).columns == ["row_id", *survivors, target]
         if len(villages) >= 1000:
             assert explained_share(villages, target, survivors) >= 0.9
 
 
+def test_a_forest_grows_deeper_until_its_picks_explain_enough_in_any_layout(spark):
+    values = np.random.default_rng(5).normal(size=(6000, 12))
+    values[:, 0] = values[:, 1:6] @ [5, 4.8, 4.6, 4.4, 4.2]
+    values[::3] = 0
+    df, _ = from_matrix(spark, values)
+    roles = Roles("id", targets=("x0",))
+    moments = feature_moments(df, roles)
+    with pytest.warns(UserWarning, match="reach only"):
+        judge_by_forest(df, roles, moments, None, ForestSettings(trees=5, depths=[1]))
+    settings = ForestSettings(trees=5, depths=[1, 6])
+    verdict, again = (judge_by_forest(rows, roles, moments, 5, settings)["x0"] for rows in (df, df.repartition(3)))
+    assert verdict.important == verdict.survivors == ["x1", "x2", "x3", "x4", "x5"]
+    assert again.dropped == verdict.dropped and again.importances == pytest.approx(verdict.importances)
+
+
+def test_a_lasso_that_runs_out_of_sweeps_says_so(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(lasso, "MAX_SWEEPS", 1)
+    with pytest.warns(ConvergenceWarning, match="Lasso"):
+        selection.select_lasso(spark, small_dir)
+
+
+def test_narrow_tables_hold_the_picks_of_each_method(spark, small_dir, tmp_path):
+    villages = finite_villages(small_dir).fillna(0)
+    found = selection.selected_feature_tables(spark, small_dir, str(tmp_path)).toPandas().sort_values("row_id")
+    assert len(found) == 9 * len(villages)
+    for method in "univariate", "lasso", "forest":
+        alone = getattr(selection, f"select_{method}")(spark, small_dir).collect()
+        picks = {row[:2] for row in alone if row.asDict().get("selected", True)}
+        for target, rows in found[found.method == method].groupby("target"):
+            names = [name for name in villages if (target, name) in picks]
+            assert set(rows.features) == {",".join(names)} and list(rows.target_value) == list(villages[target])
+            np.testing.assert_array_equal(np.stack(rows.feature_values), villages[names])
+            assert_frame_equal(read_delivered(tmp_path / f"{method}_{target}"), villages[[*names, target]])
+
+
 def test_consensus_and_the_hybrid_view_agree(spark, small_dir, tmp_path):
     picks = selection.selection_consensus(spark, small_dir).toPandas()
     by_feature = picks.groupby("feature").target
