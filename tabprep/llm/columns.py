@@ -6,7 +6,6 @@ import json
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import Any
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -15,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tabprep.execution.lookup import Lookup, attach
+from tabprep.execution.scratch import store
 from tabprep.functions.sql import quote
 from tabprep.llm.arrays import offsets_of, run_starts
 
@@ -93,7 +93,8 @@ def annotate(
 def map_groups(df: DataFrame, key: str, compute: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
     """Shuffle by an integer key and hand ``compute`` batches of whole groups, sorted by that key.
 
-    Unlike ``applyInArrow`` this costs nothing per group. The caller must have bounded the size of a group.
+    Unlike ``applyInArrow`` this costs nothing per group. The caller must have bounded the size of a group. A retried
+    task may batch its groups differently, so the result is stored: no later stage can mix the rows of two attempts.
     """
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -108,7 +109,7 @@ def map_groups(df: DataFrame, key: str, compute: Callable[[pa.RecordBatch], Colu
         if unfinished:
             yield pa.record_batch(compute(pa.concat_batches(unfinished)), arrow_schema)
 
-    return df.repartition(key).sortWithinPartitions(key).mapInArrow(over_whole_groups, schema)
+    return store(df.repartition(key).sortWithinPartitions(key).mapInArrow(over_whole_groups, schema)).table
 
 
 def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -42,7 +42,7 @@ def confirm_links(members: DataFrame, minhash: MinHash, may_regroup: bool = True
     sized = attach(members, sizes)
     dealings = (F.pmod(F.xxhash64("node", F.lit(turn)), F.col("n_blocks")) * 2 + turn for turn in (0, 1))
     blocks = F.when(F.col("n_blocks") > 1, F.array(*dealings)).otherwise(F.array(F.lit(0)))
-    links = [store(_link_in_blocks(sized.withColumn("part", F.col("node")), blocks, minhash)).table]
+    links = [_link_in_blocks(sized.withColumn("part", F.col("node")), blocks, minhash)]
     if sizes.table.where("n_blocks > 1").isEmpty():
         return links[0]
 
