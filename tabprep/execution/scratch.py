@@ -6,6 +6,7 @@ lets each reader scan only its own columns.
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -43,8 +44,10 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/tabprep/{label}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder, for results whose caller named none. It is logged, so they can be found."""
+    folder = f"{shared_folder(spark)}/tabprep/{label}-{uuid.uuid4().hex}"
+    logging.getLogger("tabprep").warning("no output folder was given; writing to %s", folder)
+    return folder
 
 
 def size_aggregates(df: DataFrame) -> dict[str, str]:
@@ -112,8 +115,8 @@ def store_outcome(spark: SparkSession, job: Callable[[], DataFrame]) -> Stored:
 
 
 def _scratch_folder(spark: SparkSession) -> str:
-    scope = spark.sparkContext.getLocalProperty(_SCOPE)
-    return f"{scope}/scratch-{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
+    scope = spark.sparkContext.getLocalProperty(_SCOPE) or f"{shared_folder(spark)}/tabprep"
+    return f"{scope}/scratch-{uuid.uuid4().hex}"
 
 
 def _write(df: DataFrame, folder: str) -> Stored:
