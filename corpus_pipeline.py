@@ -6,10 +6,12 @@ the columns that they were given, so nulls, repeated rows and further columns pa
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprep.execution.scratch import store
+from tabprep.execution.scratch import store_outcome
 from tabprep.llm.language import UNDETERMINED, fit_languages, identify_languages
 from tabprep.llm.near_duplicates import find_near_duplicates
 from tabprep.llm.personal_data import find_personal_data
@@ -67,7 +69,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents in a folder. Each result is written as Parquet and read by the next stage."""
     docs, previous = read_documents(spark, sf_dir), None
     for _, stage in STAGES:
-        written = store(stage(spark, docs, sf_dir))
+        written = store_outcome(spark, partial(stage, spark, docs, sf_dir))
         if previous:
             previous.discard()
         docs, previous = written.table, written
