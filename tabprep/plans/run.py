@@ -189,7 +189,7 @@ class Run:
 
     def _build_features(self, df: DataFrame) -> dict:
         roles, view = self.recipe.roles, self.recipe.feature_view
-        features = build_features(df, roles, self.recipe.features, emptied=roles.absent(df))
+        features = build_features(df, roles, self.recipe.features, roles.absent(df))
         stored = self._store("features", features.views()[view])
         shape = {"final_rows": stored.count(), "final_columns": len(roles.data_columns(features.table))}
         return {**shape, **features.audit()}

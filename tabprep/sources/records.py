@@ -69,11 +69,13 @@ def read_records(spark: SparkSession, path: str, width: int | None = None) -> Da
 def csv_files[Reader: (DataFrameReader, DataStreamReader)](reader: Reader, spark: SparkSession, path: str) -> Reader:
     """Set a reader up for the CSV files at a path, and warn of those that it cannot read."""
     require_path(spark, path)
-    if not is_folder(spark, path):
-        return reader.options(**_DIALECT)
-    if hidden := find(spark, path, f"[_.]{CSV_FILES}"):
+    if is_folder(spark, path):
+        reader, hidden = reader.option("pathGlobFilter", CSV_FILES), find(spark, path, f"[_.]{CSV_FILES}")
+    else:
+        hidden = [path] if path.rpartition("/")[2].startswith(("_", ".")) else []
+    if hidden:
         warnings.warn(f"rename these files to have them read: {', '.join(hidden)}", HiddenFilesWarning, stacklevel=3)
-    return reader.options(**_DIALECT, pathGlobFilter=CSV_FILES)
+    return reader.options(**_DIALECT)
 
 
 def text_schema(width: int) -> str:
