@@ -136,13 +136,15 @@ def _candidate_links(nodes: DataFrame, minhash: MinHash) -> DataFrame:
         def may_be_similar(first: np.ndarray, second: np.ndarray) -> np.ndarray:
             return minhash.estimate(signatures[first], signatures[second]) >= least_estimate
 
-        return spanning_links(batch["bucket"].to_numpy(), batch["node"].to_numpy(), may_be_similar)
+        links = spanning_links(batch["bucket"].to_numpy(), batch["node"].to_numpy(), may_be_similar)
+        crowded = batch.select(["node", "hub"]).drop_null()
+        return {"a": np.append(links["a"], crowded["node"]), "b": np.append(links["b"], crowded["hub"])}
 
     entries = nodes.select("node", "signature", "digest_a", F.explode("buckets").alias("bucket"))
     stride = max(CROWDED_BUCKET // CROWD_WITNESSES, 1)
     witnesses = entries.where(F.pmod("digest_a", stride) == 0).groupBy("bucket")
     sizes = witnesses.agg(F.min("node").alias("hub"), (F.count("*") * stride).alias("size"))
     crowds = Lookup.build(sizes.where(F.col("size") > CROWDED_BUCKET).drop("size"), ["bucket"])
-    marked = attach(entries.drop("digest_a"), crowds)
-    compared = map_groups(marked.where("hub IS NULL").drop("hub"), "bucket", compare, LINKS)
-    return compared.union(marked.where("hub IS NOT NULL").select("node", "hub"))
+    # A member of a crowd is only linked to its hub, so it gets a bucket of its own.
+    bucket = F.when(F.col("hub").isNull(), F.col("bucket")).otherwise(F.xxhash64("node"))
+    return map_groups(attach(entries.drop("digest_a"), crowds).withColumn("bucket", bucket), "bucket", compare, LINKS)
