@@ -6,6 +6,7 @@ skips the rest, guided by a filter of bounded size whose false positives cost ti
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -13,17 +14,18 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabprep.execution.batches import as_lists, flat_values
-from tabprep.llm.arrays import GOLDEN, list_array, mix, offsets_of, ranges, run_starts
+from tabprep.llm.arrays import GOLDEN, factorize, find_sorted, list_array, mix, offsets_of, ranges, run_starts
 from tabprep.llm.columns import slices
 from tabprep.llm.words import Words
 
 # The token that ends every text, and that also serves as the context of its first word.
 BOUNDARY = GOLDEN
 MAX_FILTER_WORDS = 1 << 22
+CODEBOOK_BYTES = 8 << 20
 # What a task gathers before it passes counts on, and the text whose n-grams one group of the shuffle adds up.
 BUFFERED_TOKENS = 1 << 22
 TEXT_BYTES_PER_GROUP = 4 << 20
@@ -54,6 +56,45 @@ class KeyFilter:
         return reduce(np.bitwise_and, (words >> (keys >> low & 63) for low in (0, 6, 12)), 1).astype(bool)
 
 
+def most_frequent(table: DataFrame, row_bytes: Column, room: int) -> Column:
+    """A condition on ``count`` for the most frequent rows that fit into so many bytes, from a small histogram."""
+    bins = table.groupBy(F.floor(8 * F.log2("count"))).agg(F.min("count"), F.sum(row_bytes))
+    least = math.inf
+    for _, count, n_bytes in sorted(bins.collect(), reverse=True):
+        room -= n_bytes
+        least = count if room >= 0 else least
+    return F.col("count") >= least
+
+
+@dataclass(frozen=True)
+class Codebook:
+    """Four-byte codes for the most frequent words, which halve what an n-gram takes in a shuffle."""
+
+    hashes: Broadcast
+
+    @classmethod
+    def build(cls, words: DataFrame) -> Codebook:
+        """Codes for as many of the words, given as ``key`` and ``count``, as :data:`CODEBOOK_BYTES` allows."""
+        keys = words.where(most_frequent(words, F.lit(8), CODEBOOK_BYTES)).select("key").toArrow()[0].to_numpy()
+        return cls(words.sparkSession.sparkContext.broadcast(np.sort(keys.view(np.uint64))))
+
+    def encode(self, tokens: np.ndarray, offsets: np.ndarray) -> dict[str, pa.ListArray]:
+        """Lists of tokens as ``codes``, with -1 for each of the ``others``, which have none."""
+        slots, distinct = factorize(tokens)
+        codes = find_sorted(self.hashes.value, distinct.to_numpy()).astype(np.int32)[slots]
+        uncoded = np.flatnonzero(codes < 0)
+        others = list_array(tokens[uncoded].view(np.int64), np.searchsorted(uncoded, offsets))
+        return {"codes": list_array(codes, offsets), "others": others}
+
+    def decode(self, lists: pa.Table) -> np.ndarray:
+        """The tokens of all the lists, one after the other."""
+        codes = flat_values(lists["codes"])
+        tokens = np.empty(len(codes), np.uint64)
+        tokens[codes >= 0] = self.hashes.value[codes[codes >= 0]]
+        tokens[codes < 0] = flat_values(lists["others"]).view(np.uint64)
+        return tokens
+
+
 @dataclass(frozen=True)
 class TokenStream:
     """The hashed tokens of some texts: for each a boundary, its words with A to Z in lower case, and a boundary."""
@@ -92,7 +133,9 @@ def extend_key(keys: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return mix(keys + 1) + tokens
 
 
-def count_grams(texts: DataFrame, text_bytes: int, shorter: Sequence[KeyFilter], min_count: int) -> DataFrame:
+def count_grams(
+    texts: DataFrame, text_bytes: int, shorter: Sequence[KeyFilter], min_count: int, codebook: Codebook | None = None
+) -> DataFrame:
     """The n-grams one token longer than the last filter's that occur at least ``min_count`` times.
 
     Tasks add up their own n-grams and shuffle them in arrays, one for each range of keys. However frequent an
@@ -101,8 +144,9 @@ def count_grams(texts: DataFrame, text_bytes: int, shorter: Sequence[KeyFilter],
     Each has its ``key`` and ``count``, and the keys of its ``context`` (all tokens but the last), of its ``suffix``
     (all but the first) and of ``inner_contexts``, every run of tokens inside the context.
     """
-    length = len(shorter) + 1
-    n_groups = text_bytes // TEXT_BYTES_PER_GROUP + int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
+    spark, length = texts.sparkSession, len(shorter) + 1
+    n_groups = text_bytes // TEXT_BYTES_PER_GROUP + 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    codebook = codebook or Codebook(spark.sparkContext.broadcast(np.empty(0, np.uint64)))
 
     def candidates(strings: pa.Array) -> np.ndarray:
         stream, found = TokenStream.of(strings), []
@@ -122,7 +166,7 @@ def count_grams(texts: DataFrame, text_bytes: int, shorter: Sequence[KeyFilter],
         keys, grams, counts = _add_up(grams, np.ones(len(grams), np.int32))
         groups = ((keys >> 32) * n_groups >> 32).view(np.int64)
         offsets = np.append(run_starts(groups), len(groups))
-        arrays = {"tokens": list_array(grams.ravel().view(np.int64), offsets * length)}
+        arrays = codebook.encode(grams.ravel(), offsets * length)
         return pa.record_batch({"group": groups[offsets[:-1]], **arrays, "counts": list_array(counts, offsets)})
 
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,11 +179,11 @@ def count_grams(texts: DataFrame, text_bytes: int, shorter: Sequence[KeyFilter],
             yield pass_on(buffer)
 
     def count_in_group(arrays: pa.Table) -> pa.Table:
-        grams = flat_values(arrays["tokens"]).view(np.uint64).reshape(-1, length)
+        grams = codebook.decode(arrays).reshape(-1, length)
         _, grams, counts = _add_up(grams, flat_values(arrays["counts"]).astype(np.int64))
         return _describe(grams[counts >= min_count], counts[counts >= min_count])
 
-    partial = texts.mapInArrow(count_in_task, "group long, tokens array<long>, counts array<int>")
+    partial = texts.mapInArrow(count_in_task, "group long, codes array<int>, others array<long>, counts array<int>")
     return partial.groupBy("group").applyInArrow(count_in_group, COUNTED)
 
 

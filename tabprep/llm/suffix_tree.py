@@ -25,7 +25,7 @@ from tabprep.execution.lookup import Lookup, attach
 from tabprep.execution.scratch import Stored, store
 from tabprep.llm.arrays import factorize, find_sorted, list_array, list_sums
 from tabprep.llm.columns import Columns, annotate, other_columns, text_of, unpack
-from tabprep.llm.grams import KeyFilter, TokenStream, count_grams
+from tabprep.llm.grams import Codebook, KeyFilter, TokenStream, count_grams
 from tabprep.llm.numbering import store_with_serials
 
 ROOT_PRIOR = 0.5
@@ -149,10 +149,10 @@ def fit_suffix_tree(df: DataFrame, text: str = "text", settings: TreeSettings =
     n_tokens = words.table.agg(F.zeroifnull(F.sum("count"))).first()[0]
     frequent_words = words.table.where(F.col("count") >= settings.min_count)
 
-    levels, filters = [], []
+    levels, filters, codebook = [], [], Codebook.build(frequent_words)
     for _ in range(settings.max_depth):
         filters.append(KeyFilter.build(levels[-1].table if levels else frequent_words))
-        levels.append(store(count_grams(texts, text_bytes, tuple(filters), settings.min_count)))
+        levels.append(store(count_grams(texts, text_bytes, tuple(filters), settings.min_count, codebook)))
         if not levels[-1].n_rows:
             break
     grams = reduce(DataFrame.union, (level.table for level in levels))
