@@ -18,18 +18,20 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabprep.execution.lookup import Lookup, attach
 from tabprep.execution.scratch import Stored, store
 from tabprep.llm.arrays import factorize, find_sorted, list_array, list_sums
 from tabprep.llm.columns import Columns, annotate, other_columns, text_of, unpack
-from tabprep.llm.grams import Codebook, KeyFilter, TokenStream, count_grams
+from tabprep.llm.grams import Codebook, KeyFilter, TokenStream, count_grams, most_frequent
 from tabprep.llm.numbering import store_with_serials
 
 ROOT_PRIOR = 0.5
-BROADCAST_STEPS = 1 << 20
+# Of the steps that are broadcast, a word needs only its key and count, and a step below the root its key and gains.
+BROADCAST_BYTES = 40 << 20
+WORD_BYTES, CONTEXT_BYTES = 12, 17
 # What a step adds for a text: to its known tokens, to the lengths of its states, and to the base-10 logarithm of its
 # probability at the root and below the root.
 STEP_FIELDS = ("known", "depth", "root_gain", "context_gain")
@@ -94,7 +96,8 @@ class SuffixTree:
         return unpack(summed, results)
 
     def _sum_steps(self, rows: DataFrame) -> DataFrame:
-        is_common = F.col("count") >= _least_broadcast_count(self.steps)
+        step_bytes = WORD_BYTES * F.col("known") + CONTEXT_BYTES * _is_below_root().cast("int")
+        is_common = most_frequent(self.steps, step_bytes, BROADCAST_BYTES)
         common, rare = self.steps.where(is_common), self.steps.where(~is_common)
         walked = self._walk(rows, common, KeyFilter.build(rare)).drop("text")
         if rare.isEmpty():
@@ -108,30 +111,37 @@ class SuffixTree:
 
     def _walk(self, rows: DataFrame, common: DataFrame, rare: KeyFilter) -> DataFrame:
         """Descend from the root at every token. Sum the common steps, and list the keys that may be rare ones."""
-        table = common.select("key", *STEP_FIELDS).toArrow().sort_by("key")
-        gains = np.stack([np.append(table[name].to_numpy(), 0.0) for name in STEP_FIELDS])
-        shared, longest = rows.sparkSession.sparkContext.broadcast((table["key"].to_numpy(), gains)), self.max_depth + 1
+        words = _sorted_columns(common.where("known > 0").select("key", "count"))
+        words[1] = words[1].astype(np.min_scalar_type(words[1].max(initial=0)))
+        contexts = _sorted_columns(common.where(_is_below_root()).selectExpr("key", "tinyint(depth)", "context_gain"))
+        shared, longest = rows.sparkSession.sparkContext.broadcast((*words, *contexts)), self.max_depth + 1
 
         def walk_slice(texts: pa.Array) -> Columns:
-            stream, (known_keys, known_gains) = TokenStream.of(texts), shared.value
-            sums, missed = np.zeros((len(STEP_FIELDS), len(texts))), []
+            stream, (word_keys, counts, context_keys, depths, gains) = TokenStream.of(texts), shared.value
+            sums, missed = {name: np.zeros(len(texts)) for name in STEP_FIELDS}, []
 
-            def visit(_: int, ends: np.ndarray, keys: np.ndarray) -> np.ndarray:
-                codes, distinct = factorize(keys)
+            def visit(length: int, ends: np.ndarray, keys: np.ndarray) -> np.ndarray:
+                codes, distinct = factorize(keys.view(np.int64))
                 distinct = distinct.to_numpy()
-                steps = find_sorted(known_keys, distinct.view(np.int64))
+                steps = find_sorted(context_keys, distinct)
+                found, added = steps >= 0, {"depth": _pick(depths, steps), "context_gain": _pick(gains, steps)}
+                if length == 1:
+                    seen = _pick(counts, find_sorted(word_keys, distinct))
+                    found = seen > 0
+                    added |= {"known": found, "root_gain": np.log10(seen / ROOT_PRIOR + 1)}
                 offsets = np.searchsorted(ends, stream.offsets)
-                sums[:] += [list_sums(field[steps][codes], offsets) for field in known_gains]
-                may_be_rare = (steps < 0) & rare.may_contain(distinct)
+                for name, values in added.items():
+                    sums[name] += list_sums(values[codes], offsets)
+                may_be_rare = ~found & rare.may_contain(distinct.view(np.uint64))
                 asked = np.flatnonzero(may_be_rare[codes])
                 missed.append((ends[asked], keys[asked].view(np.int64)))
-                return (may_be_rare | (steps >= 0))[codes]
+                return (may_be_rare | found)[codes]
 
             stream.walk(longest, visit)
             ends, keys = map(np.concatenate, zip(*missed))
             order = np.argsort(ends, kind="stable")
             rare_keys = list_array(keys[order], np.searchsorted(ends[order], stream.offsets))
-            return {"n_tokens": np.diff(stream.offsets) - 1, **dict(zip(STEP_FIELDS, sums)), "rare_keys": rare_keys}
+            return {"n_tokens": np.diff(stream.offsets) - 1, **sums, "rare_keys": rare_keys}
 
         schema = ", ".join(["n_tokens long", *(f"{name} double" for name in STEP_FIELDS), "rare_keys array<long>"])
         return annotate(rows, [F.col("text")], walk_slice, schema)
@@ -209,11 +219,18 @@ def _steps(words: DataFrame, followers: DataFrame, nodes: DataFrame) -> DataFram
     return by_key.agg(F.max("count").alias("count"), *(F.sum(name).alias(name) for name in STEP_FIELDS))
 
 
-def _least_broadcast_count(steps: DataFrame) -> float:
-    """A count that at most :data:`BROADCAST_STEPS` steps reach, from a histogram with a few hundred bins at most."""
-    bins = steps.groupBy(F.floor(8 * F.log2("count"))).agg(F.min("count").alias("least"), F.count("*").alias("n"))
-    least, room = math.inf, BROADCAST_STEPS
-    for row in sorted(bins.collect(), reverse=True):
-        room -= row.n
-        least = row.least if room >= 0 else least
-    return least
+def _is_below_root() -> Column:
+    return (F.col("known") == 0) | (F.col("depth") > 0)
+
+
+def _sorted_columns(table: DataFrame) -> list[np.ndarray]:
+    columns = [column.to_numpy() for column in table.toArrow().columns]
+    order = np.argsort(columns[0])
+    return [column[order] for column in columns]
+
+
+def _pick(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The values at some positions, and 0 for -1."""
+    picked = np.zeros(len(positions))
+    picked[positions >= 0] = values[positions[positions >= 0]]
+    return picked
