@@ -22,7 +22,7 @@ from tabprep.roles import Roles, require_columns
 from tabprep.sources.deliveries import load_deliveries
 from tabprep.sources.filesystem import read_json, write_json
 from tabprep.sources.parquet import write_parquet
-from tabprep.sources.records import RECORD_COLUMNS
+from tabprep.sources.records import RECORD_COLUMNS, split_records
 
 PHASES = ("loading", "cleaning", "features", "reduction")
 
@@ -98,6 +98,8 @@ class Run:
     def run_phase(self, phase: str, table: DataFrame | None = None) -> dict:
         """Run one phase on the given table, or else on the stored table of the phase before. Returns its summary.
 
+        Loading takes the records of the delivered files, or a table of their ``file_id`` and ``content``.
+
         Raises:
             ValueError: If there is no such phase.
             PhaseNotFinishedError: If there is no input.
@@ -112,6 +114,7 @@ class Run:
             "reduction": (self._reduce, roles.targets),
         }[phase]
         if table is not None:
+            table = split_records(table) if phase == "loading" and "content" in table.columns else table
             require_columns(table, needed)
         elif position == 0:
             raise PhaseNotFinishedError("the loading phase needs the records of delivered files")
