@@ -85,8 +85,9 @@ def test_a_failed_rerun_does_not_report_the_phases_of_the_earlier_run(spark, sma
     assert json.loads((tmp_path / "run_summary.json").read_text())["phases"] == {}
 
 
-@pytest.mark.parametrize(("n_records", "n_tables"), [(0, 13), (12, 12)])
+@pytest.mark.parametrize(("n_records", "n_tables"), [(0, 8), (12, 12)])
 def test_a_run_with_an_empty_target_and_nothing_to_bin(spark, tmp_path, n_records, n_tables):
+    """Of 14 tables, the binned one goes, one for each dropped target, and two if no target is left to vote."""
     recaps = made_up_tables.hollow()["case_recaps"][:n_records]
     (tmp_path / "delivery.csv").write_bytes(made_up_tables.csv_text(recaps).encode())
     summary = runs.prepare_end_to_end(spark, str(tmp_path), str(tmp_path / "run")).first()
