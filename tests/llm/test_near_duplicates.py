@@ -83,7 +83,8 @@ def test_components_by_contraction(spark, monkeypatch):
     assert brute_force.components(found, found.items()) == expected
 
 
-def test_odd_rows(spark):
+@pytest.mark.usefixtures("nothing_fits_in_memory")
+def test_odd_rows_without_broadcasts(spark):
     shared_id = documents(spark, [prose(3, 69), prose(3, 68), prose(5, 50), prose(2, 60)], [99, 100, 99, None])
     df = with_clashing_columns(odd_documents(spark).union(shared_id))
     found = find_near_duplicates(df)
