@@ -25,7 +25,7 @@ from tabprep.llm.words import Words
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 # Bytes of text times languages that a task labels at a time.
-SLICE_CELLS = 12 << 20
+SLICE_CELLS = 8 << 20
 PASSAGES_PER_CHAIN = 4
 CHAINS_PER_STEP = 64
 
