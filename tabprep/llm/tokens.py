@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from tabprep.llm.arrays import binary_array, factorize, flat_bytes, list_sums
 from tabprep.llm.columns import annotate, text_of
 
-# The pre-tokenizer of GPT-2 style vocabularies. No token spans two of its matches.
-PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pre-tokenizer of GPT-2 style vocabularies. No token spans two of its matches. Taking white space in strides
+# changes no match, but keeps a run of a million such characters from overflowing the backtracking stack.
+PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{4096})*\s+(?!\S)|\s+"""
 
 # A pre-token starts here whatever lies further left or right: at white space after anything else, and at a comma
 # or full stop after a letter. So the two sides of such a cut can be encoded apart.

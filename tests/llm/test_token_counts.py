@@ -1,9 +1,11 @@
 """Token counts, fresh and after edits, against encoding each whole text."""
 
 import random
+from itertools import product
 
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ from tests.llm.made_up_texts import (
 FRAGMENTS = [" ", " ", "\n", "\t", "\u00a0", "\u2003", "\x1c", "'", "s", "ll", "the", "é", "7", ".", ",", "語", "。", "!"]
 TRICKY_TEXT = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join)
 EDITS = "array<struct<start: long, length: long, replacement: string>>"
+# The pre-tokenizer of GPT-2 style vocabularies, as it was published.
+PUBLISHED_PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +59,23 @@ def test_the_count_is_right_after_every_edit(encoding, edits, leaf_chars):
         assert counted.tokens.nodes == SegmentTree.over(counted.tokens.leaves()).nodes
 
 
+def test_white_space_is_split_as_by_the_published_pattern(encoding):
+    ranks = {token: encoding.encode_single_token(token) for token in encoding.token_byte_values()}
+    published = tiktoken.Encoding("published", pat_str=PUBLISHED_PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
+    lengths = 1, 2, 3, 4095, 4096, 4097, 4098, 8192, 8193
+    for space, length, ending in product((" ", "\n", " ", "\n "), lengths, ("", "word", " word")):
+        text = f"a{space * length}{ending}"
+        assert encoding.encode_ordinary(text) == published.encode_ordinary(text)
+
+
+def test_a_million_line_breaks_in_a_row(spark, encoding):
+    df = documents(spark, ["a" + "\n" * 1_200_001 + "b"])
+    trees = build_trees(df, encoding)
+    # The breaks are encoded in pairs, but for the last one.
+    assert count_tokens(df, encoding).first().n_tokens == trees.first().n_tokens == 600_003
+    assert apply_edits(with_edits(trees, (100, 2, "")), encoding).first().n_tokens == 600_002
+
+
 def test_stored_trees_are_edited_again_at_the_cost_of_the_edits(spark, encoding, tmp_path):
     text, draw = prose(0, 30_000), random.Random(0)
     df = build_trees(documents(spark, [text]), encoding)
