@@ -51,12 +51,13 @@ class BottomK:
     def merge_groups(self, df: DataFrame, keys: Sequence[str], sketch: str = "sketch") -> DataFrame:
         """One merged sketch for each value of the keys, such as all parts of a book or all texts of a source.
 
-        Each task passes on only its own k smallest hashes of a group, so a group may be of any size. Null keys
-        form a group of their own.
+        A group's hashes are dealt into lanes, and only the k smallest of each lane meet, so a group may be of any
+        size. Null keys form a group of their own.
         """
+        n_lanes = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         hashes = df.select(F.struct(*quoted(keys)).alias("key"), F.explode_outer(quote(sketch)).alias("hash"))
-        rank = F.row_number().over(Window.partitionBy("key").orderBy(F.asc_nulls_last("hash")))
-        smallest = hashes.distinct().withColumn("rank", rank).where(F.col("rank") <= self.k)
+        per_lane = self._smallest(hashes.distinct().withColumn("lane", F.pmod("hash", n_lanes)), "key", "lane")
+        smallest = self._smallest(per_lane, "key")
         merged = smallest.groupBy("key").agg(F.sort_array(F.collect_list("hash")).alias("hashes"))
         return merged.select("key.*", F.col("hashes").alias(sketch))
 
@@ -97,6 +98,10 @@ class BottomK:
         parts = F.sequence(F.lit(1), n_shingles, F.lit(self.part_shingles))
         return _or_empty(F.when(F.size(words) > 0, F.aggregate(parts, _no_hashes(), add_part)))
 
+    def _smallest(self, hashes: DataFrame, *within: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*within).orderBy(F.asc_nulls_last("hash")))
+        return hashes.withColumn("rank", rank).where(F.col("rank") <= self.k).drop("rank")
+
     def _horizon(self, sketch: Column) -> Column:
         """The hash up to which a sketch knows every shingle of its text."""
         return F.coalesce(F.get(sketch, self.k - 1), F.lit(LARGEST_HASH))

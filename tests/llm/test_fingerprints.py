@@ -1,5 +1,7 @@
 """Bottom-k sketches against the full shingle sets."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,6 +66,14 @@ def test_sketches_of_overlapping_parts_merge_into_that_of_the_whole(spark):
     assert merged[None] == merged[1] and len(merged[1]) == 128 and merged[2] == []
 
 
+def test_large_sketches_of_one_group_are_thinned_in_lanes_before_they_meet(spark):
+    family = BottomK(k=2048)
+    sketched = fingerprint(documents(spark, [prose(n, 1000) for n in range(30)]), family=family)
+    merged = family.merge_groups(sketched, ["lang"])
+    assert re.search(r"hashpartitioning\(key#\d+, lane#", physical_plan(merged))
+    assert merged.first().sketch == sorted({value for row in sketched.collect() for value in row.sketch})[:2048]
+
+
 def test_no_python_clashing_columns_and_an_empty_table(spark):
     plan = physical_plan(fingerprint(spark.range(3).selectExpr("string(id) AS text")))
     assert "Python" not in plan and "Exchange" not in plan
