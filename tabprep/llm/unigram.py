@@ -6,7 +6,7 @@ spelled in bytes so that it cannot be mistaken for the marker of a space.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabprep.functions.sql import quote
-from tabprep.llm.arrays import binary_array, factorize, flat_bytes, list_array, list_sums, offsets_of, owners, ranges
+from tabprep.llm.arrays import (
+    binary_array,
+    factorize,
+    flat_bytes,
+    list_array,
+    list_sums,
+    offsets_of,
+    owners,
+    ranges,
+    run_starts,
+)
 from tabprep.llm.columns import SLICE_BYTES, Columns, annotate, text_of
 from tabprep.llm.trie import DoubleArrayTrie
 from tabprep.llm.words import is_continuation
@@ -30,6 +40,8 @@ UNKNOWN_SURFACE = " ⁇ "
 UNKNOWN_PENALTY = 10.0
 
 FALLBACK = -1
+# The characters whose pieces are held at a time. In a long run of spaces or dashes, each starts more than a dozen.
+LATTICE_CHARACTERS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -103,47 +115,59 @@ class UnigramModel:
             for text, valid in zip(texts, ids.is_valid().to_pylist())
         ]
 
-    def _lattice(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Start, end and id of every piece in the stretches, and a fallback for each character that is no piece."""
-        characters = np.flatnonzero(~is_continuation(data)).astype(np.int32)
-        uncovered_width = np.zeros(len(data), np.int32)
-        uncovered_width[characters] = np.diff(characters, append=len(data))
-        edges = []
-        for length, starts, ids in self.trie.matches(data, characters, bounds[1:][owners(bounds)[characters]]):
+    def _lattice(
+        self, data: np.ndarray, characters: np.ndarray, widths: np.ndarray, limits: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """Start, end and id of every piece that begins at some characters, and a fallback for each that is no piece."""
+        unknown, edges = np.ones(len(characters), bool), []
+        for length, starts, ids in self.trie.matches(data, characters, limits):
             edges.append((starts, starts + length, ids))
-            uncovered_width[starts[uncovered_width[starts] == length]] = 0
-        unknown = np.flatnonzero(uncovered_width).astype(np.int32)
-        edges.append((unknown, unknown + uncovered_width[unknown], np.full(len(unknown), FALLBACK, np.int32)))
+            if len(as_long := np.flatnonzero(widths == length)):
+                unknown[as_long] = np.isin(characters[as_long], starts, invert=True, kind="table")
+        starts = characters[unknown]
+        edges.append((starts, starts + widths[unknown], np.full(len(starts), FALLBACK, np.int32)))
         return tuple(np.concatenate(column) for column in zip(*edges))
 
+    def _lattice_parts(self, data: np.ndarray, bounds: np.ndarray, depth: np.ndarray) -> Iterator[tuple]:
+        """The edges of all stretches in order of how deep in its stretch each starts, a bounded number at a time."""
+        characters = np.flatnonzero(~is_continuation(data))
+        widths, limits = np.diff(characters, append=len(data)), bounds[1:][owners(bounds)[characters]]
+        by_depth = np.argsort(depth[characters], kind="stable")
+        for first in range(0, len(characters), LATTICE_CHARACTERS):
+            part = by_depth[first : first + LATTICE_CHARACTERS]
+            starts, ends, ids = self._lattice(data, characters[part], widths[part], limits[part])
+            order = np.argsort(depth[starts], kind="stable")
+            yield starts[order], ends[order], ids[order]
+
     def _best_paths(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Viterbi search in all stretches at once, one byte position at a time. On a tie the longer last piece wins."""
-        starts, ends, ids = self._lattice(data, bounds)
         depth = ranges(0, np.diff(bounds))
         depth = depth.astype(np.min_scalar_type(depth.max(initial=0)))
-        order = np.argsort(depth[ends - 1], kind="stable")
-        starts, ends, ids = starts[order], ends[order], ids[order]
-        origins = np.where(depth[starts] == 0, 0, starts)
-        totals = self.scores[ids]
         best = np.full(len(data) + 1, -np.inf)
         best[0] = 0.0
-        steps = offsets_of(np.bincount(depth[ends - 1])).tolist()
-        for step in map(slice, steps, steps[1:]):
-            totals[step] += best[origins[step]]
-            np.maximum.at(best, ends[step], totals[step])
-
-        winners = np.flatnonzero(totals == best[ends])
-        previous = np.full(len(data) + 1, len(data), np.int32)
-        np.minimum.at(previous, ends[winners], starts[winners])
+        previous, last_id = np.zeros(len(best), np.int64), np.zeros(len(best), np.int32)
+        for starts, ends, ids in self._lattice_parts(data, bounds, depth):
+            origins = np.where(depth[starts] == 0, 0, starts)
+            totals, to_beat = self.scores[ids], best[ends]
+            steps = [*run_starts(depth[starts]).tolist(), len(starts)]
+            for step in map(slice, steps, steps[1:]):
+                totals[step] += best[origins[step]]
+                np.maximum.at(best, ends[step], totals[step])
+            winners = np.flatnonzero((totals == best[ends]) & (totals > to_beat))
+            starts, ends, ids = starts[winners], ends[winners], ids[winners]
+            previous[ends] = len(data)
+            np.minimum.at(previous, ends, starts)
+            longest = starts == previous[ends]
+            last_id[ends[longest]] = ids[longest]
+
         on_path = np.zeros(len(data) + 1, bool)
         at = bounds[1:]
         while len(at):
             on_path[at] = True
             at = previous[at]
             at = at[depth[at] > 0]
-        chosen = winners[on_path[ends[winners]] & (starts[winners] == previous[ends[winners]])]
-        chosen = chosen[np.argsort(starts[chosen])]
-        return self._spell_out(data, bounds, starts[chosen], ends[chosen], ids[chosen])
+        ends = np.flatnonzero(on_path)
+        return self._spell_out(data, bounds, previous[ends], ends, last_id[ends])
 
     def _spell_out(
         self, data: np.ndarray, bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray, ids: np.ndarray

@@ -74,6 +74,14 @@ def test_a_tie_goes_to_the_longer_last_piece():
         UnigramModel.compile(["a"], [-1])
 
 
+@pytest.mark.parametrize("part_size", [1, 7, 100])
+def test_the_size_of_the_lattice_parts_changes_no_id(model, monkeypatch, part_size):
+    texts = [" " * 500, "-" * 333 + "=" * 77, "ab" * 200, "語é\U0001f9ea" * 30, "", prose(0, 50, "bb")]
+    whole = ids_of(model, texts)
+    monkeypatch.setattr(unigram, "LATTICE_CHARACTERS", part_size)
+    assert ids_of(model, texts) == whole
+
+
 def test_ids_equal_those_of_the_sentencepiece_library():
     path = vocabulary_path(queries.PIECE_VOCABULARY)
     library = sentencepiece.SentencePieceProcessor(model_proto=Path(path).read_bytes() + AS_UNIGRAM)
