@@ -2,7 +2,7 @@
 
 The root predicts a token from its count alone. A longer context becomes a node only if what follows it diverges
 significantly from what follows its suffix, so the tree is deep only where the corpus justifies it. A node predicts
-its frequent followers by discounted counts, and leaves the rest of the mass to its suffix. A token is scored in the
+its repeated followers by discounted counts, and leaves the rest of the mass to its suffix. A token is scored in the
 longest node that is a suffix of the tokens before it.
 
 The tree is a table that grows with the corpus. Each row holds what one step down the tree adds to the logarithm of a
@@ -43,15 +43,16 @@ class TreeSettings:
 
     Attributes:
         max_depth: The most tokens in a context.
-        min_count: How often a token must follow a context to get a probability of its own there. At 16, a count's
-            standard error is a quarter of it. The root keeps every word, however rare.
+        min_count: How often a token must follow a context to get a probability of its own there. At 2, every
+            repeated n-gram reaches the divergence test; a follower seen once gains less than the test charges for
+            it. The root keeps every word, however rare.
         discount: What is taken off each such count for the followers that have none; between 0 and 1.
         strictness: A context is kept if the log-likelihood that it gains over its suffix exceeds this many times
             half the logarithm of the corpus size for each follower. 1 is the Bayesian information criterion.
     """
 
     max_depth: int = 3
-    min_count: int = 16
+    min_count: int = 2
     discount: float = 0.75
     strictness: float = 1.0
 

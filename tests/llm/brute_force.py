@@ -88,7 +88,7 @@ def format_spans(text: str | None) -> list[tuple[str, int, int]]:
 class SuffixTree:
     """A suffix tree in dictionaries, which scores each token by looking up its longest suffix state."""
 
-    def __init__(self, texts, max_depth=3, min_count=16, discount=0.75):
+    def __init__(self, texts, max_depth=3, min_count=2, discount=0.75):
         self.max_depth = max_depth
         counts = Counter(gram for text in texts for gram in self._grams(text))
         self.words = {gram[0]: count for gram, count in counts.items() if len(gram) == 1}

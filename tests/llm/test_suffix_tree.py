@@ -60,6 +60,17 @@ def test_deep_contexts_score_the_same_from_the_join_and_from_a_full_filter(spark
         assert_scores(rows, texts, expected)
 
 
+def test_the_divergence_test_decides_on_contexts_seen_only_twice(spark):
+    training = [*["north star"] * 2, *["south the"] * 2, *["the " * 20] * 50]
+    texts = dict(enumerate(["north star", "north", "south"]))
+    expected = brute_force.SuffixTree(training, min_count=2)
+    assert ("north",) in expected.nodes
+    tree = fit_suffix_tree(documents(spark, training))
+    rows = tree.score(documents(spark, texts.values())).orderBy("doc_id").collect()
+    assert rows[0].score > rows[0].base_score + 2
+    assert_scores(rows, texts, expected)
+
+
 def test_odd_rows(spark):
     df = with_clashing_columns(odd_documents(spark)).selectExpr("text AS original", "*")
     texts = [row.text for row in df.collect()]
