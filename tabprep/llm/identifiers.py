@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -23,6 +23,9 @@ CONTEXT_TOKEN = r"""\p{L}+|[0-9]+|[^\s"']"""
 TOKENS_BEFORE = (1, 2, 3)
 TOKENS_AFTER = (1, 2)
 SLOT = "{}"
+# A quoted value may hold escaped and doubled quotes. A quote right before a letter or digit closes nothing.
+QUOTES = ('"{3}', "'{3}", '"', "'", "`")
+QUOTED = "|".join(rf"{mark}(?s:\\.|{mark}{mark}|(?!{mark}).)*+{mark}(?![\p{{L}}0-9])" for mark in QUOTES)
 
 
 @dataclass(frozen=True)
@@ -75,24 +78,39 @@ PERSONAL_RULES = (
 SEED_RULES = (*PERSONAL_RULES, SeedRule("secret", r"\bAKIA[0-9A-Z]{16}\b", needs="AKIA"))
 
 
-def mentions(text: Column, rules: Sequence[SeedRule]) -> Column:
-    """The matches of the rules, and the candidates that do not begin inside one. Null if there can be neither.
+def mentions(text: Column, rules: Sequence[SeedRule], trusted: Mapping[str, str]) -> Column:
+    """The matches of the rules, the values after trusted patterns, and the candidates. Null if there are none.
+
+    A value that lies within a match is left out, and so is a candidate that begins in one.
 
     Each has ``start``, ``end``, ``value`` and ``patterns``, the contexts that it fills the slot of. ``rule`` is the
-    position of the rule that matched, or one past the last for a candidate. ``kind`` is set if the value has the
-    format of some rule, which a candidate can too: a card number right after another number, for instance.
+    position of the rule that matched, one past the last for a value, and two past it for a candidate. ``kind`` is
+    that of the rule or pattern. A candidate has one if it has the format of some rule: a card number right after
+    another number, for instance. ``nested`` marks a candidate that lies within a value.
     """
+    assigned = len(rules)
 
     def find(has_digit: Column) -> Column:
         guards = [F.contains(text, F.lit(rule.needs)) if rule.needs else has_digit for rule in rules]
         guards.append(has_digit | F.contains(text, F.lit("@")))
         searches = [*(_matches(text, rule, position) for position, rule in enumerate(rules)), _candidates(text, rules)]
-        found = F.sort_array(F.flatten(F.array_compact(F.array(*map(F.when, guards, searches)))))
+        values = [_values_after(text, lead, assigned, kind) for kind, lead in _leads(trusted).items()]
+        found = F.sort_array(F.flatten(F.array_compact(F.array(*map(F.when, guards, searches), *values))))
         return bind(found, lambda spans: F.when(F.size(spans) > 0, describe(spans)))
 
     def describe(spans: Column) -> Column:
-        matched_to = running(F.transform(spans, lambda s: F.when(s.rule < len(rules), s.end).otherwise(0)), F.greatest)
-        own = F.zip_with(spans, matched_to, lambda s, end: F.when((s.rule < len(rules)) | (s.start >= end), s))
+        def reach(counts: Callable[[Column], Column]) -> Column:
+            return running(F.transform(spans, lambda s: F.when(counts(s.rule), s.end).otherwise(0)), F.greatest)
+
+        def mark(s: Column, assigned_to: Column) -> Column:
+            return s.withField("nested", (s.rule > assigned) & (s.end <= assigned_to))
+
+        def keep(s: Column, matched_to: Column) -> Column:
+            reaches_out = (s.rule == assigned) & (s.end > matched_to)
+            return F.when((s.rule < assigned) | (s.start >= matched_to) | reaches_out, s)
+
+        marked = F.zip_with(spans, reach(lambda rule: rule == assigned), mark)
+        own = F.zip_with(marked, reach(lambda rule: rule < assigned), keep)
         return with_random_access(
             text, lambda cut: F.transform(F.array_compact(own), lambda s: s.withField("patterns", _contexts(cut, s)))
         )
@@ -110,13 +128,55 @@ def _matches(text: Column, rule: SeedRule, position: int) -> Column:
     return F.transform(valid, lambda span: _mention(span, position, F.lit(rule.kind)))
 
 
+def _leads(trusted: Mapping[str, str]) -> dict[str, str]:
+    """For each kind, a regular expression for its patterns that end in the slot, up to where the value begins."""
+
+    def literal(chars: str) -> str:
+        return "".join(rf"\x{{{ord(char):x}}}" for char in chars)
+
+    def token(chars: str) -> str:
+        if chars == "0":
+            return "(?<![0-9])[0-9]++"
+        return rf"(?<!\p{{L}}){literal(chars)}(?!\p{{L}})" if chars.isalpha() else literal(chars)
+
+    def lead(contexts: list[list[str]]) -> str:
+        initials = "".join(sorted({"0-9" if first == "0" else literal(first[0]) for first, *_ in contexts}))
+        spelled = "|".join(r"""[\h"']*+""".join(map(token, tokens)) for tokens in contexts)
+        # The initials only save time. The rest of a longer sign, such as "=>" or ":=", is not part of the value.
+        return rf"""(?iu:(?=[{initials}])(?:{spelled}))(?:[=>]{{1,2}}(?=[\h"']))?+\h*+"""
+
+    by_kind = {}
+    for pattern, kind in trusted.items():
+        if pattern.endswith(f" {SLOT}"):
+            by_kind.setdefault(kind, []).append(pattern.split()[:-1])
+    return {kind: lead(contexts) for kind, contexts in by_kind.items()}
+
+
+def _values_after(text: Column, lead: str, position: int, kind: str) -> Column:
+    """What stands in quotes after a lead, or else all up to white space but for a last comma or semicolon.
+
+    An unquoted value that runs into another lead takes in that one's value too.
+    """
+
+    def unwrap(match: Column) -> Column:
+        written = F.regexp_replace(match.value, rf"\A{lead}", "")
+        margin = F.length(F.regexp_extract(written, rf"(?s)\A(?=(?:{QUOTED})\z)({'|'.join(QUOTES)}).*\1\z", 1))
+        start, end = match.end - F.length(written) + margin, match.end - margin
+        return F.struct(start.alias("start"), end.alias("end"), written.substr(margin + 1, end - start).alias("value"))
+
+    unquoted = rf"(?:{lead}(?:{QUOTED}|(?=\S))|(?![,;](?!\S))\S)++"
+    values = F.transform(find_all(text, f"{lead}(?:{QUOTED}|{unquoted})"), unwrap)
+    filled = F.filter(values, lambda span: span.end > span.start)
+    return F.transform(filled, lambda span: _mention(span, position, F.lit(kind)))
+
+
 def _candidates(text: Column, rules: Sequence[SeedRule]) -> Column:
     def format_of(value: Column) -> Column:
         kinds = (F.when(value.rlike(f"^(?:{r.pattern})$"), F.when(r.is_valid(value), r.kind)) for r in rules)
         return F.coalesce(*kinds, F.lit(None).cast("string"))
 
     long_enough = F.filter(find_all(text, CANDIDATE), lambda span: span.end - span.start >= MIN_CANDIDATE_CHARS)
-    return F.transform(long_enough, lambda span: _mention(span, len(rules), format_of(span.value)))
+    return F.transform(long_enough, lambda span: _mention(span, len(rules) + 1, format_of(span.value)))
 
 
 def _contexts(cut: Cut, span: Column) -> Column:

@@ -33,7 +33,8 @@ class Bootstrapping:
 
     Attributes:
         rules: The formats whose matches are seeds.
-        patterns: Contexts that are trusted from the start, with the kind that each points to.
+        patterns: Contexts that are trusted from the start, with the kind that each points to. After one that ends
+            in the slot, the whole value is taken, whatever its characters and length.
         min_support: The least summed confidence of the distinct identifiers of one kind that fill a pattern.
         min_confidence: The least share of that sum among all of the pattern's distinct fillers.
         doubt: Unknown fillers that every pattern is assumed to have besides, so that rare ones score lower.
@@ -66,7 +67,7 @@ class PersonalData:
         """The table with ``spans``, sorted by start and then by rule, and empty for a null or clean text.
 
         A span has ``start`` and ``end`` in code points, ``kind``, ``confidence``, and ``learned``, which is false
-        for the match of a rule. Matches of different rules may overlap.
+        for the match of a rule. Spans that were found in different ways may overlap.
         """
         return unpack(self._with_spans(), {"spans": F.coalesce("spans", F.array())})
 
@@ -103,8 +104,9 @@ def find_personal_data(
     proven = (proven if seeds is None else proven.unionByName(seeds.select("value", "kind"))).dropna()
     patterns, identifiers = _bootstrap(graph.table, proven.withColumn("confidence", F.lit(1.0)), settings)
 
-    judged = attach(seen.table.withColumnRenamed("kind", "format"), identifiers).where(F.col("kind").isNotNull())
-    learned = F.col("rule") == len(settings.rules)
+    outermost = seen.table.where(~F.col("nested")).withColumnRenamed("kind", "format")
+    judged = attach(outermost, identifiers).where(F.col("kind").isNotNull())
+    learned = F.col("rule") >= len(settings.rules)
     span = F.struct("start", "end", F.coalesce("format", "kind").alias("kind"), "confidence", learned.alias("learned"))
     in_order = F.sort_array(F.collect_list(F.struct("start", "rule", span.alias("span"))))
     spans = Lookup.build(judged.groupBy("digest").agg(in_order["span"].alias("spans")), ["digest"])
@@ -122,7 +124,7 @@ def _mentions_by_digest(text: Column, settings: Bootstrapping) -> Column:
         tagged = bind(_digest(text), lambda digest: F.transform(found, lambda one: one.withField("digest", digest)))
         return F.when(found.isNotNull(), tagged)
 
-    return bind(mentions(text, settings.rules), tag)
+    return bind(mentions(text, settings.rules, settings.patterns), tag)
 
 
 def _bootstrap(graph: DataFrame, seeds: DataFrame, settings: Bootstrapping) -> tuple[DataFrame, Lookup]:
