@@ -9,7 +9,9 @@ done with built-in Spark functions, and the texts are searched once.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, field
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +23,13 @@ from tabprep.functions.sql import quote, quoted
 from tabprep.llm.columns import bind, look_up, text_of, unpack
 from tabprep.llm.identifiers import SEED_RULES, SLOT, SeedRule, mentions
 from tabprep.llm.spans import replace_all
+from tabprep.operators.convergence import warn_unconverged
 
 # Names under which credentials are assigned. They have no format that could serve as a seed.
 CREDENTIAL_NAMES = ("password", "passwd", "secret", "token", "apikey", "_ key")
 SEED_PATTERNS = {f"{name} {sign} {SLOT}": "secret" for name in CREDENTIAL_NAMES for sign in "=:"}
+# Confidences rise towards a limit. They have settled once a step adds less than this to all of them together.
+SETTLED_GAIN = 1e-3
 
 
 @dataclass(frozen=True)
@@ -38,7 +43,8 @@ class Bootstrapping:
         min_support: The least summed confidence of the distinct identifiers of one kind that fill a pattern.
         min_confidence: The least share of that sum among all of the pattern's distinct fillers.
         doubt: Unknown fillers that every pattern is assumed to have besides, so that rare ones score lower.
-        max_rounds: How many steps away from the seeds an identifier may be. Each step risks drifting further.
+        max_rounds: If given, how many steps away from the seeds an identifier may be. A search that this cuts short
+            gives a warning. Otherwise only ``min_support`` and ``min_confidence`` limit drift.
     """
 
     rules: Sequence[SeedRule] = SEED_RULES
@@ -46,7 +52,7 @@ class Bootstrapping:
     min_support: float = 5.0
     min_confidence: float = 0.6
     doubt: float = 3.0
-    max_rounds: int = 4
+    max_rounds: int | None = None
 
 
 @dataclass(frozen=True)
@@ -88,7 +94,7 @@ class PersonalData:
 def find_personal_data(
     df: DataFrame, text: str = "text", seeds: DataFrame | None = None, settings: Bootstrapping = Bootstrapping()
 ) -> PersonalData:
-    """Search all texts and bootstrap until no new identifier turns up.
+    """Search all texts and bootstrap until no new identifier turns up and the confidences have settled.
 
     Evidence is counted in distinct identifiers, so neither copies of a text nor an address that is repeated
     everywhere can push a pattern. Between kinds with equal confidence, the later name wins.
@@ -128,21 +134,34 @@ def _mentions_by_digest(text: Column, settings: Bootstrapping) -> Column:
 
 
 def _bootstrap(graph: DataFrame, seeds: DataFrame, settings: Bootstrapping) -> tuple[DataFrame, Lookup]:
-    """Score patterns by their identifiers and identifiers by their best pattern, in turns."""
+    """Score patterns by their identifiers and identifiers by their best pattern, in turns.
+
+    A step without a new identifier is not yet the end, since rising confidences can still lift a pattern over its
+    threshold. They never fall and never exceed 1, so the search does end.
+    """
     given = [(pattern, kind, 1.0) for pattern, kind in settings.patterns.items()]
     patterns = report_frame(graph.sparkSession, given, "pattern string, kind string, confidence double")
-    identifiers = _most_confident(seeds, "value")
-    n_known = identifiers.table.count()
-    for _ in range(settings.max_rounds):
-        trusted = _most_confident(patterns.unionByName(_score_patterns(graph, identifiers, settings)), "pattern")
-        reached = attach(graph, trusted).drop("pattern").dropna()
-        patterns, identifiers = trusted.table, _most_confident(identifiers.table.unionByName(reached), "value")
-        n_before, n_known = n_known, identifiers.table.count()
-        if n_known == n_before:
+    held = ExitStack()
+    identifiers = _most_confident(seeds, "value", held)
+    n_known, confidence = _totals(identifiers)
+    for _ in count() if settings.max_rounds is None else range(settings.max_rounds):
+        with held.pop_all():
+            scored = patterns.unionByName(_score_patterns(graph, identifiers, settings))
+            trusted = _most_confident(scored, "pattern", held)
+            reached = identifiers.table.unionByName(attach(graph, trusted).drop("pattern").dropna())
+            patterns, identifiers = trusted.table, _most_confident(reached, "value", held)
+        (n_before, confidence_before), (n_known, confidence) = (n_known, confidence), _totals(identifiers)
+        if n_known == n_before and confidence - confidence_before < SETTLED_GAIN:
             break
+    else:
+        warn_unconverged("The search for personal data", settings.max_rounds)
     return patterns, identifiers
 
 
+def _totals(identifiers: Lookup) -> tuple[int, float]:
+    return identifiers.table.agg(F.count("*"), F.zeroifnull(F.sum("confidence"))).first()
+
+
 def _score_patterns(graph: DataFrame, identifiers: Lookup, settings: Bootstrapping) -> DataFrame:
     by_kind = attach(graph, identifiers).groupBy("pattern", "kind")
     fillers = by_kind.agg(F.sum("confidence").alias("support"), F.count("*").alias("n"))
@@ -154,6 +173,8 @@ def _score_patterns(graph: DataFrame, identifiers: Lookup, settings: Bootstrappi
     return best.where(is_trusted).select("pattern", "best.kind", confidence.alias("confidence"))
 
 
-def _most_confident(claims: DataFrame, key: str) -> Lookup:
+def _most_confident(claims: DataFrame, key: str, held: ExitStack) -> Lookup:
     best = claims.groupBy(key).agg(F.max(F.struct("confidence", "kind")).alias("best"))
-    return Lookup.build(best.select(key, "best.kind", "best.confidence"), [key])
+    stored = store(best.select(key, "best.kind", "best.confidence"))
+    held.callback(stored.discard)
+    return Lookup(stored.table, {key: quote(key)}, stored.n_bytes)
