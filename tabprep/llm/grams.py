@@ -17,8 +17,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabprep.execution.batches import as_lists, flat_values
+from tabprep.execution.batches import flat_values
+from tabprep.execution.scratch import store_and_release
 from tabprep.llm.arrays import GOLDEN, factorize, find_sorted, list_array, mix, offsets_of, ranges, run_starts
+from tabprep.llm.bundles import deal
 from tabprep.llm.columns import slices
 from tabprep.llm.words import Words
 
@@ -29,15 +31,19 @@ CODEBOOK_BYTES = 8 << 20
 # What a task gathers before it passes counts on, and the text whose n-grams one group of the shuffle adds up.
 BUFFERED_TOKENS = 1 << 22
 TEXT_BYTES_PER_GROUP = 4 << 20
-COUNTED = "key long, count long, context long, suffix long, inner_contexts array<long>"
+GRAM_BUNDLES = "group long, codes array<int>, others array<long>"
 
 
 @dataclass(frozen=True)
 class KeyFilter:
-    """A blocked Bloom filter of at most 32 MB on every executor: it never denies a key that it was built from."""
+    """A blocked Bloom filter of at most 32 MB on every executor: it never denies a key that it was built from.
+
+    ``false_share`` is the share of all other keys that it lets pass, which rises once it has reached that size.
+    """
 
     words: Broadcast
     shift: int
+    false_share: float
 
     @classmethod
     def build(cls, table: DataFrame) -> KeyFilter:
@@ -45,10 +51,13 @@ class KeyFilter:
         n_words = min(2 << (table.count() // 8).bit_length(), MAX_FILTER_WORDS)
         shift = 65 - n_words.bit_length()
         bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(key, {low}) & 63))" for low in (0, 6, 12)))
-        used = table.groupBy(F.shiftrightunsigned("key", shift)).agg(F.bit_or(bits)).toArrow()
-        words = np.zeros(n_words, np.int64)
-        words[used[0].to_numpy()] = used[1].to_numpy()
-        return cls(table.sparkSession.sparkContext.broadcast(words.view(np.uint64)), shift)
+        slots = table.groupBy(F.shiftrightunsigned("key", shift).alias("slot"))
+        filled = store_and_release(slots.agg(F.bit_or(bits).alias("bits")))
+        used, words = filled.table.toArrow(), np.zeros(n_words, np.uint64)
+        filled.discard()
+        words[used[0].to_numpy()] = used[1].to_numpy().view(np.uint64)
+        false_share = float(np.mean((np.bitwise_count(words) / np.float32(64)) ** 3))
+        return cls(table.sparkSession.sparkContext.broadcast(words), shift, false_share)
 
     def may_contain(self, keys: np.ndarray) -> np.ndarray:
         """False only for keys that are certainly absent."""
@@ -86,6 +95,12 @@ class Codebook:
         others = list_array(tokens[uncoded].view(np.int64), np.searchsorted(uncoded, offsets))
         return {"codes": list_array(codes, offsets), "others": others}
 
+    def bundle(self, grams: np.ndarray, keys: np.ndarray, n_groups: int, **figures: np.ndarray) -> pa.Table:
+        """The rows of a matrix of tokens as :data:`GRAM_BUNDLES` by the groups of some keys, with their figures."""
+        order, groups, offsets = deal(keys, n_groups)
+        lists = {name: list_array(values[order], offsets) for name, values in figures.items()}
+        return pa.table({"group": groups, **self.encode(grams[order].ravel(), offsets * grams.shape[1]), **lists})
+
     def decode(self, lists: pa.Table) -> np.ndarray:
         """The tokens of all the lists, one after the other."""
         codes = flat_values(lists["codes"])
@@ -133,20 +148,46 @@ def extend_key(keys: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return mix(keys + 1) + tokens
 
 
+def count_words(texts: DataFrame, text_bytes: int) -> DataFrame:
+    """The ``key`` and ``count`` of every token."""
+
+    def as_rows(words: np.ndarray, counts: np.ndarray) -> pa.Table:
+        return pa.table({"key": keys_of(words).view(np.int64), "count": counts})
+
+    no_codes = Codebook(texts.sparkSession.sparkContext.broadcast(np.empty(0, np.uint64)))
+    return _count(texts, text_bytes, [], no_codes, as_rows, "key long, count long")
+
+
 def count_grams(
-    texts: DataFrame, text_bytes: int, shorter: Sequence[KeyFilter], min_count: int, codebook: Codebook | None = None
+    texts: DataFrame, text_bytes: int, shorter: Sequence[KeyFilter], min_count: int, codebook: Codebook, n_groups: int
 ) -> DataFrame:
     """The n-grams one token longer than the last filter's that occur at least ``min_count`` times.
 
+    They come as :data:`GRAM_BUNDLES` with their ``counts``, grouped by their suffix: all tokens but the first.
+    """
+
+    def by_suffix(grams: np.ndarray, counts: np.ndarray) -> pa.Table:
+        frequent = grams[counts >= min_count]
+        return codebook.bundle(frequent, keys_of(frequent[:, 1:]), n_groups, counts=counts[counts >= min_count])
+
+    return _count(texts, text_bytes, shorter, codebook, by_suffix, f"{GRAM_BUNDLES}, counts array<long>")
+
+
+def _count(
+    texts: DataFrame,
+    text_bytes: int,
+    shorter: Sequence[KeyFilter],
+    codebook: Codebook,
+    report: Callable[[np.ndarray, np.ndarray], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Hand ``report`` the n-grams that pass the filters and their counts, one range of keys at a time.
+
     Tasks add up their own n-grams and shuffle them in arrays, one for each range of keys. However frequent an
     n-gram is, it leaves a task once for each filled buffer.
-
-    Each has its ``key`` and ``count``, and the keys of its ``context`` (all tokens but the last), of its ``suffix``
-    (all but the first) and of ``inner_contexts``, every run of tokens inside the context.
     """
     spark, length = texts.sparkSession, len(shorter) + 1
     n_groups = text_bytes // TEXT_BYTES_PER_GROUP + 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    codebook = codebook or Codebook(spark.sparkContext.broadcast(np.empty(0, np.uint64)))
 
     def candidates(strings: pa.Array) -> np.ndarray:
         stream, found = TokenStream.of(strings), []
@@ -181,27 +222,26 @@ def count_grams(
     def count_in_group(arrays: pa.Table) -> pa.Table:
         grams = codebook.decode(arrays).reshape(-1, length)
         _, grams, counts = _add_up(grams, flat_values(arrays["counts"]).astype(np.int64))
-        return _describe(grams[counts >= min_count], counts[counts >= min_count])
+        return report(grams, counts)
 
-    partial = texts.mapInArrow(count_in_task, "group long, codes array<int>, others array<long>, counts array<int>")
-    return partial.groupBy("group").applyInArrow(count_in_group, COUNTED)
+    partial = texts.mapInArrow(count_in_task, f"{GRAM_BUNDLES}, counts array<int>")
+    return partial.groupBy("group").applyInArrow(count_in_group, schema)
 
 
-def _keys(grams: np.ndarray) -> np.ndarray:
-    return reduce(extend_key, grams.T) if grams.shape[1] else np.zeros(len(grams), np.uint64)
+def keys_of(grams: np.ndarray) -> np.ndarray:
+    """The key of each row of a matrix of tokens."""
+    return reduce(extend_key, grams.T)
+
+
+def inner_keys(grams: np.ndarray) -> np.ndarray:
+    """For each row of a matrix of tokens, the keys of every run of tokens inside it, itself included."""
+    ends = range(1, grams.shape[1] + 1)
+    return np.column_stack([keys_of(grams[:, first:end]) for end in ends for first in range(end)])
 
 
 def _add_up(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct rows of a matrix of tokens, ordered by key: their keys, the rows and their summed counts."""
-    keys = _keys(grams)
+    keys = keys_of(grams)
     order = np.argsort(keys)
     firsts = run_starts(keys[order])
     return keys[order[firsts]], grams[order[firsts]], np.add.reduceat(counts[order], firsts, dtype=counts.dtype)
-
-
-def _describe(grams: np.ndarray, counts: np.ndarray) -> pa.Table:
-    depth = grams.shape[1] - 1
-    runs = [_keys(grams[:, first:end]) for end in range(1, depth + 1) for first in range(end)]
-    keys, contexts, suffixes = (_keys(part).astype(np.int64) for part in (grams, grams[:, :-1], grams[:, 1:]))
-    inner = as_lists(np.array(runs, np.uint64).reshape(len(runs), len(grams)).T.astype(np.int64))
-    return pa.table({"key": keys, "count": counts, "context": contexts, "suffix": suffixes, "inner_contexts": inner})

@@ -13,19 +13,31 @@ and in whatever order they are looked up. The most used rows are broadcast, and
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabprep.execution.lookup import Lookup, attach
-from tabprep.execution.scratch import Stored, store
-from tabprep.llm.arrays import factorize, find_sorted, list_array, list_sums
+from tabprep.execution.batches import as_lists, flat_values
+from tabprep.execution.scratch import Stored, store_and_release
+from tabprep.llm.arrays import factorize, find_sorted, list_array, list_sums, owners, run_starts
+from tabprep.llm.bundles import bundled, locate, meet
 from tabprep.llm.columns import Columns, annotate, other_columns, text_of, unpack
-from tabprep.llm.grams import Codebook, KeyFilter, TokenStream, count_grams, most_frequent
+from tabprep.llm.grams import (
+    GRAM_BUNDLES,
+    Codebook,
+    KeyFilter,
+    TokenStream,
+    count_grams,
+    count_words,
+    inner_keys,
+    keys_of,
+    most_frequent,
+)
 from tabprep.llm.numbering import store_with_serials
 
 ROOT_PRIOR = 0.5
@@ -35,6 +47,15 @@ WORD_BYTES, CONTEXT_BYTES = 12, 17
 # What a step adds for a text: to its known tokens, to the lengths of its states, and to the base-10 logarithm of its
 # probability at the root and below the root.
 STEP_FIELDS = ("known", "depth", "root_gain", "context_gain")
+# Texts are scored in so many waves that each joins about this many keys for every token of the whole table.
+JOINED_KEYS_PER_TOKEN = 0.25
+# The training tokens whose repeated n-grams one group of a join holds, and the keys that one group answers.
+TOKENS_PER_GROUP = 1 << 21
+KEYS_PER_GROUP = 1 << 19
+
+# A follower with its probability in its context and the gain of its step. The first follower of a context also has
+# the context's visits, the gain of entering it and, if it has passed the test, the contexts that this needs.
+_FOLLOWERS = "key long, count long, own double, gain double, context long, visits long, entry double, needs array<long>"
 
 
 @dataclass(frozen=True)
@@ -100,22 +121,21 @@ class SuffixTree:
         step_bytes = WORD_BYTES * F.col("known") + CONTEXT_BYTES * _is_below_root().cast("int")
         is_common = most_frequent(self.steps, step_bytes, BROADCAST_BYTES)
         common, rare = self.steps.where(is_common), self.steps.where(~is_common)
-        walked = self._walk(rows, common, KeyFilter.build(rare)).drop("text")
-        if rare.isEmpty():
-            return walked
-        walked = store_with_serials(walked).table
-        asked = walked.select("serial", F.explode("rare_keys").alias("key"))
-        answered = attach(asked, Lookup.unbounded(rare.drop("count"), ["key"])).groupBy("serial")
-        rest = answered.agg(*(F.sum(name).alias(f"rare_{name}") for name in STEP_FIELDS))
-        both = walked.drop("rare_keys").join(rest.hint("merge"), "serial", "left")
-        return both.withColumns({name: F.col(name) + F.zeroifnull(f"rare_{name}") for name in STEP_FIELDS})
-
-    def _walk(self, rows: DataFrame, common: DataFrame, rare: KeyFilter) -> DataFrame:
-        """Descend from the root at every token. Sum the common steps, and list the keys that may be rare ones."""
+        rare_filter = KeyFilter.build(rare)
+        walk = self._walker(common, rare_filter)
+        n_rare, uses = rare.agg(F.count("*"), F.sum("count")).first()
+        if not n_rare:
+            return walk(rows)
+        n_waves = math.ceil((uses / self.n_tokens + self.max_depth * rare_filter.false_share) / JOINED_KEYS_PER_TOKEN)
+        waves = (rows.where(F.pmod(F.xxhash64("text"), F.lit(n_waves)) == wave) for wave in range(n_waves))
+        return reduce(DataFrame.union, (_add_rare_steps(walk(wave), rare, n_rare) for wave in waves))
+
+    def _walker(self, common: DataFrame, rare: KeyFilter) -> Callable[[DataFrame], DataFrame]:
+        """A descent from the root at every token. It sums the common steps, and lists the keys that may be rare."""
         words = _sorted_columns(common.where("known > 0").select("key", "count"))
         words[1] = words[1].astype(np.min_scalar_type(words[1].max(initial=0)))
         contexts = _sorted_columns(common.where(_is_below_root()).selectExpr("key", "tinyint(depth)", "context_gain"))
-        shared, longest = rows.sparkSession.sparkContext.broadcast((*words, *contexts)), self.max_depth + 1
+        shared, longest = common.sparkSession.sparkContext.broadcast((*words, *contexts)), self.max_depth + 1
 
         def walk_slice(texts: pa.Array) -> Columns:
             stream, (word_keys, counts, context_keys, depths, gains) = TokenStream.of(texts), shared.value
@@ -145,7 +165,29 @@ class SuffixTree:
             return {"n_tokens": np.diff(stream.offsets) - 1, **sums, "rare_keys": rare_keys}
 
         schema = ", ".join(["n_tokens long", *(f"{name} double" for name in STEP_FIELDS), "rare_keys array<long>"])
-        return annotate(rows, [F.col("text")], walk_slice, schema)
+        return lambda rows: annotate(rows, [F.col("text")], walk_slice, schema).drop("text")
+
+
+def _add_rare_steps(rows: DataFrame, rare: DataFrame, n_rare: int) -> DataFrame:
+    """Add the steps that the rows' ``rare_keys`` name to their sums. Nothing but these sums stays on disk."""
+
+    def answer(questions: pa.Table, steps: pa.Table) -> pa.Table:
+        found = locate(steps, flat_values(questions["key"]))
+        texts, serials = factorize(flat_values(questions["serial"])[found >= 0])
+        sums = {name: np.bincount(texts, flat_values(steps[name])[found[found >= 0]]) for name in STEP_FIELDS}
+        return pa.table({"serial": serials, **{f"rare_{name}": sums[name].astype(float) for name in STEP_FIELDS}})
+
+    walked = store_with_serials(rows)
+    n_groups = _group_count(rare, (walked.n_bytes // 8 + n_rare) // KEYS_PER_GROUP)
+    asked = bundled(walked.table.select("serial", F.explode("rare_keys").alias("key")), "key", n_groups)
+    schema = ", ".join(["serial long", *(f"rare_{name} double" for name in STEP_FIELDS)])
+    answered = meet(asked, bundled(rare.drop("count"), "key", n_groups), answer, schema).groupBy("serial")
+    rest = answered.agg(*(F.sum(f"rare_{name}").alias(f"rare_{name}") for name in STEP_FIELDS))
+    both = walked.table.drop("rare_keys").join(rest.hint("merge"), "serial", "left")
+    totals = ((F.col(name) + F.zeroifnull(f"rare_{name}")).alias(name) for name in STEP_FIELDS)
+    summed = store_and_release(both.select("row", "n_tokens", *totals))
+    walked.discard()
+    return summed.table
 
 
 def fit_suffix_tree(df: DataFrame, text: str = "text", settings: TreeSettings = TreeSettings()) -> SuffixTree:
@@ -156,22 +198,25 @@ def fit_suffix_tree(df: DataFrame, text: str = "text", settings: TreeSettings =
     """
     texts = df.select(text_of(text).alias("text"))
     text_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-    words = store(count_grams(texts, text_bytes, [], min_count=1).select("key", "count"))
+    words = store_and_release(count_words(texts, text_bytes))
     n_tokens = words.table.agg(F.zeroifnull(F.sum("count"))).first()[0]
     frequent_words = words.table.where(F.col("count") >= settings.min_count)
 
-    levels, filters, codebook = [], [], Codebook.build(frequent_words)
-    for _ in range(settings.max_depth):
-        filters.append(KeyFilter.build(levels[-1].table if levels else frequent_words))
-        levels.append(store(count_grams(texts, text_bytes, tuple(filters), settings.min_count, codebook)))
+    n_groups, codebook = _group_count(texts, n_tokens // TOKENS_PER_GROUP), Codebook.build(frequent_words)
+    test = _DivergenceTest(codebook, n_groups, settings.discount, settings.strictness * math.log(max(n_tokens, 1)) / 2)
+    shorter = frequent_words.withColumn("own", (F.col("count") + ROOT_PRIOR) / _root_mass(n_tokens, words.n_rows))
+    levels, filters = [], []
+    for depth in range(1, settings.max_depth + 1):
+        filters.append(KeyFilter.build(shorter))
+        grams = store_and_release(count_grams(texts, text_bytes, [*filters], settings.min_count, codebook, n_groups))
+        levels.append(store_and_release(test.followers(grams.table, shorter, depth, depth == settings.max_depth)))
+        grams.discard()
+        shorter = levels[-1].table
         if not levels[-1].n_rows:
             break
-    grams = reduce(DataFrame.union, (level.table for level in levels))
-    followers = _followers(frequent_words, grams, _root_mass(n_tokens, words.n_rows), settings.discount)
-    nodes = store(_retained_nodes(followers.table, settings.strictness * math.log(max(n_tokens, 1)) / 2))
-    steps = store(_steps(words.table, followers.table, nodes.table)).table
-    for finished in (words, *levels, followers, nodes):
-        finished.discard()
+    for finished in filters:
+        finished.words.destroy()
+    steps = _steps(words, levels, n_groups)
     return SuffixTree(steps, n_tokens, words.n_rows, settings.max_depth)
 
 
@@ -179,45 +224,102 @@ def _root_mass(n_tokens: int, n_distinct: int) -> float:
     return n_tokens + ROOT_PRIOR * (n_distinct + 1)
 
 
-def _followers(words: DataFrame, grams: DataFrame, root_mass: float, discount: float) -> Stored:
-    """Each frequent follower of a context, with its probability there (``own``) and in the context's suffix."""
-    counts = words.union(grams.select("key", "count")).toDF("context", "visits")
-    own = (F.col("count") - discount) / F.col("visits")
-    predicted = store(attach(grams, Lookup.unbounded(counts, ["context"])).withColumn("own", own))
-    at_root = words.select("key", (F.col("count") + ROOT_PRIOR) / root_mass)
-    shorter = at_root.union(predicted.table.select("key", "own"))
-    followers = store(attach(predicted.table, Lookup.unbounded(shorter.toDF("suffix", "inherited"), ["suffix"])))
-    predicted.discard()
-    return followers
+def _group_count(df: DataFrame, needed: int) -> int:
+    return needed + 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+@dataclass(frozen=True)
+class _DivergenceTest:
+    """Judges the contexts of one length. A context or suffix brings at most one n-gram per word into its group."""
+
+    codebook: Codebook
+    n_groups: int
+    discount: float
+    cost_per_follower: float
 
+    def followers(self, grams: DataFrame, shorter: DataFrame, depth: int, only_passed: bool) -> DataFrame:
+        """Take the counted n-grams to their suffixes and then to their contexts, which are both among ``shorter``.
+
+        Args:
+            only_passed: Leave out the contexts that fail, because no longer one can need them.
+        """
+        suffixes, contexts = (bundled(shorter.select("key", name), "key", self.n_groups) for name in ("own", "count"))
+        schema = f"{GRAM_BUNDLES}, counts array<long>, inherited array<double>"
+        heirs = meet(grams, suffixes, lambda left, right: self._inherit(left, right, depth), schema)
+        return meet(heirs, contexts, lambda left, right: self._judge(left, right, depth, only_passed), _FOLLOWERS)
 
-def _retained_nodes(followers: DataFrame, cost_per_follower: float) -> DataFrame:
-    """The contexts that pass the divergence test, and those inside them, through which the walk reaches them.
+    def _inherit(self, bundles: pa.Table, suffixes: pa.Table, depth: int) -> pa.Table:
+        grams, counts = self.codebook.decode(bundles).reshape(-1, depth + 1), flat_values(bundles["counts"])
+        inherited = flat_values(suffixes["own"])[locate(suffixes, keys_of(grams[:, 1:]))]
+        return self.codebook.bundle(grams, keys_of(grams[:, :-1]), self.n_groups, counts=counts, inherited=inherited)
 
-    ``back_off`` scales the suffix's probabilities of all other tokens to the mass that the node has left.
+    def _judge(self, bundles: pa.Table, shorter: pa.Table, depth: int, only_passed: bool) -> pa.Table:
+        """``back_off`` scales the suffix's probabilities of all other tokens to the mass that a node has left.
+
+        Entering a node costs its back-off. Meeting one of its followers refunds that, and replaces the probability.
+        """
+        grams = self.codebook.decode(bundles).reshape(-1, depth + 1)
+        contexts = keys_of(grams[:, :-1]).view(np.int64)
+        order = np.argsort(contexts)
+        grams, contexts = grams[order], contexts[order]
+        counts, inherited = (flat_values(bundles[name])[order] for name in ("counts", "inherited"))
+        firsts = run_starts(contexts)
+        node, total = owners(np.append(firsts, len(grams))), partial(np.add.reduceat, indices=firsts)
+
+        visits = flat_values(shorter["count"])[locate(shorter, contexts[firsts])]
+        own = (counts - self.discount) / visits[node]
+        left = 1 - total(own)
+        back_off = left / (1 - total(inherited))
+        divergence = total(own * np.log(own / inherited)) + left * np.log(back_off)
+        passed = visits * divergence > self.cost_per_follower * np.diff(firsts, append=len(grams))
+
+        is_first, needs = firsts[node] == np.arange(len(grams)), inner_keys(grams[firsts[passed], :-1])
+        followers = pa.table(
+            {
+                "key": keys_of(grams).view(np.int64),
+                "count": counts,
+                "own": own,
+                "gain": np.log10(own / inherited / back_off[node]),
+                "context": contexts,
+                "visits": np.where(is_first, visits[node], 0),
+                "entry": np.where(is_first, np.log10(back_off)[node], 0),
+                "needs": as_lists(needs.view(np.int64), (is_first & passed[node]) * needs.shape[1]),
+            }
+        )
+        return followers.filter(passed[node]) if only_passed else followers
+
+
+def _steps(words: Stored, levels: list[Stored], n_groups: int) -> DataFrame:
+    """The steps of the words, of the contexts that passed and of those inside them, through which the walk gets there.
+
+    The given tables are discarded.
     """
-    tested = followers.groupBy("context", "visits", "inner_contexts").agg(
-        (1 - F.sum("own")).alias("left"),
-        ((1 - F.sum("own")) / (1 - F.sum("inherited"))).alias("back_off"),
-        F.sum(F.col("own") * F.log(F.col("own") / F.col("inherited"))).alias("listed"),
-        F.count("*").alias("n_followers"),
-    )
-    divergence = F.col("listed") + F.col("left") * F.log("back_off")
-    passed = tested.where(F.col("visits") * divergence > cost_per_follower * F.col("n_followers"))
-    needed = passed.select(F.explode("inner_contexts").alias("context")).distinct()
-    return tested.join(needed.hint("merge"), "context").select("context", "visits", "back_off")
-
-
-def _steps(words: DataFrame, followers: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Entering a node costs its back-off. Meeting one of its followers refunds that, and replaces the probability."""
-    listed = attach(followers, Lookup.unbounded(nodes.drop("visits"), ["context"])).dropna(subset="back_off")
-    parts = (
-        words.selectExpr("key", "count", "1", "0", f"log10(count / {ROOT_PRIOR}D + 1)", "0D"),
-        nodes.selectExpr("context", "visits", "0", "1", "0D", "log10(back_off)"),
-        listed.selectExpr("key", "count", "0", "0", "0D", "log10(own / inherited / back_off)"),
-    )
-    by_key = reduce(DataFrame.union, parts).toDF("key", "count", *STEP_FIELDS).groupBy("key")
-    return by_key.agg(F.max("count").alias("count"), *(F.sum(name).alias(name) for name in STEP_FIELDS))
+
+    def retain(followers: pa.Table, needed: pa.Table) -> pa.Table:
+        kept = locate(needed, flat_values(followers["context"])) >= 0
+        nodes = kept & (flat_values(followers["visits"]) > 0)
+        parts = (kept, 0, ("key", "count", "gain")), (nodes, 1, ("context", "visits", "entry"))
+        return pa.concat_tables(
+            pa.table(
+                [*(flat_values(followers[name])[rows] for name in names), np.full(rows.sum(), depth)],
+                names=["key", "count", "gain", "depth"],
+            )
+            for rows, depth, names in parts
+        )
+
+    tested = reduce(DataFrame.union, (level.table for level in levels))
+    offered = bundled(tested.drop("own", "needs"), "context", n_groups)
+    wanted = bundled(tested.select(F.explode("needs").alias("key")), "key", n_groups, distinct=True)
+    retained = store_and_release(meet(offered, wanted, retain, "key long, count long, gain double, depth long"))
+    for level in levels:
+        level.discard()
+    at_root = words.table.selectExpr("key", "count", "1", "0", f"log10(count / {ROOT_PRIOR}D + 1)", "0D")
+    below = retained.table.selectExpr("key", "count", "0", "depth", "0D", "gain")
+    by_key = at_root.union(below).toDF("key", "count", *STEP_FIELDS).repartition("key").groupBy("key")
+    steps = store_and_release(by_key.agg(F.max("count").alias("count"), *(F.sum(x).alias(x) for x in STEP_FIELDS)))
+    words.discard()
+    retained.discard()
+    return steps.table
 
 
 def _is_below_root() -> Column:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import time
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import duckdb
@@ -86,3 +88,23 @@ def z_scores(frame: pd.DataFrame) -> pd.DataFrame:
 
 def squared_distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.array([((others - row) ** 2).sum(axis=1) for row in rows])
+
+
+@contextmanager
+def assert_shuffle_files_go(spark, all_but_bytes: int):
+    """Fail unless the shuffle files that are written within the block are gone a moment after it."""
+    folders = [Path(path) for path in spark.sparkContext._jsc.sc().env().blockManager().getLocalDiskDirs()]
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for path in (path for folder in folders for path in folder.glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[path] = path.stat().st_size
+        return found
+
+    before = sizes()
+    yield
+    deadline = time.monotonic() + 5
+    while (left := sum(size for path, size in sizes().items() if path not in before)) > all_but_bytes:
+        assert time.monotonic() < deadline, f"{left} bytes of shuffle files are left"
+        time.sleep(0.1)

@@ -7,6 +7,7 @@ import pytest
 
 from tabprep.llm import grams, queries, suffix_tree
 from tabprep.llm.suffix_tree import TreeSettings, fit_suffix_tree
+from tests.helpers import assert_shuffle_files_go
 from tests.llm import brute_force
 from tests.llm.made_up_texts import (
     assert_only_results_replace_columns,
@@ -71,6 +72,17 @@ def test_the_divergence_test_decides_on_contexts_seen_only_twice(spark):
     assert_scores(rows, texts, expected)
 
 
+def test_fitting_and_scoring_in_waves_leave_no_large_shuffle_on_disk(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(suffix_tree, "JOINED_KEYS_PER_TOKEN", 1, raising=False)
+    texts = [" ".join(map(str, random.Random(seed).choices(range(20_000), k=200))) for seed in range(200)] * 2
+    df = documents(spark, texts)
+    with assert_shuffle_files_go(spark, all_but_bytes=100_000):
+        rows = fit_suffix_tree(df).score(df).collect()
+    assert sorted(row.doc_id for row in rows) == list(range(len(texts)))
+    assert_scores(rows, dict(enumerate(texts)), brute_force.SuffixTree(texts))
+
+
 def test_odd_rows(spark):
     df = with_clashing_columns(odd_documents(spark)).selectExpr("text AS original", "*")
     texts = [row.text for row in df.collect()]
