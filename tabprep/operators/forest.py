@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml.feature import VectorAssembler, VectorSlicer
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -53,6 +53,7 @@ class TrainingSet:
 
     table: DataFrame
     features: tuple[str, ...]
+    _grown: dict[tuple, list[dict[str, float]]] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def of(cls, df: DataFrame, row_id: str, features: Sequence[str], n_rows: int) -> TrainingSet:
@@ -67,9 +68,20 @@ class TrainingSet:
         """Fit a forest and return each candidate's mean share of a tree's reduction in squared error.
 
         The shares sum to 1, unless no tree found a split.
+
+        Neither the bootstrap samples nor a feature's thresholds depend on the other candidates, and every split takes
+        the best of all. So without candidates that won no split, the very same trees grow again. Such a fit is
+        answered from the forest at hand, and only one that lacks a feature in use scans the rows again.
         """
         if not candidates:
             return {}
+        grown = self._grown.setdefault((target, depth, settings.trees, settings.seed), [])
+        shares = next((shares for shares in grown if _grows_alike(shares, candidates)), None)
+        if shares is None:
+            grown.append(shares := self._grow(target, candidates, depth, settings))
+        return {name: shares[name] for name in candidates}
+
+    def _grow(self, target: str, candidates: Sequence[str], depth: int, settings: ForestSettings) -> dict[str, float]:
         slicer = VectorSlicer(inputCol="x", outputCol="features", indices=list(map(self.features.index, candidates)))
         regressor = _Regressor(
             labelCol=f"x{self.features.index(target)}",
@@ -81,8 +93,13 @@ class TrainingSet:
         return dict(zip(candidates, regressor.fit(slicer.transform(self.table)).featureImportances.toArray().tolist()))
 
 
+def _grows_alike(shares: dict[str, float], candidates: Sequence[str]) -> bool:
+    """Whether the candidates are those of a forest less some unused ones, in the same order, which settles ties."""
+    return [name for name, share in shares.items() if share or name in candidates] == list(candidates)
+
+
 def eliminate(fit: Callable[[tuple[str, ...]], dict[str, float]], candidates: Sequence[str], keep: int) -> list[str]:
-    """Fit a whole new forest and drop its least important candidate, until ``keep`` remain.
+    """Drop the least important candidate of the forest on those that are left, until ``keep`` remain.
 
     Returns the dropped ones in order. On a tie the candidate listed last goes first.
     """

@@ -4,10 +4,11 @@ import numpy as np
 import pandas as pd
 import pytest
 from pandas.testing import assert_frame_equal
+from pyspark.ml.regression import RandomForestRegressor
 
 from tabprep.operators import lasso
 from tabprep.operators.convergence import ConvergenceWarning
-from tabprep.operators.forest import ForestSettings, TrainingSet
+from tabprep.operators.forest import ForestSettings, TrainingSet, eliminate
 from tabprep.operators.selection import Consensus, feature_moments, judge_by_forest
 from tabprep.queries import projection, selection
 from tabprep.recaps import OUTCOMES
@@ -75,6 +76,30 @@ def test_recursive_elimination(spark, data_dir, tmp_path, monkeypatch):
             assert explained_share(villages, target, survivors) >= 0.9
 
 
+@pytest.fixture
+def grown_forests(monkeypatch) -> list[str]:
+    """The label column of every forest that is grown from the rows."""
+    fit, labels = RandomForestRegressor.fit, []
+    monkeypatch.setattr(RandomForestRegressor, "fit", lambda own, df: labels.append(own.getLabelCol()) or fit(own, df))
+    return labels
+
+
+def test_elimination_scans_again_only_for_a_feature_in_use_and_equals_fresh_fits(spark, grown_forests):
+    values = np.random.default_rng(6).normal(size=(12_000, 9))
+    values[:, 0] += values[:, [2, 5, 7]] @ [3, 2.5, 2]
+    df, names = from_matrix(spark, values)
+    training, settings, rounds = TrainingSet.of(df, "id", names, len(values)), ForestSettings(trees=10), {}
+
+    def fit(candidates):
+        return rounds.setdefault(candidates, training.importances("x0", candidates, 3, settings))
+
+    assert eliminate(fit, names[1:], keep=1)[-2:] == ["x7", "x5"]
+    assert len(rounds) == 7 and len(grown_forests) == 2
+    for candidates, shares in rounds.items():
+        fresh = TrainingSet.of(df, "id", names, len(values)).importances("x0", candidates, 3, settings)
+        assert shares == pytest.approx(fresh, rel=1e-9)
+
+
 def test_a_forest_grows_deeper_until_its_picks_explain_enough_in_any_layout(spark):
     values = np.random.default_rng(5).normal(size=(6000, 12))
     values[:, 0] = values[:, 1:6] @ [5, 4.8, 4.6, 4.4, 4.2]
