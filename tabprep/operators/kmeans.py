@@ -32,6 +32,10 @@ MAX_ITERATIONS = 300
 TOLERANCE = 1e-5
 # Members whose distances from the centre differ by no more than this are equally near.
 EQUALLY_NEAR = 1e-9
+# So many rows are compared with a model's centres at once, which keeps their distances in the processor's cache.
+ROWS_AT_ONCE = 1024
+# An inertia below this share of the rows' squared lengths has lost too many digits when it is taken from their sums.
+CANCELLATION = 1e-4
 
 # Micro-clusters are drawn half by frequency and half by squared distance from the mean, so no far outlier is missed.
 _APPEAL = "aggregate(vector, 0D, (total, z) -> total + 1 + z * z) / size(vector)"
@@ -83,12 +87,39 @@ def _cluster_totals(vectors: np.ndarray, weights: np.ndarray | float, centres: n
     return totals
 
 
+def _totals_of_models(vectors: np.ndarray, centre_sets: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """The :func:`_cluster_totals` of many models, from the sums of each cluster's rows instead of their offsets."""
+    rows = np.column_stack([squared_norms(vectors), np.ones(len(vectors)), vectors])
+    totals = {}
+    for k in set(map(len, centre_sets)):
+        models = [at for at, centres in enumerate(centre_sets) if len(centres) == k]
+        centres = np.stack([centre_sets[at] for at in models])
+        squares, sizes, sums = np.split(_sum_by_nearest(rows, centres), [1, 2], axis=2)
+        offsets = sums - sizes * centres
+        inertias = squares - np.vecdot(sums + offsets, centres)[..., None]
+        for at, own in zip(models, np.concatenate([sizes, inertias, offsets], axis=2)):
+            is_sound = own[:, 0].sum() == len(rows) and own[:, 1].sum() > CANCELLATION * rows[:, 0].sum()
+            totals[at] = own if is_sound else _cluster_totals(vectors, 1.0, centre_sets[at])
+    return [totals[at] for at in range(len(centre_sets))]
+
+
+def _sum_by_nearest(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Per model and centre, the sum of the rows (squared length, 1, vector) nearest to it. A tie counts for both."""
+    planes = np.concatenate([np.vecdot(centres, centres)[..., None], -2 * centres], axis=2)
+    sums = np.zeros((*centres.shape[:2], rows.shape[1]))
+    for some in np.split(rows, range(ROWS_AT_ONCE, len(rows), ROWS_AT_ONCE)):
+        columns = np.ascontiguousarray(some[:, 1:].T)
+        for own_planes, own_sums in zip(planes, sums):
+            slab = own_planes @ columns
+            own_sums += np.equal(slab, slab.min(axis=0), out=slab) @ some
+    return sums
+
+
 def measure_centres(table: DataFrame, centre_sets: Sequence[np.ndarray]) -> list[Clustering]:
     """One Lloyd step for many models in one scan of the column ``vector``."""
 
     def summarize(batch: pa.RecordBatch) -> list[np.ndarray]:
-        vectors = as_matrix(batch["vector"])
-        return [_cluster_totals(vectors, 1.0, centres) for centres in centre_sets]
+        return _totals_of_models(as_matrix(batch["vector"]), centre_sets)
 
     def merge(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
         return list(map(np.add, left, right))

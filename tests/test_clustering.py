@@ -94,3 +94,14 @@ def test_a_single_far_outlier_is_found(spark):
     rows[777, 0] = 1e9
     df, names = from_matrix(spark, rows)
     assert 1 in kmeans.fit_kmeans(Points.of(df, "id", names), [4], starts=3)[4].sizes
+
+
+def test_a_scan_takes_offsets_row_by_row_only_for_ties_and_tight_clusters(monkeypatch):
+    random, plain, slow = np.random.default_rng(7), kmeans._cluster_totals, []
+    monkeypatch.setattr(kmeans, "_cluster_totals", lambda *args: slow.append(len(args[2])) or plain(*args))
+    distinct = random.normal(size=(30, 6))
+    vectors = distinct[random.integers(30, size=2500)]
+    centre_sets = [*(random.normal(size=(k, 6)) for k in (5, 1, 10, 5)), distinct[[0, 0, 1]], distinct]
+    for centres, totals in zip(centre_sets, kmeans._totals_of_models(vectors, centre_sets), strict=True):
+        np.testing.assert_allclose(totals, plain(vectors, 1.0, centres), rtol=1e-9)
+    assert sorted(slow) == [3, 30]
