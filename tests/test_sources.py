@@ -144,3 +144,12 @@ def test_written_csv_reads_back_exactly_and_replaces_the_earlier_run(spark, tmp_
     write_csv(df, path)
     back = read_written_csv(spark, path, df.schema)
     assert [repr(column(back, name)) for name in df.columns] == [repr(column(df, name)) for name in df.columns]
+
+
+def test_a_large_partition_is_written_as_files_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tabprep.sources.csv.CELLS_PER_FILE", 200, raising=False)
+    df = spark.range(1000, numPartitions=1).selectExpr("id", "concat('two\\nlines ', id) AS note")
+    write_csv(df, str(tmp_path / "notes"))
+    files = [list(csv.DictReader(io.StringIO(path.read_text()))) for path in tmp_path.glob("notes/*.csv")]
+    assert list(map(len, files)) == [100] * 10
+    assert sorted(read_written_csv(spark, str(tmp_path / "notes"), df.schema).collect()) == df.collect()
