@@ -170,6 +170,14 @@ def test_every_method_finds_planted_features(spark):
     assert consensus.universal == ["x2", "x5"]
 
 
+def test_the_consensus_grows_one_forest_while_only_unused_features_are_dropped(spark, grown_forests):
+    values = np.random.default_rng(4).normal(size=(1500, 9))
+    values[:, 0] = 3 * values[:, 2] - 2 * values[:, 5]
+    df, _ = from_matrix(spark, values)
+    consensus = Consensus.fit(df, Roles("id", targets=("x0",)), keep=2, settings=ForestSettings(trees=10, depths=[3]))
+    assert consensus.picks["x0", "rfe"] == ["x2", "x5"] and grown_forests == ["x0"]
+
+
 def test_absent_target_is_refused(spark):
     with pytest.raises(MissingColumnsError, match="outcome"):
         Consensus.fit(spark.range(5), Roles("id", targets=("outcome",)))
