@@ -44,6 +44,12 @@ class _Regressor(RandomForestRegressor):
         return _LazyForestModel(java_model)
 
 
+def numbered_features(df: DataFrame, row_id: str, features: Sequence[str]) -> DataFrame:
+    """The row id as ``id``, and the zero-filled features as ``x0``, ``x1``, ..."""
+    values = [f"{sql} AS x{position}" for position, sql in enumerate(zero_filled_values(df, features).values())]
+    return df.selectExpr(f"{quote(row_id)} AS id", *values)
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """The zero-filled features as columns ``x0``, ``x1``, ... and as one vector ``x``. Worth caching.
@@ -57,10 +63,8 @@ class TrainingSet:
 
     @classmethod
     def of(cls, df: DataFrame, row_id: str, features: Sequence[str], n_rows: int) -> TrainingSet:
-        names = [f"x{position}" for position in range(len(features))]
-        values = [f"{sql} AS {name}" for name, sql in zip(names, zero_filled_values(df, features).values())]
-        rows = same_layout(df.selectExpr(f"{quote(row_id)} AS id", *values), "id", n_rows)
-        return cls(VectorAssembler(inputCols=names, outputCol="x").transform(rows), tuple(features))
+        rows = same_layout(numbered_features(df, row_id, features), "id", n_rows)
+        return cls(VectorAssembler(inputCols=rows.columns[1:], outputCol="x").transform(rows), tuple(features))
 
     def importances(
         self, target: str, candidates: Sequence[str], depth: int, settings: ForestSettings

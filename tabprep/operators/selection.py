@@ -19,6 +19,7 @@ from tabprep import defaults
 from tabprep.execution.frames import cached, report_frame
 from tabprep.execution.parallel import map_concurrently
 from tabprep.functions.values import zero_filled_values
+from tabprep.operators.binned_forest import BinnedSet
 from tabprep.operators.dependence import RANKING_DECIMALS, strongest_partners
 from tabprep.operators.forest import ForestSettings, TrainingSet, eliminate
 from tabprep.operators.lasso import LassoFit, fit_lasso, fold_moments
@@ -27,6 +28,8 @@ from tabprep.stats.pairs import PairMoments, pair_moments
 
 # With fewer rows, the R-squared of a fit on all candidates is inflated by chance and is no standard to hold picks to.
 ROWS_TO_JUDGE_FIT = 1000
+# From so many rows on, separate MLlib fits take minutes, and the forests are grown with shared nodes instead.
+ROWS_TO_SHARE_NODES = 50_000
 
 
 def feature_moments(df: DataFrame, roles: Roles) -> PairMoments:
@@ -116,7 +119,10 @@ def judge_by_forest(
     returned with a warning.
     """
     n_rows = int(moments.count.max(initial=0))
-    training = TrainingSet.of(df, roles.row_id, moments.names, n_rows)
+    if n_rows < ROWS_TO_SHARE_NODES:
+        training = TrainingSet.of(df, roles.row_id, moments.names, n_rows)
+    else:
+        training = BinnedSet.of(df, roles.row_id, moments.names, roles.targets, n_rows)
     varies = dict(zip(moments.names, moments.population_std > 0))
 
     def judge(target: str) -> ForestVerdict:
