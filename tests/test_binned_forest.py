@@ -8,8 +8,9 @@ from tabprep.execution.frames import cached
 from tabprep.operators import binned_forest, selection
 from tabprep.operators.binned_forest import BinnedSet, bin_edges, bootstrap_weights
 from tabprep.operators.forest import ForestSettings
+from tabprep.queries.selection import hybrid_view, select_univariate
 from tabprep.roles import Roles
-from tests.helpers import from_matrix
+from tests.helpers import finite_villages, from_matrix
 
 
 @pytest.fixture
@@ -78,3 +79,12 @@ def test_bins_part_few_values_fully_and_waste_none_on_a_frequent_one():
     assert bin_edges(np.arange(64.0)).tolist() == np.arange(1.5, 63, 2).tolist()
     for frequent in 0, 50, 99:
         assert len(set(bin_edges(np.append(np.arange(100.0), [frequent] * 900)))) == 31
+
+
+def test_the_hybrid_view_from_shared_nodes_holds_every_row(spark, small_dir, tmp_path, monkeypatch, no_separate_fits):
+    monkeypatch.setattr(selection, "ROWS_TO_SHARE_NODES", 1)
+    cells = hybrid_view(spark, small_dir, str(tmp_path)).toPandas()
+    originals = cells[cells.kind != "component"].pivot(index="row_id", columns="column_name", values="value")
+    np.testing.assert_array_equal(originals, finite_villages(small_dir)[originals.columns])
+    votes = select_univariate(spark, small_dir).toPandas().feature.value_counts()
+    assert set(votes.index[votes == 3]) <= set(originals)
