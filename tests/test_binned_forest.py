@@ -88,3 +88,21 @@ def test_the_hybrid_view_from_shared_nodes_holds_every_row(spark, small_dir, tmp
     np.testing.assert_array_equal(originals, finite_villages(small_dir)[originals.columns])
     votes = select_univariate(spark, small_dir).toPandas().feature.value_counts()
     assert set(votes.index[votes == 3]) <= set(originals)
+
+
+def test_the_consensus_sums_no_node_twice_while_features_in_use_are_dropped(spark, monkeypatch, no_separate_fits):
+    scan, summed = BinnedSet._scan, []
+
+    def record(training, target, nodes, seed):
+        summed.extend(nodes)
+        return scan(training, target, nodes, seed)
+
+    monkeypatch.setattr(BinnedSet, "_scan", record)
+    values = np.random.default_rng(4).normal(size=(50_000, 6))
+    values[:, 0] += values[:, 1:4] @ [3, 2.5, 2]
+    df, _ = from_matrix(spark, values)
+    settings = ForestSettings(trees=10, depths=[3])
+    with pytest.warns(UserWarning, match="reach only"):
+        picks = selection.Consensus.fit(df, Roles("id", targets=("x0",)), keep=1, settings=settings).picks
+    assert picks["x0", "rfe"] == ["x1"]
+    assert len(summed) == len(set(summed)) == 10 * (1 + 1 + 2)
