@@ -74,6 +74,44 @@ def find_sorted(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(table[positions] == keys, positions, -1)
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes in unsigned order, and where each came from.
+
+    Sorting values is several times faster than sorting positions, so the positions ride in the lowest bits. A second
+    sort, which is quick on such input, puts right the few hashes that differ only there.
+    """
+    hashes, low = hashes.view(np.uint64), np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~low
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    order = np.bitwise_and(tagged, low, out=tagged).view(np.int64)
+    hashes = hashes[order]
+    if (hashes[1:] >= hashes[:-1]).all():
+        return hashes, order
+    mended = np.argsort(hashes, kind="stable")
+    return hashes[mended], order[mended]
+
+
+class HashIndex:
+    """Finds 64-bit hashes among sorted ones in a step or two: being evenly spread, their leading bits tell where."""
+
+    def __init__(self, hashes: np.ndarray):
+        bits = max(1, len(hashes).bit_length() - 1)
+        self.hashes, self._shift = np.append(hashes, ~np.uint64(0)), 64 - bits
+        sizes = np.bincount((hashes >> self._shift).view(np.int64), minlength=1 << bits)
+        self._starts = offsets_of(sizes).astype(np.min_scalar_type(len(hashes)))
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The position of each key, or -1."""
+        keys = keys.view(np.uint64)
+        positions = self._starts.take((keys >> self._shift).view(np.int64)).astype(np.int64)
+        behind = np.flatnonzero(self.hashes.take(positions) < keys)
+        while len(behind):
+            positions[behind] = further = positions.take(behind) + 1
+            behind = behind.compress(self.hashes.take(further) < keys.take(behind))
+        return (positions + 1) * ((self.hashes.take(positions) == keys) & (positions < len(self.hashes) - 1)) - 1
+
+
 def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """An Arrow column with one list per row."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

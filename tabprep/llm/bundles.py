@@ -1,7 +1,7 @@
-"""Shuffle many small records as a few rows of arrays, one row for each range of their hashed keys.
+"""Shuffle and store many small records as bundles: rows that hold the bytes of many values in each column.
 
-A record then costs its values alone, without the framing of a row. Two tables that are bundled into equally many
-groups are joined by cogrouping them on ``group``.
+A record then costs its values alone, and the JVM copies them without looking at each. A bundle belongs to one
+``group``, a range of hashed keys. Two tables that are bundled into equally many groups are joined by cogrouping them.
 """
 
 from __future__ import annotations
@@ -10,48 +10,106 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tabprep.execution.batches import flat_values
-from tabprep.llm.arrays import find_sorted, list_array, run_starts
+from tabprep.llm.arrays import HashIndex, binary_array, flat_bytes, run_starts, sort_hashes
+from tabprep.llm.columns import slices
 
 BUFFERED_RECORDS = 1 << 19
+# Spark reads thousands of stored rows at once, so a row must stay small.
+RECORDS_PER_BUNDLE = 1 << 10
+MIN_GROUPS = 8
+
+Records = dict[str, np.ndarray]
+
+
+def group_count(size: int, size_per_group: int) -> int:
+    """How many groups keep each within a size. More would only scatter the same records over more bundles."""
+    return MIN_GROUPS + size // size_per_group
+
+
+def groups_of(keys: np.ndarray, n_groups: int) -> np.ndarray:
+    """The group of each 64-bit hash."""
+    return ((keys.view(np.uint64) >> 32) * n_groups >> 32).view(np.int64)
+
+
+def cut(*columns: np.ndarray) -> np.ndarray:
+    """The offsets of bundles within which none of the columns changes."""
+    n_records = len(columns[0])
+    return np.union1d(run_starts(*columns), np.append(np.arange(0, n_records, RECORDS_PER_BUNDLE), n_records))
 
 
 def deal(keys: np.ndarray, n_groups: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The order that sorts 64-bit hashes by their group, the groups that occur, and their offsets in that order."""
-    groups = ((keys.view(np.uint64) >> 32) * n_groups >> 32).astype(np.min_scalar_type(n_groups))
+    """The order that sorts 64-bit hashes by their group, and the groups and offsets of the bundles in that order."""
+    groups = groups_of(keys, n_groups).astype(np.min_scalar_type(n_groups))
     order = np.argsort(groups, kind="stable")
-    firsts = run_starts(groups[order])
-    return order, groups[order[firsts]].astype(np.int64), np.append(firsts, len(keys))
+    offsets = cut(groups[order])
+    return order, groups[order[offsets[:-1]]].astype(np.int64), offsets
+
+
+def pack(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """A binary column with the values between two offsets in each row."""
+    return binary_array(values, offsets * values.itemsize).cast(pa.binary())
+
 
+def values_of(column: pa.Array | pa.ChunkedArray, dtype: type = np.int64) -> np.ndarray:
+    """The values of a column of :func:`pack`, one row after the other."""
+    chunks = column.chunks if isinstance(column, pa.ChunkedArray) else [column]
+    return np.concatenate([np.empty(0, np.uint8), *(flat_bytes(chunk)[0] for chunk in chunks if chunk)]).view(dtype)
 
-def bundled(df: DataFrame, key: str, n_groups: int, distinct: bool = False) -> DataFrame:
-    """A table of numbers without nulls as one list per column, beside the ``group`` of the hashes in ``key``.
 
-    Args:
-        distinct: Pass on one record per key from each filled buffer, so that a frequent key crowds no group.
+def repeated(bundles: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
+    """A plain column's value once for each ``key`` of its bundle."""
+    return np.repeat(bundles[name].to_numpy(), pc.binary_length(bundles["key"]).to_numpy() // 8)
+
+
+def n_keys() -> Column:
+    """The number of values in a bundle's ``key``."""
+    return F.expr("octet_length(key) div 8")
+
+
+def bundle(keys: np.ndarray, n_groups: int, records: Records) -> pa.Table:
+    """Records as bundles, by the groups of some keys."""
+    order, groups, offsets = deal(keys, n_groups)
+    return pa.table({"group": groups, **{name: pack(values[order], offsets) for name, values in records.items()}})
+
+
+def bundle_schema(*names: str) -> str:
+    """The schema of bundles with these columns."""
+    return ", ".join(["group long", *(f"{name} binary" for name in names)])
+
+
+def bundled(df: DataFrame, n_groups: int) -> DataFrame:
+    """A table of numbers without nulls as bundles, by the groups of its ``key``.
+
+    That column holds one hash, or several packed ones, each of which makes a record with the rest of its row.
     """
+    names, is_packed = df.columns, dict(df.dtypes)["key"] == "binary"
+
+    def records_in(batch: pa.RecordBatch) -> Iterator[Records]:
+        if not is_packed:
+            yield {name: batch[name].to_numpy() for name in names}
+            return
+        for part in (batch[rows] for rows in slices(batch["key"])):
+            yield {name: values_of(part[name]) if name == "key" else repeated(part, name) for name in names}
 
-    def pass_on(buffer: list[pa.RecordBatch]) -> pa.RecordBatch:
-        records = pa.concat_batches(buffer)
+    def pass_on(buffer: list[Records]) -> list[pa.RecordBatch]:
+        records = {name: np.concatenate([part[name] for part in buffer]) for name in names}
         buffer.clear()
-        if distinct:
-            records = records.take(np.unique(records[key].to_numpy(), return_index=True)[1])
-        order, groups, offsets = deal(records[key].to_numpy(), n_groups)
-        lists = {name: list_array(records[name].take(order), offsets) for name in records.column_names}
-        return pa.record_batch({"group": groups, **lists})
+        return bundle(records["key"], n_groups, records).to_batches()
 
-    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def bundle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buffer = []
-        for batch in batches:
-            buffer.append(batch)
-            if sum(map(len, buffer)) >= BUFFERED_RECORDS:
-                yield pass_on(buffer)
+        for records in (records for batch in batches for records in records_in(batch)):
+            buffer.append(records)
+            if sum(len(part["key"]) for part in buffer) >= BUFFERED_RECORDS:
+                yield from pass_on(buffer)
         if buffer:
-            yield pass_on(buffer)
+            yield from pass_on(buffer)
 
-    return df.mapInArrow(bundle, ", ".join(["group long", *(f"{name} array<{kind}>" for name, kind in df.dtypes)]))
+    return df.mapInArrow(bundle_batches, bundle_schema(*names))
 
 
 def meet(left: DataFrame, right: DataFrame, react: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -60,7 +118,6 @@ def meet(left: DataFrame, right: DataFrame, react: Callable[[pa.Table, pa.Table]
 
 
 def locate(bundles: pa.Table, keys: np.ndarray) -> np.ndarray:
-    """The position of each key among the flat values of the column ``key``, or -1."""
-    known = flat_values(bundles["key"])
-    order = np.argsort(known)
-    return np.append(order, -1)[find_sorted(known[order], keys.view(np.int64))]
+    """The position of each key among the values of the column ``key``, or -1."""
+    known, order = sort_hashes(values_of(bundles["key"]))
+    return np.append(order, -1)[HashIndex(known).find(keys)]

@@ -17,10 +17,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabprep.execution.batches import flat_values
 from tabprep.execution.scratch import store_and_release
-from tabprep.llm.arrays import GOLDEN, factorize, find_sorted, list_array, mix, offsets_of, ranges, run_starts
-from tabprep.llm.bundles import deal
+from tabprep.llm.arrays import GOLDEN, HashIndex, mix, offsets_of, ranges, run_starts, sort_hashes
+from tabprep.llm.bundles import bundle_schema, cut, deal, group_count, groups_of, n_keys, pack, values_of
 from tabprep.llm.columns import slices
 from tabprep.llm.words import Words
 
@@ -31,7 +30,9 @@ CODEBOOK_BYTES = 8 << 20
 # What a task gathers before it passes counts on, and the text whose n-grams one group of the shuffle adds up.
 BUFFERED_TOKENS = 1 << 22
 TEXT_BYTES_PER_GROUP = 4 << 20
-GRAM_BUNDLES = "group long, codes array<int>, others array<long>"
+# Text is walked, and tokens are coded, in pieces whose working arrays stay in the processor's cache.
+WALKED_BYTES, CODED_TOKENS = 1 << 18, 1 << 15
+GRAM_BUNDLES = bundle_schema("codes", "others", "counts")
 
 
 @dataclass(frozen=True)
@@ -46,18 +47,28 @@ class KeyFilter:
     false_share: float
 
     @classmethod
-    def build(cls, table: DataFrame) -> KeyFilter:
-        """A filter of the column ``key``, with 16 bits or more for each key while its bound allows."""
-        n_words = min(2 << (table.count() // 8).bit_length(), MAX_FILTER_WORDS)
+    def build(cls, bundles: DataFrame) -> KeyFilter:
+        """A filter of the bundles' ``key``, with 16 bits or more for each key while its bound allows."""
+        size = bundles.agg(F.zeroifnull(F.sum(n_keys()))).first()[0]
+        n_words = min(2 << (size // 8).bit_length(), MAX_FILTER_WORDS)
         shift = 65 - n_words.bit_length()
-        bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(key, {low}) & 63))" for low in (0, 6, 12)))
-        slots = table.groupBy(F.shiftrightunsigned("key", shift).alias("slot"))
-        filled = store_and_release(slots.agg(F.bit_or(bits).alias("bits")))
-        used, words = filled.table.toArrow(), np.zeros(n_words, np.uint64)
+
+        def fill(group: pa.Table) -> pa.Table:
+            keys = np.sort(values_of(group["key"], np.uint64))
+            slots, bits = (keys >> shift).view(np.int64), (1 << (keys >> low & 63) for low in (0, 6, 12))
+            firsts, stretch = run_starts(slots), np.zeros(slots[-1] - slots[0] + 1, np.uint64)
+            stretch[slots[firsts] - slots[0]] = np.bitwise_or.reduceat(reduce(np.bitwise_or, bits), firsts)
+            return pa.table({"slot": slots[:1], "bits": [stretch.tobytes()]})
+
+        groups = bundles.select("group", "key").groupBy("group")
+        filled = store_and_release(groups.applyInArrow(fill, "slot long, bits binary"))
+        words = np.zeros(n_words, np.uint64)
+        for slot, bits in zip(*filled.table.toArrow().columns):
+            stretch = np.frombuffer(bits.as_buffer(), np.uint64)
+            words[slot.as_py() :][: len(stretch)] |= stretch
         filled.discard()
-        words[used[0].to_numpy()] = used[1].to_numpy().view(np.uint64)
         false_share = float(np.mean((np.bitwise_count(words) / np.float32(64)) ** 3))
-        return cls(table.sparkSession.sparkContext.broadcast(words), shift, false_share)
+        return cls(bundles.sparkSession.sparkContext.broadcast(words), shift, false_share)
 
     def may_contain(self, keys: np.ndarray) -> np.ndarray:
         """False only for keys that are certainly absent."""
@@ -79,34 +90,34 @@ def most_frequent(table: DataFrame, row_bytes: Column, room: int) -> Column:
 class Codebook:
     """Four-byte codes for the most frequent words, which halve what an n-gram takes in a shuffle."""
 
-    hashes: Broadcast
+    index: Broadcast
 
     @classmethod
     def build(cls, words: DataFrame) -> Codebook:
         """Codes for as many of the words, given as ``key`` and ``count``, as :data:`CODEBOOK_BYTES` allows."""
         keys = words.where(most_frequent(words, F.lit(8), CODEBOOK_BYTES)).select("key").toArrow()[0].to_numpy()
-        return cls(words.sparkSession.sparkContext.broadcast(np.sort(keys.view(np.uint64))))
+        return cls(words.sparkSession.sparkContext.broadcast(HashIndex(np.sort(keys.view(np.uint64)))))
 
-    def encode(self, tokens: np.ndarray, offsets: np.ndarray) -> dict[str, pa.ListArray]:
-        """Lists of tokens as ``codes``, with -1 for each of the ``others``, which have none."""
-        slots, distinct = factorize(tokens)
-        codes = find_sorted(self.hashes.value, distinct.to_numpy()).astype(np.int32)[slots]
+    def encode(self, tokens: np.ndarray, offsets: np.ndarray) -> dict[str, pa.BinaryArray]:
+        """Lists of tokens as packed ``codes``, with -1 for each of the ``others``, which have none."""
+        codes = np.empty(len(tokens), np.int32)
+        for first in range(0, len(tokens), CODED_TOKENS):
+            codes[first : first + CODED_TOKENS] = self.index.value.find(tokens[first : first + CODED_TOKENS])
         uncoded = np.flatnonzero(codes < 0)
-        others = list_array(tokens[uncoded].view(np.int64), np.searchsorted(uncoded, offsets))
-        return {"codes": list_array(codes, offsets), "others": others}
+        return {"codes": pack(codes, offsets), "others": pack(tokens[uncoded], np.searchsorted(uncoded, offsets))}
 
     def bundle(self, grams: np.ndarray, keys: np.ndarray, n_groups: int, **figures: np.ndarray) -> pa.Table:
         """The rows of a matrix of tokens as :data:`GRAM_BUNDLES` by the groups of some keys, with their figures."""
         order, groups, offsets = deal(keys, n_groups)
-        lists = {name: list_array(values[order], offsets) for name, values in figures.items()}
-        return pa.table({"group": groups, **self.encode(grams[order].ravel(), offsets * grams.shape[1]), **lists})
-
-    def decode(self, lists: pa.Table) -> np.ndarray:
-        """The tokens of all the lists, one after the other."""
-        codes = flat_values(lists["codes"])
-        tokens = np.empty(len(codes), np.uint64)
-        tokens[codes >= 0] = self.hashes.value[codes[codes >= 0]]
-        tokens[codes < 0] = flat_values(lists["others"]).view(np.uint64)
+        tokens = self.encode(grams.take(order, axis=0).ravel(), offsets * grams.shape[1])
+        packed = {name: pack(values[order], offsets) for name, values in figures.items()}
+        return pa.table({"group": groups, **tokens, **packed})
+
+    def decode(self, bundles: pa.Table) -> np.ndarray:
+        """The tokens of all the bundles, one after the other."""
+        codes = values_of(bundles["codes"], np.int32)
+        tokens = self.index.value.hashes[codes]
+        tokens[codes < 0] = values_of(bundles["others"], np.uint64)
         return tokens
 
 
@@ -154,7 +165,7 @@ def count_words(texts: DataFrame, text_bytes: int) -> DataFrame:
     def as_rows(words: np.ndarray, counts: np.ndarray) -> pa.Table:
         return pa.table({"key": keys_of(words).view(np.int64), "count": counts})
 
-    no_codes = Codebook(texts.sparkSession.sparkContext.broadcast(np.empty(0, np.uint64)))
+    no_codes = Codebook(texts.sparkSession.sparkContext.broadcast(HashIndex(np.empty(0, np.uint64))))
     return _count(texts, text_bytes, [], no_codes, as_rows, "key long, count long")
 
 
@@ -163,14 +174,14 @@ def count_grams(
 ) -> DataFrame:
     """The n-grams one token longer than the last filter's that occur at least ``min_count`` times.
 
-    They come as :data:`GRAM_BUNDLES` with their ``counts``, grouped by their suffix: all tokens but the first.
+    They come as :data:`GRAM_BUNDLES`, grouped by their suffix: all tokens but the first.
     """
 
     def by_suffix(grams: np.ndarray, counts: np.ndarray) -> pa.Table:
-        frequent = grams[counts >= min_count]
+        frequent = grams.compress(counts >= min_count, axis=0)
         return codebook.bundle(frequent, keys_of(frequent[:, 1:]), n_groups, counts=counts[counts >= min_count])
 
-    return _count(texts, text_bytes, shorter, codebook, by_suffix, f"{GRAM_BUNDLES}, counts array<long>")
+    return _count(texts, text_bytes, shorter, codebook, by_suffix, GRAM_BUNDLES)
 
 
 def _count(
@@ -183,11 +194,10 @@ def _count(
 ) -> DataFrame:
     """Hand ``report`` the n-grams that pass the filters and their counts, one range of keys at a time.
 
-    Tasks add up their own n-grams and shuffle them in arrays, one for each range of keys. However frequent an
+    Tasks add up their own n-grams and shuffle them in bundles, by ranges of their keys. However frequent an
     n-gram is, it leaves a task once for each filled buffer.
     """
-    spark, length = texts.sparkSession, len(shorter) + 1
-    n_groups = text_bytes // TEXT_BYTES_PER_GROUP + 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    length, n_groups = len(shorter) + 1, group_count(text_bytes, TEXT_BYTES_PER_GROUP)
 
     def candidates(strings: pa.Array) -> np.ndarray:
         stream, found = TokenStream.of(strings), []
@@ -204,27 +214,26 @@ def _count(
     def pass_on(buffer: list[np.ndarray]) -> pa.RecordBatch:
         grams = np.concatenate(buffer)
         buffer.clear()
-        keys, grams, counts = _add_up(grams, np.ones(len(grams), np.int32))
-        groups = ((keys >> 32) * n_groups >> 32).view(np.int64)
-        offsets = np.append(run_starts(groups), len(groups))
-        arrays = codebook.encode(grams.ravel(), offsets * length)
-        return pa.record_batch({"group": groups[offsets[:-1]], **arrays, "counts": list_array(counts, offsets)})
+        keys, grams, counts = _add_up(grams)
+        groups = groups_of(keys, n_groups)
+        offsets = cut(groups)
+        tokens, counts = codebook.encode(grams.ravel(), offsets * length), pack(counts.astype(np.int32), offsets)
+        return pa.record_batch({"group": groups[offsets[:-1]], **tokens, "counts": counts})
 
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buffer = []
-        for strings in (batch[0][rows] for batch in batches for rows in slices(batch[0])):
+        for strings in (batch[0][rows] for batch in batches for rows in slices(batch[0], WALKED_BYTES)):
             buffer.append(candidates(strings))
             if sum(grams.size for grams in buffer) >= BUFFERED_TOKENS:
                 yield pass_on(buffer)
         if buffer:
             yield pass_on(buffer)
 
-    def count_in_group(arrays: pa.Table) -> pa.Table:
-        grams = codebook.decode(arrays).reshape(-1, length)
-        _, grams, counts = _add_up(grams, flat_values(arrays["counts"]).astype(np.int64))
+    def count_in_group(bundles: pa.Table) -> pa.Table:
+        _, grams, counts = _add_up(codebook.decode(bundles).reshape(-1, length), values_of(bundles["counts"], np.int32))
         return report(grams, counts)
 
-    partial = texts.mapInArrow(count_in_task, f"{GRAM_BUNDLES}, counts array<int>")
+    partial = texts.mapInArrow(count_in_task, GRAM_BUNDLES)
     return partial.groupBy("group").applyInArrow(count_in_group, schema)
 
 
@@ -234,14 +243,19 @@ def keys_of(grams: np.ndarray) -> np.ndarray:
 
 
 def inner_keys(grams: np.ndarray) -> np.ndarray:
-    """For each row of a matrix of tokens, the keys of every run of tokens inside it, itself included."""
-    ends = range(1, grams.shape[1] + 1)
-    return np.column_stack([keys_of(grams[:, first:end]) for end in ends for first in range(end)])
+    """The distinct keys of all shorter runs of tokens inside the rows of a matrix of tokens."""
+    width = grams.shape[1]
+    runs = (grams[:, first : first + length] for length in range(1, width) for first in range(width - length + 1))
+    keys = np.sort(np.concatenate([np.empty(0, np.uint64), *map(keys_of, runs)]))
+    return keys[run_starts(keys)]
+
 
+def _add_up(grams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct rows of a matrix of tokens, ordered by key: their keys, the rows and their summed counts.
 
-def _add_up(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct rows of a matrix of tokens, ordered by key: their keys, the rows and their summed counts."""
-    keys = keys_of(grams)
-    order = np.argsort(keys)
-    firsts = run_starts(keys[order])
-    return keys[order[firsts]], grams[order[firsts]], np.add.reduceat(counts[order], firsts, dtype=counts.dtype)
+    Without ``counts``, each row counts once.
+    """
+    keys, order = sort_hashes(keys_of(grams))
+    firsts = run_starts(keys)
+    sums = np.diff(firsts, append=len(keys)) if counts is None else np.add.reduceat(counts[order], firsts, dtype=int)
+    return keys[firsts], grams.take(order[firsts], axis=0), sums

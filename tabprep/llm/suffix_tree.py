@@ -13,7 +13,7 @@ and in whatever order they are looked up. The most used rows are broadcast, and
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -22,18 +22,33 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabprep.execution.batches import as_lists, flat_values
 from tabprep.execution.scratch import Stored, store_and_release
-from tabprep.llm.arrays import factorize, find_sorted, list_array, list_sums, owners, run_starts
-from tabprep.llm.bundles import bundled, locate, meet
-from tabprep.llm.columns import Columns, annotate, other_columns, text_of, unpack
+from tabprep.llm.arrays import HashIndex, factorize, list_sums, mix, owners, run_starts, sort_hashes
+from tabprep.llm.bundles import (
+    Records,
+    bundle,
+    bundle_schema,
+    bundled,
+    cut,
+    group_count,
+    groups_of,
+    locate,
+    meet,
+    n_keys,
+    pack,
+    repeated,
+    values_of,
+)
+from tabprep.llm.columns import Columns, annotate, other_columns, slices, text_of, unpack
 from tabprep.llm.grams import (
     GRAM_BUNDLES,
+    WALKED_BYTES,
     Codebook,
     KeyFilter,
     TokenStream,
     count_grams,
     count_words,
+    extend_key,
     inner_keys,
     keys_of,
     most_frequent,
@@ -50,12 +65,18 @@ STEP_FIELDS = ("known", "depth", "root_gain", "context_gain")
 # Texts are scored in so many waves that each joins about this many keys for every token of the whole table.
 JOINED_KEYS_PER_TOKEN = 0.25
 # The training tokens whose repeated n-grams one group of a join holds, and the keys that one group answers.
-TOKENS_PER_GROUP = 1 << 21
+TOKENS_PER_GROUP = 1 << 20
 KEYS_PER_GROUP = 1 << 19
 
-# A follower with its probability in its context and the gain of its step. The first follower of a context also has
-# the context's visits, the gain of entering it and, if it has passed the test, the contexts that this needs.
-_FOLLOWERS = "key long, count long, own double, gain double, context long, visits long, entry double, needs array<long>"
+# Each bundle of a tested level is of one kind. A ``gram`` is a follower with its probability, for the next level. A
+# ``step`` belongs to a context that has passed, and a ``need`` names a context inside such a one. A ``spare`` step
+# belongs to a context that has failed, and waits in that context's group for a need.
+_STEP = ("key", "count", "gain", "depth")
+_KINDS = {"gram": ("key", "count", "own"), "step": _STEP, "need": ("key",), "spare": (*_STEP, "context")}
+_LEVEL = "group long, " + ", ".join(
+    f"{kind} struct<{', '.join(f'{name}: binary' for name in names)}>" for kind, names in _KINDS.items()
+)
+_TREE = "group long, count long, known long, depth long, key binary, gain binary"
 
 
 @dataclass(frozen=True)
@@ -87,16 +108,28 @@ class SuffixTree:
     """A fitted tree.
 
     Attributes:
-        steps: For each word, node and follower of a node: its ``key``, its ``count`` and :data:`STEP_FIELDS`.
+        bundles: The :attr:`steps` in ``n_groups`` groups. Those in a bundle share ``count``, ``known`` and ``depth``.
         n_tokens: The training tokens, with one end for each text.
         n_distinct: How many different ones there are.
     """
 
-    steps: DataFrame
+    bundles: DataFrame
+    n_groups: int
     n_tokens: int
     n_distinct: int
     max_depth: int
 
+    @property
+    def steps(self) -> DataFrame:
+        """For each word, node and follower of a node: its ``key``, its ``count`` and :data:`STEP_FIELDS`."""
+
+        def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in (batch[rows] for batch in batches for rows in slices(batch["key"])):
+                yield pa.record_batch({"key": values_of(part["key"]), "count": repeated(part, "count"), **_added(part)})
+
+        schema = "key long, count long, known long, depth long, root_gain double, context_gain double"
+        return self.bundles.mapInArrow(as_rows, schema)
+
     def score(self, df: DataFrame, text: str = "text") -> DataFrame:
         """Replace the text column by the scores of every text. A null text is an empty one: only its end is scored.
 
@@ -119,70 +152,83 @@ class SuffixTree:
 
     def _sum_steps(self, rows: DataFrame) -> DataFrame:
         step_bytes = WORD_BYTES * F.col("known") + CONTEXT_BYTES * _is_below_root().cast("int")
-        is_common = most_frequent(self.steps, step_bytes, BROADCAST_BYTES)
-        common, rare = self.steps.where(is_common), self.steps.where(~is_common)
+        is_common = most_frequent(self.bundles, step_bytes * n_keys(), BROADCAST_BYTES)
+        common, rare = self.bundles.where(is_common), self.bundles.where(~is_common)
         rare_filter = KeyFilter.build(rare)
         walk = self._walker(common, rare_filter)
-        n_rare, uses = rare.agg(F.count("*"), F.sum("count")).first()
-        if not n_rare:
+        uses = rare.agg(F.sum(F.col("count") * n_keys())).first()[0]
+        if not uses:
             return walk(rows)
         n_waves = math.ceil((uses / self.n_tokens + self.max_depth * rare_filter.false_share) / JOINED_KEYS_PER_TOKEN)
         waves = (rows.where(F.pmod(F.xxhash64("text"), F.lit(n_waves)) == wave) for wave in range(n_waves))
-        return reduce(DataFrame.union, (_add_rare_steps(walk(wave), rare, n_rare) for wave in waves))
+        return reduce(DataFrame.union, (_add_rare_steps(walk(wave), rare, self.n_groups) for wave in waves))
 
     def _walker(self, common: DataFrame, rare: KeyFilter) -> Callable[[DataFrame], DataFrame]:
         """A descent from the root at every token. It sums the common steps, and lists the keys that may be rare."""
-        words = _sorted_columns(common.where("known > 0").select("key", "count"))
-        words[1] = words[1].astype(np.min_scalar_type(words[1].max(initial=0)))
-        contexts = _sorted_columns(common.where(_is_below_root()).selectExpr("key", "tinyint(depth)", "context_gain"))
-        shared, longest = common.sparkSession.sparkContext.broadcast((*words, *contexts)), self.max_depth + 1
+        words = common.where("known > 0").select("key", "count").toArrow()
+        counts = repeated(words, "count")
+        words = _indexed(values_of(words["key"]), counts.astype(np.min_scalar_type(counts.max(initial=0))))
+        below = common.where(_is_below_root()).selectExpr("key", "tinyint(depth) AS depth", "gain").toArrow()
+        below = values_of(below["key"]), repeated(below, "depth"), values_of(below["gain"], float)
+        below = _indexed(*below)
+        shared, longest = common.sparkSession.sparkContext.broadcast((*words, *below)), self.max_depth + 1
 
         def walk_slice(texts: pa.Array) -> Columns:
-            stream, (word_keys, counts, context_keys, depths, gains) = TokenStream.of(texts), shared.value
+            stream, (word_index, word_counts, step_index, depths, gains) = TokenStream.of(texts), shared.value
             sums, missed = {name: np.zeros(len(texts)) for name in STEP_FIELDS}, []
 
             def visit(length: int, ends: np.ndarray, keys: np.ndarray) -> np.ndarray:
-                codes, distinct = factorize(keys.view(np.int64))
-                distinct = distinct.to_numpy()
-                steps = find_sorted(context_keys, distinct)
-                found, added = steps >= 0, {"depth": _pick(depths, steps), "context_gain": _pick(gains, steps)}
+                steps = step_index.find(keys)
+                found, added = steps >= 0, {"depth": depths[steps], "context_gain": gains[steps]}
                 if length == 1:
-                    seen = _pick(counts, find_sorted(word_keys, distinct))
+                    seen = word_counts[word_index.find(keys)]
                     found = seen > 0
-                    added |= {"known": found, "root_gain": np.log10(seen / ROOT_PRIOR + 1)}
+                    added |= {"known": found, "root_gain": _root_gain(seen)}
                 offsets = np.searchsorted(ends, stream.offsets)
                 for name, values in added.items():
-                    sums[name] += list_sums(values[codes], offsets)
-                may_be_rare = ~found & rare.may_contain(distinct.view(np.uint64))
-                asked = np.flatnonzero(may_be_rare[codes])
-                missed.append((ends[asked], keys[asked].view(np.int64)))
-                return (may_be_rare | found)[codes]
+                    sums[name] += list_sums(values, offsets)
+                lacking = np.flatnonzero(~found)
+                asked = lacking.compress(rare.may_contain(keys[lacking]))
+                missed.append((ends[asked], keys[asked]))
+                found[asked] = True
+                return found
 
             stream.walk(longest, visit)
             ends, keys = map(np.concatenate, zip(*missed))
             order = np.argsort(ends, kind="stable")
-            rare_keys = list_array(keys[order], np.searchsorted(ends[order], stream.offsets))
+            rare_keys = pack(keys[order], np.searchsorted(ends[order], stream.offsets))
             return {"n_tokens": np.diff(stream.offsets) - 1, **sums, "rare_keys": rare_keys}
 
-        schema = ", ".join(["n_tokens long", *(f"{name} double" for name in STEP_FIELDS), "rare_keys array<long>"])
-        return lambda rows: annotate(rows, [F.col("text")], walk_slice, schema).drop("text")
+        schema = ", ".join(["n_tokens long", *(f"{name} double" for name in STEP_FIELDS), "rare_keys binary"])
+        return lambda rows: annotate(rows, [F.col("text")], walk_slice, schema, WALKED_BYTES).drop("text")
 
 
-def _add_rare_steps(rows: DataFrame, rare: DataFrame, n_rare: int) -> DataFrame:
-    """Add the steps that the rows' ``rare_keys`` name to their sums. Nothing but these sums stays on disk."""
-
-    def answer(questions: pa.Table, steps: pa.Table) -> pa.Table:
-        found = locate(steps, flat_values(questions["key"]))
-        texts, serials = factorize(flat_values(questions["serial"])[found >= 0])
-        sums = {name: np.bincount(texts, flat_values(steps[name])[found[found >= 0]]) for name in STEP_FIELDS}
-        return pa.table({"serial": serials, **{f"rare_{name}": sums[name].astype(float) for name in STEP_FIELDS}})
+def _add_rare_steps(rows: DataFrame, rare: DataFrame, n_groups: int) -> DataFrame:
+    """Add the steps that the rows' ``rare_keys`` name to their sums. Nothing but these sums stays on disk.
 
+    Keys go to their steps in bundles, and the answers return in bundles, so a text makes one row however many groups
+    it asks. Groups that would get too many keys are split into parts, each with a copy of the group's steps.
+    """
     walked = store_with_serials(rows)
-    n_groups = _group_count(rare, (walked.n_bytes // 8 + n_rare) // KEYS_PER_GROUP)
-    asked = bundled(walked.table.select("serial", F.explode("rare_keys").alias("key")), "key", n_groups)
-    schema = ", ".join(["serial long", *(f"rare_{name} double" for name in STEP_FIELDS)])
-    answered = meet(asked, bundled(rare.drop("count"), "key", n_groups), answer, schema).groupBy("serial")
-    rest = answered.agg(*(F.sum(f"rare_{name}").alias(f"rare_{name}") for name in STEP_FIELDS))
+    n_asked = walked.n_bytes // 8
+    n_parts, n_text_groups = 1 + n_asked // (n_groups * KEYS_PER_GROUP), group_count(n_asked, KEYS_PER_GROUP)
+
+    def answer(questions: pa.Table, steps: pa.Table) -> pa.Table:
+        found = locate(steps, values_of(questions["key"]))
+        serials, found = values_of(questions["serial"])[found >= 0], found[found >= 0]
+        sums = _sum_by_text(serials, {name: values[found] for name, values in _added(steps).items()})
+        return bundle(mix(sums["serial"]), n_text_groups, sums)
+
+    def add_up(answers: pa.Table) -> pa.Table:
+        added = {f"rare_{name}": values_of(answers[name], float) for name in STEP_FIELDS}
+        return pa.table(_sum_by_text(values_of(answers["serial"]), added))
+
+    first_part = F.col("group") * n_parts
+    asked = bundled(walked.table.selectExpr("serial", "rare_keys AS key"), n_groups)
+    asked = asked.withColumn("group", first_part + F.pmod(F.xxhash64("serial"), F.lit(n_parts)))
+    copies = rare.withColumn("group", F.explode(F.sequence(first_part, first_part + n_parts - 1)))
+    answered = meet(asked, copies, answer, bundle_schema("serial", *STEP_FIELDS)).groupBy("group")
+    rest = answered.applyInArrow(add_up, ", ".join(["serial long", *(f"rare_{name} double" for name in STEP_FIELDS)]))
     both = walked.table.drop("rare_keys").join(rest.hint("merge"), "serial", "left")
     totals = ((F.col(name) + F.zeroifnull(f"rare_{name}")).alias(name) for name in STEP_FIELDS)
     summed = store_and_release(both.select("row", "n_tokens", *totals))
@@ -202,30 +248,30 @@ def fit_suffix_tree(df: DataFrame, text: str = "text", settings: TreeSettings =
     n_tokens = words.table.agg(F.zeroifnull(F.sum("count"))).first()[0]
     frequent_words = words.table.where(F.col("count") >= settings.min_count)
 
-    n_groups, codebook = _group_count(texts, n_tokens // TOKENS_PER_GROUP), Codebook.build(frequent_words)
+    n_groups, codebook = group_count(n_tokens, TOKENS_PER_GROUP), Codebook.build(frequent_words)
     test = _DivergenceTest(codebook, n_groups, settings.discount, settings.strictness * math.log(max(n_tokens, 1)) / 2)
-    shorter = frequent_words.withColumn("own", (F.col("count") + ROOT_PRIOR) / _root_mass(n_tokens, words.n_rows))
+    own = (F.col("count") + ROOT_PRIOR) / _root_mass(n_tokens, words.n_rows)
+    shorter = bundled(frequent_words.withColumn("own", own), n_groups)
     levels, filters = [], []
     for depth in range(1, settings.max_depth + 1):
         filters.append(KeyFilter.build(shorter))
         grams = store_and_release(count_grams(texts, text_bytes, [*filters], settings.min_count, codebook, n_groups))
         levels.append(store_and_release(test.followers(grams.table, shorter, depth, depth == settings.max_depth)))
         grams.discard()
-        shorter = levels[-1].table
+        shorter = _of_kind("gram", levels[-1:])
         if not levels[-1].n_rows:
             break
     for finished in filters:
         finished.words.destroy()
-    steps = _steps(words, levels, n_groups)
-    return SuffixTree(steps, n_tokens, words.n_rows, settings.max_depth)
+    return SuffixTree(_steps(words, levels, n_groups), n_groups, n_tokens, words.n_rows, settings.max_depth)
 
 
 def _root_mass(n_tokens: int, n_distinct: int) -> float:
     return n_tokens + ROOT_PRIOR * (n_distinct + 1)
 
 
-def _group_count(df: DataFrame, needed: int) -> int:
-    return needed + 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _root_gain(counts: np.ndarray) -> np.ndarray:
+    return np.log10(counts / ROOT_PRIOR + 1)
 
 
 @dataclass(frozen=True)
@@ -243,14 +289,14 @@ class _DivergenceTest:
         Args:
             only_passed: Leave out the contexts that fail, because no longer one can need them.
         """
-        suffixes, contexts = (bundled(shorter.select("key", name), "key", self.n_groups) for name in ("own", "count"))
-        schema = f"{GRAM_BUNDLES}, counts array<long>, inherited array<double>"
+        suffixes, contexts = (shorter.select("group", "key", name) for name in ("own", "count"))
+        schema = f"{GRAM_BUNDLES}, inherited binary"
         heirs = meet(grams, suffixes, lambda left, right: self._inherit(left, right, depth), schema)
-        return meet(heirs, contexts, lambda left, right: self._judge(left, right, depth, only_passed), _FOLLOWERS)
+        return meet(heirs, contexts, lambda left, right: self._judge(left, right, depth, only_passed), _LEVEL)
 
     def _inherit(self, bundles: pa.Table, suffixes: pa.Table, depth: int) -> pa.Table:
-        grams, counts = self.codebook.decode(bundles).reshape(-1, depth + 1), flat_values(bundles["counts"])
-        inherited = flat_values(suffixes["own"])[locate(suffixes, keys_of(grams[:, 1:]))]
+        grams, counts = self.codebook.decode(bundles).reshape(-1, depth + 1), values_of(bundles["counts"])
+        inherited = values_of(suffixes["own"], float)[locate(suffixes, keys_of(grams[:, 1:]))]
         return self.codebook.bundle(grams, keys_of(grams[:, :-1]), self.n_groups, counts=counts, inherited=inherited)
 
     def _judge(self, bundles: pa.Table, shorter: pa.Table, depth: int, only_passed: bool) -> pa.Table:
@@ -259,34 +305,45 @@ class _DivergenceTest:
         Entering a node costs its back-off. Meeting one of its followers refunds that, and replaces the probability.
         """
         grams = self.codebook.decode(bundles).reshape(-1, depth + 1)
-        contexts = keys_of(grams[:, :-1]).view(np.int64)
-        order = np.argsort(contexts)
-        grams, contexts = grams[order], contexts[order]
-        counts, inherited = (flat_values(bundles[name])[order] for name in ("counts", "inherited"))
+        contexts, order = sort_hashes(keys_of(grams[:, :-1]))
+        grams = grams.take(order, axis=0)
+        counts, inherited = values_of(bundles["counts"])[order], values_of(bundles["inherited"], float)[order]
         firsts = run_starts(contexts)
         node, total = owners(np.append(firsts, len(grams))), partial(np.add.reduceat, indices=firsts)
 
-        visits = flat_values(shorter["count"])[locate(shorter, contexts[firsts])]
+        visits = values_of(shorter["count"])[locate(shorter, contexts[firsts])]
         own = (counts - self.discount) / visits[node]
         left = 1 - total(own)
         back_off = left / (1 - total(inherited))
         divergence = total(own * np.log(own / inherited)) + left * np.log(back_off)
         passed = visits * divergence > self.cost_per_follower * np.diff(firsts, append=len(grams))
 
-        is_first, needs = firsts[node] == np.arange(len(grams)), inner_keys(grams[firsts[passed], :-1])
-        followers = pa.table(
-            {
-                "key": keys_of(grams).view(np.int64),
-                "count": counts,
-                "own": own,
-                "gain": np.log10(own / inherited / back_off[node]),
-                "context": contexts,
-                "visits": np.where(is_first, visits[node], 0),
-                "entry": np.where(is_first, np.log10(back_off)[node], 0),
-                "needs": as_lists(needs.view(np.int64), (is_first & passed[node]) * needs.shape[1]),
-            }
+        keys = extend_key(contexts, grams[:, -1])
+        steps = {
+            "key": np.append(keys, contexts[firsts]),
+            "count": np.append(counts, visits),
+            "gain": np.log10(np.append(own / inherited / back_off[node], back_off)),
+            "depth": np.repeat(np.int8([0, 1]), [len(keys), len(firsts)]),
+            "context": np.append(contexts, contexts[firsts]),
+        }
+        is_kept, nothing = np.append(passed[node], passed), slice(0)
+        parts = (
+            self._part("gram", {"key": keys, "count": counts, "own": own}, nothing if only_passed else slice(None)),
+            self._part("step", steps, np.flatnonzero(is_kept)),
+            self._part("need", {"key": inner_keys(grams[firsts[passed], :-1])}, slice(None)),
+            self._part("spare", steps, nothing if only_passed else np.flatnonzero(~is_kept), by="context"),
         )
-        return followers.filter(passed[node]) if only_passed else followers
+        return pa.concat_tables(parts, promote_options="default")
+
+    def _part(self, kind: str, records: Records, chosen: np.ndarray | slice, by: str = "key") -> pa.Table:
+        records = {name: records[name][chosen] for name in _KINDS[kind]}
+        groups, *columns = (column.combine_chunks() for column in bundle(records[by], self.n_groups, records).columns)
+        return pa.table({"group": groups, kind: pa.StructArray.from_arrays(columns, _KINDS[kind])})
+
+
+def _of_kind(kind: str, levels: list[Stored]) -> DataFrame:
+    tested = reduce(DataFrame.union, (level.table for level in levels))
+    return tested.where(F.col(kind).isNotNull()).select(F.col("group").alias("group"), f"{kind}.*")
 
 
 def _steps(words: Stored, levels: list[Stored], n_groups: int) -> DataFrame:
@@ -295,45 +352,54 @@ def _steps(words: Stored, levels: list[Stored], n_groups: int) -> DataFrame:
     The given tables are discarded.
     """
 
-    def retain(followers: pa.Table, needed: pa.Table) -> pa.Table:
-        kept = locate(needed, flat_values(followers["context"])) >= 0
-        nodes = kept & (flat_values(followers["visits"]) > 0)
-        parts = (kept, 0, ("key", "count", "gain")), (nodes, 1, ("context", "visits", "entry"))
-        return pa.concat_tables(
-            pa.table(
-                [*(flat_values(followers[name])[rows] for name in names), np.full(rows.sum(), depth)],
-                names=["key", "count", "gain", "depth"],
-            )
-            for rows, depth, names in parts
-        )
-
-    tested = reduce(DataFrame.union, (level.table for level in levels))
-    offered = bundled(tested.drop("own", "needs"), "context", n_groups)
-    wanted = bundled(tested.select(F.explode("needs").alias("key")), "key", n_groups, distinct=True)
-    retained = store_and_release(meet(offered, wanted, retain, "key long, count long, gain double, depth long"))
-    for level in levels:
-        level.discard()
-    at_root = words.table.selectExpr("key", "count", "1", "0", f"log10(count / {ROOT_PRIOR}D + 1)", "0D")
-    below = retained.table.selectExpr("key", "count", "0", "depth", "0D", "gain")
-    by_key = at_root.union(below).toDF("key", "count", *STEP_FIELDS).repartition("key").groupBy("key")
-    steps = store_and_release(by_key.agg(F.max("count").alias("count"), *(F.sum(x).alias(x) for x in STEP_FIELDS)))
-    words.discard()
-    retained.discard()
-    return steps.table
+    def records_of(steps: pa.Table) -> Records:
+        return {name: values_of(steps[name], dtype) for name, dtype in zip(_STEP, (np.int64, np.int64, float, np.int8))}
+
+    def retain(spares: pa.Table, needed: pa.Table) -> pa.Table:
+        kept = locate(needed, values_of(spares["context"])) >= 0
+        steps = {name: values[kept] for name, values in records_of(spares).items()}
+        return bundle(steps["key"], n_groups, steps)
+
+    def merge(at_root: pa.Table, below: pa.Table) -> pa.Table:
+        steps, word_counts = records_of(below), values_of(at_root["count"])
+        keys, order = sort_hashes(np.append(values_of(at_root["key"]), steps["key"]))
+        firsts, n_words = run_starts(keys), len(word_counts)
+        count = np.maximum.reduceat(np.append(word_counts, steps["count"])[order], firsts)
+        known = np.add.reduceat(order < n_words, firsts)
+        depth, gain = (np.add.reduceat(np.pad(steps[name], (n_words, 0))[order], firsts) for name in ("depth", "gain"))
+        alike = np.argsort(4 * count + 2 * known + depth)
+        keys, offsets = keys[firsts[alike]], cut(count[alike], known[alike], depth[alike])
+        heads, groups = alike[offsets[:-1]], groups_of(keys[offsets[:-1]], n_groups)
+        shared = {"group": groups, "count": count[heads], "known": known[heads], "depth": depth[heads]}
+        return pa.table({**shared, "key": pack(keys, offsets), "gain": pack(gain[alike], offsets)})
+
+    spares, needs = _of_kind("spare", levels), _of_kind("need", levels)
+    retained = store_and_release(meet(spares, needs, retain, bundle_schema(*_STEP)))
+    below_root = _of_kind("step", levels).union(retained.table)
+    tree = store_and_release(meet(bundled(words.table, n_groups), below_root, merge, _TREE))
+    for used in words, retained, *levels:
+        used.discard()
+    return tree.table
 
 
 def _is_below_root() -> Column:
     return (F.col("known") == 0) | (F.col("depth") > 0)
 
 
-def _sorted_columns(table: DataFrame) -> list[np.ndarray]:
-    columns = [column.to_numpy() for column in table.toArrow().columns]
-    order = np.argsort(columns[0])
-    return [column[order] for column in columns]
+def _added(bundles: pa.Table | pa.RecordBatch) -> Records:
+    """The :data:`STEP_FIELDS` of every step in some bundles of a tree."""
+    known, gains = repeated(bundles, "known"), values_of(bundles["gain"], float)
+    root_gains = _root_gain(known * repeated(bundles, "count"))
+    return dict(zip(STEP_FIELDS, (known, repeated(bundles, "depth"), root_gains, gains)))
+
+
+def _sum_by_text(serials: np.ndarray, added: Records) -> Records:
+    texts, distinct = factorize(serials)
+    sums = {name: np.bincount(texts, values).astype(float) for name, values in added.items()}
+    return {"serial": distinct.to_numpy(), **sums}
 
 
-def _pick(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    """The values at some positions, and 0 for -1."""
-    picked = np.zeros(len(positions))
-    picked[positions >= 0] = values[positions[positions >= 0]]
-    return picked
+def _indexed(keys: np.ndarray, *columns: np.ndarray) -> tuple:
+    """An index of the keys, and the columns in its order. They end in a 0, which a key that is not found gets."""
+    keys, order = sort_hashes(keys)
+    return HashIndex(keys), *(np.pad(column[order], (0, 1)) for column in columns)

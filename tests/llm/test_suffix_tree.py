@@ -3,9 +3,10 @@
 import random
 import zlib
 
+import numpy as np
 import pytest
 
-from tabprep.llm import grams, queries, suffix_tree
+from tabprep.llm import arrays, grams, queries, suffix_tree
 from tabprep.llm.suffix_tree import TreeSettings, fit_suffix_tree
 from tests.helpers import assert_shuffle_files_go
 from tests.llm import brute_force
@@ -83,6 +84,46 @@ def test_fitting_and_scoring_in_waves_leave_no_large_shuffle_on_disk(spark, monk
     assert_scores(rows, dict(enumerate(texts)), brute_force.SuffixTree(texts))
 
 
+def test_more_shuffle_partitions_do_not_multiply_the_stored_rows(spark, monkeypatch):
+    store, stored = suffix_tree.store_and_release, []
+    monkeypatch.setattr(suffix_tree, "store_and_release", lambda df: stored.append(store(df)) or stored[-1])
+    texts = [" ".join(map(str, random.Random(seed).choices(range(100), k=100))) for seed in range(50)] * 2
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "100")
+    try:
+        tree = fit_suffix_tree(documents(spark, texts), settings=TreeSettings(max_depth=1))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert max(table.n_rows for table in stored) < 500
+    assert tree.steps.where("known = 1").selectExpr("count(*)", "sum(count)").first() == (101, 101 * 100)
+
+
+def test_answers_return_in_bundles_also_from_groups_that_are_split(spark, monkeypatch):
+    texts = [" ".join(map(str, random.Random(seed).choices(range(30), k=20))) for seed in range(3000)]
+    tree = fit_suffix_tree(documents(spark, texts[:20] * 9), settings=TreeSettings(max_depth=1))
+    meet, sizes = suffix_tree.meet, []
+
+    def measure(asked, *others):
+        sizes.append((asked.select("group").distinct().count(), meet(asked, *others).count()))
+        return meet(asked, *others)
+
+    for name, value in dict(BROADCAST_BYTES=0, JOINED_KEYS_PER_TOKEN=9, KEYS_PER_GROUP=10_000, meet=measure).items():
+        monkeypatch.setattr(suffix_tree, name, value)
+    rows = tree.score(documents(spark, texts)).collect()
+    ((n_groups, n_answers),) = sizes
+    assert n_answers < len(rows) == len(texts) and n_groups > tree.n_groups
+    assert_scores(rows, dict(enumerate(texts)), brute_force.SuffixTree(texts[:20] * 9, max_depth=1))
+
+
+@pytest.mark.parametrize("known", [[], [5], [2**64 - 1, 3, 2, 0, 2**63 + 1, 2**63]])
+def test_hashes_that_differ_in_their_last_bits_are_sorted_and_found(known):
+    hashes, order = arrays.sort_hashes(np.array(known, np.uint64))
+    assert hashes.tolist() == [known[at] for at in order] == sorted(known)
+    asked = [0, 1, 2, 3, 5, 2**63, 2**63 + 1, 2**64 - 2, 2**64 - 1]
+    found = arrays.HashIndex(hashes).find(np.array(asked, np.uint64))
+    assert found.tolist() == [sorted(known).index(key) if key in known else -1 for key in asked]
+
+
 def test_odd_rows(spark):
     df = with_clashing_columns(odd_documents(spark)).selectExpr("text AS original", "*")
     texts = [row.text for row in df.collect()]
