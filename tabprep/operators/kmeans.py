@@ -32,8 +32,8 @@ MAX_ITERATIONS = 300
 TOLERANCE = 1e-5
 # Members whose distances from the centre differ by no more than this are equally near.
 EQUALLY_NEAR = 1e-9
-# So many rows are compared with a model's centres at once, which keeps their distances in the processor's cache.
-ROWS_AT_ONCE = 1024
+# So many rows meet the centres of several models in one product, whose distances stay in the processor's cache.
+ROWS_AT_ONCE, CENTRES_AT_ONCE = 192, 200
 # An inertia below this share of the rows' squared lengths has lost too many digits when it is taken from their sums.
 CANCELLATION = 1e-4
 
@@ -91,8 +91,8 @@ def _totals_of_models(vectors: np.ndarray, centre_sets: Sequence[np.ndarray]) ->
     """The :func:`_cluster_totals` of many models, from the sums of each cluster's rows instead of their offsets."""
     rows = np.column_stack([squared_norms(vectors), np.ones(len(vectors)), vectors])
     totals = {}
-    for k in set(map(len, centre_sets)):
-        models = [at for at, centres in enumerate(centre_sets) if len(centres) == k]
+    by_size = {k: [at for at, own in enumerate(centre_sets) if len(own) == k] for k in set(map(len, centre_sets))}
+    for models in (some for k, alike in by_size.items() for some in batched(alike, max(1, CENTRES_AT_ONCE // k))):
         centres = np.stack([centre_sets[at] for at in models])
         squares, sizes, sums = np.split(_sum_by_nearest(rows, centres), [1, 2], axis=2)
         offsets = sums - sizes * centres
@@ -106,13 +106,15 @@ def _totals_of_models(vectors: np.ndarray, centre_sets: Sequence[np.ndarray]) ->
 def _sum_by_nearest(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Per model and centre, the sum of the rows (squared length, 1, vector) nearest to it. A tie counts for both."""
     planes = np.concatenate([np.vecdot(centres, centres)[..., None], -2 * centres], axis=2)
-    sums = np.zeros((*centres.shape[:2], rows.shape[1]))
-    for some in np.split(rows, range(ROWS_AT_ONCE, len(rows), ROWS_AT_ONCE)):
-        columns = np.ascontiguousarray(some[:, 1:].T)
-        for own_planes, own_sums in zip(planes, sums):
-            slab = own_planes @ columns
-            own_sums += np.equal(slab, slab.min(axis=0), out=slab) @ some
-    return sums
+    planes = planes.reshape(-1, planes.shape[2])
+    sums = np.zeros((len(planes), rows.shape[1]))
+    for first in range(0, len(rows), ROWS_AT_ONCE):
+        some = rows[first : first + ROWS_AT_ONCE]
+        slab = planes @ some[:, 1:].T
+        by_model = slab.reshape(*centres.shape[:2], -1)
+        np.equal(by_model, by_model.min(axis=1, keepdims=True), out=by_model)
+        sums += slab @ some
+    return sums.reshape(*centres.shape[:2], -1)
 
 
 def measure_centres(table: DataFrame, centre_sets: Sequence[np.ndarray]) -> list[Clustering]:

@@ -105,3 +105,11 @@ def test_a_scan_takes_offsets_row_by_row_only_for_ties_and_tight_clusters(monkey
     for centres, totals in zip(centre_sets, kmeans._totals_of_models(vectors, centre_sets), strict=True):
         np.testing.assert_allclose(totals, plain(vectors, 1.0, centres), rtol=1e-9)
     assert sorted(slow) == [3, 30]
+
+
+def test_models_that_share_a_product_get_their_own_totals(monkeypatch):
+    monkeypatch.setattr(kmeans, "CENTRES_AT_ONCE", 10)
+    random = np.random.default_rng(0)
+    vectors, models = random.normal(size=(500, 4)), [random.normal(size=(k, 4)) for k in (5, 3, 5, 12, 5, 3)]
+    for centres, totals in zip(models, kmeans._totals_of_models(vectors, models), strict=True):
+        np.testing.assert_allclose(totals, kmeans._cluster_totals(vectors, 1.0, centres), atol=1e-9)
