@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import batched
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +29,9 @@ ROWS_PER_BLOCK = 1 << 17
 # The histograms that a task holds in one scan, and the nodes whose histograms one group of the shuffle adds up.
 HISTOGRAM_BYTES = 32 << 20
 NODES_PER_GROUP = 16
+# So many trees with the same rows in a node are summed at once, in runs whose weights fit the processor's cache.
+MIN_TREES_TOGETHER, MAX_TREES_TOGETHER = 24, 128
+ROWS_PER_PRODUCT = 1024
 # Gains within this share of the best are tied, and a gain below that share of the root's is rounding noise.
 TIED, NOISE = 1e-9, 1e-15
 
@@ -185,35 +188,70 @@ def bin_edges(values: np.ndarray) -> np.ndarray:
 
 def bootstrap_weights(draws: np.ndarray, tree: int, seed: int) -> np.ndarray:
     """How often a tree's sample holds each of the rows with these random 64-bit numbers."""
-    multiplier = np.random.SeedSequence([seed % (1 << 64), tree]).generate_state(1, np.uint64) | 1
-    return _POISSON.take((draws * multiplier >> 48).view(np.int64)).astype(float)
+    return _poisson_counts(draws * _multiplier(tree, seed)).astype(float)
+
+
+def _multiplier(tree: int, seed: int) -> np.ndarray:
+    return np.random.SeedSequence([seed % (1 << 64), tree]).generate_state(1, np.uint64) | 1
+
+
+def _poisson_counts(draws: np.ndarray) -> np.ndarray:
+    return _POISSON.take((draws >> 48).view(np.int64))
 
 
 def _add_block(
     sums: np.ndarray, nodes: Sequence[Node], draws: np.ndarray, bins: np.ndarray, values: np.ndarray, seed: int
 ) -> None:
-    """Add a block's rows to the nodes' histograms. Trees that took the same turns share the search for the rows.
-
-    Features are counted in pairs, which halves the passes: the margins of a pair's table are the two histograms.
-    """
-    sharers = defaultdict(list)
-    for node, histogram in zip(nodes, sums):
-        sharers[node.turns].append((node.tree, histogram))
-    half, ones = (len(bins) + 1) // 2, np.ones(BINS)
-    pairs, tables = bins[:half].astype(np.uint16) * BINS + bins[-half:], np.empty((half, BINS, BINS))
-    for turns, trees in sharers.items():
+    """Add a block's rows to the nodes' histograms. Trees that took the same turns share the search for the rows."""
+    sharers, amounts = defaultdict(list), np.vstack([np.ones(len(draws)), values])
+    for position, node in enumerate(nodes):
+        sharers[node.turns].append(position)
+    for turns, positions in sharers.items():
         inside = np.ones(len(draws), bool)
         for feature, last_bin, goes_left in turns:
             inside &= bins[feature] <= last_bin if goes_left else bins[feature] > last_bin
         rows = np.flatnonzero(inside)
-        cells, own_draws, own_values = pairs.take(rows, axis=1).astype(np.intp), draws[rows], values[rows]
-        for tree, histogram in trees if len(rows) else ():
-            weights = bootstrap_weights(own_draws, tree, seed)
-            for totals, amounts in zip(histogram, (weights, weights * own_values)):
-                for table, own_cells in zip(tables.reshape(half, -1), cells):
-                    table[:] = np.bincount(own_cells, amounts, BINS * BINS)
-                totals[:-half] += tables[: len(bins) - half] @ ones
-                totals[-half:] += ones @ tables
+        own = draws[rows], bins.take(rows, axis=1), amounts.take(rows, axis=1)
+        for group in batched(positions, MAX_TREES_TOGETHER) if len(rows) else ():
+            add_up = _sum_together if len(group) >= MIN_TREES_TOGETHER else _sum_apart
+            sums[list(group)] += add_up([nodes[position].tree for position in group], *own, seed)
+
+
+def _sum_together(
+    trees: Sequence[int], draws: np.ndarray, bins: np.ndarray, amounts: np.ndarray, seed: int
+) -> np.ndarray:
+    """The histograms of many trees over the same rows, in one pass per feature.
+
+    The rows are put in the order of their bins, and one matrix product adds up a run of them for all the trees.
+    """
+    multipliers = np.concatenate([_multiplier(tree, seed) for tree in trees])
+    cuts = np.arange(0, len(draws), ROWS_PER_PRODUCT)
+    weights = np.concatenate([_poisson_counts(run[:, None] * multipliers) for run in np.split(draws, cuts[1:])])
+    sums = np.zeros((len(bins), BINS, len(amounts), len(trees)))
+    for totals, own in zip(sums, bins):
+        order = own.argsort(kind="stable")
+        ordered, terms = own.take(order), amounts.take(order, axis=1)
+        starts = np.union1d(cuts, np.flatnonzero(ordered[1:] != ordered[:-1]) + 1).tolist()
+        for start, end in pairwise([*starts, len(draws)]):
+            totals[ordered[start]] += terms[:, start:end] @ weights.take(order[start:end], axis=0).astype(float)
+    return sums.transpose(3, 2, 0, 1)
+
+
+def _sum_apart(trees: Sequence[int], draws: np.ndarray, bins: np.ndarray, amounts: np.ndarray, seed: int) -> np.ndarray:
+    """The histograms of a few trees over the same rows, one tree after the other.
+
+    Features are counted in pairs, which halves the passes: the margins of a pair's table are the two histograms.
+    """
+    half, ones = (len(bins) + 1) // 2, np.ones(BINS)
+    cells = (bins[:half].astype(np.uint16) * BINS + bins[-half:]).astype(np.intp)
+    sums, tables = np.zeros((len(trees), len(amounts), len(bins), BINS)), np.empty((half, BINS, BINS))
+    for tree, histogram in zip(trees, sums):
+        for totals, weighted in zip(histogram, amounts * bootstrap_weights(draws, tree, seed)):
+            for table, own_cells in zip(tables.reshape(half, -1), cells):
+                table[:] = np.bincount(own_cells, weighted, BINS * BINS)
+            totals[:-half] += tables[: len(bins) - half] @ ones
+            totals[-half:] += ones @ tables
+    return sums
 
 
 def _first_best(gains: np.ndarray) -> np.ndarray:

@@ -6,7 +6,7 @@ from pyspark.ml.regression import RandomForestRegressor
 
 from tabprep.execution.frames import cached
 from tabprep.operators import binned_forest, selection
-from tabprep.operators.binned_forest import BinnedSet, bin_edges, bootstrap_weights
+from tabprep.operators.binned_forest import BINS, BinnedSet, Node, bin_edges, bootstrap_weights
 from tabprep.operators.forest import ForestSettings
 from tabprep.queries.selection import hybrid_view, select_univariate
 from tabprep.roles import Roles
@@ -106,3 +106,29 @@ def test_the_consensus_sums_no_node_twice_while_features_in_use_are_dropped(spar
         picks = selection.Consensus.fit(df, Roles("id", targets=("x0",)), keep=1, settings=settings).picks
     assert picks["x0", "rfe"] == ["x1"]
     assert len(summed) == len(set(summed)) == 10 * (1 + 1 + 2)
+
+
+def test_trees_that_share_a_node_are_summed_at_once_and_as_if_alone(monkeypatch):
+    random, n_rows = np.random.default_rng(5), 5000
+    draws, values = random.integers(0, 2**64, n_rows, np.uint64), random.normal(size=n_rows)
+    bins = random.integers(0, [[BINS], [3], [1]], (3, n_rows)).astype(np.uint8)
+    sides = {
+        (): (np.ones(n_rows, bool), range(160)),
+        ((0, 9, True), (1, 0, False)): ((bins[0] <= 9) & (bins[1] > 0), range(50, 90)),
+        ((0, 9, False),): (bins[0] > 9, [7, 3]),
+        ((2, 0, False),): (bins[2] > 0, range(40)),
+    }
+    nodes = sorted(Node(tree, turns) for turns, (_, trees) in sides.items() for tree in trees)
+    sums, alone = np.zeros((len(nodes), 2, 3, BINS)), []
+
+    def record(own_draws, tree, seed):
+        alone.append(tree)
+        return bootstrap_weights(own_draws, tree, seed)
+
+    monkeypatch.setattr(binned_forest, "bootstrap_weights", record)
+    binned_forest._add_block(sums, nodes, draws, bins, values, 42)
+    for node, (counts, totals) in zip(nodes, sums):
+        weights = bootstrap_weights(draws, node.tree, 42) * sides[node.turns][0]
+        np.testing.assert_array_equal(counts, [np.bincount(own, weights, BINS) for own in bins])
+        np.testing.assert_allclose(totals, [np.bincount(own, weights * values, BINS) for own in bins], atol=1e-10)
+    assert alone == [3, 7]
