@@ -4,6 +4,7 @@ The trees are of MLlib's kind: Poisson bootstrap weights on all rows, 32 bins pe
 split that reduces squared error most. MLlib adds up every row for every tree and level of every fit. Here Spark sums
 a node's histograms once, and the best split of each feature is remembered, so a refit scans only for the nodes below
 a split that has changed. Of two siblings only the smaller is summed; the other is what that leaves of their parent.
+The roots hold the same weighted rows whatever the target, so one scan sums them for all targets.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import batched, pairwise
+from threading import Lock
 from typing import NamedTuple
 
 import numpy as np
@@ -80,7 +82,10 @@ class BinnedSet:
 
     table: DataFrame
     features: tuple[str, ...]
+    targets: tuple[str, ...]
     _splits: dict[tuple, dict[Node, Splits]] = field(default_factory=dict, init=False, repr=False, compare=False)
+    _roots: dict[tuple, np.ndarray] = field(default_factory=dict, init=False, repr=False, compare=False)
+    _roots_lock: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
     @classmethod
     def of(cls, df: DataFrame, row_id: str, features: Sequence[str], targets: Sequence[str], n_rows: int) -> BinnedSet:
@@ -109,7 +114,7 @@ class BinnedSet:
                 yield pack(buffer)
 
         schema = ", ".join(f"{name} binary" for name in ("draws", "bins", *centres))
-        return cls(rows.mapInArrow(blocks, schema), tuple(features))
+        return cls(rows.mapInArrow(blocks, schema), tuple(features), tuple(dict.fromkeys(targets)))
 
     def importances(
         self, target: str, candidates: Sequence[str], depth: int, settings: ForestSettings
@@ -124,10 +129,11 @@ class BinnedSet:
         allowed = np.array([self.features.index(name) for name in candidates])
         gained = np.zeros((settings.trees, len(candidates)))
         families, histograms = [(None, [Node(tree)]) for tree in range(settings.trees)], {}
+        roots = self._root_histograms(target, settings)
         for levels_below in reversed(range(depth)):
             new = [(histograms.get(parent), nodes) for parent, nodes in families if nodes[0] not in known]
             histograms = {}
-            for node, histogram in self._histograms(target, new, settings.seed):
+            for node, histogram in roots if levels_below == depth - 1 else self._histograms(target, new, settings.seed):
                 known[node] = Splits.of(histogram)
                 if levels_below:
                     histograms[node] = histogram
@@ -142,6 +148,15 @@ class BinnedSet:
         shares = (grown / grown.sum(axis=1, keepdims=True)).sum(axis=0) / max(len(grown), 1)
         return dict(zip(candidates, shares.tolist()))
 
+    def _root_histograms(self, target: str, settings: ForestSettings) -> Iterator[tuple[Node, np.ndarray]]:
+        """The histograms of a forest's roots. Of fits that run side by side, the first sums them for all targets."""
+        roots, key = [Node(tree) for tree in range(settings.trees)], (settings.trees, settings.seed)
+        with self._roots_lock:
+            if key not in self._roots:
+                self._roots[key] = np.array(list(self._sums(self.targets, roots, settings.seed)))
+        for root, sums in zip(roots, self._roots[key]):
+            yield root, sums[[0, 1 + self.targets.index(target)]]
+
     def _histograms(
         self, target: str, families: Sequence[tuple[np.ndarray | None, list[Node]]], seed: int
     ) -> Iterator[tuple[Node, np.ndarray]]:
@@ -149,21 +164,27 @@ class BinnedSet:
         rests = {nodes[0]: (nodes[1], whole) for whole, nodes in families if whole is not None}
         summed = [node for whole, nodes in families for node in (nodes if whole is None else nodes[:1])]
         summed.sort(key=lambda node: node.turns)
-        for nodes in batched(summed, max(1, HISTOGRAM_BYTES // (16 * BINS * len(self.features)))):
-            for node, histogram in zip(nodes, self._scan(target, nodes, seed)):
-                yield node, histogram
-                if node in rests:
-                    sibling, whole = rests[node]
-                    yield sibling, whole - histogram
-
-    def _scan(self, target: str, nodes: Sequence[Node], seed: int) -> np.ndarray:
+        for node, histogram in zip(summed, self._sums([target], summed, seed)):
+            yield node, histogram
+            if node in rests:
+                sibling, whole = rests[node]
+                yield sibling, whole - histogram
+
+    def _sums(self, targets: Sequence[str], nodes: Sequence[Node], seed: int) -> Iterator[np.ndarray]:
+        """For each node its summed weights and then each summed weighted target, in as many scans as memory takes."""
+        node_bytes = 8 * (1 + len(targets)) * len(self.features) * BINS
+        for some in batched(nodes, max(1, HISTOGRAM_BYTES // node_bytes)):
+            yield from self._scan(targets, some, seed)
+
+    def _scan(self, targets: Sequence[str], nodes: Sequence[Node], seed: int) -> np.ndarray:
         """The nodes' histograms over all rows. Tasks sum their own blocks, and a shuffle by node adds the tasks up."""
-        shape, schema = (len(nodes), 2, len(self.features), BINS), "start long, sums binary"
+        shape, schema = (len(nodes), 1 + len(targets), len(self.features), BINS), "start long, sums binary"
 
         def sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = np.zeros(shape)
             for cells in (cells for batch in batches for cells in zip(*batch.columns)):
-                draws, bins, values = map(np.frombuffer, (cell.as_py() for cell in cells), (np.uint64, np.uint8, float))
+                draws, bins = map(np.frombuffer, (cell.as_py() for cell in cells[:2]), (np.uint64, np.uint8))
+                values = np.array([np.frombuffer(cell.as_py()) for cell in cells[2:]])
                 _add_block(sums, nodes, draws, bins.reshape(shape[2], -1), values, seed)
             for start in range(0, len(nodes), NODES_PER_GROUP):
                 yield pa.record_batch({"start": [start], "sums": [sums[start : start + NODES_PER_GROUP].tobytes()]})
@@ -172,7 +193,8 @@ class BinnedSet:
             sums = sum(np.frombuffer(part.as_py()) for part in parts["sums"])
             return pa.table({"start": parts["start"][:1], "sums": [sums.tobytes()]})
 
-        parts = self.table.select("draws", "bins", f"x{self.features.index(target)}").mapInArrow(sum_in_task, schema)
+        labels = [f"x{self.features.index(target)}" for target in targets]
+        parts = self.table.select("draws", "bins", *labels).mapInArrow(sum_in_task, schema)
         totals = parts.groupBy("start").applyInArrow(sum_in_group, schema).toArrow().sort_by("start")
         return np.frombuffer(b"".join(totals["sums"].to_pylist())).reshape(shape)
 
